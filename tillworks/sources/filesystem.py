@@ -1,0 +1,51 @@
+"""The few file operations that Spark's readers and writers don't offer.
+
+They go through Hadoop's file system, so they work on every store that Spark can write to.
+"""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location on the cluster's shared storage. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._new_path(path)
+        self._store = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._store.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._location))
+
+    def size_of(self, name: str) -> int:
+        """The bytes stored under a child."""
+        return self._store.getContentSummary(self._child(name)).getLength()
+
+    def mark(self, name: str) -> None:
+        """Create an empty file, and fail if another writer got there first."""
+        self._store.create(self._child(name), False).close()
+
+    def remove(self, name: str) -> None:
+        """Remove a child. Callers pass only names that they created in this run."""
+        self._store.delete(self._child(name), True)
+
+    def create_temporary(self, name: str) -> None:
+        """Create a new child folder that goes away when the Spark application ends."""
+        child = self._child(name)
+        if self._store.exists(child):
+            raise FileExistsError(f"{self.path}/{name}")
+        self._store.mkdirs(child)
+        self._store.deleteOnExit(child)
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(self._location, name)

@@ -1,0 +1,64 @@
+"""Intermediate results in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.errors import JobError
+from tillworks.sources.filesystem import Folder
+
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that all executors can reach, and that lasts as long as the application."""
+    name = _new_name(purpose)
+    parent = _enclosing_folder.get()
+    if parent is None:
+        parent = _shared_root(spark)
+        Folder(spark, parent).create_temporary(name)
+    return f"{parent}/{name}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving, so that a stream doesn't pile them up."""
+    root, name = _shared_root(spark), _new_name("batch")
+    token = _enclosing_folder.set(f"{root}/{name}")
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(token)
+        Folder(spark, root).remove(name)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once and go on from the written table.
+
+    Unlike a cache, the table survives the loss of any executor, and it tells the optimizer its true
+    size, so Spark broadcasts it only when it is small.
+    """
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_name(purpose: str) -> str:
+    return f"tillworks-{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+    return context.getCheckpointDir()
