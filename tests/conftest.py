@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tillworks.session import build_session
 
 
@@ -38,3 +39,10 @@ def small_tables(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_tables(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(spark, folder)
+    return folder

@@ -12,15 +12,19 @@ from collections.abc import Iterable
 from tillworks.functions import parsing
 
 
-def parse_object(text: str, fields: Iterable[str]) -> str:
-    """A struct of the named fields, or null unless the text is one complete JSON object.
+def parse(text: str, fields: Iterable[str]) -> str:
+    """The text parsed for the named fields, to be handed to `whole_object`.
 
     Single quotes are allowed, and a repeated field's last value counts.
     """
     declared = ", ".join(f"`{name}` variant" for name in fields)
     # `from_json` ignores whatever follows the first value. Inside a list, that is an error.
-    listed = f"from_json(concat('[', {text}, ',null]'), 'array<struct<{declared}>>')"
-    return f"transform(array({listed}), items -> if(size(items) = 2, items[0], NULL))[0]"
+    return f"from_json(concat('[', {text}, ',null]'), 'array<struct<{declared}>>')"
+
+
+def whole_object(parsed: str) -> str:
+    """A struct of the fields, or null unless the text was exactly one complete JSON object."""
+    return f"if(size({parsed}) = 2, {parsed}[0], NULL)"
 
 
 def field_count(text: str) -> str:
@@ -45,20 +49,15 @@ def text(value: str) -> str:
 
 def to_id(value: str, sql_type: str = "bigint") -> str:
     """An integer in digits, bare or quoted."""
-    digits = parsing.to_id(text(value), sql_type)
-    return f"if(schema_of_variant({value}) IN ('BIGINT', 'STRING'), {digits}, NULL)"
+    quoted = f"if(schema_of_variant({value}) = 'STRING', {parsing.to_id(text(value), sql_type)}, NULL)"
+    return f"coalesce({bare_integer(value, sql_type)}, {quoted})"
 
 
-def bare_integer(value: str) -> str:
+def bare_integer(value: str, sql_type: str = "bigint") -> str:
     """A JSON integer; a quoted one doesn't count."""
-    return f"if(schema_of_variant({value}) = 'BIGINT', cast({value} AS bigint), NULL)"
+    return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS {sql_type}), NULL)"
 
 
 def bare_number(value: str) -> str:
     """A finite JSON number; a quoted one doesn't count."""
     return parsing.to_double(f"to_json({value})")
-
-
-def convert(value: str, sql_type: str) -> str:
-    """The field as a value of the column type, or null if it doesn't convert."""
-    return parsing.convert(text(value), sql_type)

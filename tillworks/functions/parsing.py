@@ -29,7 +29,9 @@ def is_numeric(sql_type: str) -> bool:
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    # Trimming a set of characters is slow, and most text begins and ends in printable ASCII.
+    ends = (f"substring(binary({text}), {at}, 1) BETWEEN X'21' AND X'7E'" for at in (1, -1))
+    return f"if({' AND '.join(ends)}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
 def to_id(text: str, sql_type: str = "bigint") -> str:

@@ -65,9 +65,10 @@ def with_history(offers: DataFrame, purchases: DataFrame) -> DataFrame:
     for name, keys in _HISTORIES.items():
         monthly = [*keys, "month"]
         before = Window.partitionBy(*keys).orderBy("month").rangeBetween(-HISTORY_MONTHS, -1)
+        # Counts per customer or per product collapse before the shuffle. Those per pair don't.
+        relevant = bought.join(offered, keys, "left_semi") if len(keys) > 1 else bought
         rates = (
-            bought.join(offered.select(*keys), keys, "left_semi")
-            .unionByName(offered, allowMissingColumns=True)
+            relevant.unionByName(offered, allowMissingColumns=True)
             .groupBy(*monthly)
             .agg(F.sum("times").alias("times"))
             .select(*monthly, (F.sum("times").over(before) / months).alias(name))

@@ -42,7 +42,8 @@ def encode(records: DataFrame, entity: Entity) -> DataFrame:
 def with_body(messages: DataFrame, topics: Sequence[str], fields: Iterable[str]) -> DataFrame:
     """The topics' messages with their declared fields in `body`, null unless a JSON object."""
     subscribed = messages.where(F.col("topic").isin(*topics))
-    return compute_once(subscribed, json_values.parse_object("msg_value", fields), "body")
+    parsed = compute_once(subscribed, json_values.parse("msg_value", fields), "parsed")
+    return parsed.selectExpr("* EXCEPT (parsed)", f"{json_values.whole_object('parsed')} AS body")
 
 
 def decode(messages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -94,13 +95,22 @@ def changes(
 
     A job that needs only some `attributes` names them, and pays for no other conversion.
     """
-    columns = [f"entity_id AS {entity.keys[0]}", *entity.keys[1:]]
-    for name in entity.attributes if attributes is None else attributes:
-        value = f"body.{name}"
-        columns.append(f"{json_values.convert(value, entity.columns[name])} AS {name}")
-        columns.append(f"if({json_values.is_present(value)}, {STAMP}, NULL) AS {stamp_of(name)}")
-    accepted = decoded.where(f"topic = '{entity.topic}' AND {ACCEPTED}")
-    return accepted.selectExpr(*columns, "msg_partition", "msg_offset", "msg_time")
+    names = list(entity.attributes if attributes is None else attributes)
+    texts = decoded.where(f"topic = '{entity.topic}' AND {ACCEPTED}").selectExpr(
+        f"entity_id AS {entity.keys[0]}",
+        *entity.keys[1:],
+        "msg_partition",
+        "msg_offset",
+        "msg_time",
+        *(f"{json_values.text(f'body.{name}')} AS {name}" for name in names),
+        *(
+            f"if({json_values.is_present(f'body.{name}')}, {STAMP}, NULL) AS {stamp_of(name)}"
+            for name in names
+        ),
+    )
+    return texts.withColumns(
+        {name: F.expr(parsing.convert(name, entity.columns[name])) for name in names}
+    )
 
 
 def entity_changes(

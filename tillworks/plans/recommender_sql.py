@@ -83,11 +83,11 @@ FROM spans LEFT JOIN erp_sales USING (sale_id) LEFT JOIN erp_products USING (pro
 RESCORE_STORED_DOCUMENTS = f"""
 WITH {MODEL}, {ranked_for("erp_sales_items SEMI JOIN reco_documents USING (sale_id)")},
 lists AS (
-    SELECT sale_id, algo, sale_id IN (SELECT sale_id FROM bought) AS has_lines,
+    SELECT sale_id, algo, has_lines,
            coalesce([e.product_id FOR e IN recommendations IF e.product_id IS NOT NULL], [])
                AS old_products,
            CASE WHEN has_lines THEN coalesce(best, []) ELSE old_products END AS new_products
-    FROM reco_documents
+    FROM (SELECT *, sale_id IN (SELECT sale_id FROM bought) AS has_lines FROM reco_documents)
     LEFT JOIN (SELECT sale_id, list(product_id ORDER BY ranking) AS best FROM ranked GROUP BY 1)
     USING (sale_id))
 SELECT sale_id,

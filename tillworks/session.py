@@ -13,11 +13,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+# These take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One product or one counter account can hold a large share of a join's rows.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Message ids and per-product totals outgrow the executor heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,11 +26,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These change plans but never results, and can be set on a running session.
+PLANNER_SETTINGS = {
+    # Split a hot product or counter account in a join, even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Converting a whole record generates long methods, which the JVM doesn't compile beyond this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; the master and sizing come from spark-submit."""
-    options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    return tune(SparkSession.builder.appName(app_name).config(map=options).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those `PLANNER_SETTINGS` for which the session has no value of its own."""
+    for name, value in PLANNER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.errors import MissingInputError
+from tillworks.session import tune
 from tillworks.sources.filesystem import Folder
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 
@@ -35,12 +36,15 @@ class Tables:
     """The tables under `folder`, each as it stood when it was first asked for.
 
     A table is plain Parquet at `<name>.parquet`, or a keyed table at `<name>` that a stream keeps
-    current. Batch jobs read both alike.
+    current. Batch jobs read both alike. Opening the tables also tunes the session's planner for them.
     """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     @cached_property
     def products(self) -> DataFrame:
         return self.entity(schemas.PRODUCTS)
