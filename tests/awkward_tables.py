@@ -19,7 +19,7 @@ CUSTOMER_IDS = [*EXTREME_IDS, *range(1, 8)]
 SALE_IDS = [*EXTREME_IDS, *range(1, 400)]
 LONG_SALE = 3
 STORES = ["STORE-WE", "STORE-WE", "store-we", "STORE-WE ", "", "a.b`c", 'x,"y"\nz', "metric", "Ñ"]
-TEXTS = ["Ana", "  Luz ", "", " ", "de la\tCruz", 'a "b", c', "日本"]
+TEXTS = ["Ana", "  Luz\u00a0", "", " ", "de la\tCruz", 'a "b", c', "日本"]
 
 
 class _Maker(random.Random):
@@ -198,7 +198,7 @@ def _order_lines(maker):
         | {
             "row_id": row_id,
             "order_code": mostly(["HOT", " HOT\t", *(f"O-{n}" for n in maker.sample(range(90), 4))], [""]),
-            "customer_code": mostly(["C-1", "c-1", " C-2", 'C,"3"'], [" "]),
+            "customer_code": mostly(["C-1", "c-1", "\u00a0C-2", 'C,"3"'], [" "]),
             "product_code": mostly([f"P-{n}" for n in range(12)], ["\t"]),
             "order_date": mostly(["1/5/2017", "11/8/2016", " 02/29/2016"], ["2/30/2017", "1/5/17"]),
             "ship_mode": maker.one_of(["Same Day", "same day", " First Class", "Standard Class"]),

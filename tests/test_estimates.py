@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -130,11 +131,11 @@ def test_factors_rival_popularity_without_repeating_it(spark, large_tables, tmp_
     later = {(c, p) for c, p, old in purchases.fetchall() if not old and c in customers and p in buyers}
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     offered = {(row.customer_id, row.product_id) for row in found}
-    baseline = {(c, p) for c in customers for p in [p for p in popular[:200] if (c, p) not in training][:5]}
+    baseline = {(c, p) for c in customers for p in islice((p for p in popular if (c, p) not in training), 5)}
     tested, report = len({c for c, _ in later}), report_of(spark, tmp_path)
     assert len(offered) == 5 * len(customers) and not offered & training
-    assert report.hit_rate == pytest.approx(len({c for c, _ in offered & later}) / tested)
-    assert report.popularity_hit_rate == pytest.approx(len({c for c, _ in baseline & later}) / tested, abs=1e-3)
+    hit_rates = [len({c for c, _ in offers & later}) / tested for offers in (offered, baseline)]
+    assert list(report) == pytest.approx([tested, *hit_rates])
     assert report.hit_rate >= report.popularity_hit_rate / 2
     assert sum(row.product_id in popular[:10] for row in found) < 0.75 * len(found)
 

@@ -60,7 +60,7 @@ def test_only_well_spelled_values_that_fit_convert(spark, sql_type):
 
 
 def test_trimming_removes_unicode_white_space_only_at_the_ends(spark):
-    texts = ["a", "", " \t", "\xa0é b　", "ñ", "a ", "​x", "\x7f ", "~"]
+    texts = ["a", "", " \t", "\xa0é b\u3000", "ñ", "a\u2003", "\u200bx", "\x7f ", "~"]
     cells = spark.createDataFrame([(text,) for text in texts], "text string")
     trimmed = dict(cells.selectExpr("text", parsing.trimmed("text")).collect())
     assert trimmed == {text: text.strip() for text in texts}

@@ -6,15 +6,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import START, frame, lines_of, tuples
+from tests.support import START, frame, lines_of, settings, tuples
 from tillworks import schemas
 from tillworks.errors import JobError, MissingInputError
 from tillworks.jobs.publish import publish_folder, publish_landed_files
 from tillworks.jobs.recommender import train_model
 from tillworks.operators.similarity import SimilarityModel, TrainingOptions
 from tillworks.operators.upsert import last_row_by, summed
-from tillworks.sources import topics
-from tillworks.sources.csv_files import read_order_lines
+from tillworks.sources import csv_files, topics
 from tillworks.sources.exports import export_csv
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
@@ -143,7 +142,7 @@ def test_each_order_file_is_read_in_its_own_charset(spark, tmp_path):
     filler = "9,plain\r\n" * 3_000
     (tmp_path / "a b.csv").write_bytes(f'{header}\r\n{filler}1,"é ""b"", c"\r\n'.encode("latin-1"))
     (tmp_path / "c.csv").write_bytes(f'{header}\n2,"é\n日"\nx,y\n'.encode("utf-8-sig"))
-    lines = read_order_lines(spark, str(tmp_path)).distinct()
+    lines = csv_files.read_order_lines(spark, str(tmp_path)).distinct()
     assert tuples(lines, "row_id", "order_code") == [
         (None, "y"),
         (1, 'é "b", c'),
@@ -152,6 +151,17 @@ def test_each_order_file_is_read_in_its_own_charset(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("cell", "is_split"), [('"a ""b"", c"', True), ('1" wide,"a\nb",2"', False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, cell, is_split):
+    monkeypatch.setattr(csv_files, "SPLITTABLE_BYTES", 1_000)
+    (tmp_path / "orders.csv").write_text("header\n" + f"1,{cell}\n" * 2_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = csv_files.read_order_lines(spark, str(tmp_path))
+        tasks = tuples(lines.selectExpr("row_id", "spark_partition_id()"))
+    assert [row_id for row_id, _ in tasks] == [1] * 2_000
+    assert (len(set(tasks)) > 1) == is_split
+
+
 class RecordingSink:
     def __init__(self):
         self.topics = []

@@ -33,7 +33,7 @@ class Deliveries:
 
     def __init__(self, spark, tmp_path):
         self.spark = spark
-        self.path, self.checkpoint = f"{tmp_path}/delivered", f"{tmp_path}/checkpoint"
+        self.path, self.checkpoint = f"{tmp_path}/erp_messages.parquet", f"{tmp_path}/checkpoint"
 
     def read_stream(self, topics):
         reader = self.spark.readStream.schema(schemas.ddl(schemas.MESSAGE))
@@ -86,11 +86,6 @@ def run_through_trouble(spark, folder, tmp_path, new_job):
             lambda job: job.feed.read().select(*FEED_COLUMNS),
             streams_sql.RECOMMENDATION_FEED,
         ),
-        (
-            BestSellers,
-            lambda job: job.best_sellers().selectExpr("product_id", "est_lines AS lines"),
-            streams_sql.DELIVERED_LINES_PER_PRODUCT,
-        ),
     ],
     ids=lambda value: value.__name__ if isinstance(value, type) else "",
 )
@@ -101,6 +96,14 @@ def test_delivery_and_restarts_change_nothing(spark, awkward_tables, tmp_path, j
     assert_matches_sql(result(job), awkward_tables, sql)
 
 
+def test_best_sellers_count_every_delivery_but_no_retried_batch(spark, awkward_tables, tmp_path):
+    job = run_through_trouble(
+        spark, awkward_tables, tmp_path, lambda: BestSellers(spark, f"{tmp_path}/state")
+    )
+    counted = job.best_sellers().selectExpr("product_id", "est_lines AS lines")
+    assert_matches_sql(counted, tmp_path, streams_sql.DELIVERED_LINES_PER_PRODUCT)
+
+
 def test_ingestion_survives_trouble_and_orders_new_sales_last(spark, awkward_tables, tmp_path):
     job = run_through_trouble(
         spark, awkward_tables, tmp_path, lambda: EntityIngest(spark, f"{tmp_path}/state")

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.relational import RANGE, running_total
+from tillworks.operators.relational import RANGE, join_back, running_total
 from tillworks.operators.upsert import STAMP_TYPE, last_row_by, latest_fields, stamp_of
 
 RETRY_DELAY = timedelta(seconds=0.3)
@@ -81,13 +81,15 @@ def basket_progress(headers: DataFrame, history: DataFrame) -> DataFrame:
     announced = headers.selectExpr(
         "sale_id", "items_count AS expected_lines", "msg_time AS header_time"
     )
-    complete_at = "if(lines >= expected_lines, greatest(moment, unix_micros(header_time)), NULL)"
+    opened = announced.selectExpr("sale_id", "unix_micros(header_time) AS moment", "0L AS new_lines")
+    timeline = _with_line_count(_arrivals(history).unionByName(opened))
+    is_complete = "lines >= expected_lines AND moment >= unix_micros(header_time)"
     return (
-        announced.join(_with_line_count(_arrivals(history)), "sale_id", "left")
+        join_back(timeline, announced, "sale_id")
         .groupBy(*announced.columns)
         .agg(
-            F.expr("coalesce(max(lines), 0) AS received_lines"),
-            F.expr(f"timestamp_micros(min({complete_at})) AS completed_at"),
+            F.max("lines").alias("received_lines"),
+            F.expr(f"timestamp_micros(min(moment) FILTER (WHERE {is_complete})) AS completed_at"),
         )
     )
 

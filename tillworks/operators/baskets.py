@@ -18,6 +18,11 @@ from tillworks.sources.scratch import materialize
 BLOCK_SIZE = 512
 
 SALE = ("sale_id",)
+PAIR = ("product_a", "product_b")
+
+# Over blocks: how many baskets they make, and whether a block takes part in any pair.
+BASKET_COUNT = "count_if(blocks = 1) + count(DISTINCT if(blocks > 1, sale_id, NULL))"
+HAS_PAIRS = "size(products) > 1 OR blocks > 1"
 
 
 def bought(lines: DataFrame) -> DataFrame:
@@ -73,12 +78,21 @@ def co_purchases(blocks: DataFrame, *carried: str, basket: Sequence[str] = SALE)
     within = within.selectExpr(
         *carried, "product_a", "explode(slice(products, place + 2, size(products))) AS product_b"
     )
-    return within.unionByName(_pairs_of_tiles(_tiles(blocks, basket), *carried))
+    return within.unionByName(pairs_of_tiles(_tiles(blocks, basket), *carried))
+
+
+def pairs_of_tiles(tiles: DataFrame, *carried: str) -> DataFrame:
+    """Each of a tile's `products` with each of its `other_products`."""
+    return (
+        tiles.selectExpr(*carried, "other_products", "explode(products) AS one")
+        .selectExpr(*carried, "one", "explode(other_products) AS other")
+        .selectExpr(*carried, "least(one, other) AS product_a", "greatest(one, other) AS product_b")
+    )
 
 
 def in_both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each row of `product_a` and `product_b` twice, so that each of the two is once the `first`."""
-    figures = [name for name in pairs.columns if name not in ("product_a", "product_b")]
+    figures = [name for name in pairs.columns if name not in PAIR]
     directions = f"stack(2, product_a, product_b, product_b, product_a) AS ({first}, {second})"
     return pairs.selectExpr(directions, *figures)
 
@@ -109,7 +123,7 @@ def basket_count_changes(signed_lines: DataFrame, block_size: int = BLOCK_SIZE)
         .transform(spread, "sale_id", "other_block")
         .join(stayed, ["sale_id", "other_block"])
     )
-    changes = _pairs_and_singles(moved, basket).unionByName(_pairs_of_tiles(tiles, "sign"))
+    changes = _pairs_and_singles(moved, basket).unionByName(pairs_of_tiles(tiles, "sign"))
     return _sum_baskets(changes)
 
 
@@ -121,7 +135,7 @@ def _pairs_and_singles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
 
 
 def _sum_baskets(signed_pairs: DataFrame) -> DataFrame:
-    return signed_pairs.groupBy("product_a", "product_b").agg(F.sum("sign").alias("baskets"))
+    return signed_pairs.groupBy(*PAIR).agg(F.sum("sign").alias("baskets"))
 
 
 def _tiles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -138,11 +152,3 @@ def _tiles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
         "explode(sequence(0, block - 1)) AS block",
     )
     return spread(earlier, *tile).join(spread(later, *tile), tile)
-
-
-def _pairs_of_tiles(tiles: DataFrame, *carried: str) -> DataFrame:
-    return (
-        tiles.selectExpr(*carried, "other_products", "explode(products) AS one")
-        .selectExpr(*carried, "one", "explode(other_products) AS other")
-        .selectExpr(*carried, "least(one, other) AS product_a", "greatest(one, other) AS product_b")
-    )

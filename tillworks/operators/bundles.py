@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import BLOCK_SIZE, basket_blocks, bought, co_purchases
+from tillworks.operators.baskets import (
+    BASKET_COUNT,
+    BLOCK_SIZE,
+    HAS_PAIRS,
+    PAIR,
+    basket_blocks,
+    block_items,
+    co_purchases,
+)
+from tillworks.operators.giant_baskets import GiantBaskets
 from tillworks.operators.relational import union_all
+from tillworks.session import run_concurrently
 from tillworks.sources.scratch import materialize
 
 MIN_BASKETS = 20
@@ -25,25 +35,32 @@ def frequent_bundles(
     last product make a candidate, so a long basket never has all its subsets listed. Spark's
     FP-growth doesn't fit: it has no size limit, and mines all baskets of a product in one task.
     """
-    items = bought(lines).select("sale_id", "product_id").distinct()
-    counts = items.groupBy("product_id").agg(F.count("*").alias("own_baskets"))
-    singles = materialize(counts.where(F.col("own_baskets") >= min_baskets), "frequent-products")
-    occurrences = bought(lines).join(singles, "product_id", "left_semi")
+    all_blocks = materialize(basket_blocks(lines, block_size=block_size), "baskets")
+    counts = block_items(all_blocks).groupBy("product_id").agg(F.count("*").alias("own_baskets"))
+    # With fewer giants than `min_baskets`, every frequent set also shows in some other basket.
+    singles, giants, all_baskets = run_concurrently(
+        lines.sparkSession,
+        lambda: materialize(counts.where(F.col("own_baskets") >= min_baskets), "frequent-products"),
+        lambda: GiantBaskets(all_blocks, most=min_baskets - 1),
+        lambda: all_blocks.selectExpr(BASKET_COUNT).first()[0],
+    )
+    items = block_items(giants.others, "sale_id")
+    occurrences = items.join(singles, "product_id", "left_semi")
     levels = []
     prefix: list[str] = []
     for size in range(2, max_size + 1):
-        basket, members = ["sale_id", *prefix], [*prefix, "product_a", "product_b"]
-        blocks = basket_blocks(occurrences, basket, block_size)
-        blocks = materialize(blocks.where("size(products) > 1 OR blocks > 1"), "extensions")
-        candidates = co_purchases(blocks, *basket, basket=basket)
+        basket, members = ["sale_id", *prefix], [*prefix, *PAIR]
+        blocks = basket_blocks(occurrences, basket, block_size).where(HAS_PAIRS)
+        candidates = co_purchases(materialize(blocks, "extensions"), *basket, basket=basket)
         counted = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets), "bundles")
+        counted = giants.add_to(counted.where(f"baskets >= {min_baskets - len(giants)}"), members)
+        frequent = materialize(counted.where(f"baskets >= {min_baskets}"), "bundles")
         levels.append(frequent.select(F.array(*members).alias("products"), "baskets"))
         prefix = [*prefix, f"member_{size - 1}"]
         occurrences = candidates.join(frequent, members, "left_semi").withColumnsRenamed(
             {"product_a": prefix[-1], "product_b": "product_id"}
         )
-    return _with_lift(union_all(levels), singles, items.select("sale_id").distinct().count())
+    return _with_lift(union_all(levels), singles, all_baskets)
 
 
 def _with_lift(bundles: DataFrame, singles: DataFrame, all_baskets: int) -> DataFrame:

@@ -25,6 +25,9 @@ _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _CELL_AFTER_COMMA = rf",({_QUOTED}[^,]*+)"
 _BYTE_ORDER_MARK = "\ufeff"
 
+# A line that ends inside a quoted cell.
+UNFINISHED_RECORD = rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
+
 
 def order_line_cells(files: DataFrame) -> DataFrame:
     """One row of raw cells per data record of order export files with an undeclared charset.

@@ -17,6 +17,9 @@ FEED_LENGTH = 50
 UNNAMED_CUSTOMER = "Cliente #"
 NOT_AVAILABLE = "N/A"
 
+_SCORE_FIELDS = ("product_id", "relevancia", "score")
+_LABEL_FIELDS = ("product_name", "name", "category")
+
 # Holds a score's shortest decimal form, with room to scale it to a percentage without rounding.
 _EXACT = "decimal(29,20)"
 
@@ -24,9 +27,10 @@ _EXACT = "decimal(29,20)"
 _EDGE_TOLERANCE = 1e-9
 
 
-def entries(documents: DataFrame, *carried: str) -> DataFrame:
+def entries(documents: DataFrame, *carried: str, labels: bool = False) -> DataFrame:
     """One row per `entry`, with its `entry_position`, `product_id` and `score` in any format."""
-    exploded = documents.selectExpr("sale_id", *carried, "posexplode(recommendations) AS (at, entry)")
+    listed = _narrowed(*_SCORE_FIELDS, *(_LABEL_FIELDS if labels else ()))
+    exploded = documents.selectExpr("sale_id", *carried, f"posexplode({listed}) AS (at, entry)")
     return exploded.selectExpr(
         "* EXCEPT (at)",
         "at + 1 AS entry_position",
@@ -37,7 +41,7 @@ def entries(documents: DataFrame, *carried: str) -> DataFrame:
 
 def flatten(documents: DataFrame, products: DataFrame) -> DataFrame:
     """One labelled row per entry."""
-    return _labelled(entries(documents), products).selectExpr(
+    return _labelled(entries(documents, labels=True), products).selectExpr(
         "sale_id", "entry_position", "product_id", "product_name", "category", "score"
     )
 
@@ -88,7 +92,7 @@ def per_sale_stats(documents: DataFrame) -> DataFrame:
 
 def overall_stats(documents: DataFrame) -> DataFrame:
     """One row of totals. Documents without entries count as documents."""
-    exploded = documents.selectExpr("posexplode_outer(recommendations) AS (at, entry)")
+    exploded = documents.selectExpr(f"posexplode_outer({_narrowed(*_SCORE_FIELDS)}) AS (at, entry)")
     scored = exploded.selectExpr("*", f"if(at IS NULL, NULL, {_score('entry')}) AS score")
     return scored.selectExpr(
         "count_if(coalesce(at, 0) = 0) AS document_count",
@@ -118,11 +122,12 @@ def score_histogram(documents: DataFrame, bins: int = 20) -> DataFrame:
 
 def most_recommended(documents: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """The `k` most often recommended products, each labelled as its newest entry is."""
-    offered = entries(documents, "created_at").where("product_id IS NOT NULL")
+    offered = documents.selectExpr("explode(recommendations.product_id) AS product_id").dropna()
     counts = offered.groupBy("product_id").agg(F.count("*").alias("times_recommended"))
     leaders = top_k(counts, k, [F.desc("times_recommended"), F.asc("product_id")], "count_rank")
     newest = [F.desc_nulls_last("created_at"), F.asc("sale_id"), F.asc("entry_position")]
-    their_entries = offered.join(F.broadcast(leaders), "product_id")
+    labelled = entries(documents, "created_at", labels=True)
+    their_entries = labelled.join(F.broadcast(leaders), "product_id")
     firsts = top_k_per_group(their_entries, ["product_id"], 1, newest, "age_rank")
     return _labelled(firsts, products).selectExpr(
         "count_rank", "product_id", "product_name", "category", "times_recommended"
@@ -253,6 +258,11 @@ def _scaled_percentage(stored: str, factor: str) -> str:
         0)"""
 
 
+def _narrowed(*fields: str) -> str:
+    """The entries with only some fields. Spark doesn't prune an exploded struct by itself."""
+    return f"arrays_zip({', '.join(f'recommendations.{name}' for name in fields)})"
+
+
 def _score(entry: str) -> str:
     return f"coalesce({_first_finite(f'{entry}.relevancia', f'{entry}.score')}, 0)"
 

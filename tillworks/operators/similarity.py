@@ -8,6 +8,7 @@ exact, so neither partitioning nor a retried task can reorder two close products
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,18 +16,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.calendar import month_index
+from tillworks.functions.measures import total
 from tillworks.operators.baskets import (
+    BASKET_COUNT,
     BLOCK_SIZE,
+    PAIR,
     basket_blocks,
     block_items,
     co_purchases,
     in_both_directions,
 )
-from tillworks.operators.relational import top_k_per_group
+from tillworks.operators.giant_baskets import GiantBaskets
+from tillworks.operators.relational import join_back, top_k_per_group
+from tillworks.session import run_concurrently
 from tillworks.sources.scratch import materialize
 
 BILLION = 10**9
 
+# Similarities this many billionths apart stay apart after smoothing and rounding.
+_SAFE_LEAD = 8
+
 NEIGHBORS = {
     "product_id": "bigint",
     "neighbor_id": "bigint",
@@ -78,8 +87,7 @@ class TrainingBaskets:
 
     @classmethod
     def from_blocks(cls, blocks: DataFrame) -> TrainingBaskets:
-        baskets = "count_if(blocks = 1) + count(DISTINCT if(blocks > 1, sale_id, NULL))"
-        return cls(blocks, *blocks.selectExpr(baskets, "max(sale_datetime)").first())
+        return cls(blocks, *blocks.selectExpr(BASKET_COUNT, "max(sale_datetime)").first())
 
     def months_old(self) -> Column:
         """Calendar months back from the newest basket; null for a basket without a time."""
@@ -87,13 +95,14 @@ class TrainingBaskets:
             return F.lit(None).cast("int")
         return self.newest.year * 12 + self.newest.month - month_index("sale_datetime")
 
-    def weight(self, half_life_months: float) -> Column:
-        """A basket's weight in billionths, in a type that can hold the sum over all baskets."""
+    def weighted(self, half_life_months: float) -> DataFrame:
+        """The blocks with their `weight` in billionths, in a type that holds the sum of all."""
         weight = F.lit(BILLION)
         if half_life_months > 0:
             decayed = billionths(F.pow(0.5, self.months_old() / half_life_months))
             weight = F.coalesce(decayed, weight)
-        return weight.cast("bigint" if self.count * BILLION < 2**63 else "decimal(18,0)")
+        sql_type = "bigint" if self.count * BILLION < 2**63 else "decimal(18,0)"
+        return self.blocks.withColumn("weight", weight.cast(sql_type))
 
 
 def billionths(value: Column) -> Column:
@@ -108,22 +117,22 @@ def from_billionths(value: Column) -> Column:
 def weighted_baskets(baskets: TrainingBaskets, half_life_months: float) -> DataFrame:
     """One row per sale with its whole product set, age and weight, for inspection."""
     products = F.sort_array(F.flatten(F.collect_list("products"))).alias("products")
-    whole = baskets.blocks.where("blocks = 1").select("sale_id", "sale_datetime", "products")
-    rejoined = baskets.blocks.where("blocks > 1").groupBy("sale_id", "sale_datetime").agg(products)
+    blocks, sale = baskets.weighted(half_life_months), ("sale_id", "sale_datetime", "weight")
+    whole = blocks.where("blocks = 1").select(*sale, "products")
+    rejoined = blocks.where("blocks > 1").groupBy(*sale).agg(products)
     return whole.unionByName(rejoined).select(
         "sale_id",
         F.col("products").alias("basket"),
         "sale_datetime",
         baskets.months_old().alias("months_old"),
-        from_billionths(baskets.weight(half_life_months)).alias("weight"),
+        from_billionths(F.col("weight")).alias("weight"),
     )
 
 
 def item_support(baskets: TrainingBaskets, half_life_months: float) -> DataFrame:
     """Per product: the `baskets` holding it, and their summed weight as `support`."""
-    weighted = baskets.blocks.withColumn("weight", baskets.weight(half_life_months))
     return (
-        block_items(weighted, "weight")
+        block_items(baskets.weighted(half_life_months), "weight")
         .groupBy("product_id")
         .agg(F.count("*").alias("baskets"), from_billionths(F.sum("weight")).alias("support"))
     )
@@ -131,10 +140,9 @@ def item_support(baskets: TrainingBaskets, half_life_months: float) -> DataFrame
 
 def cooccurrence(baskets: TrainingBaskets, half_life_months: float) -> DataFrame:
     """Per `product_a` < `product_b`: the `baskets` holding both, and their summed `weight`."""
-    weighted = baskets.blocks.withColumn("weight", baskets.weight(half_life_months))
     return (
-        co_purchases(weighted, "weight")
-        .groupBy("product_a", "product_b")
+        co_purchases(baskets.weighted(half_life_months), "weight")
+        .groupBy(*PAIR)
         .agg(F.count("*").alias("baskets"), from_billionths(F.sum("weight")).alias("weight"))
     )
 
@@ -146,7 +154,7 @@ def cosine_similarity(pairs: DataFrame, support: DataFrame, min_support: float)
         norms = supported.selectExpr(f"product_id AS product_{side}", f"sqrt(support) AS norm_{side}")
         pairs = pairs.join(norms, f"product_{side}")
     similarity = from_billionths(billionths(F.expr("weight / (norm_a * norm_b + 1e-9)")))
-    return pairs.select("product_a", "product_b", "baskets", similarity.alias("similarity"))
+    return pairs.select(*PAIR, "baskets", similarity.alias("similarity"))
 
 
 def top_neighbors(similar: DataFrame, k: int) -> DataFrame:
@@ -158,8 +166,15 @@ def top_neighbors(similar: DataFrame, k: int) -> DataFrame:
 
 def fit(baskets: TrainingBaskets, options: TrainingOptions = DEFAULT_TRAINING) -> SimilarityModel:
     """The model of the baskets. Its neighbours are still lazy, and carry their shared `baskets`."""
-    support = materialize(item_support(baskets, options.half_life_months), "support")
-    pairs = cooccurrence(baskets, options.half_life_months)
+    support, giants = run_concurrently(
+        baskets.blocks.sparkSession,
+        lambda: materialize(item_support(baskets, options.half_life_months), "support"),
+        lambda: GiantBaskets(baskets.weighted(options.half_life_months)),
+    )
+    if giants:
+        pairs = _cooccurrence_beside_giants(giants, _contenders(giants, support, options))
+    else:
+        pairs = cooccurrence(baskets, options.half_life_months)
     similar = cosine_similarity(pairs, support, options.min_support)
     return SimilarityModel(top_neighbors(similar, options.neighbors), support)
 
@@ -170,3 +185,35 @@ def train(
     """A model that is computed once and can be read many times within this application."""
     model = fit(TrainingBaskets.of(lines, sales), options)
     return SimilarityModel(materialize(model.neighbors.select(*NEIGHBORS), "model"), model.support)
+
+
+def _cooccurrence_beside_giants(giants: GiantBaskets, contenders: DataFrame) -> DataFrame:
+    """`cooccurrence`, leaving out the pairs that share only giants and involve no contender."""
+    seen = co_purchases(giants.others, "weight").unionByName(
+        giants.pairs_with(contenders), allowMissingColumns=True
+    )
+    counts = seen.groupBy(*PAIR).agg(
+        F.count("weight").alias("baskets"), total("weight").alias("weight")
+    )
+    weight = from_billionths(F.col("weight") + giants.sum_over_shared("weight"))
+    return giants.add_to(counts, PAIR).withColumn("weight", weight)
+
+
+def _contenders(giants: GiantBaskets, support: DataFrame, options: TrainingOptions) -> DataFrame:
+    """The products that sharing only giants can make one of another product's best neighbours.
+
+    Among products in the same giants, the rarer is the more similar to any other, so only the rarest
+    few contend. A product that is almost as rare contends too, since rounding could tie it with them.
+    """
+    places = options.neighbors + 1
+    held = giants.masks.join(support.where(F.col("support") >= options.min_support), "product_id")
+    lowest_ids = top_k_per_group(held, ["mask", "support"], places, [F.asc("product_id")], "tie")
+    lightest = float(min(basket.weight for basket in giants.baskets))
+    if lightest == 0:
+        return lowest_ids
+    rarest = top_k_per_group(lowest_ids, ["mask"], places, [F.asc("support")], "place")
+    cuts = rarest.groupBy("mask").agg(F.max("support").alias("cut"))
+    (highest,) = support.agg(F.max("support")).first()
+    # The least by which a product at the cut is more similar to anything, in billionths.
+    lead = F.expr("1 / sqrt(cut) - 1 / sqrt(support)") * (lightest / math.sqrt(highest))
+    return join_back(lowest_ids, cuts, "mask").where(lead < _SAFE_LEAD)

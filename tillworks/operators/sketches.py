@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import basket_blocks, bought, co_purchases
+from tillworks.functions.measures import total
+from tillworks.operators.baskets import HAS_PAIRS, PAIR, basket_blocks, bought, co_purchases
+from tillworks.operators.giant_baskets import GiantBaskets
 from tillworks.sources.scratch import materialize
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
@@ -78,11 +80,18 @@ def similar_products(
     counts = materialize(counts.where(F.col("baskets") >= min_baskets), "basket-counts")
     draw = "shiftrightunsigned(xxhash64(sale_id), 11) / pow(2, 53)"
     sample = items.join(counts, "product_id").where(f"{draw} * baskets < {sample_size}")
-    blocks = basket_blocks(sample).where("size(products) > 1 OR blocks > 1")
-    pairs = co_purchases(materialize(blocks, "sample")).groupBy("product_a", "product_b").count()
+    giants = GiantBaskets(materialize(basket_blocks(sample).where(HAS_PAIRS), "sample"))
+    seen = co_purchases(giants.others).withColumn("baskets", F.lit(1))
+    if giants:
+        # Sharing only giants reaches the threshold just for products that have few other baskets.
+        is_rare = f"bit_count(mask) / sqrt(baskets * {min_baskets}) >= {threshold}"
+        rare = giants.masks.join(counts, "product_id").where(is_rare)
+        blocks = basket_blocks(giants.items().join(rare, "product_id", "left_semi"))
+        seen = seen.unionByName(co_purchases(materialize(blocks, "rare")), allowMissingColumns=True)
+    pairs = giants.add_to(seen.groupBy(*PAIR).agg(total("baskets").alias("baskets")), PAIR)
     for side in ("a", "b"):
         pairs = pairs.join(counts.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    shared = f"count * greatest(1, baskets_a / {sample_size}, baskets_b / {sample_size})"
+    shared = f"baskets * greatest(1, baskets_a / {sample_size}, baskets_b / {sample_size})"
     estimate = f"least({shared}, baskets_a, baskets_b) / sqrt(double(baskets_a) * baskets_b)"
     return pairs.selectExpr(
         "product_a", "product_b", "baskets_a", "baskets_b", f"{estimate} AS est_similarity"
@@ -108,9 +117,9 @@ def update_counters(counters: DataFrame, occurrences: DataFrame, capacity: int)
 
 def heavy_hitters(counters: DataFrame, share: float, capacity: int) -> DataFrame:
     """Every product that can have `share` of all occurrences, given how far a counter may fall short."""
-    total = "max(if(product_id IS NULL, lines, NULL)) OVER () AS total_lines"
+    all_lines = "max(if(product_id IS NULL, lines, NULL)) OVER () AS total_lines"
     return (
-        counters.selectExpr("product_id", "lines AS est_lines", total)
+        counters.selectExpr("product_id", "lines AS est_lines", all_lines)
         .where("product_id IS NOT NULL")
         .where(F.col("est_lines") >= (share - 1 / capacity) * F.col("total_lines"))
     )

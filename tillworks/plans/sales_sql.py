@@ -33,14 +33,14 @@ FROM erp_sales GROUP BY 1"""
 _SOLD = """
 sold AS (
     SELECT sale_id, customer_id, product_id, CASE WHEN isfinite(quantity) THEN quantity END AS units,
-           units * unit_price AS revenue
+           (units * unit_price)::decimal(38,10) AS revenue
     FROM erp_sales_items JOIN erp_sales USING (sale_id))"""
 
 TOP_PRODUCTS = f"""
 WITH {_SOLD},
 totals AS (
     SELECT product_id, coalesce(sum(units), 0) AS total_quantity,
-           coalesce(fsum(revenue), 0) AS total_revenue, count(DISTINCT sale_id) AS total_orders
+           coalesce(sum(revenue), 0)::double AS total_revenue, count(DISTINCT sale_id) AS total_orders
     FROM sold GROUP BY 1)
 SELECT row_number() OVER (ORDER BY round(total_revenue, 4) DESC, product_id)::int AS revenue_rank, *
 FROM totals QUALIFY revenue_rank <= 50"""
@@ -57,13 +57,13 @@ FROM totals QUALIFY spend_rank <= 100"""
 
 CATEGORY_ANALYSIS = f"""
 WITH {_SOLD}
-SELECT category, subcategory, coalesce(fsum(revenue), 0) AS total_revenue,
+SELECT category, subcategory, coalesce(sum(revenue), 0)::double AS total_revenue,
        coalesce(sum(units), 0) AS total_quantity, count(DISTINCT sale_id) AS total_orders
 FROM sold JOIN erp_products USING (product_id) GROUP BY 1, 2"""
 
 SEGMENT_CATEGORY_SALES = f"""
 WITH {_SOLD}
-SELECT segment, category, coalesce(fsum(revenue), 0) AS total_revenue,
+SELECT segment, category, coalesce(sum(revenue), 0)::double AS total_revenue,
        count(DISTINCT sale_id) AS total_orders, count(DISTINCT sold.customer_id) AS buyers
 FROM sold JOIN erp_products USING (product_id) LEFT JOIN erp_customers USING (customer_id)
 GROUP BY 1, 2"""

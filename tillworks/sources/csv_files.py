@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
 from tillworks.functions import parsing
-from tillworks.operators.csv_records import LATIN_1, UTF_8, coerce
+from tillworks.operators.csv_records import LATIN_1, UNFINISHED_RECORD, UTF_8, coerce
 from tillworks.schemas import EXTRACT_HEADERS, ORDER_EXTRACT, Columns, Entity, as_text, ddl
 from tillworks.sources.exports import CSV_DIALECT, Export, export_csv
 from tillworks.sources.filesystem import Folder
 from tillworks.sources.scratch import materialize
 
+# Smaller input isn't worth the scan that tells whether its files can be split.
+SPLITTABLE_BYTES = 32 << 20
+
 
 def read_order_lines(spark: SparkSession, path: str, charset: str | None = None) -> DataFrame:
     """Raw order lines from headed CSV files.
@@ -49,7 +52,15 @@ def write_entity(rows: DataFrame, folder: str, entity: Entity) -> Export:
 
 
 def _read_cells(spark: SparkSession, path: str, columns: Columns, **options: object) -> DataFrame:
-    return spark.read.schema(ddl(as_text(columns))).options(**CSV_DIALECT, **options).csv(path)
+    dialect = {**CSV_DIALECT, "multiLine": not _can_split(spark, path), **options}
+    return spark.read.schema(ddl(as_text(columns))).options(**dialect).csv(path)
+
+
+def _can_split(spark: SparkSession, path: str) -> bool:
+    """Whether many tasks may share a file, which they can't if a quoted cell holds a line break."""
+    if Folder(spark, path).size() <= SPLITTABLE_BYTES:
+        return False
+    return spark.read.text(path).where(F.col("value").rlike(UNFINISHED_RECORD)).isEmpty()
 
 
 def _read_in_either_charset(spark: SparkSession, path: str) -> DataFrame:

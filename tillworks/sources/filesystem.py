@@ -27,9 +27,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._location))
 
-    def size_of(self, name: str) -> int:
-        """The bytes stored under a child."""
-        return self._store.getContentSummary(self._child(name)).getLength()
+    def size(self) -> int:
+        """The bytes stored here."""
+        return self._store.getContentSummary(self._location).getLength()
 
     def mark(self, name: str) -> None:
         """Create an empty file, and fail if another writer got there first."""

@@ -118,8 +118,7 @@ class KeyedTable:
 
     def _fold(self, live: list[Version]) -> None:
         pending = [version for version in live if _kind(version) != "snapshot"]
-        folder = Folder(self._spark, self._versions.path)
-        sizes = {version: folder.size_of(version.name) for version in live}
+        sizes = {version: Folder(self._spark, version.path).size() for version in live}
         if sum(sizes[version] for version in pending) > MAX_CHANGED_SHARE * sum(sizes.values()):
             self.compact()
         else:
