@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,7 +13,7 @@ from tillworks.jobs.publish import publish_folder, publish_landed_files
 from tillworks.jobs.recommender import train_model
 from tillworks.operators.similarity import SimilarityModel, TrainingOptions
 from tillworks.operators.upsert import last_row_by, summed
-from tillworks.sources import csv_files, topics
+from tillworks.sources import csv_files, topics, versions
 from tillworks.sources.exports import export_csv
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
@@ -64,7 +64,9 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
     assert len(list(tmp_path.glob("*snapshot*.committed"))) == 1
 
 
-def test_a_long_run_keeps_few_versions_and_never_removes_those_of_another_run(spark, tmp_path):
+def test_a_long_run_keeps_few_versions_and_never_removes_those_of_another_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "RETENTION", timedelta(0))
+
     def opened():
         columns = {**COUNTS, REVISION: "bigint"}
         return KeyedTable(spark, str(tmp_path), columns, ["id"], last_row_by(REVISION), max_change_sets=2)

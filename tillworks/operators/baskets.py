@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.relational import spread
+from tillworks.operators.relational import spread_join
 from tillworks.sources.scratch import materialize
 
 BLOCK_SIZE = 512
@@ -36,6 +36,14 @@ def listed_baskets(lines: DataFrame) -> DataFrame:
     return bought(lines).groupBy("sale_id").agg(F.expr(f"{products} AS basket_products"))
 
 
+def long_baskets(lines: DataFrame, basket: Sequence[str], size: int) -> DataFrame:
+    """The keys of all baskets with more than `size` lines, and perhaps of a few others."""
+    if "line_n" in lines.columns and "sale_id" in basket:
+        # A sale's line numbers are distinct, so the scan's statistics can answer without a shuffle.
+        return lines.where(f"line_n NOT BETWEEN 1 AND {size}").select(*basket).distinct()
+    return lines.groupBy(*basket).count().where(f"count > {size}").drop("count")
+
+
 def basket_blocks(
     lines: DataFrame, basket: Sequence[str] = SALE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -46,11 +54,11 @@ def basket_blocks(
     basket = list(basket)
     items = bought(lines).select(*basket, "product_id")
     products = F.sort_array(F.collect_set("product_id")).alias("products")
-    long_baskets = items.groupBy(*basket).count().where(F.col("count") > block_size)
-    if long_baskets.isEmpty():
+    long = long_baskets(lines, basket, block_size)
+    if long.isEmpty():
         return items.groupBy(*basket).agg(products).selectExpr("*", "0 AS block", "1 AS blocks")
     cuts = (
-        items.join(materialize(long_baskets, "long-baskets"), basket, "left_semi")
+        items.join(materialize(long, "long-baskets"), basket, "left_semi")
         .groupBy(*basket)
         .agg(F.expr(f"int(ceil(count(DISTINCT product_id) / {block_size})) AS blocks"))
     )
@@ -117,12 +125,10 @@ def basket_count_changes(signed_lines: DataFrame, block_size: int = BLOCK_SIZE)
     stayed = blocks.where("sign = 0").selectExpr(
         "sale_id", "blocks AS other_blocks", "block AS other_block", "products AS other_products"
     )
-    tiles = (
-        moved.join(stayed.select("sale_id", "other_blocks").distinct(), "sale_id")
-        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_block")
-        .transform(spread, "sale_id", "other_block")
-        .join(stayed, ["sale_id", "other_block"])
+    beside_each = moved.join(stayed.select("sale_id", "other_blocks").distinct(), "sale_id").selectExpr(
+        "*", "explode(sequence(0, other_blocks - 1)) AS other_block"
     )
+    tiles = spread_join(beside_each, stayed, ["sale_id", "other_block"])
     changes = _pairs_and_singles(moved, basket).unionByName(pairs_of_tiles(tiles, "sign"))
     return _sum_baskets(changes)
 
@@ -151,4 +157,4 @@ def _tiles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
         "products AS other_products",
         "explode(sequence(0, block - 1)) AS block",
     )
-    return spread(earlier, *tile).join(spread(later, *tile), tile)
+    return spread_join(earlier, later, tile)

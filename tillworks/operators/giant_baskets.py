@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import block_items, pairs_of_tiles
-from tillworks.operators.relational import spread
+from tillworks.operators.relational import spread_join
 from tillworks.sources.scratch import materialize
 
 # A basket of more blocks than this is a giant. A mask has room for the largest 63; any further ones
@@ -74,5 +74,5 @@ class GiantBaskets:
                 "explode(sequence(0, blocks - 1)) AS block",
             )
         )
-        tiles = spread(self._blocks, "sale_id", "block").join(chosen, ["sale_id", "block"])
+        tiles = spread_join(self._blocks, chosen, ["sale_id", "block"])
         return pairs_of_tiles(tiles).where("product_a < product_b")

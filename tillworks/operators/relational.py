@@ -36,6 +36,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A join of small inputs that fan out afterwards, spread whichever side Spark broadcasts."""
+    return spread(left, *keys).join(spread(right, *keys), keys)
+
+
 def join_back(
     rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:

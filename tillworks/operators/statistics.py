@@ -39,7 +39,9 @@ def describe(mart: DataFrame, columns: Sequence[str]) -> DataFrame:
     A column's distinct values meet in one task, which suits a table that the calendar bounds.
     """
     quartiles = "percentile(value, array(0.25, 0.5, 0.75)) AS quartiles"
-    return _moments(_values(mart, columns), quartiles).selectExpr(
+    # One more row of nulls changes no figure, and gives every column a row even if the mart is empty.
+    padded = mart.unionByName(mart.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    return _moments(_values(padded, columns), quartiles).selectExpr(
         "column_name",
         "n AS value_count",
         "mean_value",

@@ -5,6 +5,8 @@ They go through Hadoop's file system, so they work on every store that Spark can
 
 from __future__ import annotations
 
+from functools import partial
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         self._location = self._new_path(path)
         self._store = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +28,10 @@ class Folder:
         """The names of the files and folders directly inside."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._location))
+        # Joined in the JVM, because fetching a long listing entry by entry takes seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._store.listStatus(self._location))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """The bytes stored here."""

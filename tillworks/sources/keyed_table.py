@@ -114,7 +114,6 @@ class KeyedTable:
         live = self._live()
         if live and _kind(live[-1]) != "snapshot":
             self._write_bucketed("snapshot", self.read(), self._scan(live).count())
-            self._versions.retire_before(live[0].number)
 
     def _fold(self, live: list[Version]) -> None:
         pending = [version for version in live if _kind(version) != "snapshot"]
@@ -177,6 +176,7 @@ class KeyedTable:
             balanced = rows.select("*", self._bucket(count)).hint("rebalance", "bucket")
             balanced.write.partitionBy("bucket").parquet(version.path)
         self._versions.commit(version)
+        self._versions.retire_all_but(self._live())
 
     def _conform(self, rows: DataFrame, version: Version) -> DataFrame:
         """The rows in the table's schema, with null for any column that they lack."""

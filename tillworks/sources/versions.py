@@ -8,7 +8,10 @@ time and any number of readers.
 from __future__ import annotations
 
 import re
+import time
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,8 +21,8 @@ from tillworks.sources.filesystem import Folder
 
 _ENTRY = re.compile(r"(?P<number>\d{8,})-(?P<label>[\w-]+)(?P<marker>\.committed)?")
 
-# A reader that picked a version has this many further refreshes to finish with it.
-RETAINED_VERSIONS = 20
+# A reader that picked a version has at least this long to finish with it.
+RETENTION = timedelta(hours=6)
 
 
 @dataclass(frozen=True, order=True)
@@ -43,7 +46,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._folder = Folder(spark, path)
-        self._written: list[Version] = []
+        self._written: set[Version] = set()
+        self._superseded_at: dict[Version, float] = {}
 
     def committed(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -66,14 +70,20 @@ class VersionedFolder:
 
     def commit(self, version: Version) -> None:
         self._folder.mark(f"{version.name}.committed")
-        self._written.append(version)
+        self._written.add(version)
 
-    def retire_before(self, number: int) -> None:
-        """Remove older versions that this object wrote. Those of other runs always stay."""
-        while self._written and self._written[0].number < number:
-            version = self._written.pop(0)
-            self._folder.remove(f"{version.name}.committed")
-            self._folder.remove(version.name)
+    def retire_all_but(self, needed: Collection[Version]) -> None:
+        """Remove the versions that this object wrote, once they have been unneeded for `RETENTION`.
+
+        Versions of other runs always stay.
+        """
+        now = time.monotonic()
+        for version in self._written.difference(needed):
+            if now - self._superseded_at.setdefault(version, now) >= RETENTION.total_seconds():
+                self._folder.remove(f"{version.name}.committed")
+                self._folder.remove(version.name)
+                self._written.remove(version)
+                del self._superseded_at[version]
 
     def _entries(self) -> list[re.Match]:
         return [entry for name in self._folder.names() if (entry := _ENTRY.fullmatch(name))]
@@ -108,7 +118,7 @@ class SnapshotTable:
         if unless_empty and self.exists() and self._read(version).isEmpty():
             return
         self._versions.commit(version)
-        self._versions.retire_before(version.number - RETAINED_VERSIONS)
+        self._versions.retire_all_but([version, *self._versions_before(batch)[-1:]])
 
     def _versions_before(self, batch: str | None) -> list[Version]:
         return [version for version in self._versions.committed() if version.label != batch]

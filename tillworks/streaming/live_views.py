@@ -62,13 +62,15 @@ class LiveSalesViews(StreamJob):
         out and one that had already left comes back.
         """
         previous = self._latest.read_before(batch)
+        oldest = "min(struct(ingest_seq, ~sale_id))"
+        previous_count, was_oldest = previous.coalesce(1).selectExpr("count(*)", oldest).first()
+        if previous_count != self._size:
+            return False
         untouched = previous.join(touched, "sale_id", "left_anti")
         candidates = untouched.unionByName(self._sales.lookup(touched))
         self._latest.replace(reports.latest_sales(candidates, self._size), batch)
-        oldest = "min(struct(ingest_seq, ~sale_id))"
-        previous_count, was_oldest = previous.coalesce(1).selectExpr("count(*)", oldest).first()
         (now_oldest,) = self._latest.read().coalesce(1).selectExpr(oldest).first()
-        return previous_count == self._size and now_oldest >= was_oldest
+        return now_oldest >= was_oldest
 
     def _take_latest(self, batch: str | None) -> DataFrame:
         if self._size is None:
