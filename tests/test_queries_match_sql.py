@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -9,25 +10,40 @@ from tests.support import assert_matches_sql
 from tillworks import plans
 from tillworks.plans import streams, streams_sql
 
-STATED = [
-    pytest.param(query, getattr(import_module(module), name.upper()), id=name)
+
+def streamed_documents(spark, folder):
+    documents = streams.recommend_stream(spark, folder)
+    assert documents.where("created_at IS NULL").isEmpty()
+    return documents.drop("created_at")
+
+
+STATED = {"recommend_stream": (streamed_documents, streams_sql.STREAMED_DOCUMENTS)} | {
+    name: (query, getattr(import_module(module), name.upper()))
     for name, query in plans.catalogue().items()
-    if find_spec(module := f"{query.__module__}_sql")
-    and hasattr(import_module(module), name.upper())
-]
+    if find_spec(module := f"{query.__module__}_sql") and hasattr(import_module(module), name.upper())
+}
 
 
-@pytest.fixture(params=["tiny_tables", "awkward_tables"])
-def folder(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time: on small tables, one alone leaves most cores idle."""
 
+    def compare(name, folder):
+        query, sql = STATED[name]
+        assert_matches_sql(query(spark, folder), folder, sql)
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_query(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_streamed_documents(spark, folder):
-    documents = streams.recommend_stream(spark, folder)
-    assert documents.where("created_at IS NULL").isEmpty()
-    assert_matches_sql(documents.drop("created_at"), folder, streams_sql.STREAMED_DOCUMENTS)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["awkward_tables", "small_tables"])
+def test_query(comparisons, name, tables):
+    comparisons[name, tables].result()

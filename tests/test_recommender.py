@@ -11,7 +11,7 @@ from tillworks import schemas
 from tillworks.operators import baskets, bundles, documents, graph, similarity
 from tillworks.operators.scoring import Scorer, with_score
 from tillworks.operators.similarity import TrainingBaskets, TrainingOptions
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 SIX_BASKETS = dict(enumerate([[1, 2], [1, 3], [4, 5], [1, 2, 3], [4, 6], [1, 4]]))
 NO_DECAY = TrainingOptions(half_life_months=0, min_support=1)

@@ -13,11 +13,11 @@ from tillworks.jobs.publish import publish_folder, publish_landed_files
 from tillworks.jobs.recommender import train_model
 from tillworks.operators.similarity import SimilarityModel, TrainingOptions
 from tillworks.operators.upsert import last_row_by, summed
+from tillworks.scratch import materialize, short_lived_scratch
 from tillworks.sources import csv_files, topics, versions
 from tillworks.sources.exports import export_csv
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
-from tillworks.sources.scratch import materialize, short_lived_scratch
 from tillworks.sources.versions import SnapshotTable
 
 COUNTS = {"id": "bigint", "n": "bigint"}
@@ -35,7 +35,8 @@ def test_a_retried_batch_is_stored_once_and_sees_the_same_difference(spark, tmp_
     for _ in range(2):
         table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], summed)
         table.seed(counts(spark, {1: 10, 2: 20, 3: 30}))
-        difference = table.upsert_and_diff(counts(spark, {1: -10, 2: 1, 4: 4}), "batch-0")
+        table.upsert(counts(spark, {1: -10, 2: 1, 4: 4}), "batch-0")
+        difference = table.last_difference()
         assert tuples(difference, "sign", "id", "n") == [(-1, 1, 10), (-1, 2, 20), (1, 2, 21), (1, 4, 4)]
         assert tuples(table.read()) == [(2, 21), (3, 30), (4, 4)]
 

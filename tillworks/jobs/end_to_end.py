@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import RowCountError
+from tillworks.filesystem import Folder
 from tillworks.jobs.marts import refresh_marts
 from tillworks.jobs.normalize import coded_table, normalize_orders
 from tillworks.jobs.publish import publish_folder
@@ -15,7 +16,6 @@ from tillworks.operators.similarity import DEFAULT_TRAINING, TrainingOptions
 from tillworks.schemas import ENTITIES, PRODUCTS, SALES, Entity
 from tillworks.session import map_concurrently
 from tillworks.sources.csv_files import read_entity, read_order_lines
-from tillworks.sources.filesystem import Folder
 from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import FileTopics

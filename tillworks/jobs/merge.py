@@ -13,6 +13,8 @@ def merge_messages(table: EntityTable, delivered: DataFrame) -> DataFrame:
 
     Until the merge is whole, readers see the table as it was.
     """
-    before = table.read()
-    changes = table.upsert(messages.entity_changes(delivered, table.entity))
-    return upsert.with_outcome(table.read(), before, changes, table.entity)
+    entity, before = table.entity, table.read()
+    changes = table.upsert(messages.entity_changes(delivered, entity))
+    untouched = before.join(changes, entity.keys[0], "left_anti")
+    touched = upsert.outcomes(table.last_difference(), entity)
+    return touched.unionByName(untouched.selectExpr(*entity.columns, "'unchanged' AS outcome"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
 from tillworks.jobs.marts import DAILY, STORES
@@ -12,9 +13,9 @@ from tillworks.operators import reports, statistics
 from tillworks.operators.filters import Period, SaleFilter, with_period_calendar, with_sale_calendar
 from tillworks.operators.matrices import StoreMatrix
 from tillworks.schemas import SALES
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
 from tillworks.sources.exports import Export, export_csv, export_parquet
-from tillworks.sources.scratch import materialize
 
 
 def historical_report(
@@ -40,7 +41,7 @@ def historical_report(
         *(partial(export_parquet, view, f"{output}/{name}") for name, view in views.items()),
         partial(write_store_metric_matrix, stores, output),
         partial(export_days, daily, output, period),
-        partial(export_csv, stores, f"{output}/store_analysis"),
+        partial(export_csv, stores.orderBy(F.desc("total_sales")), f"{output}/store_analysis"),
     )
     return reports.period_kpis(daily)
 
@@ -48,13 +49,14 @@ def historical_report(
 def sales_report(sales: DataFrame, output: str, selection: SaleFilter) -> DataFrame:
     """Export the selected sales and their breakdowns, and return their headline figures."""
     selected = selection.apply(sales)
+    weekdays = reports.weekday_breakdown(selected).orderBy("weekday_number")
     run_concurrently(
         sales.sparkSession,
         partial(export_sales, sales, output, selection),
         partial(export_store_breakdown, selected, output),
         partial(export_payment_breakdown, selected, output),
-        partial(export_csv, reports.weekday_breakdown(selected), f"{output}/weekday_breakdown"),
-        partial(export_csv, reports.sales_by_day(selected), f"{output}/sales_by_day"),
+        partial(export_csv, weekdays, f"{output}/weekday_breakdown"),
+        partial(export_csv, reports.sales_by_day(selected).orderBy("sale_date"), f"{output}/sales_by_day"),
         partial(write_hour_store_matrix, selected, output),
     )
     return reports.sales_kpis(selected)
@@ -62,7 +64,7 @@ def sales_report(sales: DataFrame, output: str, selection: SaleFilter) -> DataFr
 
 def export_days(daily: DataFrame, output: str, period: Period) -> Export:
     days = period.apply(with_period_calendar(daily))
-    return export_csv(days, f"{output}/daily_sales_summary")
+    return export_csv(days.orderBy("sale_date"), f"{output}/daily_sales_summary")
 
 
 def export_sales(sales: DataFrame, output: str, selection: SaleFilter) -> Export:
@@ -71,11 +73,11 @@ def export_sales(sales: DataFrame, output: str, selection: SaleFilter) -> Export
 
 
 def export_store_breakdown(sales: DataFrame, output: str) -> Export:
-    return export_csv(reports.store_breakdown(sales), f"{output}/store_breakdown")
+    return export_csv(reports.store_breakdown(sales).orderBy("store_id"), f"{output}/store_breakdown")
 
 
 def export_payment_breakdown(sales: DataFrame, output: str) -> Export:
-    return export_csv(reports.payment_breakdown(sales), f"{output}/payment_breakdown")
+    return export_csv(reports.payment_breakdown(sales).orderBy("payment_type"), f"{output}/payment_breakdown")
 
 
 def write_store_metric_matrix(stores: DataFrame, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 CLUSTERS = 5
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.calendar import month_index
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 HISTORY_MONTHS = 6
 

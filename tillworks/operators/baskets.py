@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.relational import spread_join
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 BLOCK_SIZE = 512
 

@@ -16,8 +16,8 @@ from tillworks.operators.baskets import (
 )
 from tillworks.operators.giant_baskets import GiantBaskets
 from tillworks.operators.relational import union_all
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
-from tillworks.sources.scratch import materialize
 
 MIN_BASKETS = 20
 MAX_BUNDLE_SIZE = 4

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import block_items, pairs_of_tiles
 from tillworks.operators.relational import spread_join
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 # A basket of more blocks than this is a giant. A mask has room for the largest 63; any further ones
 # are paired up in tiles like other long baskets.

@@ -17,7 +17,7 @@ from tillworks.functions.measures import TAX_RATE, share_of
 from tillworks.functions.standins import DEFAULT_SEED
 from tillworks.operators.relational import compute_once, running_total, with_ranges
 from tillworks.schemas import CUSTOMERS, MONEY, ORDER_EXTRACT
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 # The export has no payment type; the ship mode stands in for it.
 PAYMENT_BY_SHIP_MODE = {

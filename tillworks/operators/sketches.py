@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import total
 from tillworks.operators.baskets import HAS_PAIRS, PAIR, basket_blocks, bought, co_purchases
 from tillworks.operators.giant_baskets import GiantBaskets
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.measures import money_total
 from tillworks.schemas import MONEY_TOTAL
-from tillworks.sources.scratch import materialize
+from tillworks.scratch import materialize
 
 BASELINE_DAYS = 28
 ALERT_Z_SCORE = 3

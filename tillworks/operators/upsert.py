@@ -34,8 +34,8 @@ def stamped_columns(entity: Entity, attributes: Iterable[str]) -> dict[str, str]
 def latest_fields(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Field-level upsert: the latest message that holds a field wins, even with null.
 
-    A field that no message holds keeps its stored value. Columns without a stamp record first
-    arrival, and keep their lowest value.
+    A field that no message holds keeps its stored value. Columns without a stamp describe how the
+    row first arrived, and keep their lowest value.
     """
     stamped = [name for name in rows.columns if stamp_of(name) in rows.columns]
     handled = {*keys, *stamped, *map(stamp_of, stamped)}
@@ -68,22 +68,20 @@ def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.where(" OR ".join(f"{name} != 0" for name in figures))
 
 
-def with_outcome(
-    merged: DataFrame, stored: DataFrame, changes: DataFrame, entity: Entity
-) -> DataFrame:
-    """Says for each merged row whether the changes inserted it, updated it or left it unchanged.
-
-    Only the stored rows that a change names are compared, so the join is as small as the batch.
-    """
-    keys = list(entity.keys)
+def outcomes(signed: DataFrame, entity: Entity) -> DataFrame:
+    """The rows with `sign` +1, each `inserted`, `updated` or `unchanged` from its row with -1."""
     values = f"struct({', '.join(entity.attributes)})"
-    touched = changes.select(*keys).distinct()
-    previous = stored.join(touched, keys, "left_semi").selectExpr(*keys, f"{values} AS previous")
-    touched = touched.join(previous, keys, "left").withColumn("touched", F.lit(True))
-    outcome = f"""CASE WHEN touched IS NULL OR previous <=> {values} THEN 'unchanged'
-                       WHEN previous IS NULL THEN 'inserted'
-                       ELSE 'updated' END AS outcome"""
-    return merged.join(touched, keys, "left").selectExpr(*entity.columns, outcome)
+    versions = signed.groupBy(*entity.keys).agg(
+        F.expr(f"max({values}) FILTER (WHERE sign < 0) AS previous"),
+        F.expr(f"max({values}) FILTER (WHERE sign > 0) AS current"),
+    )
+    return versions.selectExpr(
+        *entity.keys,
+        "current.*",
+        """CASE WHEN previous IS NULL THEN 'inserted'
+                WHEN previous <=> current THEN 'unchanged'
+                ELSE 'updated' END AS outcome""",
+    )
 
 
 def _extreme_rows(

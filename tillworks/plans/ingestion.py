@@ -8,7 +8,7 @@ from tillworks.jobs.merge import merge_messages
 from tillworks.jobs.publish import publish_landed_files
 from tillworks.operators import csv_records, messages
 from tillworks.schemas import ENTITIES, MONEY, PRODUCTS, SALE_LINES, SALES, Entity
-from tillworks.sources.scratch import scratch_folder
+from tillworks.scratch import scratch_folder
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import FileTopics
 from tillworks.sources.warehouse import EntityTable

@@ -10,8 +10,8 @@ from tillworks.operators import csv_records, normalize
 from tillworks.operators.csv_records import UTF_8
 from tillworks.operators.relational import with_ranges
 from tillworks.schemas import SALE_LINES, SALES
+from tillworks.scratch import materialize, scratch_folder
 from tillworks.sources.csv_files import read_order_lines, write_order_lines
-from tillworks.sources.scratch import materialize, scratch_folder
 from tillworks.sources.tables import Tables
 
 

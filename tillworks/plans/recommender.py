@@ -9,16 +9,11 @@ from tillworks.jobs import recommender
 from tillworks.operators import bundles, evaluation, graph, messages, scoring, similarity
 from tillworks.operators.baskets import in_both_directions
 from tillworks.operators.scoring import Scorer
-from tillworks.operators.similarity import (
-    DEFAULT_TRAINING,
-    SimilarityModel,
-    TrainingBaskets,
-    TrainingOptions,
-)
+from tillworks.operators.similarity import DEFAULT_TRAINING, SimilarityModel, TrainingBaskets, TrainingOptions
 from tillworks.schemas import SALE_LINES, SALES, Entity
+from tillworks.scratch import scratch_folder
 from tillworks.session import run_concurrently
 from tillworks.sources.model_store import ModelStore
-from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import Tables
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 

@@ -12,8 +12,8 @@ from tillworks.operators import filters, marts, quality, reports, statistics, st
 from tillworks.operators.filters import Period, SaleFilter, with_period_calendar, with_sale_calendar
 from tillworks.operators.relational import union_all
 from tillworks.schemas import ENTITIES, ddl
+from tillworks.scratch import scratch_folder
 from tillworks.session import map_concurrently
-from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import Tables
 
 DECEMBERS = Period(month=12)

@@ -7,18 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs.recommender import train_model
 from tillworks.operators import messages
 from tillworks.operators.relational import union_all
-from tillworks.schemas import (
-    CUSTOMERS,
-    MONEY,
-    PRODUCTS,
-    RECOMMENDATIONS_TOPIC,
-    SALE_LINES,
-    SALES,
-    Entity,
-)
+from tillworks.schemas import CUSTOMERS, MONEY, PRODUCTS, RECOMMENDATIONS_TOPIC, SALE_LINES, SALES, Entity
+from tillworks.scratch import scratch_folder
 from tillworks.session import run_concurrently
 from tillworks.sources.model_store import ModelStore
-from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import ArchiveReplay, FileTopics
 from tillworks.sources.warehouse import EntityTable
@@ -41,11 +33,9 @@ _OVERVIEW = {
 
 def ingest_entity_stream(spark: SparkSession, folder: str) -> DataFrame:
     """An overview of every row of the four entity tables after ingestion."""
-    tables, job = Tables(spark, folder), EntityIngest(spark, scratch_folder(spark, "warehouse"))
-    _replay(job, tables)
-    return union_all(
-        _overview(entity, table.read(), tables.entity(entity)) for entity, table in job.tables.items()
-    )
+    job = EntityIngest(spark, scratch_folder(spark, "warehouse"))
+    _replay(job, Tables(spark, folder))
+    return union_all(_overview(entity, table.read_with_origin()) for entity, table in job.tables.items())
 
 
 def recommend_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,14 +163,13 @@ def _trained(tables: Tables) -> ModelStore:
     return store
 
 
-def _overview(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _overview(entity: Entity, rows: DataFrame) -> DataFrame:
     label, related_id, amount = _OVERVIEW[entity]
-    known = stored.selectExpr(*entity.keys, "true AS was_stored")
-    return rows.join(known, list(entity.keys), "left").selectExpr(
+    return rows.selectExpr(
         f"'{entity.name}' AS entity",
         f"{entity.keys[0]} AS entity_id",
         "line_n" if entity is SALE_LINES else "0 AS line_n",
-        "was_stored IS NULL AS is_new",
+        "is_new",
         f"string({label}) AS label",
         f"bigint({related_id}) AS ref_id",
         f"cast({amount} AS {MONEY}) AS amount",

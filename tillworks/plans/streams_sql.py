@@ -1,13 +1,6 @@
 """The final states of `plans.streams` in DuckDB's SQL, computed from all messages at once."""
 
-from tillworks.plans.ingestion_sql import (
-    DECODED,
-    VALID_SALE_EVENTS,
-    as_id,
-    converted,
-    merged,
-    parsed,
-)
+from tillworks.plans.ingestion_sql import DECODED, VALID_SALE_EVENTS, as_id, converted, merged, parsed
 from tillworks.plans.insights_sql import LATEST_RECOMMENDATIONS
 from tillworks.plans.recommender_sql import MODEL, ranked_for
 from tillworks.plans.sales_sql import daily_summary_of

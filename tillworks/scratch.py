@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.errors import JobError
-from tillworks.sources.filesystem import Folder
+from tillworks.filesystem import Folder
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 

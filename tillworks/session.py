@@ -30,8 +30,6 @@ STARTUP_SETTINGS = {
 PLANNER_SETTINGS = {
     # Split a hot product or counter account in a join, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever every partition is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Converting a whole record generates long methods, which the JVM doesn't compile beyond this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

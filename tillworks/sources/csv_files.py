@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
+from tillworks.filesystem import Folder
 from tillworks.functions import parsing
 from tillworks.operators.csv_records import LATIN_1, UNFINISHED_RECORD, UTF_8, coerce
 from tillworks.schemas import EXTRACT_HEADERS, ORDER_EXTRACT, Columns, Entity, as_text, ddl
+from tillworks.scratch import materialize
 from tillworks.sources.exports import CSV_DIALECT, Export, export_csv
-from tillworks.sources.filesystem import Folder
-from tillworks.sources.scratch import materialize
 
 # Smaller input isn't worth the scan that tells whether its files can be split.
 SPLITTABLE_BYTES = 32 << 20

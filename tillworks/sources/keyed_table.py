@@ -13,8 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.filesystem import Folder
 from tillworks.schemas import Columns, ddl
-from tillworks.sources.filesystem import Folder
 from tillworks.sources.versions import Version, VersionedFolder
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -80,14 +80,14 @@ class KeyedTable:
         self._versions.commit(version)
         return self._scan([version])
 
-    def upsert_and_diff(self, changes: DataFrame, batch: str) -> DataFrame:
-        """Upsert, and return the rows of every touched leading key twice, with a `sign`.
+    def last_difference(self) -> DataFrame:
+        """The rows of every leading key that the last upsert touched, twice, with a `sign`.
 
-        Rows with sign -1 are as they were before the batch, those with +1 as they are now. Any sum
-        over the table stays current by adding its signed sum over these rows.
+        Rows with sign -1 are as they were before it, those with +1 as they are now. Any sum over the
+        table stays current by adding its signed sum over these rows.
         """
-        touched = self.upsert(changes, batch)
-        *earlier, _ = self._live()
+        *earlier, last = self._live()
+        touched = self._scan([last])
         before = self._rows_of(touched, earlier).selectExpr("*", "explode(array(-1, 1)) AS sign")
         rows = before.unionByName(touched.selectExpr("*", "1 AS sign"))
         return self._merge(rows, [*self._keys, "sign"])

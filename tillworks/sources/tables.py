@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.errors import MissingInputError
+from tillworks.filesystem import Folder
 from tillworks.session import tune
-from tillworks.sources.filesystem import Folder
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillworks.errors import MissingInputError
-from tillworks.sources.filesystem import Folder
+from tillworks.filesystem import Folder
 
 _ENTRY = re.compile(r"(?P<number>\d{8,})-(?P<label>[\w-]+)(?P<marker>\.committed)?")
 

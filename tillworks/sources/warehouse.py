@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.filesystem import Folder
 from tillworks.operators import upsert
 from tillworks.schemas import DOCUMENT, DOCUMENTS_TABLE, SALES, Entity
-from tillworks.sources.filesystem import Folder
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 
 _SEQUENCE_MARKER = "ingest_seq_from_"
@@ -22,7 +22,8 @@ class EntityTable:
         self.entity = entity
         self._spark = spark
         self._path = f"{folder}/{entity.table}"
-        columns = {**upsert.stamped_columns(entity, entity.attributes), **entity.bookkeeping}
+        stamped = upsert.stamped_columns(entity, entity.attributes)
+        columns = {**stamped, **entity.bookkeeping, "seeded": "boolean"}
         self._table = KeyedTable(spark, self._path, columns, entity.keys, upsert.latest_fields)
 
     def exists(self) -> bool:
@@ -30,7 +31,7 @@ class EntityTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Start from a copy of existing rows, unless the table has contents already."""
-        self._table.seed(rows)
+        self._table.seed(rows.withColumn("seeded", F.lit(True)))
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Apply rows of `messages.changes`, and return the change set as stored."""
@@ -42,6 +43,13 @@ class EntityTable:
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*self.entity.stored_columns)
 
+    def read_with_origin(self) -> DataFrame:
+        """`read`, with `is_new` for the rows that a message inserted."""
+        return self._table.read().selectExpr(*self.entity.stored_columns, "seeded IS NULL AS is_new")
+
+    def last_difference(self) -> DataFrame:
+        return self._table.last_difference().selectExpr(*self.entity.columns, "sign")
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose id occurs in `wanted`; for lines, the id is their sale's."""
         return self._table.lookup(wanted).selectExpr(*self.entity.stored_columns)

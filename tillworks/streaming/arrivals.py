@@ -16,10 +16,10 @@ from tillworks.operators.baskets import listed_baskets
 from tillworks.operators.scoring import Scorer
 from tillworks.operators.upsert import first_row_by, last_row_by, summed
 from tillworks.schemas import SALE_LINES, SALES
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
-from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import LiveTable, Tables
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 from tillworks.streaming.job import StreamJob
@@ -72,9 +72,8 @@ class LateLineMatcher(_SaleAndLineJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         events, history = self._record(messages.sale_events(rows), rows, batch)
-        judged = arrivals.verdicts(events, history, self._delay)
-        revised = self._verdicts.upsert_and_diff(judged, batch)
-        self._rejects.upsert(revised.where("outcome = 'expired'"), batch)
+        self._verdicts.upsert(arrivals.verdicts(events, history, self._delay), batch)
+        self._rejects.upsert(self._verdicts.last_difference().where("outcome = 'expired'"), batch)
 
     def verdicts(self) -> DataFrame:
         columns = ("msg_partition", "msg_offset", "sale_id", "outcome", "lines_seen")

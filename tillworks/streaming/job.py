@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import MESSAGE_ID
-from tillworks.sources.scratch import short_lived_scratch
+from tillworks.scratch import short_lived_scratch
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import TopicSource
 

@@ -9,8 +9,8 @@ from tillworks.operators import documents, insights
 from tillworks.operators.insights import FEED_LENGTH
 from tillworks.operators.upsert import last_row_by
 from tillworks.schemas import DOCUMENT, RECOMMENDATIONS_TOPIC, ddl
+from tillworks.scratch import materialize
 from tillworks.sources.keyed_table import REVISION, KeyedTable
-from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
 from tillworks.streaming.job import StreamJob, once_each

@@ -10,10 +10,10 @@ from tillworks.operators.baskets import bought, listed_baskets
 from tillworks.operators.scoring import Scorer
 from tillworks.operators.upsert import first_row_by, last_row_by
 from tillworks.schemas import RECOMMENDATIONS_TOPIC, SALES, ddl
+from tillworks.scratch import materialize, short_lived_scratch
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.model_store import ModelStore
-from tillworks.sources.scratch import materialize, short_lived_scratch
 from tillworks.sources.tables import LiveTable
 from tillworks.sources.topics import TopicSink, TopicSource
 from tillworks.sources.versions import SnapshotTable

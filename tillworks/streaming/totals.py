@@ -18,9 +18,9 @@ from tillworks.functions.measures import ratio
 from tillworks.operators import baskets, messages, sketches
 from tillworks.operators.upsert import first_row_by, latest_fields, stamped_columns, summed
 from tillworks.schemas import MONEY_TOTAL, SALE_LINES, SALES
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
 from tillworks.streaming.job import StreamJob
@@ -82,9 +82,10 @@ class DailySummary(StreamJob):
         return messages.entity_changes(delivered, SALES, self._FIELDS)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        sales = materialize(self._sales.upsert_and_diff(rows, batch), "sales")
-        visits = self._visits.upsert_and_diff(self._visit_changes(sales), batch)
-        self._days.upsert(self._day_changes(sales, visits), batch)
+        self._sales.upsert(rows, batch)
+        sales = materialize(self._sales.last_difference(), "sales")
+        self._visits.upsert(self._visit_changes(sales), batch)
+        self._days.upsert(self._day_changes(sales, self._visits.last_difference()), batch)
 
     def summary(self) -> DataFrame:
         return self._days.read().select(
@@ -152,7 +153,8 @@ class HourlyStoreRevenue(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        changes = self._sales.upsert_and_diff(rows, batch).selectExpr(
+        self._sales.upsert(rows, batch)
+        changes = self._sales.last_difference().selectExpr(
             *self._window, *(f"sign * {name} AS {name}" for name in self._figures)
         )
         self.windows.upsert(summed(changes, self._window), batch)
@@ -188,8 +190,8 @@ class BasketCounts(StreamJob):
         return lines.where("product_id_set_by IS NOT NULL")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        lines = self._lines.upsert_and_diff(rows, batch)
-        self.counts.upsert(baskets.basket_count_changes(lines), batch)
+        self._lines.upsert(rows, batch)
+        self.counts.upsert(baskets.basket_count_changes(self._lines.last_difference()), batch)
 
 
 class BestSellers(StreamJob):
