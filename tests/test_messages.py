@@ -22,6 +22,7 @@ DECODED = {
     "{'sale_id': '-4', 'x': null}": ("accepted", -4, 2),
     '{"sale_id": 1, "sale_id": 2}': ("accepted", 2, 1),
     '{"tax": {"a": 1, "a": [2]}, "sale_id": 3}': ("accepted", 3, 2),
+    '{"tax": NaN, "sale_id": 3}': ("accepted", 3, 2),
     '{"sale_id": 1, "sale_id": null}': ("missing_key", None, None),
     '{"id": 1, "SALE_ID": 1}': ("missing_key", None, None),
     '{"sale_id": 1.0}': ("missing_key", None, None),

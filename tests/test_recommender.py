@@ -2,14 +2,15 @@ import json
 import random
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from itertools import combinations, combinations_with_replacement
 
 import pytest
 
 from tests.support import assert_same_rows, frame, lines_of, tuples
 from tillworks import schemas
-from tillworks.operators import baskets, bundles, documents, graph, similarity
-from tillworks.operators.scoring import Scorer, with_score
+from tillworks.operators import baskets, bundles, documents, graph, scoring, similarity
+from tillworks.operators.scoring import BroadcastScorer, JoinScorer, Scorer, with_score
 from tillworks.operators.similarity import TrainingBaskets, TrainingOptions
 from tillworks.scratch import materialize
 
@@ -33,10 +34,15 @@ def model_from(spark, rows):
     return spark.createDataFrame(rows, "product_id long, neighbor_id long, similarity double")
 
 
-@pytest.fixture(params=["broadcast", "join"])
+@pytest.fixture(params=[BroadcastScorer, partial(JoinScorer, long_basket=5)], ids=["broadcast", "join"])
 def scorer_for(request):
-    limits = {"max_broadcast_rows": -1, "long_basket": 5} if request.param == "join" else {}
-    return lambda neighbors: Scorer(neighbors, **limits)
+    return request.param
+
+
+def test_a_model_is_broadcast_only_within_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ROWS", 1)
+    assert isinstance(Scorer.of(model_from(spark, [(1, 2, 0.5)])), BroadcastScorer)
+    assert isinstance(Scorer.of(model_from(spark, [(1, 2, 0.5), (2, 1, 0.5)])), JoinScorer)
 
 
 def test_weights_halve_every_six_calendar_months(spark):
@@ -109,7 +115,7 @@ def test_documents_carry_labels_percentages_and_both_score_names(spark):
     lines = lines_of(spark, {1: [205, None, 101, 205], 2: [99]})
     header = {"sale_id": 1, "customer_id": 0, "sale_datetime": datetime(2024, 1, 2, 9)}
     sales = frame(spark, schemas.SALES.columns, [header])
-    made = documents.recommend_history(sales, lines, products, Scorer(model_from(spark, rows)))
+    made = documents.recommend_history(sales, lines, products, Scorer.of(model_from(spark, rows)))
     served, unserved = (json.loads(value) for _, value in tuples(documents.encode(made)))
     assert (unserved["customer_id"], unserved["recommendations"]) == (None, [])
     assert (served["basket_products"], served["timestamp"]) == ([205, 101, 205], "2024-01-02 09:00:00")

@@ -75,12 +75,12 @@ def run_through_trouble(spark, folder, tmp_path, new_job):
 @pytest.mark.parametrize(
     ("job_type", "result", "sql"),
     [
-        (DailySummary, DailySummary.summary, streams_sql.STREAM_DAILY_SUMMARY),
-        (HourlyStoreRevenue, lambda job: job.windows.read(), streams_sql.STREAM_HOURLY_STORE_REVENUE),
-        (BasketCounts, lambda job: job.counts.read(), streams_sql.STREAM_COOCCURRENCE),
-        (BasketTracker, BasketTracker.progress, streams_sql.STREAM_COMPLETE_BASKETS),
+        (DailySummary, DailySummary.current, streams_sql.STREAM_DAILY_SUMMARY),
+        (HourlyStoreRevenue, HourlyStoreRevenue.current, streams_sql.STREAM_HOURLY_STORE_REVENUE),
+        (BasketCounts, BasketCounts.current, streams_sql.STREAM_COOCCURRENCE),
+        (BasketTracker, BasketTracker.current, streams_sql.STREAM_COMPLETE_BASKETS),
         (LiveSalesViews, lambda job: job.views["figures"].read(), streams_sql.LIVE_SALES_VIEWS),
-        (RecommendationCounts, RecommendationCounts.counts, streams_sql.STREAM_RECOMMENDATION_COUNTS),
+        (RecommendationCounts, RecommendationCounts.current, streams_sql.STREAM_RECOMMENDATION_COUNTS),
         (
             RecommendationFeed,
             lambda job: job.feed.read().select(*FEED_COLUMNS),
@@ -100,7 +100,7 @@ def test_best_sellers_count_every_delivery_but_no_retried_batch(spark, awkward_t
     job = run_through_trouble(
         spark, awkward_tables, tmp_path, lambda: BestSellers(spark, f"{tmp_path}/state")
     )
-    counted = job.best_sellers().selectExpr("product_id", "est_lines AS lines")
+    counted = job.current().selectExpr("product_id", "est_lines AS lines")
     assert_matches_sql(counted, tmp_path, streams_sql.DELIVERED_LINES_PER_PRODUCT)
 
 
@@ -125,7 +125,7 @@ def test_an_expiry_is_withdrawn_when_a_timely_line_is_delivered_late(spark, awkw
     job = run_through_trouble(
         spark, awkward_tables, tmp_path, lambda: LateLineMatcher(spark, f"{tmp_path}/state")
     )
-    assert_matches_sql(job.verdicts(), awkward_tables, streams_sql.LATE_LINES_RETRY)
+    assert_matches_sql(job.current(), awkward_tables, streams_sql.LATE_LINES_RETRY)
     expired = f"""SELECT sale_id, msg_partition, msg_offset
                   FROM ({streams_sql.LATE_LINES_RETRY}) WHERE outcome = 'expired'"""
     assert_matches_sql(job.rejects(), awkward_tables, expired)

@@ -1,5 +1,6 @@
 """Scalar and aggregate expressions, all made of Spark built-ins.
 
-`parsing` and `json_values` return SQL text, because they are nested in each other and applied to
-whole schemas at once. The other modules return columns.
+`parsing`, `json_values` and `numbers` return SQL text. They are nested in each other and applied to whole
+schemas in every stream batch, where building the same expressions column by column would take
+seconds. The other modules return columns.
 """

@@ -29,7 +29,9 @@ def whole_object(parsed: str) -> str:
 
 def field_count(text: str) -> str:
     """The number of distinct top-level fields of a JSON object."""
-    return f"size(array_distinct(json_object_keys({text})))"
+    # The quick way gives up on a bare NaN, which some producers write and `from_json` reads.
+    names = f"coalesce(json_object_keys({text}), map_keys(from_json({text}, 'map<string,string>')))"
+    return f"size(array_distinct({names}))"
 
 
 def is_present(value: str) -> str:

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillworks.functions.numbers import hundredths
 from tillworks.schemas import MONEY, MONEY_TOTAL
 
 TAX_RATE = Decimal("0.13")
@@ -37,18 +38,8 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
-def hundredths(numerator: str, denominator: str) -> str:
-    """SQL for the exact quotient of two integers or decimals in hundredths, halves away from zero.
-
-    Integer division avoids the double rounding of a decimal division followed by `round`. A zero
-    denominator gives null.
-    """
-    size = f"(200 * abs({numerator}) + abs({denominator})) div nullif(2 * abs({denominator}), 0)"
-    return f"(if((({numerator}) < 0) = (({denominator}) < 0), 1, -1) * ({size}))"
-
-
 def rounded_quotient(numerator: str, denominator: str) -> Column:
-    """`hundredths` as a decimal with two places."""
+    """The exact quotient of two SQL expressions to two places, halves away from zero."""
     return F.expr(f"try_cast({hundredths(numerator, denominator)} * 0.01 AS {MONEY})")
 
 

@@ -6,6 +6,8 @@ Every conversion here checks the spelling first and gives null for anything else
 
 from __future__ import annotations
 
+from tillworks.functions.numbers import first_finite
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -29,9 +31,7 @@ def is_numeric(sql_type: str) -> bool:
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end."""
-    # Trimming a set of characters is slow, and most text begins and ends in printable ASCII.
-    ends = (f"substring(binary({text}), {at}, 1) BETWEEN X'21' AND X'7E'" for at in (1, -1))
-    return f"if({' AND '.join(ends)}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+    return f"btrim({text}, '{WHITE_SPACE}')"
 
 
 def to_id(text: str, sql_type: str = "bigint") -> str:
@@ -41,8 +41,7 @@ def to_id(text: str, sql_type: str = "bigint") -> str:
 
 def to_double(text: str) -> str:
     """A finite number."""
-    value = f"try_cast({text} AS double)"
-    return _if_spelled(text, _NUMBER, f"if(abs({value}) < double('inf'), {value}, NULL)")
+    return _if_spelled(text, _NUMBER, first_finite(f"try_cast({text} AS double)"))
 
 
 def to_decimal(text: str, sql_type: str) -> str:

@@ -44,6 +44,11 @@ def order_line_cells(files: DataFrame) -> DataFrame:
         "charset",
         *(f"{_value(f'get(cells, {index})')} AS {name}" for index, name in enumerate(ORDER_EXTRACT)),
     )
+    return with_row_id(cells)
+
+
+def with_row_id(cells: DataFrame) -> DataFrame:
+    """Type the `row_id` of raw order cells. It is null unless its cell is an integer."""
     return cells.withColumn("row_id", F.expr(parsing.to_id(parsing.trimmed("row_id"))))
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import parsing
-from tillworks.functions.measures import hundredths, money_total
+from tillworks.functions.measures import money_total
+from tillworks.functions.numbers import first_finite, hundredths, length_of
 from tillworks.operators.documents import CONFIDENCE_FACTOR, NO_CATEGORY, with_product_labels
 from tillworks.operators.relational import compute_once, join_back, top_k, top_k_per_group
-from tillworks.schemas import DOCUMENT, MONEY
-
-FEED_LENGTH = 50
+from tillworks.schemas import MONEY
 
 # The labels shown for a customer without a name, and for anything else that is missing.
 UNNAMED_CUSTOMER = "Cliente #"
@@ -60,9 +59,9 @@ def rerank(documents: DataFrame) -> DataFrame:
         .selectExpr("*", f"posexplode({order}) AS (above, at)")
         .selectExpr("*", "recommendations[at] AS entry", "scores[at] AS score")
     )
-    stored = _first_finite("entry.relevancia_percentage", "entry.score_percentage")
+    stored = first_finite("entry.relevancia_percentage", "entry.score_percentage")
     confidence = f"least({_scaled_percentage(stored, CONFIDENCE_FACTOR)}, 100)"
-    stored_confidence = f"round({_first_finite('entry.confidence_percentage')}, 2)"
+    stored_confidence = f"round({first_finite('entry.confidence_percentage')}, 2)"
     rank_share = hundredths("100L * (size(scores) - above)", "size(scores)")
     return ranked.selectExpr(
         "sale_id",
@@ -136,50 +135,13 @@ def most_recommended(documents: DataFrame, products: DataFrame, k: int = 20) ->
 
 def unserved_sales(documents: DataFrame) -> DataFrame:
     """The documents without entries, and whether the basket or the model is the reason."""
-    return documents.where(f"{_length('recommendations')} = 0").selectExpr(
+    return documents.where(f"{length_of('recommendations')} = 0").selectExpr(
         "sale_id",
-        f"{_length('basket_products')} AS basket_size",
+        f"{length_of('basket_products')} AS basket_size",
         "if(basket_size = 0, 'empty_basket', 'no_neighbors') AS reason",
     )
 
 
-def latest_documents(documents: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
-    """The `n` newest documents. One without `created_at` comes last and shows its sale's time."""
-    order = [F.desc_nulls_last("created_at"), F.asc("sale_id")]
-    # Counting one field of the entries spares the scan all the others.
-    counted = documents.withColumn("entry_count", F.expr(_length("recommendations.product_id")))
-    latest = top_k(counted, n, order, "list_position")
-    return latest.withColumn("created_at", F.coalesce("created_at", "sale_timestamp"))
-
-
-def stored_feed(documents: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
-    """The newest stored documents as a feed that has received nothing yet."""
-    return latest_documents(documents, n).selectExpr(
-        "list_position AS feed_position",
-        "'stored' AS origin",
-        *DOCUMENT,
-        "entry_count",
-        "int(NULL) AS msg_partition",
-        "bigint(NULL) AS msg_offset",
-        "timestamp(NULL) AS msg_time",
-        "timestamp(NULL) AS received_at",
-        "0L AS total_received",
-    )
-
-
-def merge_feed(received: DataFrame, feed: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
-    """The feed after receiving more documents: newest message first, stored documents last."""
-    earlier = feed.selectExpr("coalesce(max(total_received), 0)").scalar()
-    total = earlier + received.selectExpr("count(*)").scalar()
-    arrivals = received.selectExpr(
-        "*", "'topic' AS origin", f"{_length('recommendations')} AS entry_count"
-    )
-    kept = feed.withColumnRenamed("feed_position", "was_at").drop("total_received")
-    order = [*map(F.desc_nulls_last, ("msg_time", "msg_partition", "msg_offset")), F.asc("was_at")]
-    merged = top_k(kept.unionByName(arrivals, allowMissingColumns=True), n, order, "feed_position")
-    return merged.drop("was_at").withColumn("total_received", total)
-
-
 def sale_context(documents: DataFrame, sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer, store, payment and totals of every document's sale, with fallbacks."""
     headers = sales.withColumnRenamed("customer_id", "header_customer_id")
@@ -198,7 +160,7 @@ def sale_context(documents: DataFrame, sales: DataFrame, customers: DataFrame) -
             "store_id",
             "payment_type",
             f"coalesce(total_amount, cast(0 AS {MONEY})) AS total_amount",
-            f"coalesce(items_count, {_length('basket_products')}) AS items_count",
+            f"coalesce(items_count, {length_of('basket_products')}) AS items_count",
         )
         .fillna(NOT_AVAILABLE)
     )
@@ -208,7 +170,7 @@ def basket_detail(documents: DataFrame, lines: DataFrame, products: DataFrame) -
     """What each document's sale bought: its priced lines, or else the document's own basket."""
     their_lines = lines.join(documents, "sale_id", "left_semi")
     carts = their_lines.groupBy("sale_id").agg(money_total("net_amount").alias("cart_total"))
-    quantity = f"coalesce({_first_finite('quantity')}, 1)"
+    quantity = f"coalesce({first_finite('quantity')}, 1)"
     price = f"coalesce(unit_price, cast(0 AS {MONEY}))"
     list_amount = f"try_cast({price} * try_cast({quantity} AS decimal(28,16)) AS {MONEY})"
     priced = join_back(their_lines, carts, "sale_id").selectExpr(
@@ -264,13 +226,4 @@ def _narrowed(*fields: str) -> str:
 
 
 def _score(entry: str) -> str:
-    return f"coalesce({_first_finite(f'{entry}.relevancia', f'{entry}.score')}, 0)"
-
-
-def _first_finite(*values: str) -> str:
-    finite = (f"if(abs({value}) < double('inf'), {value}, NULL)" for value in values)
-    return f"coalesce({', '.join(finite)})"
-
-
-def _length(array: str) -> str:
-    return f"coalesce(array_size({array}), 0)"
+    return f"coalesce({first_finite(f'{entry}.relevancia', f'{entry}.score')}, 0)"

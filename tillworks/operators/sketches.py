@@ -14,6 +14,8 @@ from tillworks.scratch import materialize
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
 
+COUNTERS = {"product_id": "bigint", "lines": "bigint"}
+
 # 16,384 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
 

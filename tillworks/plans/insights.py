@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import conversion, insights
+from tillworks.operators import conversion, feed, insights
 from tillworks.sources.tables import Tables
 
 
@@ -59,7 +59,7 @@ def recommended_basket_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 newest documents."""
-    latest = insights.latest_documents(Tables(spark, folder).documents)
+    latest = feed.latest_documents(Tables(spark, folder).documents)
     return latest.select("list_position", "sale_id", "customer_id", "created_at", "entry_count")
 
 

@@ -11,6 +11,7 @@ from tillworks.operators.csv_records import UTF_8
 from tillworks.operators.relational import with_ranges
 from tillworks.schemas import SALE_LINES, SALES
 from tillworks.scratch import materialize, scratch_folder
+from tillworks.session import run_concurrently
 from tillworks.sources.csv_files import read_order_lines, write_order_lines
 from tillworks.sources.tables import Tables
 
@@ -55,8 +56,10 @@ def extract_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sale headers that the order lines imply."""
-    priced = materialize(_priced(spark, folder), "lines")
-    sales, customers = normalize.extract_sales(priced), normalize.extract_customers(priced)
+    priced = _priced(spark, folder)
+    sales, customers = run_concurrently(
+        spark, lambda: normalize.extract_sales(priced), lambda: normalize.extract_customers(priced)
+    )
     return normalize.remap_keys(sales, customers, "customer_code", "customer_id")
 
 

@@ -81,13 +81,13 @@ def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale's recommendations, with the bought products behind them."""
     tables = Tables(spark, folder)
     neighbors = _model(tables).neighbors
-    return scoring.explain(Scorer(neighbors).rank(tables.lines), tables.lines, neighbors)
+    return scoring.explain(Scorer.of(neighbors).rank(tables.lines), tables.lines, neighbors)
 
 
 def recommend_for_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Five products that each customer has never bought."""
     tables = Tables(spark, folder)
-    scorer = Scorer(_model(tables).neighbors)
+    scorer = Scorer.of(_model(tables).neighbors)
     return scoring.recommend_for_customers(tables.lines, tables.sales, scorer)
 
 

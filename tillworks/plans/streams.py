@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs.recommender import train_model
@@ -16,7 +18,7 @@ from tillworks.sources.topics import ArchiveReplay, FileTopics
 from tillworks.sources.warehouse import EntityTable
 from tillworks.streaming.arrivals import BasketTracker, IngestingRecommender, LateLineMatcher
 from tillworks.streaming.ingest import EntityIngest
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import Monitor, StreamJob
 from tillworks.streaming.live_views import LiveSalesViews
 from tillworks.streaming.published import RecommendationCounts, RecommendationFeed
 from tillworks.streaming.recommend import SaleRecommender
@@ -86,44 +88,32 @@ def recommend_while_ingesting(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_lines_retry(spark: SparkSession, folder: str) -> DataFrame:
     """For each sale message: whether it found lines at once, after the retry, or not at all."""
-    job = LateLineMatcher(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.verdicts()
+    return _monitored(LateLineMatcher, Tables(spark, folder))
 
 
 def stream_complete_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """When each streamed sale had all the lines that its header announced."""
-    job = BasketTracker(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.progress()
+    return _monitored(BasketTracker, Tables(spark, folder))
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart, kept current through late sales and corrections."""
-    job = DailySummary(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.summary()
+    return _monitored(DailySummary, Tables(spark, folder))
 
 
 def stream_hourly_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed revenue per store and hour of sale, with the orders that were sent late."""
-    job = HourlyStoreRevenue(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.windows.read()
+    return _monitored(HourlyStoreRevenue, Tables(spark, folder))
 
 
 def stream_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The baskets per product and pair of products, kept current through the line messages."""
-    job = BasketCounts(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.counts.read()
+    return _monitored(BasketCounts, Tables(spark, folder))
 
 
 def approx_stream_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The products on the most line messages, estimated in state of fixed size."""
-    job = BestSellers(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.best_sellers()
+    return _monitored(BestSellers, Tables(spark, folder))
 
 
 def live_sales_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,17 +134,22 @@ def recommendation_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and scores per product over the published documents."""
-    job = RecommendationCounts(spark, scratch_folder(spark, "state"))
-    _replay(job, Tables(spark, folder))
-    return job.counts()
+    return _monitored(RecommendationCounts, Tables(spark, folder))
+
+
+def _monitored(monitor: Callable[[SparkSession, str], Monitor], tables: Tables) -> DataFrame:
+    job = monitor(tables.spark, scratch_folder(tables.spark, "state"))
+    _replay(job, tables)
+    return job.current()
 
 
 def _replay(job: StreamJob, tables: Tables) -> None:
     follows_documents = RECOMMENDATIONS_TOPIC in job.topics
     archive = tables.document_messages if follows_documents else tables.entity_messages
     folder = scratch_folder(tables.spark, "replay")
-    job.seed(tables)
-    job.run(ArchiveReplay(archive, f"{folder}/messages"), f"{folder}/checkpoint")
+    source = ArchiveReplay(archive, f"{folder}/messages")
+    run_concurrently(tables.spark, lambda: job.seed(tables), lambda: source.lay_out(job.topics))
+    job.run(source, f"{folder}/checkpoint")
 
 
 def _trained(tables: Tables) -> ModelStore:

@@ -5,7 +5,7 @@ A schema is an ordered mapping of column name to SQL type.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 Columns = Mapping[str, str]
@@ -19,8 +19,8 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
-def as_text(columns: Columns) -> dict[str, str]:
-    """The same columns as raw text cells."""
+def as_text(columns: Iterable[str]) -> dict[str, str]:
+    """The named columns as raw text cells."""
     return dict.fromkeys(columns, "string")
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
 from tillworks.filesystem import Folder
-from tillworks.functions import parsing
-from tillworks.operators.csv_records import LATIN_1, UNFINISHED_RECORD, UTF_8, coerce
-from tillworks.schemas import EXTRACT_HEADERS, ORDER_EXTRACT, Columns, Entity, as_text, ddl
+from tillworks.operators.csv_records import LATIN_1, UNFINISHED_RECORD, UTF_8, coerce, with_row_id
+from tillworks.schemas import EXTRACT_HEADERS, Entity, as_text, ddl
 from tillworks.scratch import materialize
 from tillworks.sources.exports import CSV_DIALECT, Export, export_csv
 
@@ -23,11 +24,14 @@ def read_order_lines(spark: SparkSession, path: str, charset: str | None = None)
     Without a `charset`, each file is read as UTF-8 if all of it is valid UTF-8, and else as
     ISO-8859-1. Deciding that costs one more scan.
     """
+    if not Folder(spark, path).exists():
+        raise MissingInputError(f"There is no order export at {path}.")
+    headers = list(EXTRACT_HEADERS.values())
     if charset is None:
-        cells = _read_in_either_charset(spark, path)
+        cells = _read_in_either_charset(spark, path, headers)
     else:
-        cells = _read_cells(spark, path, ORDER_EXTRACT, encoding=charset)
-    return cells.withColumn("row_id", F.expr(parsing.to_id(parsing.trimmed("row_id"))))
+        cells = _read_cells(spark, path, headers, encoding=charset)
+    return with_row_id(cells.toDF(*EXTRACT_HEADERS))
 
 
 def write_order_lines(lines: DataFrame, path: str) -> None:
@@ -51,9 +55,9 @@ def write_entity(rows: DataFrame, folder: str, entity: Entity) -> Export:
     return export_csv(rows.selectExpr(*entity.columns), f"{folder}/{entity.name}")
 
 
-def _read_cells(spark: SparkSession, path: str, columns: Columns, **options: object) -> DataFrame:
+def _read_cells(spark: SparkSession, path: str, headers: Iterable[str], **options: object) -> DataFrame:
     dialect = {**CSV_DIALECT, "multiLine": not _can_split(spark, path), **options}
-    return spark.read.schema(ddl(as_text(columns))).options(**dialect).csv(path)
+    return spark.read.schema(ddl(as_text(headers))).options(**dialect).csv(path)
 
 
 def _can_split(spark: SparkSession, path: str) -> bool:
@@ -63,22 +67,16 @@ def _can_split(spark: SparkSession, path: str) -> bool:
     return spark.read.text(path).where(F.col("value").rlike(UNFINISHED_RECORD)).isEmpty()
 
 
-def _read_in_either_charset(spark: SparkSession, path: str) -> DataFrame:
+def _read_in_either_charset(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
     bad_lines = spark.read.text(path).where("NOT is_valid_utf8(value)")
     latin_files = materialize(
         bad_lines.selectExpr("_metadata.file_path", "true AS is_latin").distinct(), "charsets"
     )
     if latin_files.isEmpty():
-        return _read_cells(spark, path, ORDER_EXTRACT, encoding=UTF_8)
+        return _read_cells(spark, path, headers, encoding=UTF_8)
     # ISO-8859-1 maps bytes to characters one to one, so a UTF-8 file's cells can be decoded later.
-    cells = _read_cells(spark, path, ORDER_EXTRACT, encoding=LATIN_1)
-    return (
-        cells.selectExpr("*", "_metadata.file_path")
-        .join(latin_files, "file_path", "left")
-        .selectExpr(
-            *(
-                f"if(is_latin, {name}, string(encode({name}, '{LATIN_1}'))) AS {name}"
-                for name in ORDER_EXTRACT
-            )
-        )
+    cells = _read_cells(spark, path, headers, encoding=LATIN_1)
+    tagged = cells.selectExpr("*", "_metadata.file_path").join(latin_files, "file_path", "left")
+    return tagged.selectExpr(
+        *(f"if(is_latin, `{name}`, string(encode(`{name}`, '{LATIN_1}'))) AS `{name}`" for name in headers)
     )

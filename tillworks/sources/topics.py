@@ -115,20 +115,23 @@ class ArchiveReplay:
     max_files_per_batch: int = 4_000
 
     def read_stream(self, topics: Sequence[str]) -> DataFrame:
-        spark = self.archive.sparkSession
-        messages = self.archive.where(F.col("topic").isin(*topics))
-        files_per_batch = 1 + messages.count() // (self.min_batches * self.messages_per_file)
-        versions = VersionedFolder(spark, f"{self.folder}/{'+'.join(topics)}")
+        layout = self.lay_out(topics)
+        files_per_batch = min(int(layout.label), self.max_files_per_batch)
+        return _file_stream(self.archive.sparkSession, layout.path, files_per_batch)
+
+    def lay_out(self, topics: Sequence[str]) -> Version:
+        """Write the topics' files unless they are there. The label is the number of files per batch."""
+        versions = VersionedFolder(self.archive.sparkSession, f"{self.folder}/{'+'.join(topics)}")
         if not versions.committed():
-            version = versions.reserve("messages")
-            # A sale and its lines are sent within moments, and mostly stay in one batch this way.
-            minute = F.expr("unix_seconds(msg_time) div 60")
-            messages.repartition(
-                self.min_batches * files_per_batch, minute, F.expr("msg_offset div 10000")
-            ).write.parquet(version.path)
+            messages = self.archive.where(F.col("topic").isin(*topics))
+            files_per_batch = 1 + messages.count() // (self.min_batches * self.messages_per_file)
+            version = versions.reserve(str(files_per_batch))
+            # A sale and its lines are sent within moments, so the minute mostly keeps them in one
+            # batch. The offsets spread a burst over many files.
+            slices = F.expr("unix_seconds(msg_time) div 60"), F.expr("msg_offset div 10000")
+            messages.repartition(self.min_batches * files_per_batch, *slices).write.parquet(version.path)
             versions.commit(version)
-        batch_files = min(files_per_batch, self.max_files_per_batch)
-        return _file_stream(spark, versions.latest().path, batch_files)
+        return versions.latest()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

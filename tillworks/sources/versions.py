@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.errors import MissingInputError
 from tillworks.filesystem import Folder
+from tillworks.schemas import Columns, ddl
 
 _ENTRY = re.compile(r"(?P<number>\d{8,})-(?P<label>[\w-]+)(?P<marker>\.committed)?")
 
@@ -90,32 +91,32 @@ class VersionedFolder:
 
 
 class SnapshotTable:
-    """A table that is always replaced as a whole: a mart, a view or a feed."""
+    """A table that is always replaced as a whole: a mart, a view or a stream's small state.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With declared `columns`, it reads as empty until something is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None) -> None:
         self._spark = spark
         self._versions = VersionedFolder(spark, path)
-        self._written_schema: StructType | None = None
+        self._schema: StructType | str | None = None if columns is None else ddl(columns)
 
-    def exists(self, before: str | None = None) -> bool:
-        """Whether anything is stored, not counting what the batch `before` stored."""
-        return bool(self._versions_before(before))
+    def exists(self) -> bool:
+        return bool(self._versions.committed())
 
     def read(self) -> DataFrame:
-        return self._read(self._versions.latest())
+        return self._read(self._versions.committed())
 
     def read_before(self, batch: str) -> DataFrame:
         """The contents before a stream batch, also when that batch is being retried."""
-        return self._read(self._versions_before(batch)[-1])
+        return self._read(self._versions_before(batch))
 
-    def replace(
-        self, rows: DataFrame, batch: str | None = None, *, unless_empty: bool = False
-    ) -> None:
+    def replace(self, rows: DataFrame, batch: str | None = None, *, unless_empty: bool = False) -> None:
         """Publish the rows. With `unless_empty`, an empty result leaves earlier contents in place."""
         version = self._versions.reserve(batch or "rows")
         rows.write.parquet(version.path)
-        self._written_schema = rows.schema
-        if unless_empty and self.exists() and self._read(version).isEmpty():
+        self._schema = self._schema or rows.schema
+        if unless_empty and self.exists() and self._read([version]).isEmpty():
             return
         self._versions.commit(version)
         self._versions.retire_all_but([version, *self._versions_before(batch)[-1:]])
@@ -123,7 +124,10 @@ class SnapshotTable:
     def _versions_before(self, batch: str | None) -> list[Version]:
         return [version for version in self._versions.committed() if version.label != batch]
 
-    def _read(self, version: Version) -> DataFrame:
-        if self._written_schema is None:
-            return self._spark.read.parquet(version.path)
-        return self._spark.read.schema(self._written_schema).parquet(version.path)
+    def _read(self, versions: list[Version]) -> DataFrame:
+        paths = [version.path for version in versions[-1:]]
+        if self._schema is not None:
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        if not paths:
+            raise MissingInputError(f"Nothing is stored at {self._versions.path}.")
+        return self._spark.read.parquet(*paths)

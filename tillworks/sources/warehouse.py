@@ -89,8 +89,8 @@ class DocumentTable:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def seed(self, documents: DataFrame) -> None:
-        self._table.seed(documents)
+    def seed(self, documents: DataFrame, expected_rows: int | None = None) -> None:
+        self._table.seed(documents, expected_rows)
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> DataFrame:
         """Store documents made for the messages at their `msg_offset` and `msg_partition`."""
@@ -99,10 +99,8 @@ class DocumentTable:
 
     def overrule(self, documents: DataFrame) -> DataFrame:
         """Store batch-scored documents in place of whatever their sales have."""
-        if self.exists():
-            stamps = self._table.read().select("sale_id", "message").where("message IS NOT NULL")
-            documents = documents.join(stamps, "sale_id", "left")
-        return self._table.upsert(documents).selectExpr(*DOCUMENT)
+        stamps = self._table.read().select("sale_id", "message").where("message IS NOT NULL")
+        return self._table.upsert(documents.join(stamps, "sale_id", "left")).selectExpr(*DOCUMENT)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*DOCUMENT)

@@ -22,7 +22,7 @@ from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import LiveTable, Tables
 from tillworks.sources.warehouse import DocumentTable, EntityTable
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import Monitor, StreamJob
 
 _SALE_MESSAGE = {"sale_id": "bigint", "msg_partition": "int", "msg_offset": "bigint"}
 _VERDICT = {"outcome": "string", "lines_seen": "bigint", REVISION: "bigint"}
@@ -56,7 +56,7 @@ class _SaleAndLineJob(StreamJob):
         return self._sales.lookup(named), self._history.lookup(named)
 
 
-class LateLineMatcher(_SaleAndLineJob):
+class LateLineMatcher(_SaleAndLineJob, Monitor):
     """Decides for each sale message whether its lines were there, came in time, or didn't."""
 
     def __init__(self, spark: SparkSession, folder: str, delay: timedelta = RETRY_DELAY) -> None:
@@ -75,7 +75,7 @@ class LateLineMatcher(_SaleAndLineJob):
         self._verdicts.upsert(arrivals.verdicts(events, history, self._delay), batch)
         self._rejects.upsert(self._verdicts.last_difference().where("outcome = 'expired'"), batch)
 
-    def verdicts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         columns = ("msg_partition", "msg_offset", "sale_id", "outcome", "lines_seen")
         return self._verdicts.read().select(*columns)
 
@@ -99,7 +99,7 @@ class IngestingRecommender(_SaleAndLineJob):
         delay: timedelta = RETRY_DELAY,
     ) -> None:
         super().__init__(spark, folder, _event_log(spark, folder))
-        self._scorer = Scorer(model.load().neighbors)
+        self._scorer = Scorer.of(model.load().neighbors)
         self._products = products
         self._delay = delay
         self.lines = EntityTable(spark, folder, SALE_LINES)
@@ -145,7 +145,7 @@ class IngestingRecommender(_SaleAndLineJob):
         )
 
 
-class BasketTracker(_SaleAndLineJob):
+class BasketTracker(_SaleAndLineJob, Monitor):
     """Tracks when each sale has all the lines that its first header announced."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -174,7 +174,7 @@ class BasketTracker(_SaleAndLineJob):
         headers, history = self._record(announced, rows, batch)
         self._progress.upsert(arrivals.basket_progress(headers, history), batch)
 
-    def progress(self) -> DataFrame:
+    def current(self) -> DataFrame:
         return self._progress.read().drop(REVISION)
 
 

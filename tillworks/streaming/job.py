@@ -52,6 +52,14 @@ class StreamJob(ABC):
             self.process(rows, f"{query}-{number}")
 
 
+class Monitor(StreamJob):
+    """A job that is built from a session and a folder, and keeps one result there."""
+
+    @abstractmethod
+    def current(self) -> DataFrame:
+        """The result as of the last stored batch. Any process may read it while the job runs."""
+
+
 def once_each(delivered: DataFrame, horizon: str | None) -> DataFrame:
     """Drop redelivered messages from a stream.
 

@@ -37,7 +37,7 @@ class LiveSalesViews(StreamJob):
         self._selection = selection or SaleFilter()
         self._size = latest
         self._sales = EntityTable(spark, folder, SALES)
-        self._latest = SnapshotTable(spark, f"{folder}/latest_sales")
+        self._latest = SnapshotTable(spark, f"{folder}/latest_sales", SALES.stored_columns)
         self.views = {name: SnapshotTable(spark, f"{folder}/{name}") for name in VIEWS}
 
     def seed(self, stored: Tables) -> None:
@@ -51,8 +51,7 @@ class LiveSalesViews(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         touched = self._sales.upsert(rows, batch)
-        can_advance = self._size is not None and self._latest.exists(before=batch)
-        advanced = can_advance and self._advance(touched, batch)
+        advanced = self._size is not None and self._advance(touched, batch)
         self._refresh(self._latest.read() if advanced else self._take_latest(batch), batch)
 
     def _advance(self, touched: DataFrame, batch: str) -> bool:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import documents, insights
-from tillworks.operators.insights import FEED_LENGTH
+from tillworks.operators import documents
+from tillworks.operators.feed import FEED, FEED_LENGTH, merge_feed, stored_feed
 from tillworks.operators.upsert import last_row_by
-from tillworks.schemas import DOCUMENT, RECOMMENDATIONS_TOPIC, ddl
+from tillworks.schemas import RECOMMENDATIONS_TOPIC
 from tillworks.scratch import materialize
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
-from tillworks.streaming.job import StreamJob, once_each
+from tillworks.streaming.job import Monitor, StreamJob, once_each
 
 
 class RecommendationFeed(StreamJob):
@@ -31,30 +31,26 @@ class RecommendationFeed(StreamJob):
         length: int = FEED_LENGTH,
         redelivery_horizon: str | None = None,
     ) -> None:
-        self._spark = spark
         self._length = length
         self._horizon = redelivery_horizon
-        self.feed = SnapshotTable(spark, f"{folder}/feed")
+        self.feed = SnapshotTable(spark, f"{folder}/feed", FEED)
 
     def seed(self, stored: Tables) -> None:
         """Show the newest stored documents until published ones push them out."""
         if not self.feed.exists():
-            self.feed.replace(insights.stored_feed(stored.documents, self._length))
+            self.feed.replace(stored_feed(stored.documents, self._length))
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
-        if not self.feed.exists():
-            nothing = self._spark.createDataFrame([], ddl(DOCUMENT)).limit(0)
-            self.feed.replace(insights.stored_feed(nothing, self._length))
         received = documents.decode(once_each(delivered, self._horizon))
         return received.drop("topic", "entries").withColumn("received_at", F.current_timestamp())
 
     def process(self, rows: DataFrame, batch: str) -> None:
         received = materialize(rows, "documents")
-        merged = insights.merge_feed(received, self.feed.read_before(batch), self._length)
+        merged = merge_feed(received, self.feed.read_before(batch), self._length)
         self.feed.replace(merged, batch)
 
 
-class RecommendationCounts(StreamJob):
+class RecommendationCounts(Monitor):
     """Per product: how often it was recommended, with which scores, and when last."""
 
     topics = (RECOMMENDATIONS_TOPIC,)
@@ -88,5 +84,5 @@ class RecommendationCounts(StreamJob):
         # A retried batch has to run again for the state store's sake, so it isn't skipped by name.
         self._counts.upsert(rows)
 
-    def counts(self) -> DataFrame:
+    def current(self) -> DataFrame:
         return self._counts.read().drop(REVISION)

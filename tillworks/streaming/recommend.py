@@ -9,7 +9,7 @@ from tillworks.operators import documents, messages
 from tillworks.operators.baskets import bought, listed_baskets
 from tillworks.operators.scoring import Scorer
 from tillworks.operators.upsert import first_row_by, last_row_by
-from tillworks.schemas import RECOMMENDATIONS_TOPIC, SALES, ddl
+from tillworks.schemas import RECOMMENDATIONS_TOPIC, SALES
 from tillworks.scratch import materialize, short_lived_scratch
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
@@ -42,7 +42,7 @@ class SaleRecommender(StreamJob):
         products: LiveTable,
     ) -> None:
         self._spark = spark
-        self._scorer = Scorer(model.load().neighbors)
+        self._scorer = Scorer.of(model.load().neighbors)
         self._sink = sink
         self._sales, self._lines, self._products = sales, lines, products
         self.documents = DocumentTable(spark, folder)
@@ -53,9 +53,7 @@ class SaleRecommender(StreamJob):
             ["sale_id", "msg_partition", "msg_offset"],
             first_row_by("msg_time"),
         )
-        self._waiting = SnapshotTable(spark, f"{folder}/waiting_sales")
-        if not self._waiting.exists():
-            self._waiting.replace(spark.createDataFrame([], ddl(messages.SALE_EVENT)).limit(0))
+        self._waiting = SnapshotTable(spark, f"{folder}/waiting_sales", messages.SALE_EVENT)
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
         return messages.sale_events(delivered)

@@ -23,13 +23,13 @@ from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
-from tillworks.streaming.job import StreamJob
+from tillworks.streaming.job import Monitor
 
 LATE_AFTER = timedelta(hours=1)
 BEST_SELLER_SHARE = 0.002
 
 
-class DailySummary(StreamJob):
+class DailySummary(Monitor):
     """The daily sales mart. A batch writes only the days that it changes.
 
     Distinct customers stay exact through a count of orders per customer and day: a day gains or
@@ -87,7 +87,7 @@ class DailySummary(StreamJob):
         self._visits.upsert(self._visit_changes(sales), batch)
         self._days.upsert(self._day_changes(sales, self._visits.last_difference()), batch)
 
-    def summary(self) -> DataFrame:
+    def current(self) -> DataFrame:
         return self._days.read().select(
             "sale_date",
             "total_sales",
@@ -117,7 +117,7 @@ class DailySummary(StreamJob):
         return summed(orders.unionByName(customers, allowMissingColumns=True), ["sale_date"])
 
 
-class HourlyStoreRevenue(StreamJob):
+class HourlyStoreRevenue(Monitor):
     """Revenue per store and hour of sale time. Each sale counts once, as it was first sent.
 
     Tills send some sales weeks late. A watermark would drop those, so windows are rows of a table.
@@ -135,7 +135,7 @@ class HourlyStoreRevenue(StreamJob):
         self._sales = KeyedTable(
             spark, f"{folder}/sales", message | window | figures, SALES.keys, first
         )
-        self.windows = KeyedTable(spark, f"{folder}/windows", window | figures, self._window, summed)
+        self._windows = KeyedTable(spark, f"{folder}/windows", window | figures, self._window, summed)
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
         sales = messages.entity_changes(
@@ -157,10 +157,13 @@ class HourlyStoreRevenue(StreamJob):
         changes = self._sales.last_difference().selectExpr(
             *self._window, *(f"sign * {name} AS {name}" for name in self._figures)
         )
-        self.windows.upsert(summed(changes, self._window), batch)
+        self._windows.upsert(summed(changes, self._window), batch)
 
+    def current(self) -> DataFrame:
+        return self._windows.read()
 
-class BasketCounts(StreamJob):
+
+class BasketCounts(Monitor):
     """The baskets holding each product and each two products, as lines arrive or are corrected."""
 
     topics = (SALE_LINES.topic,)
@@ -170,19 +173,19 @@ class BasketCounts(StreamJob):
         line = stamped_columns(SALE_LINES, ["product_id"])
         self._lines = KeyedTable(spark, f"{folder}/lines", line, SALE_LINES.keys, latest_fields)
         pair = {"product_a": "bigint", "product_b": "bigint"}
-        self.counts = KeyedTable(
+        self._counts = KeyedTable(
             spark, f"{folder}/counts", {**pair, "baskets": "bigint"}, list(pair), summed
         )
 
     def seed(self, stored: Tables) -> None:
         """Start from the counts of the stored lines."""
-        if self._lines.exists() and self.counts.exists():
+        if self._lines.exists() and self._counts.exists():
             return
         size = stored.lines.count()
         run_concurrently(
             self._spark,
             lambda: self._lines.seed(stored.lines, size),
-            lambda: self.counts.seed(baskets.basket_counts(stored.lines), size),
+            lambda: self._counts.seed(baskets.basket_counts(stored.lines), size),
         )
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
@@ -191,10 +194,13 @@ class BasketCounts(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         self._lines.upsert(rows, batch)
-        self.counts.upsert(baskets.basket_count_changes(self._lines.last_difference()), batch)
+        self._counts.upsert(baskets.basket_count_changes(self._lines.last_difference()), batch)
+
+    def current(self) -> DataFrame:
+        return self._counts.read()
 
 
-class BestSellers(StreamJob):
+class BestSellers(Monitor):
     """The products on at least `share` of the delivered line messages, in state of fixed size.
 
     An estimate is never too high, and too low by at most a quarter of `share`, as a part of the total.
@@ -206,16 +212,14 @@ class BestSellers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, share: float = BEST_SELLER_SHARE) -> None:
         self._share = share
         self._capacity = math.ceil(4 / share)
-        self.counters = SnapshotTable(spark, f"{folder}/counters")
-        if not self.counters.exists():
-            self.counters.replace(spark.range(0).selectExpr("id AS product_id", "id AS lines"))
+        self._counters = SnapshotTable(spark, f"{folder}/counters", sketches.COUNTERS)
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
         return messages.entity_changes(delivered, SALE_LINES, ["product_id"]).select("product_id")
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        merged = sketches.update_counters(self.counters.read_before(batch), rows, self._capacity)
-        self.counters.replace(merged, batch)
+        merged = sketches.update_counters(self._counters.read_before(batch), rows, self._capacity)
+        self._counters.replace(merged, batch)
 
-    def best_sellers(self) -> DataFrame:
-        return sketches.heavy_hitters(self.counters.read(), self._share, self._capacity)
+    def current(self) -> DataFrame:
+        return sketches.heavy_hitters(self._counters.read(), self._share, self._capacity)
