@@ -98,11 +98,13 @@ def _lines(maker):
         for sale in SALE_IDS
     }
     baskets[LONG_SALE] = [*range(-20, BLOCK_SIZE), *PRODUCT_IDS * 20]
-    return [
+    lines = [
         maker.record(schemas.SALE_LINES, sale_id=sale, line_n=2 * at + 1, product_id=product)
         for sale, products in baskets.items()
         for at, product in enumerate(products)
     ]
+    # Revenue is a double. If billions cancelled out, its last digits would depend on the order of adding.
+    return [line | {"quantity": 1.0} if (line["unit_price"] or 0) > 10**6 else line for line in lines]
 
 
 _FIELD_VALUES = {

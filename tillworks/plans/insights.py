@@ -63,6 +63,11 @@ def latest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select("list_position", "sale_id", "customer_id", "created_at", "entry_count")
 
 
+def latest_recommendation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The overall figures of the 50 newest documents, as shown beside the feed."""
+    return insights.overall_stats(feed.latest_documents(Tables(spark, folder).documents))
+
+
 def recommendation_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How often a recommended product was bought within 30 days, by model and list position."""
     tables = Tables(spark, folder)

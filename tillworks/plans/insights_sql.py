@@ -130,6 +130,13 @@ SELECT row_number() OVER (ORDER BY d.created_at DESC NULLS LAST, sale_id)::int A
        coalesce(len(recommendations), 0)::int AS entry_count
 FROM reco_documents d QUALIFY list_position <= 50"""
 
+LATEST_RECOMMENDATION_STATS = f"""
+WITH {_ENTRIES}
+SELECT count(DISTINCT sale_id) AS document_count, count(entry_position) AS entry_count,
+       count(DISTINCT product_id) AS distinct_products, avg(score) AS avg_score,
+       max(score) AS max_score, min(score) AS min_score
+FROM ({LATEST_RECOMMENDATIONS}) LEFT JOIN entries USING (sale_id)"""
+
 OFFER_OUTCOMES = f"""
 WITH {_ENTRIES},
 offers AS (

@@ -179,6 +179,11 @@ def recent_sales_listing(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_listings_by_store(reports.latest_sales(Tables(spark, folder).sales))
 
 
+def latest_sales_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The live report's figures for the 5,000 most recently inserted sales, once and without a stream."""
+    return reports.sales_views(reports.latest_sales(Tables(spark, folder).sales))
+
+
 def store_sales_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a store's revenue was far from its previous four weeks."""
     return store_series.alerts(store_series.daily_revenue(Tables(spark, folder).sales))

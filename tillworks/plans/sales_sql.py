@@ -12,6 +12,19 @@ SELECT sale_datetime::date AS sale_date,
 FROM {sales} GROUP BY 1"""
 
 
+def views_of(sales: str) -> str:
+    return f"""
+SELECT view_name, bucket, count(*) AS orders, count(total_amount) AS priced_orders,
+       coalesce(sum(total_amount), 0)::decimal(28,2) AS revenue,
+       coalesce(sum(items_count), 0)::bigint AS total_items, avg(total_amount) AS avg_order_value
+FROM (SELECT *, unnest(['total', 'day', 'hour_store', 'store', 'payment', 'weekday']) AS view_name,
+             unnest(['all', strftime(sale_datetime, '%Y-%m-%d'),
+                     strftime(sale_datetime, '%H ') || store_id, store_id, payment_type,
+                     dayname(sale_datetime)]) AS bucket
+      FROM {sales})
+WHERE bucket IS NOT NULL GROUP BY 1, 2"""
+
+
 def rounded_quotient(numerator: str, denominator: str) -> str:
     """An exact quotient to two places, for operands of up to four. DuckDB divides in doubles."""
     top, bottom = (f"(({value})::decimal(32,4) * 10000)::hugeint" for value in (numerator, denominator))
@@ -259,6 +272,8 @@ SELECT store_filter,
        sale_id, sale_datetime, store_id, payment_type, total_amount, items_count
 FROM offered QUALIFY list_position <= 100"""
 
+LATEST_SALES_VIEWS = views_of("(FROM erp_sales ORDER BY ingest_seq DESC, sale_id LIMIT 5000)")
+
 STORE_SALES_ALERTS = """
 WITH sold AS (
     SELECT store_id, sale_datetime::date AS sale_date, sum(total_amount) AS amount

@@ -3,7 +3,7 @@
 from tillworks.plans.ingestion_sql import DECODED, VALID_SALE_EVENTS, as_id, converted, merged, parsed
 from tillworks.plans.insights_sql import LATEST_RECOMMENDATIONS
 from tillworks.plans.recommender_sql import MODEL, ranked_for
-from tillworks.plans.sales_sql import daily_summary_of
+from tillworks.plans.sales_sql import daily_summary_of, views_of
 from tillworks.schemas import CUSTOMERS, PRODUCTS, SALE_LINES, SALES
 
 _OVERVIEWS = " UNION ALL ".join(
@@ -139,17 +139,8 @@ latest AS (
     LEFT JOIN (SELECT sale_id, ingest_seq FROM erp_sales) USING (sale_id)
     LEFT JOIN (SELECT entity_id AS sale_id, min(epoch_us(msg_time)) AS first_sent
                FROM accepted WHERE topic = 'erp.sales' GROUP BY 1) USING (sale_id)
-    ORDER BY ingest_seq IS NULL DESC, coalesce(ingest_seq, first_sent) DESC, sale_id LIMIT 5000),
-buckets AS (
-    SELECT *, unnest(['total', 'day', 'hour_store', 'store', 'payment', 'weekday']) AS view_name,
-           unnest(['all', strftime(sale_datetime, '%Y-%m-%d'),
-                   strftime(sale_datetime, '%H ') || store_id, store_id, payment_type,
-                   dayname(sale_datetime)]) AS bucket
-    FROM latest)
-SELECT view_name, bucket, count(*) AS orders, count(total_amount) AS priced_orders,
-       coalesce(sum(total_amount), 0)::decimal(28,2) AS revenue,
-       coalesce(sum(items_count), 0)::bigint AS total_items, avg(total_amount) AS avg_order_value
-FROM buckets WHERE bucket IS NOT NULL GROUP BY 1, 2"""
+    ORDER BY ingest_seq IS NULL DESC, coalesce(ingest_seq, first_sent) DESC, sale_id LIMIT 5000)
+{views_of("latest")}"""
 
 _PUBLISHED = f"""
 published AS MATERIALIZED (
