@@ -4,10 +4,11 @@ from tests.support import assert_matches_sql, tuples
 from tillworks import cli
 from tillworks.errors import RowCountError
 from tillworks.jobs.end_to_end import EndToEndRun
-from tillworks.plans import orders_sql
+from tillworks.plans import orders_sql, streams_sql
 from tillworks.sources.csv_files import write_order_lines
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
+from tillworks.streaming.arrivals import BasketTracker
 
 
 @pytest.fixture
@@ -17,17 +18,18 @@ def extract(spark, tiny_tables, tmp_path):
 
 
 def test_the_jobs_chain_from_the_command_line(spark, extract, tmp_path):
-    stream = "--topics @topics --checkpoint @checkpoints/"
+    stream = "--source @topics --checkpoint @checkpoints/"
     for command in (
         "normalize --input @extract --output @entities",
-        "publish --input @entities --topics @topics",
+        "publish --input @entities --sink @topics",
         f"ingest {stream}ingest --tables @tables",
         "refresh-marts --tables @tables --marts @marts",
         "historical-report --tables @tables --marts @marts --output @history --year 2024",
         "sales-report --tables @tables --output @report --start 2024-01-01 --payment Efectivo",
         "train --tables @tables --model @model --half-life 0 --min-support 2",
-        f"recommend {stream}recommend --tables @tables --model @model --output @tables",
+        f"recommend {stream}recommend --tables @tables --model @model --output @tables --sink @topics",
         "score --tables @tables --model @model --output @batch",
+        "retrain --tables @tables --model @model --output @drift",
         "compact --tables @tables",
         f"feed {stream}feed --output @feed --length 7",
         f"live-views {stream}views --output @views --latest 0",
@@ -44,6 +46,14 @@ def test_the_jobs_chain_from_the_command_line(spark, extract, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/results/recommendation_stats").first()[0] == sale_count
 
 
+def test_an_archive_can_be_replayed_onto_existing_tables(spark, tiny_tables, tmp_path):
+    command = f"""monitor complete-baskets --source {tiny_tables}/erp_messages.parquet
+                  --seed-from {tiny_tables} --checkpoint {tmp_path}/checkpoint --output {tmp_path}/state"""
+    assert cli.main(command.split(), spark) == 0
+    tracked = BasketTracker(spark, f"{tmp_path}/state").current()
+    assert_matches_sql(tracked, tiny_tables, streams_sql.STREAM_COMPLETE_BASKETS)
+
+
 def test_a_missing_input_is_an_exit_status_and_a_message(spark, tmp_path, capsys):
     assert cli.main(["refresh-marts", "--tables", str(tmp_path), "--marts", str(tmp_path)], spark) == 1
     assert "There is no table erp_sales" in capsys.readouterr().err

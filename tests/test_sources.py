@@ -119,6 +119,13 @@ def test_a_batch_leaves_no_scratch_folders_behind(spark):
     assert lasting.count() == 3
 
 
+def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert materialize(session.range(1), "rows").inputFiles()[0].startswith(tmp_path.as_uri())
+
+
 def test_a_csv_export_changes_no_value(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "line\nbreak", "both\r\nkinds\r", "back\\", "#", "日本"]
     rows = [

@@ -96,7 +96,9 @@ def _with_records(files: DataFrame, text: str) -> DataFrame:
 
 def _data_cells(files: DataFrame) -> DataFrame:
     records = files.selectExpr("*", "posexplode(records) AS (record_number, record)")
-    return compute_once(records.where("record_number > 0"), _cells("record"), "cells")
+    # One task has to find a file's records, but all of them can share in parsing a large file.
+    shared = spread(records.where("record_number > 0"), "file_id", "record_number")
+    return compute_once(shared, _cells("record"), "cells")
 
 
 def _cells(record: str) -> str:

@@ -1,4 +1,7 @@
-"""Intermediate results in the cluster's shared checkpoint folder."""
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Each application makes one folder of its own there, which goes away when the application ends.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,25 +21,20 @@ _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", defau
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors can reach, and that lasts as long as the application."""
-    name = _new_name(purpose)
-    parent = _enclosing_folder.get()
-    if parent is None:
-        parent = _shared_root(spark)
-        Folder(spark, parent).create_temporary(name)
-    return f"{parent}/{name}"
+    """An unused location that all executors can reach."""
+    return f"{_enclosing_folder.get() or _own_folder(spark)}/{_new_name(purpose)}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside on leaving, so that a stream doesn't pile them up."""
-    root, name = _shared_root(spark), _new_name("batch")
-    token = _enclosing_folder.set(f"{root}/{name}")
+    parent, name = _own_folder(spark), _new_name("batch")
+    token = _enclosing_folder.set(f"{parent}/{name}")
     try:
         yield
     finally:
         _enclosing_folder.reset(token)
-        Folder(spark, root).remove(name)
+        Folder(spark, parent).remove(name)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,21 +43,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table survives the loss of any executor, and it tells the optimizer its true
     size, so Spark broadcasts it only when it is small.
     """
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _new_name(purpose: str) -> str:
-    return f"tillworks-{purpose}-{uuid.uuid4().hex}"
+    return f"{purpose}-{uuid.uuid4().hex}"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _own_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-    return context.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+        shared = context.getCheckpointDir()
+    return _folder_within(spark, shared)
+
+
+@lru_cache(maxsize=16)
+def _folder_within(spark: SparkSession, shared: str) -> str:
+    name = _new_name("tillworks")
+    Folder(spark, shared).create_temporary(name)
+    return f"{shared}/{name}"

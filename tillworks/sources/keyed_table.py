@@ -143,6 +143,7 @@ class KeyedTable:
         most_buckets = max(map(_bucket_count, versions), default=1)
         buckets = None
         if most_buckets > 1:
+            # One number per bucket at most, however many keys there are.
             touched = keys.select(self._bucket(most_buckets)).distinct()
             buckets = {bucket for (bucket,) in touched.collect()}
         return self._scan(versions, buckets).join(keys, self._keys[0], "left_semi")

@@ -153,6 +153,14 @@ def open_topics(spark: SparkSession, location: str) -> KafkaTopics | FileTopics:
     return FileTopics(spark, location)
 
 
+def open_source(spark: SparkSession, location: str, checkpoint: str) -> TopicSource:
+    """`open_topics`, or for a `.parquet` table of messages, its replay from beside the checkpoint."""
+    if location.rstrip("/").endswith(".parquet"):
+        archive = spark.read.schema(ddl(MESSAGE)).parquet(location)
+        return ArchiveReplay(archive, f"{checkpoint.rstrip('/')}-replay")
+    return open_topics(spark, location)
+
+
 def _file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(ddl(MESSAGE))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

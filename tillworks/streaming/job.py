@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.schemas import MESSAGE_ID
@@ -32,12 +33,12 @@ class StreamJob(ABC):
         self, source: TopicSource, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Go on from the checkpoint: every `interval`, or without one, until caught up."""
-        writer = self.prepare(source.read_stream(self.topics)).writeStream
+        rows = self.prepare(source.read_stream(self.topics))
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         return (
-            writer.outputMode("update")
+            rows.writeStream.outputMode("update")
             .trigger(**trigger)
-            .foreachBatch(self._process_named)
+            .foreachBatch(partial(self._process_named, rows.sparkSession))
             .start(checkpointLocation=checkpoint)
         )
 
@@ -45,10 +46,10 @@ class StreamJob(ABC):
         """`start`, and wait for the end."""
         self.start(source, checkpoint, interval).awaitTermination()
 
-    def _process_named(self, rows: DataFrame, number: int) -> None:
+    def _process_named(self, spark: SparkSession, rows: DataFrame, number: int) -> None:
         # The query's id is kept in its checkpoint, so a new checkpoint never repeats a batch name.
-        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with short_lived_scratch(rows.sparkSession):
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with short_lived_scratch(spark):
             self.process(rows, f"{query}-{number}")
 
 
