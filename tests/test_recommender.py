@@ -104,6 +104,16 @@ def test_ranking_matches_brute_force(spark, scorer_for):
     assert_same_rows(scorer.rank(lines_of(spark, listed)).collect(), expected)
 
 
+def test_many_copies_of_a_long_basket_rank_alike(spark, scorer_for):
+    model = spark.range(300_000).selectExpr(
+        "id div 100 AS product_id", "3000 + id % 100 AS neighbor_id", "(id % 100) / 100 AS similarity"
+    )
+    lines = spark.range(12_000).selectExpr("id % 4 AS sale_id", "id div 4 AS product_id")
+    assert tuples(with_score(scorer_for(model).rank(lines, k=2))) == [
+        (sale, *entry) for sale in range(4) for entry in [(1, 3099, 2970.0), (2, 3098, 2940.0)]
+    ]
+
+
 def test_an_empty_model_recommends_nothing(spark, scorer_for):
     assert scorer_for(model_from(spark, [])).rank(lines_of(spark, SIX_BASKETS)).isEmpty()
 

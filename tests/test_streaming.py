@@ -208,6 +208,21 @@ def test_the_latest_sales_follow_first_arrival_and_are_filtered_afterwards(spark
     assert job.views["completeness"].read().first().row_count == 2
 
 
+def test_a_running_job_picks_up_topics_that_appear_later(spark, tmp_path):
+    topics, job = FileTopics(spark, f"{tmp_path}/topics"), EntityIngest(spark, f"{tmp_path}/tables")
+    query = job.start(topics, f"{tmp_path}/checkpoint", interval="100 milliseconds")
+    try:
+        for stock in (5, 4):
+            product = frame(spark, PRODUCTS.columns, [{"product_id": 1, "stock": stock}])
+            topics.publish(PRODUCTS.topic, messages.encode(product, PRODUCTS))
+            # The first wait may end with a trigger that had listed the files before they were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(Tables(spark, f"{tmp_path}/tables").products, "stock") == [(stock,)]
+    finally:
+        query.stop()
+
+
 def test_an_archive_is_replayed_in_several_batches_and_only_once(spark, small_tables, tmp_path):
     archive, sizes = Tables(spark, small_tables).entity_messages, []
     job = BestSellers(spark, f"{tmp_path}/state")
