@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import parsing
-from tillworks.operators.relational import compute_once, spread
+from tillworks.operators.relational import compute_once
 from tillworks.schemas import ENTITIES, ORDER_EXTRACT, Columns, Entity
 
 UTF_8 = "UTF-8"
@@ -34,7 +34,7 @@ def order_line_cells(files: DataFrame) -> DataFrame:
 
     Cells map to the export's columns by position: missing ones are null and surplus ones dropped.
     """
-    texts = spread(files, "file_id").selectExpr(
+    texts = files.repartition("file_id").selectExpr(
         "file_id",
         f"if(is_valid_utf8(string(content)), '{UTF_8}', '{LATIN_1}') AS charset",
         f"if(charset = '{UTF_8}', string(content), decode(content, '{LATIN_1}')) AS text",
@@ -59,7 +59,7 @@ def entity_records(files: DataFrame, entity: Entity | None = None) -> DataFrame:
     """
     names = [each.name for each in ENTITIES] if entity is None else [entity.name]
     columns = ALL_ENTITY_COLUMNS if entity is None else entity.columns
-    texts = spread(files.where(F.col("entity").isin(names)), "file_id")
+    texts = files.where(F.col("entity").isin(names)).repartition("file_id")
     header = f"transform({_cells('get(records, 0)')}, cell -> {_value('cell')})"
     places = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in columns)
     with_header = compute_once(_with_records(texts, "content"), header, "header")
@@ -97,7 +97,7 @@ def _with_records(files: DataFrame, text: str) -> DataFrame:
 def _data_cells(files: DataFrame) -> DataFrame:
     records = files.selectExpr("*", "posexplode(records) AS (record_number, record)")
     # One task has to find a file's records, but all of them can share in parsing a large file.
-    shared = spread(records.where("record_number > 0"), "file_id", "record_number")
+    shared = records.where("record_number > 0").repartition("file_id", "record_number")
     return compute_once(shared, _cells("record"), "cells")
 
 

@@ -61,6 +61,7 @@ class LiveSalesViews(StreamJob):
         out and one that had already left comes back.
         """
         previous = self._latest.read_before(batch)
+        # Of two sales inserted together, the one with the higher id counts as older.
         oldest = "min(struct(ingest_seq, ~sale_id))"
         previous_count, was_oldest = previous.coalesce(1).selectExpr("count(*)", oldest).first()
         if previous_count != self._size:
