@@ -152,47 +152,75 @@ def test_scoring_beside_ingestion_survives_trouble(spark, awkward_tables, tmp_pa
     assert_matches_sql(job.lines.read(), awkward_tables, lines)
 
 
-def test_a_sale_without_lines_gets_one_more_batch(spark, tmp_path):
-    model, sink = ModelStore(spark, f"{tmp_path}/model"), FileTopics(spark, f"{tmp_path}/topics")
-    lines, source = EntityTable(spark, str(tmp_path), SALE_LINES), Deliveries(spark, tmp_path)
-    sales, products = (FixedTable(each, frame(spark, each.columns, [])) for each in (SALES, PRODUCTS))
+class Shop:
+    """A recommender's surroundings: products 7 and 8 go together, and only sale 1 has a line so far."""
 
-    def new_job():
-        tables = {"sales": sales, "lines": lines, "products": products}
-        return SaleRecommender(spark, str(tmp_path), model, sink, **tables)
+    def __init__(self, spark, tmp_path):
+        self.spark, self.folder = spark, str(tmp_path)
+        self.source, self.sink = Deliveries(spark, tmp_path), FileTopics(spark, f"{tmp_path}/topics")
+        self.lines = EntityTable(spark, self.folder, SALE_LINES)
+        self.lines.seed(lines_of(spark, {1: [7]}))
+        self.model = ModelStore(spark, f"{tmp_path}/model")
+
+    def train(self):
+        baskets, sales = lines_of(self.spark, {0: [7, 8]}), frame(self.spark, SALES.columns, [])
+        train_model(baskets, sales, self.model, TrainingOptions(min_support=1))
+
+    def recommender(self, after_each_batch=lambda: None):
+        sales, products = (FixedTable(e, frame(self.spark, e.columns, [])) for e in (SALES, PRODUCTS))
+        job = SaleRecommender(
+            self.spark, self.folder, self.model, self.sink, sales=sales, lines=self.lines, products=products
+        )
+        process = job.process
+        job.process = lambda rows, batch: (process(rows, batch), after_each_batch())
+        return job
+
+    def ingest_line_of_sale_2(self):
+        late = message(SALE_LINES.topic, {"sale_id": 2, "line_n": 1, "product_id": 8}, 0)
+        self.lines.upsert(messages.entity_changes(frame(self.spark, schemas.MESSAGE, [late]), SALE_LINES))
 
-    def sale(key, offset, customer=None):
-        return message(SALES.topic, {"sale_id": key, "customer_id": customer}, offset)
 
-    with pytest.raises(MissingInputError):
-        new_job()
-    train_model(lines_of(spark, {0: [7, 8]}), sales.read(), model, TrainingOptions(min_support=1))
-    lines.seed(lines_of(spark, {1: [7]}))
-    job = new_job()
-    process = job.process
+def sale_message(key, offset, customer=None):
+    return message(SALES.topic, {"sale_id": key, "customer_id": customer}, offset)
 
-    def process_and_ingest(rows, batch):
-        process(rows, batch)
-        late = message(SALE_LINES.topic, {"sale_id": 2, "line_n": 1, "product_id": 8}, 0)
-        lines.upsert(messages.entity_changes(frame(spark, schemas.MESSAGE, [late]), SALE_LINES))
 
-    job.process = process_and_ingest
-    source.run(job, [sale(1, 5, customer=50), sale(2, 6), sale(3, 7)], [sale(1, 4, 40), sale(4, 8)])
+def test_a_sale_without_lines_gets_one_more_batch(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    with pytest.raises(MissingInputError):
+        shop.recommender()
+    shop.train()
+    job = shop.recommender(after_each_batch=shop.ingest_line_of_sale_2)
+    first = [sale_message(1, 5, customer=50), sale_message(2, 6), sale_message(3, 7)]
+    shop.source.run(job, first, [sale_message(1, 4, customer=40), sale_message(4, 8)])
     assert tuples(job.documents.read(), "sale_id", "customer_id", "recommendations.product_id") == [
         (1, 50, [8]),
         (2, None, [7]),
     ]
     assert tuples(job.rejects.read(), "sale_id", "reason") == [(3, "no_lines"), (4, "no_lines")]
-    source.run(new_job())
-    published = sink.read([schemas.RECOMMENDATIONS_TOPIC]).collect()
+    shop.source.run(shop.recommender())
+    published = shop.sink.read([schemas.RECOMMENDATIONS_TOPIC]).collect()
     assert sorted(json.loads(row.msg_value)["sale_id"] for row in published) == [1, 1, 2]
 
     feed = RecommendationFeed(spark, str(tmp_path), redelivery_horizon="1 day")
-    feed.run(sink, f"{tmp_path}/feed-checkpoint")
+    feed.run(shop.sink, f"{tmp_path}/feed-checkpoint")
     assert insights.overall_stats(feed.feed.read()).first()[:3] == (3, 3, 2)
     assert feed.feed.read().where("received_at IS NULL").isEmpty()
 
 
+def test_a_sale_whose_line_arrives_between_two_attempts_is_not_lost(spark, tmp_path):
+    def die():
+        raise ConnectionError("lost before the checkpoint")
+
+    shop = Shop(spark, tmp_path)
+    shop.train()
+    with pytest.raises(StreamingQueryException, match="lost before the checkpoint"):
+        shop.source.run(shop.recommender(after_each_batch=die), [sale_message(1, 1), sale_message(2, 2)])
+    shop.ingest_line_of_sale_2()
+    restarted = shop.recommender()
+    shop.source.run(restarted)
+    assert tuples(restarted.documents.read(), "sale_id") == [(1,), (2,)]
+
+
 def test_the_latest_sales_follow_first_arrival_and_are_filtered_afterwards(spark, tmp_path):
     job = LiveSalesViews(spark, f"{tmp_path}/views", SaleFilter(store="A"), latest=2)
     source = Deliveries(spark, tmp_path)

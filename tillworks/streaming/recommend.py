@@ -77,18 +77,15 @@ class SaleRecommender(StreamJob):
         lines = materialize(lines, "lines")
         without_lines = sales.join(lines, "sale_id", "left_anti")
         expired = without_lines.where("waited").withColumn("reason", F.lit("no_lines"))
-        run_concurrently(
-            self._spark,
-            lambda: self._serve(sales, lines, batch),
-            lambda: self.rejects.upsert(expired, batch),
-        )
+        # A retried batch may find lines that the first attempt didn't, so it isn't skipped by name.
+        run_concurrently(self._spark, lambda: self._serve(sales, lines), lambda: self.rejects.upsert(expired))
         self._waiting.replace(without_lines.where("NOT waited").drop("waited"), batch)
 
-    def _serve(self, sales: DataFrame, lines: DataFrame, batch: str | None) -> None:
+    def _serve(self, sales: DataFrame, lines: DataFrame) -> None:
         if lines.isEmpty():
             return
         headers = self._sales.lookup(sales.where("customer_id IS NULL"))
         baskets = messages.resolve_customers(sales, headers).join(listed_baskets(lines), "sale_id")
         made = documents.recommend(baskets, lines, self._products.read(), self._scorer)
-        stored = self.documents.upsert(made, batch)
+        stored = self.documents.upsert(made)
         self._sink.publish(RECOMMENDATIONS_TOPIC, documents.encode(stored))
