@@ -1,4 +1,4 @@
-"""The two numpy steps that run inside tasks, on Arrow batches that Spark has partitioned."""
+"""The numpy steps that rank candidates inside tasks, on Arrow batches that Spark has partitioned."""
 
 from __future__ import annotations
 
