@@ -37,9 +37,13 @@ class Folder:
         """The bytes stored here."""
         return self._store.getContentSummary(self._location).getLength()
 
-    def mark(self, name: str) -> None:
-        """Create an empty file, and fail if another writer got there first."""
-        self._store.create(self._child(name), False).close()
+    def create(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, and fail if another writer got there first."""
+        stream = self._store.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def remove(self, name: str) -> None:
         """Remove a child. Callers pass only names that they created in this run."""

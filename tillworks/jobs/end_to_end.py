@@ -56,7 +56,7 @@ class EndToEndRun:
             if stage.__name__ not in finished.names():
                 log.info("Stage %s", stage.__name__)
                 stage()
-                finished.mark(stage.__name__)
+                finished.create(stage.__name__)
 
     def normalize(self) -> None:
         normalize_orders(read_order_lines(self._spark, self._extract, self._charset), self._entities)

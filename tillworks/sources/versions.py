@@ -70,7 +70,7 @@ class VersionedFolder:
         return Version(highest + 1, label, self.path)
 
     def commit(self, version: Version) -> None:
-        self._folder.mark(f"{version.name}.committed")
+        self._folder.create(f"{version.name}.committed")
         self._written.add(version)
 
     def retire_all_but(self, needed: Collection[Version]) -> None:

@@ -70,7 +70,7 @@ class EntityTable:
             if name.startswith(_SEQUENCE_MARKER):
                 return int(name.removeprefix(_SEQUENCE_MARKER))
         (start,) = self._table.read().selectExpr("coalesce(max(ingest_seq), 0) + 1").first()
-        folder.mark(f"{_SEQUENCE_MARKER}{start}")
+        folder.create(f"{_SEQUENCE_MARKER}{start}")
         return start
 
 
