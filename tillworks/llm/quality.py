@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, bucket_of, mix, row_sums
-from tillworks.llm.tasks import annotate, checkpointed, sliced, whole_text
+from tillworks.llm.tasks import annotate, checkpointed, sliced, whole_text, with_small_batches
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
 from tillworks.operators.relational import running_total, with_ranges
 
@@ -61,7 +61,8 @@ def fit(
     """Count the n-grams of every `text`, and of those where `is_target`. Without a target, weights are 1."""
     texts = documents.select(whole_text(), F.coalesce(is_target, F.lit(False)))
     counts = (
-        texts.mapInArrow(_count_features, "feature long, raw long, target long")
+        with_small_batches(texts)
+        .mapInArrow(_count_features, "feature long, raw long, target long")
         .groupBy("feature")
         .agg(F.sum("raw"), F.sum("target"))
         .toArrow()

@@ -1,7 +1,8 @@
 """Running vectorised steps inside Spark tasks, on slices of a bounded size.
 
-A step gets one Arrow array per input column. Spark broadcasts it together with the model that it
-closes over, so every such model in this package has a fixed or a checked size.
+A step gets one Arrow array per input column, in which bytes that aren't UTF-8 have become U+FFFD. Spark
+broadcasts it together with the model that it closes over, so every such model in this package has a
+fixed or a checked size.
 """
 
 import uuid
@@ -24,12 +25,13 @@ SLICE_BYTES = 1 << 19
 # Steps that count or look up distinct values save more, the more they see at once.
 WIDE_SLICE_BYTES = 1 << 22
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null is empty and bytes that aren't UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+    """A text column in which null is empty."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def annotate(
@@ -50,7 +52,7 @@ def annotate(
     computed = F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))
     holder = f"computed_{uuid.uuid4().hex}"
     unpacked = {name: F.col(holder)[name] for name in schema.names}
-    return rows.withColumn(holder, computed).withColumns(unpacked).drop(holder)
+    return with_small_batches(rows).withColumn(holder, computed).withColumns(unpacked).drop(holder)
 
 
 def scan(rows: DataFrame, step: Step, fields: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -61,7 +63,7 @@ def scan(rows: DataFrame, step: Step, fields: str, slice_bytes: int = SLICE_BYTE
         for piece in sliced(batches, slice_bytes):
             yield _as_batch(step(*piece), schema)
 
-    return rows.mapInArrow(run, fields)
+    return with_small_batches(rows).mapInArrow(run, fields)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], Sequence], fields: str) -> DataFrame:
@@ -81,6 +83,17 @@ def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) ->
         yield from _slices(batch.columns, slice_bytes)
 
 
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """Have Spark send no more to Python at once than a step takes, unless the session has its own limit.
+
+    Batches of this size come from recycled buffers, and the next is read while Python works on one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, WIDE_SLICE_BYTES - SLICE_BYTES)
+    return rows
+
+
 def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
     """Go on from a table in the shared folder, and let Spark free the shuffle files that led to it."""
     settings = rows.sparkSession.conf
@@ -126,7 +139,15 @@ def _slices(columns: list[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array
     sizes = sum(map(_row_bytes, columns))
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(sizes)]):
-        yield [column[start:end] for column in columns]
+        yield [_well_formed(column[start:end]) for column in columns]
+
+
+def _well_formed(column: pa.Array) -> pa.Array:
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw and raw.decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()], column.type)
+    return column
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray:
