@@ -48,3 +48,20 @@ SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit, cou
     n_hit > 0 AND 20 * n_hit >= any_value(n_words) AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+BASE_LICENSE_NOTICES = f"""
+WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS word, unnest([
+        CASE WHEN words[i:i + 3] = ['under', 'the', 'mit', 'license'] THEN 'mit'
+             WHEN words[i:i + 3] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+             WHEN words[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END
+        FOR i IN range(1, len(words) + 1)
+    ]) AS label
+    FROM texts
+)
+SELECT doc_id, n_words, count(label) AS n_base, min(word) AS first_word, max(word) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM texts)
+LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id, n_words
+"""
