@@ -73,16 +73,32 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def scanned_rows(collected):
+    """The rows that the file scans of a DataFrame gave when it was collected."""
+
+    def below(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
-    earlier = {name: spark.conf.get(name) for name in values}
+    earlier = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _typed(field):

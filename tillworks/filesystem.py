@@ -37,6 +37,10 @@ class Folder:
         """The bytes stored here."""
         return self._store.getContentSummary(self._location).getLength()
 
+    def changed_at(self, name: str) -> float:
+        """When a child was last written, in seconds since 1970."""
+        return self._store.getFileStatus(self._child(name)).getModificationTime() / 1000
+
     def create(self, name: str, content: bytes = b"") -> None:
         """Create a small file, and fail if another writer got there first."""
         stream = self._store.create(self._child(name), False)

@@ -1,11 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
-Each application makes one folder of its own there, which goes away when the application ends.
+Each application makes one folder of its own there, which goes away when the application ends. A local
+session that names no such folder uses its warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -37,14 +37,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         Folder(spark, parent).remove(name)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **parquet_options: str) -> DataFrame:
     """Compute the rows once and go on from the written table.
 
     Unlike a cache, the table survives the loss of any executor, and it tells the optimizer its true
     size, so Spark broadcasts it only when it is small.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,8 +58,7 @@ def _own_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
-        shared = context.getCheckpointDir()
+        shared = spark.conf.get("spark.sql.warehouse.dir")
     return _folder_within(spark, shared)
 
 

@@ -17,15 +17,16 @@ Result = TypeVar("Result")
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Message ids and per-product totals outgrow the executor heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Capturing a Python call site per expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Results depend on these.
+REQUIRED_SETTINGS = {
+    # A key that is repeated inside one entry of a message must not cost the message its whole list.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 # These change plans but never results, and can be set on a running session.
 PLANNER_SETTINGS = {
     # Split a hot product or counter account in a join, even if that costs another shuffle.
@@ -42,9 +43,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those `PLANNER_SETTINGS` for which the session has no value of its own."""
-    for name, value in PLANNER_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
+    """Apply the `REQUIRED_SETTINGS`, and those `PLANNER_SETTINGS` for which the session has no value."""
+    for name, value in (PLANNER_SETTINGS | REQUIRED_SETTINGS).items():
+        if name in REQUIRED_SETTINGS or spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
