@@ -1,7 +1,9 @@
-"""Records from CSV files that have landed in a table, one file per row, and their lenient typing."""
+"""The grammar of CSV records, its use on files that have landed in a table, and lenient typing."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,7 @@ _CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 _CELL_AFTER_COMMA = rf",({_QUOTED}[^,]*+)"
 _BYTE_ORDER_MARK = "\ufeff"
-
-# A line that ends inside a quoted cell.
-UNFINISHED_RECORD = rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
+_UNFINISHED_RECORD = rf'\A(?:{_CELL},)*+"(?:[^"]++|"")*+\z'
 
 
 def order_line_cells(files: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def order_line_cells(files: DataFrame) -> DataFrame:
         f"if(is_valid_utf8(string(content)), '{UTF_8}', '{LATIN_1}') AS charset",
         f"if(charset = '{UTF_8}', string(content), decode(content, '{LATIN_1}')) AS text",
     )
-    cells = _data_cells(_with_records(texts, "text")).selectExpr(
+    cells = compute_once(_data_records(_with_records(texts, "text")), _cells("record"), "cells").selectExpr(
         "file_id",
         "charset",
         *(f"{_value(f'get(cells, {index})')} AS {name}" for index, name in enumerate(ORDER_EXTRACT)),
@@ -60,17 +60,32 @@ def entity_records(files: DataFrame, entity: Entity | None = None) -> DataFrame:
     names = [each.name for each in ENTITIES] if entity is None else [entity.name]
     columns = ALL_ENTITY_COLUMNS if entity is None else entity.columns
     texts = files.where(F.col("entity").isin(names)).repartition("file_id")
-    header = f"transform({_cells('get(records, 0)')}, cell -> {_value('cell')})"
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in columns)
-    with_header = compute_once(_with_records(texts, "content"), header, "header")
-    cells = _data_cells(compute_once(with_header, f"struct({places})", "place")).selectExpr(
-        "file_id",
-        "entity",
-        *(f"{_value(f'get(cells, place.{name})')} AS {name}" for name in columns),
-    )
+    with_header = compute_once(_with_records(texts, "content"), cell_values("get(records, 0)"), "header")
+    cells = named_cells(_data_records(with_header), {name: name for name in columns}, "file_id", "entity")
     return coerce(cells, columns)
 
 
+def named_cells(records: DataFrame, headers: Mapping[str, str], *carried: str) -> DataFrame:
+    """Each `record` as raw cells, where `headers` maps a column to the name that it has in `header`.
+
+    A column that the header lacks is null, unknown names are ignored, and of a repeated one the last counts.
+    """
+    places = (f"size(header) - nullif(int(array_position(reverse(header), '{name}')), 0)" for name in headers.values())
+    picked = f"array({', '.join(f'get(cells, {place})' for place in places)})"
+    cells = compute_once(compute_once(records, _cells("record"), "cells"), picked, "picked")
+    return cells.selectExpr(*carried, *(f"{_value(f'picked[{at}]')} AS {name}" for at, name in enumerate(headers)))
+
+
+def cell_values(record: str) -> str:
+    """SQL for all cells of a record, without their quotes."""
+    return f"transform({_cells(record)}, cell -> {_value('cell')})"
+
+
+def ends_in_quotes(line: str) -> str:
+    """SQL for whether a record that starts with this line goes on in the next."""
+    return f"""(contains({line}, '"') AND {line} RLIKE r'{_UNFINISHED_RECORD}')"""
+
+
 def coerce(cells: DataFrame, columns: Columns) -> DataFrame:
     """Type raw cells without ever rejecting a row.
 
@@ -90,15 +105,16 @@ def _lenient(name: str, sql_type: str) -> str:
 
 
 def _with_records(files: DataFrame, text: str) -> DataFrame:
-    found = f"regexp_extract_all(trim(LEADING '{_BYTE_ORDER_MARK}' FROM {text}), r'{_RECORD}')"
+    # The last line's end is no part of a cell, even of one whose quote is never closed.
+    content = rf"regexp_replace(trim(LEADING '{_BYTE_ORDER_MARK}' FROM {text}), r'(\r\n?|\n)\z', '')"
+    found = f"regexp_extract_all({content}, r'{_RECORD}')"
     return compute_once(files, f"array_remove({found}, '')", "records")
 
 
-def _data_cells(files: DataFrame) -> DataFrame:
+def _data_records(files: DataFrame) -> DataFrame:
     records = files.selectExpr("*", "posexplode(records) AS (record_number, record)")
     # One task has to find a file's records, but all of them can share in parsing a large file.
-    shared = records.where("record_number > 0").repartition("file_id", "record_number")
-    return compute_once(shared, _cells("record"), "cells")
+    return records.where("record_number > 0").repartition("file_id", "record_number")
 
 
 def _cells(record: str) -> str:

@@ -1,37 +1,35 @@
-"""CSV files on shared storage: order exports and entity files."""
+"""CSV files on shared storage: order exports and entity files.
+
+Files are read as lines, so that any number of tasks can share one, and cut into cells by the grammar of
+`operators.csv_records`. Their size and how they are split therefore never change a row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.errors import MissingInputError
 from tillworks.filesystem import Folder
-from tillworks.operators.csv_records import LATIN_1, UNFINISHED_RECORD, UTF_8, coerce, with_row_id
-from tillworks.schemas import EXTRACT_HEADERS, Entity, as_text, ddl
+from tillworks.operators import csv_records
+from tillworks.operators.csv_records import LATIN_1, UTF_8
+from tillworks.operators.relational import RANGE, join_back, running_total
+from tillworks.schemas import EXTRACT_HEADERS, Entity
 from tillworks.scratch import materialize
-from tillworks.sources.exports import CSV_DIALECT, Export, export_csv
-
-# Smaller input isn't worth the scan that tells whether its files can be split.
-SPLITTABLE_BYTES = 32 << 20
+from tillworks.sources.exports import Export, export_csv
 
 
 def read_order_lines(spark: SparkSession, path: str, charset: str | None = None) -> DataFrame:
-    """Raw order lines from headed CSV files.
+    """Raw order lines from CSV files, each read by its own header.
 
-    Without a `charset`, each file is read as UTF-8 if all of it is valid UTF-8, and else as
-    ISO-8859-1. Deciding that costs one more scan.
+    Without a `charset`, a file is read as UTF-8 if all of it is valid UTF-8, and else as ISO-8859-1.
     """
     if not Folder(spark, path).exists():
         raise MissingInputError(f"There is no order export at {path}.")
-    headers = list(EXTRACT_HEADERS.values())
-    if charset is None:
-        cells = _read_in_either_charset(spark, path, headers)
-    else:
-        cells = _read_cells(spark, path, headers, encoding=charset)
-    return with_row_id(cells.toDF(*EXTRACT_HEADERS))
+    cells = csv_records.named_cells(read_records(spark, [path], charset), EXTRACT_HEADERS)
+    return csv_records.with_row_id(cells)
 
 
 def write_order_lines(lines: DataFrame, path: str) -> None:
@@ -39,6 +37,13 @@ def write_order_lines(lines: DataFrame, path: str) -> None:
     export_csv(lines.selectExpr(*EXTRACT_HEADERS).toDF(*EXTRACT_HEADERS.values()), path)
 
 
+def land_files(files: DataFrame, folder: str) -> None:
+    """Add files that are rows of `file_id` and `content` to a folder, each in a subfolder `file_id=<id>`."""
+    # Spark ends every row with a line feed, and leaves its bytes alone whatever their charset.
+    unended = "substring(content, 1, length(content) - int(endswith(content, X'0A')))"
+    files.selectExpr("file_id", f"string({unended})").write.partitionBy("file_id").mode("append").text(folder)
+
+
 def read_entity(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     """Leniently typed records from `<folder>/<entity>`, or from the one file `<entity>.csv`."""
     names = Folder(spark, folder).names()
@@ -48,35 +53,84 @@ def read_entity(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
         path = f"{folder}/{entity.name}"
         if all(name.startswith(("_", ".")) for name in Folder(spark, path).names()):
             raise MissingInputError(f"There is no {entity.name} file in {folder}.")
-    return coerce(_read_cells(spark, path, entity.columns, enforceSchema=False), entity.columns)
+    cells = csv_records.named_cells(read_records(spark, [path]), {name: name for name in entity.columns})
+    return csv_records.coerce(cells, entity.columns)
 
 
 def write_entity(rows: DataFrame, folder: str, entity: Entity) -> Export:
     return export_csv(rows.selectExpr(*entity.columns), f"{folder}/{entity.name}")
 
 
-def _read_cells(spark: SparkSession, path: str, headers: Iterable[str], **options: object) -> DataFrame:
-    dialect = {**CSV_DIALECT, "multiLine": not _can_split(spark, path), **options}
-    return spark.read.schema(ddl(as_text(headers))).options(**dialect).csv(path)
-
+def read_records(spark: SparkSession, paths: Sequence[str], charset: str | None = None) -> DataFrame:
+    """Every data `record` as text, with its `file`, that file's `header` cells and its sortable `place`."""
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start AS split, monotonically_increasing_id() AS line) AS place",
+        "binary(value) AS bytes",
+        "is_valid_utf8(value) AS is_utf_8",
+        f"{csv_records.ends_in_quotes('value')} AS opens",
+    )
+    lines = materialize(lines, "lines")
+    records = lines if lines.where("opens").isEmpty() else _rejoined(lines)
+    records = records.where("bytes NOT IN (X'', X'0D')")
+
+    is_utf_8 = "bool_and(is_utf_8)" if charset is None else charset == UTF_8
+    decoded = f"if(is_utf_8, make_valid_utf8(string(bytes)), decode(bytes, '{LATIN_1}'))"
+    text = f"left({decoded}, length({decoded}) - int(endswith(bytes, X'0D')))"
+    files = (
+        records.groupBy("file")
+        .agg(F.expr(f"{is_utf_8} AS is_utf_8"), F.expr("min(struct(place, bytes)) AS first"))
+        .selectExpr("file", "is_utf_8", "first.place AS header_place", "first.bytes")
+        .selectExpr("* EXCEPT (bytes)", f"{csv_records.cell_values(text)} AS header")
+    )
+    return (
+        records.drop("is_utf_8")
+        .join(materialize(files, "headers"), "file")
+        .where("place != header_place")
+        .selectExpr("file", "place", "header", f"{text} AS record")
+    )
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether many tasks may share a file, which they can't if a quoted cell holds a line break."""
-    if Folder(spark, path).size() <= SPLITTABLE_BYTES:
-        return False
-    return spark.read.text(path).where(F.col("value").rlike(UNFINISHED_RECORD)).isEmpty()
 
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has a line break inside a quoted cell.
 
-def _read_in_either_charset(spark: SparkSession, path: str, headers: list[str]) -> DataFrame:
-    bad_lines = spark.read.text(path).where("NOT is_valid_utf8(value)")
-    latin_files = materialize(
-        bad_lines.selectExpr("_metadata.file_path", "true AS is_latin").distinct(), "charsets"
+    Whether a line ends inside quotes depends on how it starts: it `opens` them from outside, or `stays`
+    within them. Those two facts are chained over the lines of each split, and then over the splits of
+    each file, so no task needs more than its own split.
+    """
+    stays = csv_records.ends_in_quotes("""concat('"', string(bytes))""")
+    lines = lines.selectExpr("*", f"{stays} AS stays", f"place.split AS {RANGE}")
+    chained = _chained(lines, f"file, {RANGE}", "place")
+    splits = chained.groupBy("file", RANGE).agg(*(F.max_by(fact, "place").alias(fact) for fact in ("opens", "stays")))
+    starts = _chained(splits, "file", RANGE).selectExpr(
+        "file", RANGE, f"lag(opens, 1, false) OVER (PARTITION BY file ORDER BY {RANGE}) AS starts_inside"
+    )
+    judged = join_back(chained, starts, ["file", RANGE]).selectExpr(
+        "file", RANGE, "place", "bytes", "is_utf_8", "int(NOT if(starts_inside, stays, opens)) AS ends_record"
+    )
+    counted = running_total(materialize(judged, "lines"), "place", "ended", group=["file"], weight="ends_record")
+    in_order = "cast(sort_array(collect_list(struct(place, bytes))).bytes AS array<string>)"
+    records = counted.groupBy("file", F.expr("ended - ends_record AS number")).agg(
+        F.min("place").alias("place"),
+        F.expr(f"binary(array_join({in_order}, '\\n')) AS bytes"),
+        F.bool_and("is_utf_8").alias("is_utf_8"),
     )
-    if latin_files.isEmpty():
-        return _read_cells(spark, path, headers, encoding=UTF_8)
-    # ISO-8859-1 maps bytes to characters one to one, so a UTF-8 file's cells can be decoded later.
-    cells = _read_cells(spark, path, headers, encoding=LATIN_1)
-    tagged = cells.selectExpr("*", "_metadata.file_path").join(latin_files, "file_path", "left")
-    return tagged.selectExpr(
-        *(f"if(is_latin, `{name}`, string(encode(`{name}`, '{LATIN_1}'))) AS `{name}`" for name in headers)
+    return materialize(records, "records")
+
+
+def _chained(steps: DataFrame, group: str, order: str) -> DataFrame:
+    """Replace each step's `opens` and `stays` by those of all steps of its group up to it.
+
+    A step leaves the state alone, flips it, or settles it whatever it was. So the state follows from the
+    last settling step and the number of flips since.
+    """
+    so_far = f"OVER (PARTITION BY {group} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return (
+        steps.selectExpr("*", f"count_if(opens AND NOT stays) {so_far} % 2 = 1 AS flipped")
+        .selectExpr("*", f"last(if(opens = stays, opens != flipped, NULL), true) {so_far} AS settled")
+        .selectExpr(
+            "* EXCEPT (opens, stays, flipped, settled)",
+            "coalesce(settled, false) != flipped AS opens",
+            "coalesce(settled, true) != flipped AS stays",
+        )
     )
