@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import START, frame, lines_of, settings, tuples
+from tests.support import START, frame, lines_of, scanned_rows, tuples
 from tillworks import schemas
 from tillworks.errors import JobError, MissingInputError
 from tillworks.jobs.publish import publish_folder, publish_landed_files
@@ -51,18 +51,33 @@ def test_an_upsert_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path)
     assert tuples(table.read()) == [(1, 15)]
 
 
-def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
-    table = KeyedTable(
-        spark, str(tmp_path), COUNTS, ["id"], summed, rows_per_bucket=10_000, max_change_sets=2
-    )
+def test_a_lookup_reads_no_more_rows_from_a_table_ten_times_as_large(spark, tmp_path):
+    def rows_read(size):
+        table = KeyedTable(spark, f"{tmp_path}/{size}", COUNTS, ["id"], summed, max_unsorted_rows=0)
+        table.seed(spark.range(size).selectExpr(f"id * 7919 % {size} AS id", "1L AS n"))
+        table.upsert(counts(spark, {0: 1, -1: 1}))
+        scattered = dict.fromkeys([-1, *range(0, size, size // 20), *range(size - 500, size)], 1)
+        found = table.lookup(counts(spark, scattered))
+        assert dict(found.collect()) == scattered | {0: 2}
+        return scanned_rows(found)
+
+    small, large = rows_read(200_000), rows_read(2_000_000)
+    assert small < 30_000 and large < 1.2 * small
+
+
+def test_a_fold_leaves_larger_folds_and_the_snapshot_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["id"], summed, max_change_sets=2)
     table.seed(spark.range(200_000).selectExpr("id", "1L AS n"))
-    for _ in range(5):
+    table.upsert(spark.range(20_000).selectExpr("id", "1L AS n"))
+    for _ in range(6):
         table.upsert(counts(spark, {7: 1, -1: 1}))
-    found = table.lookup(counts(spark, {7: 0, 8: 0, -1: 0, 199_999: 0}))
-    assert tuples(found) == [(-1, 5), (7, 6), (8, 1), (199_999, 1)]
-    assert len([file for file in found.inputFiles() if "snapshot" in file]) <= 3
-    assert table.read().selectExpr("count(*)", "sum(n)").first() == (200_001, 200_010)
-    assert len(list(tmp_path.glob("*snapshot*.committed"))) == 1
+    assert table.read().selectExpr("count(*)", "sum(n)").first() == (200_001, 220_012)
+    live = {Path(file).parent.name.partition("-")[2] for file in table.read().inputFiles()}
+    assert live == {"snapshot", "folded-2", "folded-7", "changes"}
+
+    folder = versions.VersionedFolder(spark, str(tmp_path))
+    assert folder.superseded() == []
+    assert [version.number for version in folder.superseded(timedelta(0))] == [2, 3, 5, 6, 7, 8, 9]
 
 
 def test_a_long_run_keeps_few_versions_and_never_removes_those_of_another_run(spark, tmp_path, monkeypatch):
@@ -126,6 +141,15 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     assert materialize(session.range(1), "rows").inputFiles()[0].startswith(tmp_path.as_uri())
 
 
+def test_without_such_a_folder_a_local_session_uses_its_warehouse(spark, monkeypatch):
+    session = spark.newSession()
+    named = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(session.conf, "get", named.get)
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    file = urlparse(materialize(session.range(1), "rows").inputFiles()[0]).path
+    assert file.startswith(urlparse(named["spark.sql.warehouse.dir"]).path)
+
+
 def test_a_csv_export_changes_no_value(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "line\nbreak", "both\r\nkinds\r", "back\\", "#", "日本"]
     rows = [
@@ -161,17 +185,6 @@ def test_each_order_file_is_read_in_its_own_charset(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('"a ""b"", c"', True), ('1" wide,"a\nb",2"', False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, cell, is_split):
-    monkeypatch.setattr(csv_files, "SPLITTABLE_BYTES", 1_000)
-    (tmp_path / "orders.csv").write_text("header\n" + f"1,{cell}\n" * 2_000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        lines = csv_files.read_order_lines(spark, str(tmp_path))
-        tasks = tuples(lines.selectExpr("row_id", "spark_partition_id()"))
-    assert [row_id for row_id, _ in tasks] == [1] * 2_000
-    assert (len(set(tasks)) > 1) == is_split
-
-
 class RecordingSink:
     def __init__(self):
         self.topics = []

@@ -1,0 +1,37 @@
+"""Reading only the parts of a sorted table that hold some wanted ids."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Parquet keeps the lowest and highest id of every page, so a reader skips all other rows in steps of this.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+MAX_RANGES = 512
+
+_FINEST_CELL_BITS = 8
+
+
+def within_ranges(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose `key` occurs in `wanted`, by a filter that reaches the Parquet scan.
+
+    Wanted ids are gathered into cells, which widen until there are no more than `MAX_RANGES`. Only each
+    cell's lowest and highest id is fetched, however many ids there are.
+    """
+    ids = wanted.select(key).dropna()
+    for bits in range(_FINEST_CELL_BITS, 64, 3):
+        cells = ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).take(MAX_RANGES + 1)
+        if len(cells) <= MAX_RANGES:
+            break
+    return rows.where(_search(key, [(low, high) for _, low, high in sorted(cells)]) if cells else "false")
+
+
+def _search(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A binary search as SQL, so that a row is compared with few of the ranges."""
+    if len(ranges) == 1:
+        return f"{key} >= {ranges[0][0]}L AND {key} <= {ranges[0][1]}L"
+    half = len(ranges) // 2
+    lower, upper, middle = _search(key, ranges[:half]), _search(key, ranges[half:]), ranges[half][0]
+    return f"({key} < {middle}L AND {lower} OR {key} >= {middle}L AND {upper})"

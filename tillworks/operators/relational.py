@@ -96,3 +96,18 @@ def running_total(
         .withColumn(name, F.expr(f"coalesce(carried, 0) + {within}"))
         .drop("carried", RANGE)
     )
+
+
+def highest_before(rows: DataFrame, order: str, columns: Sequence[str], *, group: Sequence[str]) -> DataFrame:
+    """Add `<column>_before`, the highest value among the group's earlier rows, as `running_total` would."""
+    piece, before = [*group, RANGE], (Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(*before)
+    within = Window.partitionBy(*piece).orderBy(F.expr(order)).rowsBetween(*before)
+    carried = (
+        rows.groupBy(*piece)
+        .agg(*(F.max(name).alias(name) for name in columns))
+        .select(*piece, *(F.max(name).over(earlier).alias(f"{name}_before") for name in columns))
+    )
+    return rows.join(carried, piece).withColumns(
+        {f"{name}_before": F.greatest(f"{name}_before", F.max(name).over(within)) for name in columns}
+    )

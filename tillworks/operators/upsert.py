@@ -48,6 +48,12 @@ def latest_fields(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return winners.selectExpr(*keys, *(f"{name}.*" for name in stamped), *unstamped)
 
 
+def applied(stored: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's rows after rows of `messages.changes`, without storing anything."""
+    rows = stored.unionByName(changes, allowMissingColumns=True).select(*stamped_columns(entity, entity.attributes))
+    return latest_fields(rows, entity.keys).select(*entity.columns)
+
+
 def last_row_by(*order: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     """The rule that keeps the whole row with the highest values in `order`."""
     return lambda rows, keys: _extreme_rows(rows, keys, order, "max_by")
@@ -58,6 +64,11 @@ def first_row_by(*order: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]
     return lambda rows, keys: _extreme_rows(rows, keys, order, "min_by")
 
 
+def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rule of a log, which keeps every different row of a key but no redelivered one."""
+    return rows.distinct()
+
+
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds up signed adjustments. A key whose figures all cancel out has no row."""
     figures = [name for name in rows.columns if name not in keys]
@@ -68,6 +79,13 @@ def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.where(" OR ".join(f"{name} != 0" for name in figures))
 
 
+def tallied(*added: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """The rule that adds up some columns, and keeps the highest value of every other."""
+    return lambda rows, keys: rows.groupBy(*keys).agg(
+        *((F.sum if name in added else F.max)(name).alias(name) for name in rows.columns if name not in keys)
+    )
+
+
 def outcomes(signed: DataFrame, entity: Entity) -> DataFrame:
     """The rows with `sign` +1, each `inserted`, `updated` or `unchanged` from its row with -1."""
     values = f"struct({', '.join(entity.attributes)})"

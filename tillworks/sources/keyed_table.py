@@ -2,36 +2,36 @@
 
 A table is a snapshot and the change sets written since. Reading merges them with the table's rule, a
 `groupBy` from `operators.upsert`. Change sets are folded together when there are many, and into a new
-snapshot when they have grown to a fair share of it. Large versions are split into bucket folders by
-their leading key, so that a stream batch opens only the buckets of the keys it touches.
+snapshot when they have grown to a fair share of it. Large versions are sorted by key, so that a stream
+batch reads only the pages around the ids that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.filesystem import Folder
+from tillworks.operators.key_ranges import SMALL_PAGES, within_ranges
 from tillworks.schemas import Columns, ddl
-from tillworks.sources.versions import Version, VersionedFolder
+from tillworks.sources.versions import Version, VersionedFolder, live_versions
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # A table that declares this column has it filled with a number that rises with every upsert.
 REVISION = "revision"
 
-ROWS_PER_BUCKET = 32_000_000
+# Scanning a version of up to this many rows is quicker than finding out which parts of it to read.
+MAX_UNSORTED_ROWS = 1_000_000
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
 
-# Runs of 4,096 consecutive ids share a bucket, because a batch mostly holds consecutive new ids.
-_ID_RUN_BITS = 12
+_SORTED = "-sorted"
 
 
 class KeyedTable:
-    """A table with one row per key, or an append-only log if it has no merge rule."""
+    """A table whose rows of a key are reduced by its merge rule."""
 
     def __init__(
         self,
@@ -39,10 +39,10 @@ class KeyedTable:
         path: str,
         columns: Columns,
         keys: Sequence[str],
-        merge: MergeRule | None,
+        merge: MergeRule,
         *,
         nullable_keys: bool = False,
-        rows_per_bucket: int = ROWS_PER_BUCKET,
+        max_unsorted_rows: int = MAX_UNSORTED_ROWS,
         max_change_sets: int = MAX_CHANGE_SETS,
     ) -> None:
         self._spark = spark
@@ -51,7 +51,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._merge = merge
         self._nullable_keys = nullable_keys
-        self._rows_per_bucket = rows_per_bucket
+        self._max_unsorted_rows = max_unsorted_rows
         self._max_change_sets = max_change_sets
 
     def exists(self) -> bool:
@@ -61,7 +61,7 @@ class KeyedTable:
         """Store the table's first contents, unless it has some already."""
         if not self.exists():
             size = rows.count() if expected_rows is None else expected_rows
-            self._write_bucketed("snapshot", rows, size)
+            self._write("snapshot", rows, size)
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Store a change set, and return it as stored.
@@ -73,13 +73,17 @@ class KeyedTable:
         label = "changes" if batch is None else f"changes-{batch}"
         if batch is not None and live and live[-1].label == label:
             return self._scan(live[-1:])
-        if sum(_kind(version) == "changes" for version in live) >= self._max_change_sets:
+        if sum(version.kind == "changes" for version in live) >= self._max_change_sets:
             self._fold(live)
         version = self._versions.reserve(label)
         self._conform(changes, version).write.parquet(version.path)
         self._versions.commit(version)
         return self._scan([version])
 
+    def next_revision(self) -> int:
+        """A number above that of every stored upsert."""
+        return self._versions.reserve("changes").number
+
     def last_difference(self) -> DataFrame:
         """The rows of every leading key that the last upsert touched, twice, with a `sign`.
 
@@ -95,9 +99,9 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The whole table. Only the rows with pending changes are merged."""
         live = self._live()
-        if self._merge is None or not live or _kind(live[-1]) == "snapshot":
+        if not live or live[-1].kind == "snapshot":
             return self._scan(live)
-        if _kind(live[0]) != "snapshot" or self._nullable_keys:
+        if live[0].kind != "snapshot" or self._nullable_keys:
             return self._merged(self._scan(live))
         snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
         changed_keys = changes.select(*self._keys)
@@ -112,70 +116,46 @@ class KeyedTable:
     def compact(self) -> None:
         """Rewrite the table as one snapshot, which reads at the speed of plain Parquet."""
         live = self._live()
-        if live and _kind(live[-1]) != "snapshot":
-            self._write_bucketed("snapshot", self.read(), self._scan(live).count())
+        if live and live[-1].kind != "snapshot":
+            self._write("snapshot", self.read(), self._scan(live).count())
 
     def _fold(self, live: list[Version]) -> None:
-        pending = [version for version in live if _kind(version) != "snapshot"]
+        """Fold the change sets, with those earlier folds that they have outgrown.
+
+        A row is thus rewritten only when its fold at least doubles.
+        """
+        pending = [version for version in live if version.kind != "snapshot"]
         sizes = {version: Folder(self._spark, version.path).size() for version in live}
-        if sum(sizes[version] for version in pending) > MAX_CHANGED_SHARE * sum(sizes.values()):
+        if sum(map(sizes.get, pending)) > MAX_CHANGED_SHARE * sum(sizes.values()):
             self.compact()
-        else:
-            changes = self._scan(pending)
-            self._write_bucketed("folded", self._merged(changes), changes.count())
+            return
+        folded: list[Version] = []
+        while pending and (pending[-1].kind == "changes" or sizes[pending[-1]] <= sum(map(sizes.get, folded))):
+            folded.insert(0, pending.pop())
+        changes = self._scan(folded)
+        self._write(f"folded-{folded[0].number}", self._merged(changes), changes.count())
 
     def _live(self) -> list[Version]:
-        """The latest snapshot, the latest fold after it and the change sets after that."""
-        live: list[Version] = []
-        for version in self._versions.committed():
-            if _kind(version) == "snapshot":
-                live = []
-            elif _kind(version) == "folded":
-                live = [kept for kept in live if _kind(kept) == "snapshot"]
-            live.append(version)
-        return live
+        return live_versions(self._versions.committed())
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows if self._merge is None else self._merge(rows, self._keys)
+        return self._merge(rows, self._keys)
 
     def _rows_of(self, wanted: DataFrame, versions: list[Version]) -> DataFrame:
-        keys = wanted.select(self._keys[0])
-        most_buckets = max(map(_bucket_count, versions), default=1)
-        buckets = None
-        if most_buckets > 1:
-            # One number per bucket at most, however many keys there are.
-            touched = keys.select(self._bucket(most_buckets)).distinct()
-            buckets = {bucket for (bucket,) in touched.collect()}
-        return self._scan(versions, buckets).join(keys, self._keys[0], "left_semi")
-
-    def _scan(self, versions: list[Version], buckets: set[int] | None = None) -> DataFrame:
-        paths = [path for version in versions for path in self._paths(version, buckets)]
+        key, rows = self._keys[0], self._scan(versions)
+        if self._columns[key] == "bigint" and any(version.label.endswith(_SORTED) for version in versions):
+            rows = within_ranges(rows, wanted, key)
+        return rows.join(wanted.select(key), key, "left_semi")
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self._spark.read.schema(ddl(self._columns))
-        return reader.parquet(*paths, recursiveFileLookup=True)
-
-    def _paths(self, version: Version, buckets: set[int] | None) -> list[str]:
-        count = _bucket_count(version)
-        if buckets is None or count == 1:
-            return [version.path]
-        # Bucket counts are powers of two, so a fine bucket lies within one coarse bucket.
-        wanted = {f"bucket={bucket % count}" for bucket in buckets}
-        names = Folder(self._spark, version.path).names()
-        return [f"{version.path}/{name}" for name in names if name in wanted]
-
-    def _bucket(self, count: int) -> Column:
-        key = self._keys[0]
-        run = f"shiftright({key}, {_ID_RUN_BITS})" if self._columns[key] == "bigint" else key
-        return F.expr(f"pmod(xxhash64({run}), {count}) AS bucket")
-
-    def _write_bucketed(self, kind: str, rows: DataFrame, size: int) -> None:
-        count = 1 << (size // self._rows_per_bucket).bit_length()
-        version = self._versions.reserve(f"{kind}-{count}")
+        return reader.parquet(*(version.path for version in versions), recursiveFileLookup=True)
+
+    def _write(self, label: str, rows: DataFrame, size: int) -> None:
+        is_large = size > self._max_unsorted_rows
+        version = self._versions.reserve(label + _SORTED * is_large)
         rows = self._conform(rows, version)
-        if count == 1:
-            rows.write.parquet(version.path)
-        else:
-            balanced = rows.select("*", self._bucket(count)).hint("rebalance", "bucket")
-            balanced.write.partitionBy("bucket").parquet(version.path)
+        (rows.orderBy(*self._keys).write.options(**SMALL_PAGES) if is_large else rows.write).parquet(version.path)
         self._versions.commit(version)
         self._versions.retire_all_but(self._live())
 
@@ -188,12 +168,3 @@ class KeyedTable:
                 for name, sql_type in self._columns.items()
             )
         )
-
-
-def _kind(version: Version) -> str:
-    return version.label.partition("-")[0]
-
-
-def _bucket_count(version: Version) -> int:
-    kind, _, detail = version.label.partition("-")
-    return 1 if kind == "changes" else int(detail)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -40,6 +41,27 @@ class Version:
     def path(self) -> str:
         return f"{self.root}/{self.name}"
 
+    @property
+    def kind(self) -> str:
+        return self.label.partition("-")[0]
+
+
+def live_versions(committed: Iterable[Version]) -> list[Version]:
+    """The versions that together make the current contents.
+
+    `changes` and `messages` add to what there is. `folded-<number>` stands for the versions from that
+    number on, and any other version for all before it.
+    """
+    live: list[Version] = []
+    for version in committed:
+        if version.kind == "folded":
+            first = int(version.label.split("-")[1])
+            live = [kept for kept in live if kept.kind == "snapshot" or kept.number < first]
+        elif version.kind not in ("changes", "messages"):
+            live = []
+        live.append(version)
+    return live
+
 
 class VersionedFolder:
     """The numbered versions under one path."""
@@ -86,6 +108,14 @@ class VersionedFolder:
                 self._written.remove(version)
                 del self._superseded_at[version]
 
+    def superseded(self, retention: timedelta = RETENTION) -> list[Version]:
+        """The versions that no reader can have picked within `retention`, whichever run wrote them."""
+        limit, committed = time.time() - retention.total_seconds(), self.committed()
+        settled = list(takewhile(lambda each: self._folder.changed_at(f"{each.name}.committed") <= limit, committed))
+        # A stream that retries its last batch starts from the version before it.
+        retried_from = [version for version in committed if version.label != committed[-1].label][-1:]
+        return sorted(set(settled) - {*live_versions(settled), *retried_from})
+
     def _entries(self) -> list[re.Match]:
         return [entry for name in self._folder.names() if (entry := _ENTRY.fullmatch(name))]
 
