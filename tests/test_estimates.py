@@ -226,3 +226,9 @@ def test_one_sided_training_gives_one_probability(spark):
 )
 def test_learning_copes_with_awkward_tables(spark, awkward_tables, query, condition):
     assert tuples(query(spark, awkward_tables).selectExpr(condition).distinct()) == [(True,)]
+
+
+def test_a_quantile_is_a_stored_amount_even_where_a_double_misses_it(spark):
+    sales = spark.sql("SELECT 'A' AS store_id, cast('99999999999999.99' AS decimal(18,2)) AS total_amount")
+    quantiles = sketches.order_value_quantiles(sales, [50]).selectExpr("store_id", "string(order_value)")
+    assert tuples(quantiles) == [(None, "99999999999999.99"), ("A", "99999999999999.99")]

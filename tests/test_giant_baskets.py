@@ -17,8 +17,8 @@ from tillworks.schemas import SALES
 
 @pytest.mark.parametrize(
     ("giants", "giant_year"),
-    [(3, 2024), (3, 2011), (3, 1990), (70, 2023)],
-    ids=["recent", "so old that rounding ties", "weightless", "more than a mask holds"],
+    [(3, 2024), (3, 2011), (3, 1990), (200, 2023)],
+    ids=["recent", "so old that rounding ties", "weightless", "many"],
 )
 def test_neighbors_are_those_that_all_pairs_give(spark, giants, giant_year):
     chance = random.Random(giant_year)
@@ -33,7 +33,7 @@ def test_neighbors_are_those_that_all_pairs_give(spark, giants, giant_year):
     ]
     lines, sales = lines_of(spark, listed), frame(spark, SALES.columns, headers)
     cut, whole = (TrainingBaskets.of(lines, sales, block_size) for block_size in (10, 1_000))
-    assert (len(GiantBaskets(cut.blocks)), len(GiantBaskets(whole.blocks))) == (min(giants, 63), 0)
+    assert GiantBaskets(cut.blocks) and not GiantBaskets(whole.blocks)
     options = TrainingOptions(min_support=1, neighbors=8)
     found, expected = (tuples(similarity.fit(each, options).neighbors) for each in (cut, whole))
     assert found == expected
@@ -64,3 +64,23 @@ def test_a_sale_of_the_whole_catalogue_is_not_paired_up(spark):
     ]
     assert bundles.frequent_bundles(lines, min_baskets=7).count() == 10_000
     assert sketches.similar_products(lines).count() == 10_000
+
+
+def test_two_hundred_giants_are_not_paired_up(spark):
+    """Each holds 2,000 products, which would make 400 million pairs. Every product is in four of them."""
+    couples = spark.range(400_000).selectExpr("id div 2 AS sale_id", "id % 100000 AS product_id")
+    giants = spark.range(400_000).selectExpr("-1 - id div 2000", "(id div 2000 * 500 + id % 2000) % 100000")
+    lines = couples.union(giants)
+    model = similarity.fit(TrainingBaskets.of(lines, None), TrainingOptions(neighbors=3))
+    last = model.neighbors.where("product_id = 99999")
+    assert tuples(last, "neighbor_rank", "neighbor_id", "baskets") == [(1, 99_998, 8), (2, 99_500, 4), (3, 99_501, 4)]
+    assert bundles.frequent_bundles(lines, min_baskets=8, max_size=2).count() == 50_000
+
+
+def test_bundles_that_giants_alone_make_frequent_are_found(spark):
+    chance = random.Random(2)
+    listed = {sale: chance.sample(range(40), 3) for sale in range(60)}
+    listed |= {-sale: chance.sample(range(40), 14) for sale in range(1, 9)}
+    sets = Counter(each for basket in listed.values() for size in (2, 3) for each in combinations(sorted(basket), size))
+    found = bundles.frequent_bundles(lines_of(spark, listed), min_baskets=3, max_size=3, block_size=4)
+    assert tuples(found, "products", "baskets") == sorted((list(each), n) for each, n in sets.items() if n >= 3)

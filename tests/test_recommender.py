@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime
 from functools import partial
 from itertools import combinations, combinations_with_replacement
+from unittest.mock import Mock
 
 import pytest
 
@@ -34,9 +35,26 @@ def model_from(spark, rows):
     return spark.createDataFrame(rows, "product_id long, neighbor_id long, similarity double")
 
 
-@pytest.fixture(params=[BroadcastScorer, partial(JoinScorer, long_basket=5)], ids=["broadcast", "join"])
+@pytest.fixture(params=[BroadcastScorer, JoinScorer], ids=["broadcast", "join"])
 def scorer_for(request):
-    return request.param
+    return partial(request.param, long_basket=5)
+
+
+def test_a_customer_who_bought_nearly_everything_is_not_scored_in_one_task(spark, scorer_for, monkeypatch):
+    votes = ("id div 3 AS product_id", "-1 - id % 3 AS neighbor_id", "(1 + id % 3) / 10 AS similarity")
+    bought = spark.range(-1, 10_000).selectExpr("1L AS customer_id", "id AS product_id")
+    bought = bought.union(spark.sql("SELECT 2L, 5L"))
+    scorer = scorer_for(spark.range(30_000).selectExpr(*votes)).narrowed_to(bought)
+    in_one_task = Mock(wraps=scorer._rank_ordinary)
+    monkeypatch.setattr(scorer, "_rank_ordinary", in_one_task)
+    assert tuples(with_score(scorer.rank(bought, "customer_id", k=3))) == [
+        (1, 1, -3, 3_000),
+        (1, 2, -2, 2_000),
+        (2, 1, -3, 0.3),
+        (2, 2, -2, 0.2),
+        (2, 3, -1, 0.1),
+    ]
+    assert tuples(in_one_task.call_args.args[0]) == [(2, 5)]
 
 
 def test_a_model_is_broadcast_only_within_the_limit(spark, monkeypatch):

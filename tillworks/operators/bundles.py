@@ -37,14 +37,17 @@ def frequent_bundles(
     """
     all_blocks = materialize(basket_blocks(lines, block_size=block_size), "baskets")
     counts = block_items(all_blocks).groupBy("product_id").agg(F.count("*").alias("own_baskets"))
-    # With fewer giants than `min_baskets`, every frequent set also shows in some other basket.
     singles, giants, all_baskets = run_concurrently(
         lines.sparkSession,
         lambda: materialize(counts.where(F.col("own_baskets") >= min_baskets), "frequent-products"),
-        lambda: GiantBaskets(all_blocks, most=min_baskets - 1),
+        lambda: GiantBaskets(all_blocks),
         lambda: all_blocks.selectExpr(BASKET_COUNT).first()[0],
     )
     items = block_items(giants.others, "sale_id")
+    if giants:
+        # Giants alone can make a set frequent only if all its products are in that many of them. Any
+        # other frequent set also shows in an ordinary basket, and gets its giants added below.
+        items = items.unionByName(giants.staples(min_baskets))
     occurrences = items.join(singles, "product_id", "left_semi")
     levels = []
     prefix: list[str] = []
@@ -53,7 +56,9 @@ def frequent_bundles(
         blocks = basket_blocks(occurrences, basket, block_size).where(HAS_PAIRS)
         candidates = co_purchases(materialize(blocks, "extensions"), *basket, basket=basket)
         counted = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
-        counted = giants.add_to(counted.where(f"baskets >= {min_baskets - len(giants)}"), members)
+        if giants:
+            counted = counted.join(giants.holding(counted, members, below=min_baskets), members, "left")
+            counted = counted.selectExpr(*members, "baskets + coalesce(giants, 0) AS baskets")
         frequent = materialize(counted.where(f"baskets >= {min_baskets}"), "bundles")
         levels.append(frequent.select(F.array(*members).alias("products"), "baskets"))
         prefix = [*prefix, f"member_{size - 1}"]

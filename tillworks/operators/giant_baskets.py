@@ -1,8 +1,8 @@
-"""Counting the few baskets that hold a large part of the catalogue, without listing their pairs.
+"""Counting the baskets that hold a large part of the catalogue, without listing their pairs.
 
 A stock transfer booked as one sale can hold a million products, and so half a trillion pairs. Jobs
-that want only some pairs set such giants aside. Each product gets a bit mask of the giants that hold
-it, and the masks tell exactly what the giants add to any set of products.
+that want only some pairs set such giants aside, however many there are. Products that lie in exactly
+the same giants form a cohort, and what the giants add to two products depends only on their cohorts.
 """
 
 from __future__ import annotations
@@ -10,69 +10,60 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.baskets import block_items, pairs_of_tiles
-from tillworks.operators.relational import spread_join
+from tillworks.operators.baskets import PAIR, basket_blocks, block_items, co_purchases, in_both_directions
 from tillworks.scratch import materialize
 
-# A basket of more blocks than this is a giant. A mask has room for the largest 63; any further ones
-# are paired up in tiles like other long baskets.
+# A basket of more blocks than this is a giant.
 GIANT_BLOCKS = 2
-MAX_GIANTS = 63
 
 
 class GiantBaskets:
     """Materialized basket blocks, divided into the giants and the blocks of all `others`."""
 
-    def __init__(self, blocks: DataFrame, most: int = MAX_GIANTS) -> None:
-        large = blocks.where(F.col("blocks") > GIANT_BLOCKS).drop("block", "products").distinct()
-        self.baskets = large.orderBy(F.desc("blocks"), "sale_id").take(min(most, MAX_GIANTS))
-        is_giant = F.col("sale_id").isin([basket.sale_id for basket in self.baskets])
-        self.others = blocks.where(~is_giant)
-        self._blocks = blocks.where(is_giant)
+    def __init__(self, blocks: DataFrame) -> None:
+        self.others = blocks.where(F.col("blocks") <= GIANT_BLOCKS)
+        self._blocks = blocks.where(F.col("blocks") > GIANT_BLOCKS)
+        self._items = block_items(self._blocks, "sale_id")
+        self._exist = not self._blocks.isEmpty()
 
-    def __len__(self) -> int:
-        return len(self.baskets)
-
-    def items(self) -> DataFrame:
-        """One row per giant and product."""
-        return block_items(self._blocks, "sale_id", "blocks")
+    def __bool__(self) -> bool:
+        return self._exist
 
     @cached_property
-    def masks(self) -> DataFrame:
-        """Per product in any giant: the `mask` of those that hold it."""
-        bits = " ".join(f"WHEN {row.sale_id} THEN {1 << bit}L" for bit, row in enumerate(self.baskets))
-        mask = F.expr(f"bit_or(CASE sale_id {bits} END) AS mask")
-        return materialize(self.items().groupBy("product_id").agg(mask), "giant-masks")
-
-    def add_to(self, counts: DataFrame, members: Sequence[str]) -> DataFrame:
-        """Raise the `baskets` of each product set by the giants that hold all its `members`.
+    def cohorts(self) -> DataFrame:
+        """Per product in any giant: the number of `giants` that hold it, and their hash as `cohort`."""
+        figures = F.expr("count(*) AS giants"), F.expr("bit_xor(xxhash64(sale_id)) AS cohort")
+        return materialize(self._items.groupBy("product_id").agg(*figures), "cohorts")
 
-        Which giants those are is kept as the mask `shared`.
+    @cached_property
+    def overlaps(self) -> DataFrame:
+        """Per `cohort` and `other_cohort`, also the same: the `giants` that hold both and their `weight`."""
+        weights = self._blocks.select("sale_id", "weight").distinct()
+        held = self._items.join(self.cohorts, "product_id").selectExpr("sale_id", "cohort AS product_id")
+        blocks = materialize(basket_blocks(held.distinct()).join(weights, "sale_id"), "cohort-baskets")
+        figures = F.count("*").alias("giants"), F.sum("weight").alias("weight")
+        pairs = co_purchases(blocks, "weight").groupBy(*PAIR).agg(*figures)
+        own = block_items(blocks, "weight").groupBy("product_id").agg(*figures)
+        both = in_both_directions(pairs, "cohort", "other_cohort").union(own.select("product_id", "*"))
+        return materialize(both, "overlaps")
+
+    def staples(self, min_giants: int) -> DataFrame:
+        """One row per giant and each of its products that is in `min_giants` or more."""
+        return self._items.join(self.cohorts.where(F.col("giants") >= min_giants), "product_id", "left_semi")
+
+    def holding(self, sets: DataFrame, members: Sequence[str], below: int) -> DataFrame:
+        """The `giants` that hold each set of `members`, if one of those is in fewer giants than `below`.
+
+        Only that member's few giants are looked up for the others.
         """
-        counts = counts.withColumn("shared", F.lit((1 << len(self)) - 1))
-        for member in members if self else ():
-            counts = counts.join(self.masks.toDF(member, "mask"), member, "left")
-            counts = counts.withColumn("shared", F.expr("shared & coalesce(mask, 0)")).drop("mask")
-        return counts.withColumn("baskets", F.expr("baskets + bit_count(shared)"))
-
-    def sum_over_shared(self, column: str) -> Column:
-        """The sum of an integer column of the blocks over the giants in `shared`."""
-        terms = (f"getbit(shared, {bit}) * {row[column]}L" for bit, row in enumerate(self.baskets))
-        return F.expr(" + ".join(terms))
-
-    def pairs_with(self, products: DataFrame) -> DataFrame:
-        """The pairs within a giant that involve one of a few chosen products."""
-        chosen = (
-            self.items()
-            .join(products, "product_id", "left_semi")
-            .selectExpr(
-                "sale_id",
-                "array(product_id) AS other_products",
-                "explode(sequence(0, blocks - 1)) AS block",
-            )
-        )
-        tiles = spread_join(self._blocks, chosen, ["sale_id", "block"])
-        return pairs_of_tiles(tiles).where("product_a < product_b")
+        few = self._items.join(self.cohorts.where(F.col("giants") < below), "product_id", "left_semi")
+        lists = materialize(few.groupBy("product_id").agg(F.collect_list("sale_id").alias("sales")), "giant-lists")
+        for member in members:
+            sets = sets.join(lists.toDF(member, f"{member}_giants"), member, "left")
+        held = sets.select(*members, F.explode(F.coalesce(*(f"{each}_giants" for each in members))).alias("sale_id"))
+        for member in members:
+            held = held.join(self._items.toDF("sale_id", member), ["sale_id", member], "left_semi")
+        return held.groupBy(*members).agg(F.count("*").alias("giants"))

@@ -172,7 +172,7 @@ def fit(baskets: TrainingBaskets, options: TrainingOptions = DEFAULT_TRAINING) -
         lambda: GiantBaskets(baskets.weighted(options.half_life_months)),
     )
     if giants:
-        pairs = _cooccurrence_beside_giants(giants, _contenders(giants, support, options))
+        pairs = _cooccurrence_beside_giants(giants, _contending_pairs(giants, support, options))
     else:
         pairs = cooccurrence(baskets, options.half_life_months)
     similar = cosine_similarity(pairs, support, options.min_support)
@@ -187,33 +187,38 @@ def train(
     return SimilarityModel(materialize(model.neighbors.select(*NEIGHBORS), "model"), model.support)
 
 
-def _cooccurrence_beside_giants(giants: GiantBaskets, contenders: DataFrame) -> DataFrame:
-    """`cooccurrence`, leaving out the pairs that share only giants and involve no contender."""
-    seen = co_purchases(giants.others, "weight").unionByName(
-        giants.pairs_with(contenders), allowMissingColumns=True
+def _cooccurrence_beside_giants(giants: GiantBaskets, contending: DataFrame) -> DataFrame:
+    """`cooccurrence`, leaving out the pairs that share only giants and aren't `contending`."""
+    seen = co_purchases(giants.others, "weight").unionByName(contending, allowMissingColumns=True)
+    counts = seen.groupBy(*PAIR).agg(F.count("weight").alias("others"), total("weight").alias("own_weight"))
+    for product, cohort in zip(PAIR, ("cohort", "other_cohort")):
+        counts = counts.join(giants.cohorts.drop("giants").toDF(product, cohort), product, "left")
+    return counts.join(giants.overlaps, ["cohort", "other_cohort"], "left").select(
+        *PAIR,
+        F.expr("others + coalesce(giants, 0) AS baskets"),
+        from_billionths(F.expr("own_weight + coalesce(weight, 0)")).alias("weight"),
     )
-    counts = seen.groupBy(*PAIR).agg(
-        F.count("weight").alias("baskets"), total("weight").alias("weight")
-    )
-    weight = from_billionths(F.col("weight") + giants.sum_over_shared("weight"))
-    return giants.add_to(counts, PAIR).withColumn("weight", weight)
 
 
-def _contenders(giants: GiantBaskets, support: DataFrame, options: TrainingOptions) -> DataFrame:
-    """The products that sharing only giants can make one of another product's best neighbours.
+def _contending_pairs(giants: GiantBaskets, support: DataFrame, options: TrainingOptions) -> DataFrame:
+    """The pairs in which sharing only giants can make one product a best neighbour of the other.
 
-    Among products in the same giants, the rarer is the more similar to any other, so only the rarest
-    few contend. A product that is almost as rare contends too, since rounding could tie it with them.
+    All products of a cohort are pulled alike by any other, so each needs only its cohort's strongest
+    few. A product that pulls almost as much contends too, since rounding could tie it with them.
     """
-    places = options.neighbors + 1
-    held = giants.masks.join(support.where(F.col("support") >= options.min_support), "product_id")
-    lowest_ids = top_k_per_group(held, ["mask", "support"], places, [F.asc("product_id")], "tie")
-    lightest = float(min(basket.weight for basket in giants.baskets))
-    if lightest == 0:
-        return lowest_ids
-    rarest = top_k_per_group(lowest_ids, ["mask"], places, [F.asc("support")], "place")
-    cuts = rarest.groupBy("mask").agg(F.max("support").alias("cut"))
+    places, by_id = options.neighbors + 1, [F.asc("other_id")]
+    held = giants.cohorts.join(support.where(F.col("support") >= options.min_support), "product_id")
+    others = held.selectExpr("cohort AS other_cohort", "product_id AS other_id", "support")
+    others = top_k_per_group(others, ["other_cohort", "support"], places, by_id, "tie")
+    rivals = giants.overlaps.join(others, "other_cohort")
+    rivals = rivals.withColumn("pull", F.expr("if(weight = 0, 0, double(weight) / sqrt(support))"))
+    rivals = materialize(top_k_per_group(rivals, ["cohort", "weight", "pull"], places, by_id, "tie"), "rivals")
+    strongest = top_k_per_group(rivals, ["cohort"], places, [F.desc("pull")], "place")
+    cuts = strongest.groupBy("cohort").agg(F.min("pull").alias("cut"))
     (highest,) = support.agg(F.max("support")).first()
-    # The least by which a product at the cut is more similar to anything, in billionths.
-    lead = F.expr("1 / sqrt(cut) - 1 / sqrt(support)") * (lightest / math.sqrt(highest))
-    return join_back(lowest_ids, cuts, "mask").where(lead < _SAFE_LEAD)
+    contenders = join_back(rivals, cuts, "cohort").where(F.expr("cut - pull") <= _SAFE_LEAD * math.sqrt(highest))
+    return (
+        join_back(held.select("cohort", "product_id"), contenders, "cohort")
+        .where("product_id != other_id")
+        .selectExpr("least(product_id, other_id) AS product_a", "greatest(product_id, other_id) AS product_b")
+    )

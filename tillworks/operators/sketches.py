@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.measures import total
 from tillworks.operators.baskets import HAS_PAIRS, PAIR, basket_blocks, bought, co_purchases
-from tillworks.operators.giant_baskets import GiantBaskets
+from tillworks.operators.relational import join_back
 from tillworks.scratch import materialize
 
 PERCENT_POINTS = (25, 50, 75, 90, 99)
@@ -54,16 +53,22 @@ def order_value_quantiles(
     values = sales.where("total_amount IS NOT NULL").selectExpr(
         "explode(array_distinct(array(NULL, store_id))) AS store_id", "total_amount"
     )
-    quantiles = F.percentile_approx("total_amount", [point / 100 for point in points], accuracy)
-    return (
+    values = values.withColumn("nearest", F.col("total_amount").cast("double"))
+    quantiles = F.percentile_approx("nearest", [point / 100 for point in points], accuracy)
+    picks = (
         values.groupBy("store_id")
         .agg(
             F.count("*").alias("value_count"),
             F.lit(list(points)).alias("percent_point"),
-            quantiles.alias("order_value"),
+            quantiles.alias("picked"),
         )
-        .selectExpr("store_id", "value_count", "inline(arrays_zip(percent_point, order_value))")
-        .select("store_id", "percent_point", "value_count", "order_value")
+        .selectExpr("store_id AS store", "value_count", "inline(arrays_zip(percent_point, picked))")
+    )
+    # The sketch holds doubles, which miss the cents of a huge total. So each pick is looked up again.
+    return (
+        values.join(materialize(picks, "picks"), F.expr("store <=> store_id AND picked = nearest"))
+        .groupBy("store_id", "percent_point", "value_count")
+        .agg(F.min("total_amount").alias("order_value"))
     )
 
 
@@ -76,28 +81,33 @@ def similar_products(
     its own rate, about `sample_size` of them. As all products share the draws, a pair is seen at the
     lower of its two rates. The standard error is below 0.016 at the default size, and products in
     fewer baskets than the sample size are counted exactly.
+
+    Candidates are pruned before they are paired. If a product needs n shared baskets to be similar to
+    anything, it can stay out of its n - 1 largest, which is where most pairs are. Only pairs that could
+    still reach the threshold have their two samples compared, so the pruning loses none.
     """
-    items = bought(lines).select("sale_id", "product_id")
-    counts = items.groupBy("product_id").agg(F.count_distinct("sale_id").alias("baskets"))
-    counts = materialize(counts.where(F.col("baskets") >= min_baskets), "basket-counts")
-    draw = "shiftrightunsigned(xxhash64(sale_id), 11) / pow(2, 53)"
-    sample = items.join(counts, "product_id").where(f"{draw} * baskets < {sample_size}")
-    giants = GiantBaskets(materialize(basket_blocks(sample).where(HAS_PAIRS), "sample"))
-    seen = co_purchases(giants.others).withColumn("baskets", F.lit(1))
-    if giants:
-        # Sharing only giants reaches the threshold just for products that have few other baskets.
-        is_rare = f"bit_count(mask) / sqrt(baskets * {min_baskets}) >= {threshold}"
-        rare = giants.masks.join(counts, "product_id").where(is_rare)
-        blocks = basket_blocks(giants.items().join(rare, "product_id", "left_semi"))
-        seen = seen.unionByName(co_purchases(materialize(blocks, "rare")), allowMissingColumns=True)
-    pairs = giants.add_to(seen.groupBy(*PAIR).agg(total("baskets").alias("baskets")), PAIR)
-    for side in ("a", "b"):
-        pairs = pairs.join(counts.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
-    shared = f"baskets * greatest(1, baskets_a / {sample_size}, baskets_b / {sample_size})"
-    estimate = f"least({shared}, baskets_a, baskets_b) / sqrt(double(baskets_a) * baskets_b)"
-    return pairs.selectExpr(
-        "product_a", "product_b", "baskets_a", "baskets_b", f"{estimate} AS est_similarity"
-    ).where(F.col("est_similarity") >= threshold)
+    products = _sampled_baskets(lines, min_baskets, sample_size)
+    with_rarest_partner = f"greatest({threshold**2}D * baskets, {threshold}D * sqrt({min_baskets} * baskets))"
+    needed = f"least({with_rarest_partner}, {threshold**2 * sample_size}D)"
+    spared = f"int(greatest(least(ceil({needed} - 1e-9) - 1, size(sample)), 0))"
+    products = materialize(products.selectExpr("*", f"{spared} AS spared"), "samples")
+    paired = products.selectExpr("product_id", "explode(slice(sample, 1, size(sample) - spared)) AS sale_id")
+    pairs = co_purchases(materialize(basket_blocks(paired).where(HAS_PAIRS), "blocks")).groupBy(*PAIR).count()
+
+    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            own = products.selectExpr(f"product_id AS product_{side}", *(f"{c} AS {c}_{side}" for c in columns))
+            rows = rows.join(own, f"product_{side}")
+        return rows
+
+    def estimate(seen: str) -> Column:
+        shared = f"({seen}) * greatest(1, baskets_a / {sample_size}, baskets_b / {sample_size})"
+        return F.expr(f"least({shared}, baskets_a, baskets_b) / sqrt(double(baskets_a) * baskets_b)")
+
+    hopeful = with_both(pairs, "baskets", "spared").where(estimate("count + greatest(spared_a, spared_b)") >= threshold)
+    similarity = estimate("size(array_intersect(sample_a, sample_b))").alias("est_similarity")
+    compared = with_both(hopeful, "sample").select(*PAIR, "baskets_a", "baskets_b", similarity)
+    return compared.where(F.col("est_similarity") >= threshold)
 
 
 def update_counters(counters: DataFrame, occurrences: DataFrame, capacity: int) -> DataFrame:
@@ -125,3 +135,16 @@ def heavy_hitters(counters: DataFrame, share: float, capacity: int) -> DataFrame
         .where("product_id IS NOT NULL")
         .where(F.col("est_lines") >= (share - 1 / capacity) * F.col("total_lines"))
     )
+
+
+def _sampled_baskets(lines: DataFrame, min_baskets: int, sample_size: int) -> DataFrame:
+    """Per product in `min_baskets` or more: their number, and a `sample` of them from small to large."""
+    items = bought(lines).select("sale_id", "product_id").distinct()
+    counts = items.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    draw = "shiftrightunsigned(xxhash64(sale_id), 11) / pow(2, 53)"
+    sample = materialize(join_back(items, counts, "product_id").where(f"{draw} * baskets < {sample_size}"), "sample")
+    return (
+        join_back(sample, sample.groupBy("sale_id").count(), "sale_id")
+        .groupBy("product_id", "baskets")
+        .agg(F.expr("sort_array(collect_list(struct(count, sale_id))).sale_id AS sample"))
+    )
