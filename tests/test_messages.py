@@ -3,8 +3,8 @@ from decimal import Decimal
 
 from tests.support import frame, message, topic_of, tuples
 from tillworks.jobs.merge import merge_messages
-from tillworks.operators import messages
-from tillworks.schemas import MESSAGE, PRODUCTS, SALES
+from tillworks.operators import documents, messages
+from tillworks.schemas import MESSAGE, PRODUCTS, RECOMMENDATIONS_TOPIC, SALES
 from tillworks.sources.warehouse import EntityTable
 
 # The broken messages in this module are made up for the tests.
@@ -16,6 +16,9 @@ DECODED = {
     '{"sale_id": 1}{"sale_id": 2}': ("malformed", None, None),
     '{"sale_id": 1}, {"sale_id": 2}': ("malformed", None, None),
     '{"sale_id": 1}]': ("malformed", None, None),
+    '{"sale_id": 1},{"sale_id": 2}]': ("malformed", None, None),
+    '{"sale_id": 1},null] junk': ("malformed", None, None),
+    '{"sale_id": 1},{"end_of_text": "0"}]': ("malformed", None, None),
     '{"sale_id": 1, ': ("malformed", None, None),
     '{"init": true, "sale_id": 1}': ("control", None, None),
     '{"init": "true", "sale_id": 0}': ("accepted", 0, 2),
@@ -40,6 +43,25 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     }
 
 
+def test_no_decoder_takes_what_is_not_one_whole_object(spark):
+    malformed = [value for value, (status, *_) in DECODED.items() if status == "malformed"]
+    assert messages.sale_events(topic_of(spark, SALES.topic, malformed)).isEmpty()
+    assert documents.decode(topic_of(spark, RECOMMENDATIONS_TOPIC, malformed)).isEmpty()
+
+
+def test_a_repeated_key_inside_a_field_loses_nothing(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    listed = '[{"product_id": 1, "score": 1, "score": 2}, {"product_id": "3", "score": 4}, 5, null]'
+    decoded = documents.decode(topic_of(session, RECOMMENDATIONS_TOPIC, [f'{{"recommendations": {listed}}}']))
+    (entries,) = tuples(decoded, "recommendations.product_id", "recommendations.score")
+    assert entries == ([1, None, None, None], [2, 4, None, None])
+    sent = topic_of(session, SALES.topic, ['{"sale_id": 1, "customer_id": {"a": 1, "a": 2}, "store_id": "A"}'])
+    changes = messages.entity_changes(sent, SALES).where("customer_id_set_by IS NOT NULL")
+    assert tuples(changes, "customer_id", "store_id") == [(None, "A")]
+    assert tuples(messages.sale_events(sent), "sale_id", "customer_id") == [(1, None)]
+
+
 def test_sale_events_understand_old_field_names(spark):
     values = [
         {"id": "7", "sale_datetime": "", "fecha_venta": "2024-01-01 09:00:00"},

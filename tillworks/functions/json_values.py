@@ -11,20 +11,25 @@ from collections.abc import Iterable
 
 from tillworks.functions import parsing
 
+_END = "end_of_text"
+
 
 def parse(text: str, fields: Iterable[str]) -> str:
     """The text parsed for the named fields, to be handed to `whole_object`.
 
-    Single quotes are allowed, and a repeated field's last value counts.
+    Single quotes are allowed, and a repeated field's last value counts. For fields inside a field, that
+    takes `session.REQUIRED_SETTINGS`.
     """
-    declared = ", ".join(f"`{name}` variant" for name in fields)
-    # `from_json` ignores whatever follows the first value. Inside a list, that is an error.
-    return f"from_json(concat('[', {text}, ',null]'), 'array<struct<{declared}>>')"
+    declared = ", ".join(f"`{name}` variant" for name in [*fields, _END])
+    # `from_json` ignores whatever follows the first value. Inside a list, it has to get to the end marker.
+    listed = f"""concat('[', {text}, ',{{"{_END}":"', md5({text}), '"}}]')"""
+    return f"from_json({listed}, 'array<struct<{declared}>>')"
 
 
-def whole_object(parsed: str) -> str:
+def whole_object(parsed: str, text: str) -> str:
     """A struct of the fields, or null unless the text was exactly one complete JSON object."""
-    return f"if(size({parsed}) = 2, {parsed}[0], NULL)"
+    # No text can hold its own digest, so none can pass part of itself off as the marker.
+    return f"if(size({parsed}) = 2 AND string({parsed}[1].{_END}) = md5({text}), {parsed}[0], NULL)"
 
 
 def field_count(text: str) -> str:
@@ -60,6 +65,8 @@ def bare_integer(value: str, sql_type: str = "bigint") -> str:
     return f"if(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS {sql_type}), NULL)"
 
 
-def bare_number(value: str) -> str:
-    """A finite JSON number; a quoted one doesn't count."""
-    return parsing.to_double(f"to_json({value})")
+def strictly(value: str, sql_type: str) -> str:
+    """A JSON string, finite number or integer, if that is what the type asks for."""
+    if sql_type == "string":
+        return f"if(schema_of_variant({value}) = 'STRING', {text(value)}, NULL)"
+    return parsing.to_double(f"to_json({value})") if sql_type == "double" else bare_integer(value, sql_type)

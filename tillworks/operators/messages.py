@@ -11,8 +11,10 @@ from tillworks.functions import json_values, parsing
 from tillworks.operators.relational import compute_once
 from tillworks.operators.upsert import STAMP, stamp_of
 from tillworks.schemas import ENTITIES, MESSAGE, MESSAGE_ID, SALE_LINES, SALES, Entity
+from tillworks.session import tune
 
 ACCEPTED = "status = 'accepted'"
+USABLE = ("accepted", "control")
 
 REJECTED_MESSAGE = {**MESSAGE, "reason": "string"}
 SALE_EVENT = {
@@ -41,9 +43,10 @@ def encode(records: DataFrame, entity: Entity) -> DataFrame:
 
 def with_body(messages: DataFrame, topics: Sequence[str], fields: Iterable[str]) -> DataFrame:
     """The topics' messages with their declared fields in `body`, null unless a JSON object."""
+    tune(messages.sparkSession)
     subscribed = messages.where(F.col("topic").isin(*topics))
     parsed = compute_once(subscribed, json_values.parse("msg_value", fields), "parsed")
-    return parsed.selectExpr("* EXCEPT (parsed)", f"{json_values.whole_object('parsed')} AS body")
+    return parsed.selectExpr("* EXCEPT (parsed)", f"{json_values.whole_object('parsed', 'msg_value')} AS body")
 
 
 def decode(messages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -73,7 +76,7 @@ def decode(messages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unusable messages as they came, with the reason."""
-    unusable = decoded.where("status NOT IN ('accepted', 'control')")
+    unusable = decoded.where(~F.col("status").isin(*USABLE))
     return unusable.selectExpr(*MESSAGE, "status AS reason")
 
 
