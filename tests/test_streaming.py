@@ -1,15 +1,17 @@
 """Stream jobs under the worst delivery: reversed, repeated, and with batches that fail."""
 
 import json
+import time
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, frame, lines_of, message, tuples
+from tests.support import assert_matches_sql, assert_same_rows, frame, lines_of, message, tuples
 from tillworks import schemas
 from tillworks.errors import MissingInputError
 from tillworks.jobs.recommender import train_model
-from tillworks.operators import insights, messages
+from tillworks.operators import insights, messages, reports
 from tillworks.operators.filters import SaleFilter
 from tillworks.operators.similarity import TrainingOptions
 from tillworks.plans import ingestion_sql, streams_sql
@@ -18,11 +20,12 @@ from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import FixedTable, Tables
 from tillworks.sources.topics import ArchiveReplay, FileTopics
 from tillworks.sources.warehouse import EntityTable
-from tillworks.streaming.arrivals import BasketTracker, IngestingRecommender, LateLineMatcher
+from tillworks.streaming.arrivals import BasketTracker, IngestingRecommender, LateLineMatcher, RepairingRecommender
 from tillworks.streaming.ingest import EntityIngest
 from tillworks.streaming.live_views import LiveSalesViews
-from tillworks.streaming.published import RecommendationCounts, RecommendationFeed
+from tillworks.streaming.published import FeedAnalysis, RecommendationCounts, RecommendationFeed
 from tillworks.streaming.recommend import SaleRecommender
+from tillworks.streaming.redelivery import SeenMessages
 from tillworks.streaming.totals import BasketCounts, BestSellers, DailySummary, HourlyStoreRevenue
 
 FEED_COLUMNS = ("feed_position", "origin", "sale_id", "entry_count", "msg_time", "total_received")
@@ -121,6 +124,69 @@ def test_ingestion_survives_trouble_and_orders_new_sales_last(spark, awkward_tab
         assert sequence == stored[sale] if sale in stored else sequence > max(stored.values())
 
 
+def test_a_later_batch_gets_higher_numbers_and_nothing_changes_one(spark, tmp_path):
+    def numbers_after(batch, *sent):
+        table = EntityTable(spark, str(tmp_path), SALES)
+        delivered = [message(SALES.topic, {"sale_id": key}, offset, seconds=second) for key, offset, second in sent]
+        table.upsert(messages.entity_changes(frame(spark, schemas.MESSAGE, delivered), SALES), batch)
+        return dict(tuples(table.read(), "sale_id", "ingest_seq"))
+
+    first = numbers_after("b0", (1, 7, 50), (2, 9, 40), (3, 8, 40))
+    second = numbers_after("b1", (1, 1, 1), (4, 2, 2))
+    assert sorted(second, key=second.get) == [3, 2, 1, 4] and first.items() <= second.items()
+    assert numbers_after("b1", (1, 1, 1), (4, 2, 2)) == numbers_after("b2", (4, 2, 2)) == second
+
+
+def test_sales_that_are_published_together_get_distinct_numbers(spark, tmp_path):
+    topics, job = FileTopics(spark, f"{tmp_path}/topics"), EntityIngest(spark, f"{tmp_path}/tables")
+    sales = frame(spark, SALES.columns, [{"sale_id": key} for key in range(100)]).coalesce(1)
+    topics.publish(SALES.topic, messages.encode(sales, SALES))
+    job.run(topics, f"{tmp_path}/checkpoint")
+    stored = job.tables[SALES].read()
+    assert stored.select("ingest_seq").distinct().count() == 100
+    assert tuples(reports.latest_sales(stored, 3), "sale_id") == [(97,), (98,), (99,)]
+
+
+def test_a_million_offsets_are_remembered_in_a_few_rows(spark, tmp_path):
+    def offsets(start, end):
+        return spark.range(start, end).selectExpr("'topic' AS topic", "0 AS msg_partition", "id AS msg_offset")
+
+    seen = SeenMessages(spark, str(tmp_path))
+    seen.first_deliveries(offsets(0, 1_000_000).where("msg_offset NOT IN (5, 32768)"), "b0")
+    again = offsets(-1, 9).union(offsets(32_760, 32_770)).union(offsets(999_999, 1_000_001)).union(offsets(5, 6))
+    for _ in range(2):
+        assert tuples(seen.first_deliveries(again, "b1"), "msg_offset") == [(-1,), (5,), (32_768,), (1_000_000,)]
+    assert seen.first_deliveries(again, "b2").isEmpty()
+    assert seen.bitmaps.read().count() == 32
+
+
+def test_the_feed_is_analysed_apart_from_all_documents(spark, tmp_path):
+    def document(offset, *entries):
+        return message(schemas.RECOMMENDATIONS_TOPIC, {"recommendations": entries}, offset)
+
+    stored = [{"sale_id": 1, "recommendations": [{"product_id": 7, "name": "Stored", "score": 20.0}]}]
+    frame(spark, schemas.DOCUMENT, stored).write.parquet(f"{tmp_path}/reco_documents.parquet")
+    catalogue = FixedTable(PRODUCTS, frame(spark, PRODUCTS.columns, [{"product_id": 8, "name": "Listed"}]))
+    job = FeedAnalysis(spark, f"{tmp_path}/state", catalogue, length=2)
+    job.seed(Tables(spark, str(tmp_path)))
+    mistyped = {"product_id": 8, "score": "3", "name": 5}
+    newest = document(9, mistyped, {"product_id": 7, "name": "New", "relevancia": 2}, "no object")
+    oldest = document(1, {"product_id": 7, "name": "Old", "score": 3})
+    Deliveries(spark, tmp_path).run(job, [newest, document(8)], [newest, oldest])
+
+    views = job.current()
+    figures = views.where("view_name = 'figures'").select("scope", views.colRegex("`.*_(count|products|score)`"))
+    assert_same_rows(figures.collect(), [("all", 5, 4, 2, 5.0, 0.0, 20.0), ("feed", 3, 2, 2, 2 / 3, 0.0, 2.0)])
+    bins = tuples(views.where("view_name = 'histogram'"), "scope", "row_position", "entry_count")
+    assert len(bins) == 40 and [row[1:] for row in bins if row[2]] == [(1, 2), (3, 1), (4, 1), (20, 1), (1, 2), (20, 1)]
+    assert tuples(views.where("view_name = 'top'"), "scope", "row_position", "product_name", "entry_count") == [
+        ("all", 1, "New", 3),
+        ("all", 2, "Listed", 1),
+        ("feed", 1, "New", 1),
+        ("feed", 2, "Listed", 1),
+    ]
+
+
 def test_an_expiry_is_withdrawn_when_a_timely_line_is_delivered_late(spark, awkward_tables, tmp_path):
     job = run_through_trouble(
         spark, awkward_tables, tmp_path, lambda: LateLineMatcher(spark, f"{tmp_path}/state")
@@ -166,10 +232,10 @@ class Shop:
         baskets, sales = lines_of(self.spark, {0: [7, 8]}), frame(self.spark, SALES.columns, [])
         train_model(baskets, sales, self.model, TrainingOptions(min_support=1))
 
-    def recommender(self, after_each_batch=lambda: None):
+    def recommender(self, after_each_batch=lambda: None, **options):
         sales, products = (FixedTable(e, frame(self.spark, e.columns, [])) for e in (SALES, PRODUCTS))
         job = SaleRecommender(
-            self.spark, self.folder, self.model, self.sink, sales=sales, lines=self.lines, products=products
+            self.spark, self.folder, self.model, self.sink, sales=sales, lines=self.lines, products=products, **options
         )
         process = job.process
         job.process = lambda rows, batch: (process(rows, batch), after_each_batch())
@@ -201,7 +267,7 @@ def test_a_sale_without_lines_gets_one_more_batch(spark, tmp_path):
     published = shop.sink.read([schemas.RECOMMENDATIONS_TOPIC]).collect()
     assert sorted(json.loads(row.msg_value)["sale_id"] for row in published) == [1, 1, 2]
 
-    feed = RecommendationFeed(spark, str(tmp_path), redelivery_horizon="1 day")
+    feed = RecommendationFeed(spark, str(tmp_path))
     feed.run(shop.sink, f"{tmp_path}/feed-checkpoint")
     assert insights.overall_stats(feed.feed.read()).first()[:3] == (3, 3, 2)
     assert feed.feed.read().where("received_at IS NULL").isEmpty()
@@ -221,6 +287,44 @@ def test_a_sale_whose_line_arrives_between_two_attempts_is_not_lost(spark, tmp_p
     assert tuples(restarted.documents.read(), "sale_id") == [(1,), (2,)]
 
 
+def test_waiting_sales_are_settled_on_a_quiet_topic(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    shop.train()
+    job = shop.recommender(after_each_batch=shop.ingest_line_of_sale_2, patience=timedelta(seconds=10))
+    shop.source.deliver(frame(spark, schemas.MESSAGE, [sale_message(2, 1), sale_message(3, 2)]))
+    query, deadline = job.start(shop.source, shop.source.checkpoint, "200 milliseconds"), time.monotonic() + 120
+    try:
+        while time.monotonic() < deadline and len(list(tmp_path.glob("waiting_sales/*.committed"))) < 2:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert tuples(job.documents.read(), "sale_id") == [(2,)]
+    assert tuples(job.rejects.read(), "sale_id") == [(3,)]
+
+
+def test_a_line_alone_recovers_or_revises_a_sale(spark, tmp_path):
+    def line(offset, sale, line_n, product):
+        return message(SALE_LINES.topic, {"sale_id": sale, "line_n": line_n, "product_id": product}, offset)
+
+    shop = Shop(spark, tmp_path)
+    shop.train()
+    catalogue = FixedTable(PRODUCTS, frame(spark, PRODUCTS.columns, []))
+    job = RepairingRecommender(spark, f"{tmp_path}/state", shop.model, catalogue, shop.sink)
+    early = [*(line(sale, sale, 1, 7) for sale in (1, 2, 5)), *(sale_message(sale, 10 + sale) for sale in range(1, 6))]
+    late = [line(20, 2, 2, 8), line(21, 3, 1, 8), line(22, 5, 1, None), line(23, 6, 1, 7), early[0]]
+    shop.source.run(job, early, late)
+    assert tuples(job.report()) == [
+        (1, "kept", [7], [8], [8], 0),
+        (2, "revised", [7, 8], [], [8], 1),
+        (3, "recovered", [8], [7], None, 0),
+        (4, "rejected", [], [], None, 0),
+        (5, "rejected", [], [], [8], 0),
+    ]
+    assert tuples(job.rejects(), "sale_id") == [(4,), (5,)]
+    published = shop.sink.read([schemas.RECOMMENDATIONS_TOPIC]).collect()
+    assert sorted(json.loads(row.msg_value)["sale_id"] for row in published) == [1, 2, 2, 3, 5, 5]
+
+
 def test_the_latest_sales_follow_first_arrival_and_are_filtered_afterwards(spark, tmp_path):
     job = LiveSalesViews(spark, f"{tmp_path}/views", SaleFilter(store="A"), latest=2)
     source = Deliveries(spark, tmp_path)

@@ -40,11 +40,22 @@ def entries(documents: DataFrame, *carried: str, labels: bool = False) -> DataFr
 
 def flatten(documents: DataFrame, products: DataFrame) -> DataFrame:
     """One labelled row per entry."""
-    return _labelled(entries(documents, labels=True), products).selectExpr(
+    return labelled(entries(documents, labels=True), products).selectExpr(
         "sale_id", "entry_position", "product_id", "product_name", "category", "score"
     )
 
 
+def labelled(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """An entry's own labels win, even when stale. Only a nameless one consults the catalogue."""
+    own_name = "coalesce(nullif(entry.product_name, ''), nullif(entry.name, ''))"
+    other_category = f"if({own_name} IS NULL, category, '{NO_CATEGORY}')"
+    return with_product_labels(rows, products).selectExpr(
+        *rows.columns,
+        f"coalesce({own_name}, product_name) AS product_name",
+        f"coalesce(nullif(entry.category, ''), {other_category}) AS category",
+    )
+
+
 def rerank(documents: DataFrame) -> DataFrame:
     """Bring entries to the current form: sorted by score, with ranks and all percentages.
 
@@ -105,12 +116,16 @@ def overall_stats(documents: DataFrame) -> DataFrame:
 
 def score_histogram(documents: DataFrame, bins: int = 20) -> DataFrame:
     """Equal-width bins from the lowest score to the highest, empty ones included."""
-    scores = entries(documents).select("score")
+    return histogram(entries(documents).selectExpr("score", "1L AS entries"), bins)
+
+
+def histogram(scores: DataFrame, bins: int = 20) -> DataFrame:
+    """`score_histogram` for rows of a `score` and its number of `entries`."""
     low, high = scores.selectExpr("min(score)", "max(score)").first()
-    all_bins = documents.sparkSession.range(1, 1 if low is None else bins + 1, numPartitions=1)
+    all_bins = scores.sparkSession.range(1, 1 if low is None else bins + 1, numPartitions=1)
     low, width = (0.0, 0.0) if low is None else (low, (high - low) / bins)
     below = F.floor((F.col("score") - low) / width + _EDGE_TOLERANCE) if width else F.lit(0)
-    counts = scores.groupBy(F.least(below + 1, F.lit(bins)).alias("id")).count()
+    counts = scores.groupBy(F.least(below + 1, F.lit(bins)).alias("id")).agg(F.sum("entries").alias("count"))
     return all_bins.join(counts, "id", "left").select(
         F.col("id").cast("int").alias("bin_number"),
         (low + (F.col("id") - 1) * width).alias("bin_low"),
@@ -125,10 +140,9 @@ def most_recommended(documents: DataFrame, products: DataFrame, k: int = 20) ->
     counts = offered.groupBy("product_id").agg(F.count("*").alias("times_recommended"))
     leaders = top_k(counts, k, [F.desc("times_recommended"), F.asc("product_id")], "count_rank")
     newest = [F.desc_nulls_last("created_at"), F.asc("sale_id"), F.asc("entry_position")]
-    labelled = entries(documents, "created_at", labels=True)
-    their_entries = labelled.join(F.broadcast(leaders), "product_id")
+    their_entries = entries(documents, "created_at", labels=True).join(F.broadcast(leaders), "product_id")
     firsts = top_k_per_group(their_entries, ["product_id"], 1, newest, "age_rank")
-    return _labelled(firsts, products).selectExpr(
+    return labelled(firsts, products).selectExpr(
         "count_rank", "product_id", "product_name", "category", "times_recommended"
     )
 
@@ -193,17 +207,6 @@ def basket_detail(documents: DataFrame, lines: DataFrame, products: DataFrame) -
     return detail.selectExpr(*listed.columns, "product_name", "category", *figures)
 
 
-def _labelled(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """An entry's own labels win, even when stale. Only a nameless one consults the catalogue."""
-    own_name = "coalesce(nullif(entry.product_name, ''), nullif(entry.name, ''))"
-    other_category = f"if({own_name} IS NULL, category, '{NO_CATEGORY}')"
-    return with_product_labels(rows, products).selectExpr(
-        *rows.columns,
-        f"coalesce({own_name}, product_name) AS product_name",
-        f"coalesce(nullif(entry.category, ''), {other_category}) AS category",
-    )
-
-
 def _scaled_percentage(stored: str, factor: str) -> str:
     """`factor` times the stored percentage, or else the score's place from `low` to `high`.
 

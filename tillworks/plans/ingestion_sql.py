@@ -74,6 +74,35 @@ def merged(entity: Entity) -> str:
                FROM accepted WHERE topic = '{entity.topic}' GROUP BY 1, 2) sent USING ({keys})"""
 
 
+def versions_of(entity: Entity) -> str:
+    """Every version of the entity's rows, from the stored one through each message. Needs `DECODED`."""
+    names = sorted(entity.attributes)
+    sent = ", ".join(
+        f"""CASE WHEN json_exists(body, '$.{name}')
+                 THEN [{converted(f"(body ->> '{name}')", entity.columns[name])}] END AS {name}"""
+        for name in names
+    )
+    changed = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER story, '{name}', NULL)" for name in names)
+    story = "WINDOW story AS (PARTITION BY entity_id ORDER BY msg_offset NULLS FIRST, msg_partition)"
+    return f"""
+    WITH steps AS (
+        SELECT entity_id, msg_offset, msg_partition, msg_time, {sent} FROM accepted WHERE topic = '{entity.topic}'
+        UNION ALL BY NAME
+        SELECT {entity.keys[0]} AS entity_id, {", ".join(f"[{name}] AS {name}" for name in names)}
+        FROM {entity.table}),
+    states AS (
+        SELECT entity_id, msg_offset, msg_partition, max(msg_time) OVER story AS valid_from,
+               {", ".join(f"(last_value({name} IGNORE NULLS) OVER story)[1] AS {name}" for name in names)}
+        FROM steps {story}),
+    compared AS (
+        SELECT *, row_number() OVER story = 1 AS is_first,
+               list_filter([{changed}], lambda name: name IS NOT NULL) AS changed
+        FROM states {story})
+    SELECT '{entity.name}' AS entity, entity_id, (row_number() OVER story)::int AS version, valid_from,
+           lead(valid_from) OVER story AS valid_to, if(is_first, [], changed) AS changed_columns, {", ".join(names)}
+    FROM compared WHERE is_first OR len(changed) > 0 {story}"""
+
+
 DECODE_ENTITY_MESSAGES = f"""
 WITH {DECODED}
 SELECT topic, msg_partition, msg_offset, status,

@@ -16,11 +16,12 @@ from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import ArchiveReplay, FileTopics
 from tillworks.sources.warehouse import EntityTable
-from tillworks.streaming.arrivals import BasketTracker, IngestingRecommender, LateLineMatcher
+from tillworks.streaming.arrivals import BasketTracker, IngestingRecommender, LateLineMatcher, RepairingRecommender
+from tillworks.streaming.history import DimensionHistory
 from tillworks.streaming.ingest import EntityIngest
 from tillworks.streaming.job import Monitor, StreamJob
 from tillworks.streaming.live_views import LiveSalesViews
-from tillworks.streaming.published import RecommendationCounts, RecommendationFeed
+from tillworks.streaming.published import FeedAnalysis, RecommendationCounts, RecommendationFeed
 from tillworks.streaming.recommend import SaleRecommender
 from tillworks.streaming.totals import BasketCounts, BestSellers, DailySummary, HourlyStoreRevenue
 
@@ -86,6 +87,21 @@ def recommend_while_ingesting(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_late_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each streamed sale's recommendations once its late lines count, beside those it got without them."""
+    tables, sink = Tables(spark, folder), FileTopics(spark, scratch_folder(spark, "topics"))
+    job = RepairingRecommender(spark, scratch_folder(spark, "warehouse"), _trained(tables), tables.live(PRODUCTS), sink)
+    _replay(job, tables)
+    return job.report()
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each product and customer, when it was valid and what it changed."""
+    versioning = ("entity", "entity_id", "version", "valid_from", "valid_to", "changed_columns")
+    versions = _monitored(DimensionHistory, Tables(spark, folder))
+    return versions.select(*versioning, "category", "unit_price", "stock", "segment", "city")
+
+
 def late_lines_retry(spark: SparkSession, folder: str) -> DataFrame:
     """For each sale message: whether it found lines at once, after the retry, or not at all."""
     return _monitored(LateLineMatcher, Tables(spark, folder))
@@ -132,6 +148,14 @@ def recommendation_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_feed_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures, score histogram and top 20 products of the feed, and of all documents."""
+    tables = Tables(spark, folder)
+    job = FeedAnalysis(spark, scratch_folder(spark, "state"), tables.live(PRODUCTS))
+    _replay(job, tables)
+    return job.current()
+
+
 def stream_recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and scores per product over the published documents."""
     return _monitored(RecommendationCounts, Tables(spark, folder))

@@ -1,6 +1,6 @@
 """The final states of `plans.streams` in DuckDB's SQL, computed from all messages at once."""
 
-from tillworks.plans.ingestion_sql import DECODED, VALID_SALE_EVENTS, as_id, converted, merged, parsed
+from tillworks.plans.ingestion_sql import DECODED, VALID_SALE_EVENTS, as_id, converted, merged, parsed, versions_of
 from tillworks.plans.insights_sql import LATEST_RECOMMENDATIONS
 from tillworks.plans.recommender_sql import MODEL, ranked_for
 from tillworks.plans.sales_sql import daily_summary_of, views_of
@@ -171,3 +171,20 @@ scored AS (
 SELECT product_id, count(*) AS times_recommended, avg(score) AS avg_score, max(score) AS max_score,
        max(msg_time) AS last_published
 FROM scored WHERE product_id IS NOT NULL GROUP BY 1"""
+
+DIMENSION_HISTORY = f"""
+WITH {DECODED}
+SELECT entity, entity_id, version, valid_from, valid_to, changed_columns, category, unit_price, stock, segment, city
+FROM (({versions_of(PRODUCTS)}) UNION ALL BY NAME ({versions_of(CUSTOMERS)}))"""
+
+REPAIR_LATE_RECOMMENDATIONS = f"""
+SELECT sale_id,
+       CASE WHEN late.sale_id IS NULL THEN 'rejected' WHEN sent.sale_id IS NULL THEN 'recovered'
+            WHEN late.recommended_products <> sent.recommended_products THEN 'revised' ELSE 'kept' END AS outcome,
+       coalesce(late.basket_products, []) AS basket_products,
+       coalesce(late.recommended_products, []) AS recommended_products,
+       sent.recommended_products AS unrepaired_products,
+       coalesce(len(list_intersect(sent.recommended_products, late.basket_products)), 0)::int AS already_bought
+FROM (SELECT DISTINCT sale_id FROM ({VALID_SALE_EVENTS}))
+LEFT JOIN ({STREAMED_DOCUMENTS}) late USING (sale_id)
+LEFT JOIN ({RECOMMEND_WHILE_INGESTING}) sent USING (sale_id)"""

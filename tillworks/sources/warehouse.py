@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tillworks.filesystem import Folder
 from tillworks.operators import upsert
 from tillworks.schemas import DOCUMENT, DOCUMENTS_TABLE, SALES, Entity
+from tillworks.session import parallelism
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 
-_SEQUENCE_MARKER = "ingest_seq_from_"
+_SEQUENCE_MARKER = "ingest_seq_above_"
+# From its low bits up, a streamed sale's number holds its row, its range of the batch, and the batch.
+_ROW_BITS = 26
+_RANGE_BITS = 10
 
 
 class EntityTable:
@@ -36,8 +40,7 @@ class EntityTable:
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Apply rows of `messages.changes`, and return the change set as stored."""
         if self.entity is SALES:
-            arrival = F.unix_micros("msg_time") + self._sequence_start
-            changes = changes.withColumn("ingest_seq", arrival)
+            changes = self._numbered(changes)
         return self._table.upsert(changes, batch)
 
     def read(self) -> DataFrame:
@@ -57,14 +60,28 @@ class EntityTable:
     def compact(self) -> None:
         self._table.compact()
 
-    @cached_property
-    def _sequence_start(self) -> int:
-        """What lifts a streamed sale's `ingest_seq` above that of every seeded sale.
+    def _numbered(self, changes: DataFrame) -> DataFrame:
+        """Give a batch's messages distinct numbers in broker order, above those of all earlier batches.
 
-        The rest of the number is the broker time of the sale's first message. That needs no global
-        counter, and is the same however messages are batched or replayed. The start is fixed once,
-        in the name of a marker file.
+        A sale keeps its lowest number as `ingest_seq`, so no update moves it, and telling new sales
+        from known ones takes no look at the table.
         """
+        order = ("msg_time", "msg_partition", "msg_offset")
+        ranges = min(parallelism(self._spark), 1 << _RANGE_BITS)
+        first = self._sequence_start + (self._table.next_revision() << _RANGE_BITS + _ROW_BITS)
+        row = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS row"
+        number = f"{first}L + shiftleft(bigint(spark_partition_id()), {_ROW_BITS}) + row"
+        checked = f"if(row < {1 << _ROW_BITS}, {number}, raise_error('The batch has too many sale messages.'))"
+        return (
+            changes.repartitionByRange(ranges, *order)
+            .sortWithinPartitions(*order)
+            .selectExpr("*", row)
+            .withColumn("ingest_seq", F.expr(checked))
+        )
+
+    @cached_property
+    def _sequence_start(self) -> int:
+        """What lifts a streamed sale above every seeded one. It is fixed once, in the name of a marker."""
         folder = Folder(self._spark, self._path)
         for name in folder.names():
             if name.startswith(_SEQUENCE_MARKER):

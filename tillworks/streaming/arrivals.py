@@ -9,18 +9,20 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import arrivals, documents, messages
 from tillworks.operators.arrivals import LINE_HISTORY, RETRY_DELAY
 from tillworks.operators.baskets import listed_baskets
 from tillworks.operators.scoring import Scorer
-from tillworks.operators.upsert import first_row_by, last_row_by, summed
-from tillworks.schemas import SALE_LINES, SALES
+from tillworks.operators.upsert import distinct_rows, first_row_by, last_row_by, latest_fields, summed
+from tillworks.schemas import RECOMMENDATIONS_TOPIC, SALE_LINES, SALES
 from tillworks.scratch import materialize
-from tillworks.session import run_concurrently
+from tillworks.session import map_concurrently, run_concurrently
 from tillworks.sources.keyed_table import REVISION, KeyedTable
 from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import LiveTable, Tables
+from tillworks.sources.topics import TopicSink
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 from tillworks.streaming.job import Monitor, StreamJob
 
@@ -36,7 +38,7 @@ class _SaleAndLineJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, sales: KeyedTable) -> None:
         self._spark = spark
         self._sales = sales
-        self._history = KeyedTable(spark, f"{folder}/line_history", LINE_HISTORY, ["sale_id"], None)
+        self._history = KeyedTable(spark, f"{folder}/line_history", LINE_HISTORY, ["sale_id"], distinct_rows)
 
     def seed(self, stored: Tables) -> None:
         """Take the stored lines as having arrived before every message."""
@@ -122,22 +124,21 @@ class IngestingRecommender(_SaleAndLineJob):
         run_concurrently(
             self._spark,
             lambda: self.lines.upsert(messages.entity_changes(rows, SALE_LINES), batch),
-            lambda: self._score(rows, batch),
+            lambda: self._score(*self._record(messages.sale_events(rows), rows, batch), batch),
         )
 
     def served(self) -> DataFrame:
         """The documents, each with the `outcome` and `lines_seen` of the message it was made for."""
         return self.documents.read().join(self._decisions.read().drop(REVISION), "sale_id")
 
-    def _score(self, rows: DataFrame, batch: str) -> None:
-        events, history = self._record(messages.sale_events(rows), rows, batch)
+    def _score(self, events: DataFrame, history: DataFrame, batch: str) -> None:
         judged = arrivals.verdicts(events, history, self._delay)
         decided = materialize(arrivals.deciding_verdicts(judged), "decided")
         lines = materialize(arrivals.lines_as_decided(decided, history), "lines")
         baskets = decided.join(listed_baskets(lines), "sale_id", "left").selectExpr(
             *decided.columns, "coalesce(basket_products, array()) AS basket_products"
         )
-        made = documents.recommend(baskets, lines, self._products.read(), self._scorer)
+        made = documents.recommend_batch(baskets, lines, self._products.lookup, self._scorer)
         run_concurrently(
             self._spark,
             lambda: self.documents.upsert(made, batch),
@@ -145,6 +146,66 @@ class IngestingRecommender(_SaleAndLineJob):
         )
 
 
+class RepairingRecommender(IngestingRecommender):
+    """Also keeps a `repaired` document per sale, which follows its lines however late they come.
+
+    Any batch that names a sale, by its header or by a line alone, settles it at once: a new or changed
+    basket is scored and published, and a sale without a basket stays among the `rejects`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, model: ModelStore, products: LiveTable, sink: TopicSink
+    ) -> None:
+        super().__init__(spark, f"{folder}/as_sent", model, products)
+        self._sink = sink
+        self.repaired = DocumentTable(spark, folder)
+        columns = {**_SALE_MESSAGE, "basket_products": "array<bigint>", REVISION: "bigint"}
+        self._settled = KeyedTable(spark, f"{folder}/settled_sales", columns, ["sale_id"], last_row_by(REVISION))
+
+    def rejects(self) -> DataFrame:
+        return self._settled.read().where("size(basket_products) = 0").select(*_SALE_MESSAGE)
+
+    def report(self) -> DataFrame:
+        """Per sale: whether repair left it `rejected`, or `recovered`, `revised` or `kept` its document."""
+        products = "recommendations.product_id"
+        return (
+            self._settled.read()
+            .join(self.repaired.read().selectExpr("sale_id", f"{products} AS repaired"), "sale_id", "left")
+            .join(self.documents.read().selectExpr("sale_id", f"{products} AS unrepaired_products"), "sale_id", "left")
+            .selectExpr(
+                "sale_id",
+                """CASE WHEN size(basket_products) = 0 THEN 'rejected'
+                        WHEN unrepaired_products IS NULL THEN 'recovered'
+                        WHEN repaired != unrepaired_products THEN 'revised'
+                        ELSE 'kept' END AS outcome""",
+                "basket_products",
+                "coalesce(repaired, array()) AS recommended_products",
+                "unrepaired_products",
+                "coalesce(array_size(array_intersect(unrepaired_products, basket_products)), 0) AS already_bought",
+            )
+        )
+
+    def _score(self, events: DataFrame, history: DataFrame, batch: str) -> None:
+        map_concurrently(self._spark, lambda step: step(events, history, batch), [super()._score, self._repair])
+
+    def _repair(self, events: DataFrame, history: DataFrame, batch: str) -> None:
+        lines = materialize(latest_fields(history.drop("arrived_at"), SALE_LINES.keys), "lines")
+        latest = last_row_by("msg_offset", "msg_partition")(events, ["sale_id"])
+        sales = latest.join(listed_baskets(lines), "sale_id", "left")
+        sales = materialize(sales.withColumn("basket_products", F.coalesce("basket_products", F.array())), "sales")
+        state = "struct(msg_partition, msg_offset, basket_products)"
+        before = self._settled.lookup(sales).selectExpr("sale_id", f"{state} AS before")
+        changed = materialize(sales.join(before, "sale_id", "left").where(f"NOT before <=> {state}"), "changed")
+        # A basket that lost its last product takes back its recommendations.
+        served = changed.where("size(basket_products) > 0 OR size(before.basket_products) > 0").drop("before")
+        if not served.isEmpty():
+            their_lines = lines.join(served, "sale_id", "left_semi")
+            made = documents.recommend_batch(served, their_lines, self._products.lookup, self._scorer)
+            self._sink.publish(RECOMMENDATIONS_TOPIC, documents.encode(self.repaired.upsert(made, batch)))
+        # This comes last, so that a batch which stops before publishing finds the same changes again.
+        self._settled.upsert(changed, batch)
+
+
 class BasketTracker(_SaleAndLineJob, Monitor):
     """Tracks when each sale has all the lines that its first header announced."""
 
@@ -179,4 +240,4 @@ class BasketTracker(_SaleAndLineJob, Monitor):
 
 
 def _event_log(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/sale_events", messages.SALE_EVENT, ["sale_id"], None)
+    return KeyedTable(spark, f"{folder}/sale_events", messages.SALE_EVENT, ["sale_id"], distinct_rows)

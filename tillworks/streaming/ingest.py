@@ -45,13 +45,15 @@ class EntityIngest(StreamJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         rows.persist()
         try:
-            run_concurrently(
-                self._spark,
-                partial(self.rejects.upsert, messages.rejected(rows), batch),
-                *(
-                    partial(table.upsert, messages.changes(rows, entity), batch)
-                    for entity, table in self.tables.items()
-                ),
-            )
+            # At most one row per topic and status. A table that the batch has nothing for is left alone.
+            present = set(map(tuple, rows.select("topic", "status").distinct().collect()))
+            upserts = [
+                partial(table.upsert, messages.changes(rows, entity), batch)
+                for entity, table in self.tables.items()
+                if (entity.topic, "accepted") in present or not table.exists()
+            ]
+            if any(status not in messages.USABLE for _, status in present):
+                upserts.append(partial(self.rejects.upsert, messages.rejected(rows), batch))
+            run_concurrently(self._spark, *upserts)
         finally:
             rows.unpersist()

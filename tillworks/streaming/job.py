@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.schemas import MESSAGE_ID
 from tillworks.scratch import short_lived_scratch
+from tillworks.session import tune
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import TopicSource
 
@@ -38,7 +38,7 @@ class StreamJob(ABC):
         return (
             rows.writeStream.outputMode("update")
             .trigger(**trigger)
-            .foreachBatch(partial(self._process_named, rows.sparkSession))
+            .foreachBatch(partial(self._process_named, tune(rows.sparkSession)))
             .start(checkpointLocation=checkpoint)
         )
 
@@ -59,15 +59,3 @@ class Monitor(StreamJob):
     @abstractmethod
     def current(self) -> DataFrame:
         """The result as of the last stored batch. Any process may read it while the job runs."""
-
-
-def once_each(delivered: DataFrame, horizon: str | None) -> DataFrame:
-    """Drop redelivered messages from a stream.
-
-    Without a `horizon`, every message id stays in the state store and the result is exact. With one,
-    such as `7 days`, state is bounded, and a message delivered later than that is ignored.
-    """
-    if horizon is None:
-        return delivered.dropDuplicates(list(MESSAGE_ID))
-    watermarked = delivered.withWatermark("msg_time", horizon)
-    return watermarked.dropDuplicatesWithinWatermark(list(MESSAGE_ID))

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.operators import messages, quality, reports, statistics
 from tillworks.operators.filters import SaleFilter, with_sale_calendar
 from tillworks.operators.reports import LATEST_SALES
+from tillworks.operators.upsert import latest_fields, stamped_columns
 from tillworks.schemas import SALES
 from tillworks.session import map_concurrently
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
-from tillworks.sources.warehouse import EntityTable
 from tillworks.streaming.job import StreamJob
 
 VIEWS = ("figures", "statistics", "completeness", "listing")
 
+# The views must not depend on delivery. So streamed sales come after stored ones in the order of their
+# earliest broker time, and not in the order in which an entity table happened to take them.
+_KEPT = {**SALES.columns, "ingest_seq": "struct<is_streamed: boolean, number: bigint>"}
+
 
 class LiveSalesViews(StreamJob):
     """Refreshes the `VIEWS` of the most recently inserted sales after every batch.
@@ -36,52 +42,52 @@ class LiveSalesViews(StreamJob):
         self._spark = spark
         self._selection = selection or SaleFilter()
         self._size = latest
-        self._sales = EntityTable(spark, folder, SALES)
-        self._latest = SnapshotTable(spark, f"{folder}/latest_sales", SALES.stored_columns)
+        columns = stamped_columns(SALES, SALES.attributes) | _KEPT
+        self._sales = KeyedTable(spark, f"{folder}/sales", columns, SALES.keys, latest_fields)
+        self._kept = SnapshotTable(spark, f"{folder}/kept_sales", _KEPT)
         self.views = {name: SnapshotTable(spark, f"{folder}/{name}") for name in VIEWS}
 
     def seed(self, stored: Tables) -> None:
         """Start from the stored sales, and show their views until the first message comes."""
-        self._sales.seed(stored.sales)
+        self._sales.seed(stored.sales.withColumn("ingest_seq", F.expr("(false, ingest_seq)")))
         if not all(view.exists() for view in self.views.values()):
-            self._refresh(self._take_latest(None), None)
+            self._keep_latest(self._sales.read(), None)
+            self._refresh(None)
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
-        return messages.entity_changes(delivered, SALES)
+        changes = messages.entity_changes(delivered, SALES)
+        return changes.withColumn("ingest_seq", F.expr("(true, unix_micros(msg_time))"))
 
     def process(self, rows: DataFrame, batch: str) -> None:
         touched = self._sales.upsert(rows, batch)
-        advanced = self._size is not None and self._advance(touched, batch)
-        self._refresh(self._latest.read() if advanced else self._take_latest(batch), batch)
+        if self._size is not None and not self._advance(touched, batch):
+            self._keep_latest(self._sales.read(), batch)
+        self._refresh(batch)
 
     def _advance(self, touched: DataFrame, batch: str) -> bool:
-        """Take the latest sales from the previous ones and the batch; say whether that sufficed.
+        """Take the latest sales from those kept before and the batch; say whether that sufficed.
 
-        It doesn't when a late message shows a sale to be older than it seemed, so that the sale drops
-        out and one that had already left comes back.
+        A late message can show a sale to be older than it seemed, so that it drops out and one from
+        the reserve moves up. Only a batch that uses up the reserve makes the whole table be read.
         """
-        previous = self._latest.read_before(batch)
+        previous = self._kept.read_before(batch)
         # Of two sales inserted together, the one with the higher id counts as older.
-        oldest = "min(struct(ingest_seq, ~sale_id))"
-        previous_count, was_oldest = previous.coalesce(1).selectExpr("count(*)", oldest).first()
-        if previous_count != self._size:
-            return False
+        age = F.struct("ingest_seq", F.bitwise_not("sale_id"))
         untouched = previous.join(touched, "sale_id", "left_anti")
-        candidates = untouched.unionByName(self._sales.lookup(touched))
-        self._latest.replace(reports.latest_sales(candidates, self._size), batch)
-        (now_oldest,) = self._latest.read().coalesce(1).selectExpr(oldest).first()
-        return now_oldest >= was_oldest
-
-    def _take_latest(self, batch: str | None) -> DataFrame:
-        if self._size is None:
-            return self._sales.read()
-        self._latest.replace(reports.latest_sales(self._sales.read(), self._size), batch)
-        return self._latest.read()
-
-    def _refresh(self, latest: DataFrame, batch: str | None) -> None:
+        candidates = untouched.unionByName(self._sales.lookup(touched).select(*_KEPT))
+        self._keep_latest(candidates.where(age >= previous.select(F.min(age)).scalar()), batch)
+        return self._kept.read().coalesce(1).count() >= self._size
+
+    def _keep_latest(self, sales: DataFrame, batch: str | None) -> None:
+        """Keep the sales of the views, and as many again in reserve."""
+        if self._size is not None:
+            self._kept.replace(reports.latest_sales(sales.select(*_KEPT), 2 * self._size), batch)
+
+    def _refresh(self, batch: str | None) -> None:
         bounded = self._size is not None
         # A few thousand rows in one partition need no shuffle for any view.
-        sales = self._selection.apply(latest.coalesce(1) if bounded else latest)
+        latest = reports.latest_sales(self._kept.read().coalesce(1), self._size) if bounded else self._sales.read()
+        sales = self._selection.apply(latest.select(*_KEPT))
         views = {
             "figures": lambda: reports.sales_views(sales),
             "statistics": lambda: statistics.column_statistics(

@@ -1,19 +1,25 @@
-"""Jobs that follow the published recommendation documents."""
+"""Jobs that follow the published recommendation documents. Each counts a redelivered message once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators import documents
+from tillworks.operators import documents, feed_analysis, insights
 from tillworks.operators.feed import FEED, FEED_LENGTH, merge_feed, stored_feed
-from tillworks.operators.upsert import last_row_by
+from tillworks.operators.relational import union_all
+from tillworks.operators.upsert import summed, tallied
 from tillworks.schemas import RECOMMENDATIONS_TOPIC
 from tillworks.scratch import materialize
-from tillworks.sources.keyed_table import REVISION, KeyedTable
-from tillworks.sources.tables import Tables
+from tillworks.session import run_concurrently
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.tables import LiveTable, Tables
 from tillworks.sources.versions import SnapshotTable
-from tillworks.streaming.job import Monitor, StreamJob, once_each
+from tillworks.streaming.job import Monitor, StreamJob
+from tillworks.streaming.redelivery import SeenMessages
+
+# What orders all documents from old to new: the stored ones, which have no message, come first.
+_RECENCY = "struct<sent: timestamp, part: int, at: bigint, made: timestamp_ntz, flipped_id: bigint>"
 
 
 class RecommendationFeed(StreamJob):
@@ -24,15 +30,9 @@ class RecommendationFeed(StreamJob):
 
     topics = (RECOMMENDATIONS_TOPIC,)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: int = FEED_LENGTH,
-        redelivery_horizon: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, length: int = FEED_LENGTH) -> None:
         self._length = length
-        self._horizon = redelivery_horizon
+        self._seen = SeenMessages(spark, f"{folder}/seen")
         self.feed = SnapshotTable(spark, f"{folder}/feed", FEED)
 
     def seed(self, stored: Tables) -> None:
@@ -40,14 +40,63 @@ class RecommendationFeed(StreamJob):
         if not self.feed.exists():
             self.feed.replace(stored_feed(stored.documents, self._length))
 
-    def prepare(self, delivered: DataFrame) -> DataFrame:
-        received = documents.decode(once_each(delivered, self._horizon))
-        return received.drop("topic", "entries").withColumn("received_at", F.current_timestamp())
+    def process(self, rows: DataFrame, batch: str) -> None:
+        self._receive(rows, batch)
+
+    def _receive(self, delivered: DataFrame, batch: str) -> DataFrame:
+        decoded = documents.decode(self._seen.first_deliveries(delivered, batch)).drop("topic")
+        received = materialize(decoded.withColumn("received_at", F.current_timestamp()), "documents")
+        self.feed.replace(merge_feed(received, self.feed.read_before(batch), self._length), batch)
+        return received
+
+
+class FeedAnalysis(RecommendationFeed):
+    """The feed, with the figures, score histogram and top products of it and of all documents.
+
+    Those of the feed are stored after every batch as `views`. For all documents, a batch only adds to
+    the tallies per score and per product, from which `current` takes them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, products: LiveTable, length: int = FEED_LENGTH) -> None:
+        super().__init__(spark, folder, length)
+        self._spark, self._products = spark, products
+        self.views = SnapshotTable(spark, f"{folder}/feed_views")
+        scores, offers = feed_analysis.SCORE_TALLY, feed_analysis.product_tally_columns(_RECENCY)
+        self._scores = KeyedTable(spark, f"{folder}/scores", scores, ["score"], summed, nullable_keys=True)
+        self._offers = KeyedTable(spark, f"{folder}/offers", offers, ["product_id"], tallied("entries"))
+
+    def seed(self, stored: Tables) -> None:
+        """Start from the stored documents."""
+        super().seed(stored)
+        recency = f"cast((NULL, NULL, NULL, created_at, ~sale_id) AS {_RECENCY}) AS recency"
+        ordered = stored.documents.selectExpr("*", recency)
+        run_concurrently(
+            self._spark,
+            lambda: self._scores.seed(feed_analysis.score_tally(ordered)),
+            lambda: self._offers.seed(feed_analysis.product_tally(ordered)),
+            lambda: self.views.exists() or self._store_views(None),
+        )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        received = materialize(rows, "documents")
-        merged = merge_feed(received, self.feed.read_before(batch), self._length)
-        self.feed.replace(merged, batch)
+        recency = f"cast((msg_time, msg_partition, msg_offset, NULL, NULL) AS {_RECENCY}) AS recency"
+        received = self._receive(rows, batch).selectExpr("*", recency)
+        run_concurrently(
+            self._spark,
+            lambda: self._scores.upsert(feed_analysis.score_tally(received), batch),
+            lambda: self._offers.upsert(feed_analysis.product_tally(received), batch),
+            lambda: self._store_views(batch),
+        )
+
+    def current(self) -> DataFrame:
+        """The views of both scopes, `feed` and `all`."""
+        overall = feed_analysis.views(self._scores.read(), self._offers.read(), self._products.lookup)
+        scopes = {"feed": self.views.read(), "all": overall}
+        return union_all(views.selectExpr(f"'{scope}' AS scope", "*") for scope, views in scopes.items())
+
+    def _store_views(self, batch: str | None) -> None:
+        feed = self.feed.read().coalesce(1).selectExpr("*", "-feed_position AS recency")
+        tallies = feed_analysis.score_tally(feed), feed_analysis.product_tally(feed)
+        self.views.replace(feed_analysis.views(*tallies, self._products.lookup), batch)
 
 
 class RecommendationCounts(Monitor):
@@ -55,34 +104,30 @@ class RecommendationCounts(Monitor):
 
     topics = (RECOMMENDATIONS_TOPIC,)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, redelivery_horizon: str | None = None
-    ) -> None:
-        self._horizon = redelivery_horizon
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         columns = {
             "product_id": "bigint",
             "times_recommended": "bigint",
-            "avg_score": "double",
+            "score_sum": "double",
             "max_score": "double",
             "last_published": "timestamp",
-            REVISION: "bigint",
         }
-        self._counts = KeyedTable(
-            spark, f"{folder}/counts", columns, ["product_id"], last_row_by(REVISION)
-        )
-
-    def prepare(self, delivered: DataFrame) -> DataFrame:
-        entries = documents.published_entries(documents.decode(once_each(delivered, self._horizon)))
-        return entries.groupBy("product_id").agg(
-            F.count("*").alias("times_recommended"),
-            F.avg("score").alias("avg_score"),
-            F.max("score").alias("max_score"),
-            F.max("msg_time").alias("last_published"),
-        )
+        self._merge = tallied("times_recommended", "score_sum")
+        self._seen = SeenMessages(spark, f"{folder}/seen")
+        self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["product_id"], self._merge)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        # A retried batch has to run again for the state store's sake, so it isn't skipped by name.
-        self._counts.upsert(rows)
+        received = documents.decode(self._seen.first_deliveries(rows, batch))
+        entries = insights.entries(received, "msg_time").where("product_id IS NOT NULL")
+        counts = entries.selectExpr(
+            "product_id",
+            "1L AS times_recommended",
+            "score AS score_sum",
+            "score AS max_score",
+            "msg_time AS last_published",
+        )
+        self._counts.upsert(self._merge(counts, ["product_id"]), batch)
 
     def current(self) -> DataFrame:
-        return self._counts.read().drop(REVISION)
+        mean = "score_sum / times_recommended AS avg_score"
+        return self._counts.read().selectExpr("product_id", "times_recommended", mean, "max_score", "last_published")

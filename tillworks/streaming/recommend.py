@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import time
+from datetime import timedelta
+from threading import Lock
+
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import documents, messages
 from tillworks.operators.baskets import bought, listed_baskets
@@ -20,12 +27,16 @@ from tillworks.sources.versions import SnapshotTable
 from tillworks.sources.warehouse import DocumentTable
 from tillworks.streaming.job import StreamJob
 
+# Long enough for ingestion to store one small batch of lines.
+PATIENCE = timedelta(seconds=3)
+_WATCH_SECONDS = 0.1
+
 
 class SaleRecommender(StreamJob):
     """Scores each sale on its stored lines, upserts its document and publishes it.
 
-    The model is loaded once, at the start. A sale whose lines aren't stored yet waits for one more
-    batch, and then goes to the rejects.
+    The model is loaded once, at the start. A sale whose lines aren't stored yet is looked at once
+    more, with the next batch or after `patience` without one, and then goes to the rejects.
     """
 
     topics = (SALES.topic,)
@@ -40,8 +51,14 @@ class SaleRecommender(StreamJob):
         sales: LiveTable,
         lines: LiveTable,
         products: LiveTable,
+        patience: timedelta = PATIENCE,
     ) -> None:
         self._spark = spark
+        self._patience = patience.total_seconds()
+        # The tables have one writer at a time: a batch, or the second look on a quiet topic.
+        self._turn = Lock()
+        self._quiet_since = math.inf
+        self._failure: Exception | None = None
         self._scorer = Scorer.of(model.load().neighbors)
         self._sink = sink
         self._sales, self._lines, self._products = sales, lines, products
@@ -59,14 +76,43 @@ class SaleRecommender(StreamJob):
         return messages.sale_events(delivered)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        waited = self._waiting.read_before(batch).withColumn("waited", F.lit(True))
-        self._score(waited.unionByName(rows.withColumn("waited", F.lit(False))), batch)
+        with self._turn:
+            waited = self._waiting.read_before(batch).withColumn("waited", F.lit(True))
+            self._score(waited.unionByName(rows.withColumn("waited", F.lit(False))), batch)
+            self._quiet_since = time.monotonic()
+
+    def start(self, source: TopicSource, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """A stream that keeps running also watches for a quiet topic, on which Spark starts no batch."""
+        query = super().start(source, checkpoint, interval)
+        if interval is not None:
+            self._quiet_since = time.monotonic()
+            InheritableThread(self._watch, args=(query,), daemon=True, session=self._spark).start()
+        return query
 
     def run(self, source: TopicSource, checkpoint: str, interval: str | None = None) -> None:
         """Once caught up, the sales of the last batch still get their second look."""
         super().run(source, checkpoint, interval)
+        if self._failure is not None:
+            raise self._failure
+        if interval is None:
+            self._look_again()
+
+    def _watch(self, query: StreamingQuery) -> None:
+        try:
+            while query.isActive:
+                with self._turn:
+                    if time.monotonic() - self._quiet_since >= self._patience and query.isActive:
+                        self._look_again()
+                        self._quiet_since = math.inf
+                time.sleep(_WATCH_SECONDS)
+        except Exception as failure:
+            self._failure = failure
+            query.stop()
+            raise
+
+    def _look_again(self) -> None:
         waiting = self._waiting.read()
-        if interval is None and not waiting.isEmpty():
+        if not waiting.isEmpty():
             with short_lived_scratch(self._spark):
                 self._score(waiting.withColumn("waited", F.lit(True)), None)
 
@@ -86,6 +132,6 @@ class SaleRecommender(StreamJob):
             return
         headers = self._sales.lookup(sales.where("customer_id IS NULL"))
         baskets = messages.resolve_customers(sales, headers).join(listed_baskets(lines), "sale_id")
-        made = documents.recommend(baskets, lines, self._products.read(), self._scorer)
+        made = documents.recommend_batch(baskets, lines, self._products.lookup, self._scorer)
         stored = self.documents.upsert(made)
         self._sink.publish(RECOMMENDATIONS_TOPIC, documents.encode(stored))
