@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import settings
-from tillworks.operators import baskets, relational
+from tillworks.operators import baskets, normalize, relational
 from tillworks.plans import insights, recommender, sales
 
 
@@ -48,6 +48,12 @@ def test_a_hot_group_is_numbered_in_small_pieces(skewed):
     assert numbered.withColumn("expected", expected).where("n = expected").count() == 60_000
 
 
+def test_long_and_ordinary_orders_are_numbered_alike(skewed):
+    numbered = normalize.number_lines(skewed.toDF("row_id", "order_code"), long_order=1_000)
+    expected = F.row_number().over(Window.partitionBy("order_code").orderBy("row_id"))
+    assert numbered.withColumn("expected", expected).where("line_n = expected").count() == 60_000
+
+
 def test_a_hot_key_is_split_when_joined_back_to_its_total(spark, skewed):
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from tillworks.functions.standins import DEFAULT_SEED
 from tillworks.operators import normalize
 from tillworks.operators.normalize import HEADER_DISCOUNT_RATE, remap_keys
-from tillworks.operators.relational import with_ranges
 from tillworks.schemas import CUSTOMERS, ENTITIES, PRODUCTS, SALE_LINES, SALES, Entity
 from tillworks.session import map_concurrently, run_concurrently
 from tillworks.sources.csv_files import write_entity
@@ -66,12 +65,12 @@ def normalize_orders(
         lambda entity: export_parquet(extractors[entity](), coded_table(output, entity)),
         extractors,
     )
-    lines = remap_keys(with_ranges(priced, "row_id"), products, "product_code", "product_id")
+    lines = remap_keys(normalize.number_lines(priced), products, "product_code", "product_id")
     entities = {
         PRODUCTS: products,
         CUSTOMERS: normalize.backfill_customers(customers, seed),
         SALES: remap_keys(sales, customers, "customer_code", "customer_id"),
-        SALE_LINES: remap_keys(normalize.number_lines(lines), sales, "order_code", "sale_id"),
+        SALE_LINES: remap_keys(lines, sales, "order_code", "sale_id"),
     }
     files = map_concurrently(
         spark, lambda entity: write_entity(entities[entity], output, entity), ENTITIES

@@ -33,6 +33,11 @@ HEADER_DISCOUNT_RATE = Decimal("0.01")
 
 FILLABLE_CUSTOMER_COLUMNS = ("email", "phone", "age", "registration_date")
 
+# What an order takes from its first line.
+HEADER_CELLS = ("order_date", "customer_code", "region_name", "ship_mode")
+# An order of more lines than this is numbered by many tasks.
+LONG_ORDER = 100_000
+
 _CODES = ("order_code", "customer_code", "product_code")
 _TYPED_CELLS = {
     "order_date": parsing.to_month_first_date,
@@ -42,13 +47,14 @@ _TYPED_CELLS = {
 }
 
 
-def validate(raw: DataFrame) -> DataFrame:
+def validate(raw: DataFrame, *carried: str) -> DataFrame:
     """Add to each raw line its `typed` date and numbers, and a `status`: `valid` or the first fault."""
     cells = ", ".join(f"{_clean(name)} AS {name}" for name in (*_CODES, *_TYPED_CELLS))
     values = ", ".join(f"{parse(f'cell.{name}')} AS {name}" for name, parse in _TYPED_CELLS.items())
     typed = compute_once(compute_once(raw, f"struct({cells})", "cell"), f"struct({values})", "typed")
     return typed.selectExpr(
         *ORDER_EXTRACT,
+        *carried,
         "typed",
         """CASE WHEN '' IN (cell.order_code, cell.customer_code, cell.product_code)
                      OR row_id IS NULL THEN 'missing_key'
@@ -60,18 +66,19 @@ def validate(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(validated: DataFrame) -> DataFrame:
+def valid_lines(validated: DataFrame, *carried: str) -> DataFrame:
     """The lines that passed, typed and trimmed, with missing text as empty text."""
     cells = [name for name in ORDER_EXTRACT if name != "row_id"]
     return validated.where("status = 'valid'").selectExpr(
         "row_id",
+        *carried,
         *(f"{f'typed.{name}' if name in _TYPED_CELLS else _clean(name)} AS {name}" for name in cells),
     )
 
 
-def rejected_lines(validated: DataFrame) -> DataFrame:
+def rejected_lines(validated: DataFrame, *carried: str) -> DataFrame:
     """The lines that failed, as they came, with the reason."""
-    return validated.where("status != 'valid'").selectExpr(*ORDER_EXTRACT, "status AS reason")
+    return validated.where("status != 'valid'").selectExpr(*ORDER_EXTRACT, *carried, "status AS reason")
 
 
 def price_lines(lines: DataFrame) -> DataFrame:
@@ -89,10 +96,16 @@ def price_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Count `line_n` from 1 within each order. The lines carry the ranges of their `row_id`."""
-    numbered = running_total(lines, "row_id", "line_n", group=["order_code"])
-    return numbered.withColumn("line_n", F.col("line_n").cast("int"))
+def number_lines(lines: DataFrame, long_order: int = LONG_ORDER) -> DataFrame:
+    """Count `line_n` from 1 within each order, by `row_id`."""
+    line_n = F.expr("row_number() OVER (PARTITION BY order_code ORDER BY row_id)")
+    long_codes = lines.groupBy("order_code").count().where(F.col("count") > long_order)
+    if long_codes.isEmpty():
+        return lines.withColumn("line_n", line_n)
+    long_codes = materialize(long_codes, "long-orders")
+    long = with_ranges(materialize(lines.join(long_codes, "order_code", "left_semi"), "long-lines"), "row_id")
+    long = running_total(long, "row_id", "line_n", group=["order_code"]).withColumn("line_n", F.expr("int(line_n)"))
+    return lines.join(long_codes, "order_code", "left_anti").withColumn("line_n", line_n).unionByName(long)
 
 
 def extract_products(priced: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -142,15 +155,31 @@ def extract_sales(
 
     The export has no header discount. With `discount_rate=None`, each sale gets a stand-in rate.
     """
-    orders = _numbered_first_rows(
-        priced,
-        "order_code",
-        "sale_id",
-        ("order_date", "customer_code", "region_name", "ship_mode"),
+    orders = extract_orders(priced, *line_totals())
+    return as_sales(orders, discount_rate=discount_rate, tax_rate=tax_rate, seed=seed)
+
+
+def extract_orders(priced: DataFrame, *totals: Column) -> DataFrame:
+    """Each `order_code` with its `sale_id` and `HEADER_CELLS`."""
+    return _numbered_first_rows(priced, "order_code", "sale_id", HEADER_CELLS, *totals)
+
+
+def line_totals() -> list[Column]:
+    return [
         F.count("*").alias("items_count"),
         F.sum("gross_amount").try_cast(MONEY).alias("gross_amount"),
         F.sum("net_amount").alias("net_amount"),
-    )
+    ]
+
+
+def as_sales(
+    orders: DataFrame,
+    *,
+    discount_rate: Decimal | None = HEADER_DISCOUNT_RATE,
+    tax_rate: Decimal = TAX_RATE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Orders with their `line_totals` as sale headers."""
     rate = standins.header_discount_rate("order_code", seed) if discount_rate is None else discount_rate
     base = F.col("net_amount") - F.col("discount_header")
     return (

@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.jobs import normalize as normalize_job
+from tillworks.jobs.append import OrderLedger
 from tillworks.jobs.end_to_end import EndToEndRun
 from tillworks.operators import csv_records, normalize
 from tillworks.operators.csv_records import UTF_8
-from tillworks.operators.relational import with_ranges
 from tillworks.schemas import SALE_LINES, SALES
 from tillworks.scratch import materialize, scratch_folder
 from tillworks.session import run_concurrently
-from tillworks.sources.csv_files import read_order_lines, write_order_lines
+from tillworks.sources.csv_files import land_files, read_order_lines, write_order_lines
 from tillworks.sources.tables import Tables
 
+_LINE_AND_HEADER = (
+    "int(quantity) AS quantity",
+    "unit_price",
+    "net_amount",
+    "customer_id",
+    "to_date(sale_datetime) AS sale_date",
+    "store_id",
+    "payment_type",
+    "items_count",
+    "total_amount",
+)
+
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     """The raw cells of the landed order files, with each file's charset."""
@@ -40,8 +53,7 @@ def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
         "net_amount",
     )
     priced = materialize(_priced(spark, folder).select("row_id", "order_code", *columns), "lines")
-    numbered = normalize.number_lines(with_ranges(priced, "row_id"))
-    return numbered.select("row_id", "order_code", "line_n", *columns)
+    return normalize.number_lines(priced).select("row_id", "order_code", "line_n", *columns)
 
 
 def extract_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,20 +92,23 @@ def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four entity folders; the written lines, each with its written header."""
     raw = read_order_lines(spark, _exported(spark, folder), UTF_8)
     files = normalize_job.normalize_orders(raw, scratch_folder(spark, "entities")).files
-    return files[SALE_LINES].rows.join(files[SALES].rows, "sale_id").selectExpr(
-        "sale_id",
-        "line_n",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "net_amount",
-        "customer_id",
-        "to_date(sale_datetime) AS sale_date",
-        "store_id",
-        "payment_type",
-        "items_count",
-        "total_amount",
-    )
+    lines = files[SALE_LINES].rows.join(files[SALES].rows, "sale_id")
+    return lines.selectExpr("sale_id", "line_n", "product_id", *_LINE_AND_HEADER)
+
+
+def append_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export and then the landed files, in two runs; every stored line with its header."""
+    tables, landing = Tables(spark, folder), scratch_folder(spark, "landing")
+    ledger = OrderLedger(spark, scratch_folder(spark, "ledger"))
+    ledger.start_from(tables.order_extract)
+    is_early = F.col("file_id") <= tables.extract_files.select(F.percentile_approx("file_id", 0.5)).first()[0]
+    for arriving in (is_early, ~is_early):
+        land_files(tables.extract_files.where(arriving), landing)
+        ledger.append(landing)
+    codes = ledger.products.read().select("product_id", "product_code")
+    lines = ledger.lines.read().join(codes, "product_id").join(ledger.sales.read(), "sale_id")
+    identity = ("sale_id", "line_n", "file_id", "order_code", "product_id", "product_code")
+    return lines.selectExpr(*identity, *_LINE_AND_HEADER)
 
 
 def extract_to_recommendations(spark: SparkSession, folder: str) -> DataFrame:
