@@ -31,7 +31,8 @@ def test_the_jobs_chain_from_the_command_line(spark, extract, tmp_path):
         "score --tables @tables --model @model --output @batch",
         "retrain --tables @tables --model @model --output @drift",
         "compact --tables @tables",
-        f"feed {stream}feed --output @feed --length 7",
+        "superseded --table @model --hours 0",
+        f"feed {stream}feed --tables @tables --output @feed --length 7",
         f"live-views {stream}views --output @views --latest 0",
         f"monitor daily-summary {stream}daily --output @daily",
         "query recommendation_stats --tables @tables --output @results",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.jobs import recommender
-from tillworks.operators import bundles, evaluation, graph, messages, scoring, similarity
+from tillworks.operators import bundles, cold_start, evaluation, graph, messages, scoring, similarity
 from tillworks.operators.baskets import in_both_directions
 from tillworks.operators.scoring import Scorer
 from tillworks.operators.similarity import DEFAULT_TRAINING, SimilarityModel, TrainingBaskets, TrainingOptions
@@ -123,6 +123,12 @@ def retrain_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return recommender.retrain_model(lines, sales, store)
 
 
+def cold_start_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product outside the model: the neighbours of the modelled product most like it by name."""
+    tables = Tables(spark, folder)
+    return cold_start.borrow_recommendations(tables.products, _model(tables).neighbors)
+
+
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families of products that strong similarities connect."""
     return graph.families(_model(Tables(spark, folder)).neighbors)

@@ -202,3 +202,21 @@ sets_1 AS (SELECT sale_id, [product_id] AS products, share AS expected, total FR
 SELECT products, len(products)::int AS bundle_size, count(*) AS baskets,
        count(*) / any_value(total) / any_value(expected) AS lift
 FROM (FROM sets_2 UNION ALL FROM sets_3 UNION ALL FROM sets_4) GROUP BY 1"""
+
+COLD_START_RECOMMENDATIONS = rf"""
+WITH {MODEL},
+lists AS (SELECT product_id AS proxy_id, list(neighbor_id ORDER BY neighbor_rank)[:5] AS best FROM model GROUP BY 1),
+words AS (
+    SELECT *, ln(1 + (SELECT count(*) FROM erp_products) / count(*) OVER (PARTITION BY word)) ^ 2 AS square
+    FROM (SELECT DISTINCT product_id, category, subcategory,
+                 unnest(regexp_extract_all(lower(name), '[\pL\p{{Nd}}]+')) AS word FROM erp_products)),
+normed AS (SELECT *, sqrt(sum(square) OVER (PARTITION BY product_id)) AS norm FROM words),
+proxies AS (
+    SELECT a.product_id, proxy_id, any_value(best) AS best,
+           floor(sum(a.square / (a.norm * b.norm)) * 1e9 + 0.5) / 1e9 AS name_similarity
+    FROM normed a JOIN normed b USING (word) JOIN lists ON proxy_id = b.product_id
+    WHERE a.category IS NOT DISTINCT FROM b.category AND a.subcategory IS NOT DISTINCT FROM b.subcategory
+    GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY a.product_id ORDER BY name_similarity DESC, proxy_id) = 1)
+SELECT product_id, proxy_id, name_similarity, coalesce(best, []) AS recommended_products
+FROM erp_products ANTI JOIN model USING (product_id) LEFT JOIN proxies USING (product_id)"""

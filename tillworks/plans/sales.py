@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.jobs import marts as mart_jobs
 from tillworks.jobs import reports as report_jobs
-from tillworks.operators import filters, marts, quality, reports, statistics, store_series
+from tillworks.operators import (
+    filters,
+    history,
+    marts,
+    merchandising,
+    messages,
+    quality,
+    reports,
+    statistics,
+    store_series,
+    upsert,
+)
 from tillworks.operators.filters import Period, SaleFilter, with_period_calendar, with_sale_calendar
 from tillworks.operators.relational import union_all
-from tillworks.schemas import ENTITIES, ddl
-from tillworks.scratch import scratch_folder
+from tillworks.schemas import ENTITIES, PRODUCTS, SALE_LINES, SALES, ddl
+from tillworks.scratch import materialize, scratch_folder
 from tillworks.session import map_concurrently
 from tillworks.sources.tables import Tables
 
@@ -184,6 +195,30 @@ def latest_sales_views(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_views(reports.latest_sales(Tables(spark, folder).sales))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month come back in every later one, and what they have spent."""
+    return merchandising.customer_cohorts(Tables(spark, folder).sales)
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each product's stock lasts at the pace of the last four weeks, and what it is worth."""
+    tables = Tables(spark, folder)
+    return merchandising.stock_cover(tables.products, tables.sales, tables.lines)
+
+
+def margins_at_sale_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored or streamed line's margin and price gap, by the catalogue as it stood at its sale."""
+    tables = Tables(spark, folder)
+    sales, lines = (
+        upsert.applied(tables.entity(entity), messages.entity_changes(tables.entity_messages, entity), entity)
+        for entity in (SALES, SALE_LINES)
+    )
+    stored = history.stored_states(tables.products, PRODUCTS)
+    changes = materialize(messages.entity_changes(tables.entity_messages, PRODUCTS), "changes")
+    states = stored.unionByName(history.replay(stored, changes, PRODUCTS))
+    return merchandising.margins(sales, lines, history.versions(states, PRODUCTS))
+
+
 def store_sales_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a store's revenue was far from its previous four weeks."""
     return store_series.alerts(store_series.daily_revenue(Tables(spark, folder).sales))

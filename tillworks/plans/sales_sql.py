@@ -1,5 +1,8 @@
 """The results of `plans.sales` in DuckDB's SQL."""
 
+from tillworks.plans.ingestion_sql import DECODED, merged, versions_of
+from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
+
 
 def daily_summary_of(sales: str) -> str:
     return f"""
@@ -335,3 +338,52 @@ FROM {table} ANTI JOIN {target} USING ({key}) WHERE {key} IS NOT NULL GROUP BY 2
         ("document_without_sale", "reco_documents", "sale_id", "erp_sales"),
     )
 )
+
+CUSTOMER_COHORTS = """
+WITH used AS (
+    SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort_month
+    FROM (SELECT customer_id, total_amount, date_trunc('month', sale_datetime)::date AS month
+          FROM erp_sales WHERE customer_id IS NOT NULL AND sale_datetime IS NOT NULL)),
+calendar AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+           unnest(range(date_diff('month', cohort_month, (SELECT max(month) FROM used)) + 1)) AS since
+    FROM used GROUP BY 1),
+months AS (
+    SELECT c.cohort_month, since::int AS months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_customers, count(customer_id) AS orders,
+           active_customers / cohort_size AS retention_rate,
+           coalesce(sum(total_amount), 0)::decimal(28,2) AS revenue
+    FROM calendar c
+    LEFT JOIN used u ON u.cohort_month = c.cohort_month AND date_diff('month', u.cohort_month, month) = since
+    GROUP BY 1, 2, 3)
+SELECT *, (sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since))::decimal(28,2)
+              AS cumulative_revenue
+FROM months"""
+
+STOCK_COVER = """
+WITH dated AS (
+    SELECT product_id, try_cast(quantity::varchar AS decimal(28,4)) AS units, sale_datetime::date AS day
+    FROM erp_sales_items JOIN erp_sales USING (sale_id)),
+sold AS (
+    SELECT product_id, max(day) FILTER (units > 0) AS last_sold,
+           sum(units) FILTER (day > (SELECT max(sale_datetime)::date - 28 FROM erp_sales)) AS units
+    FROM dated GROUP BY 1)
+SELECT product_id, supplier_code, stock, coalesce(units, 0)::decimal(28,4) AS units_sold, last_sold,
+       CASE WHEN units_sold > 0 THEN 28 * stock::double / units_sold END AS days_of_cover,
+       (stock * unit_cost::decimal(28,2))::decimal(28,2) AS stock_value,
+       CASE WHEN stock IS NULL THEN 'unknown' WHEN units_sold <= 0 THEN 'idle'
+            WHEN stock < units_sold THEN 'short' ELSE 'covered' END AS status
+FROM erp_products LEFT JOIN sold USING (product_id)"""
+
+MARGINS_AT_SALE_TIME = f"""
+WITH {DECODED},
+lines AS (SELECT *, try_cast(quantity::varchar AS decimal(30,16)) AS units FROM ({merged(SALE_LINES)}))
+SELECT sale_id, line_n, sale_datetime, product_id, version AS product_version, lines.unit_price,
+       listed.unit_price AS list_price, unit_cost, net_amount,
+       ((lines.unit_price - listed.unit_price) * units)::decimal(28,2) AS price_gap,
+       (net_amount - unit_cost * units)::decimal(28,2) AS margin
+FROM lines JOIN ({merged(SALES)}) USING (sale_id)
+LEFT JOIN ({versions_of(PRODUCTS)}) listed ON entity_id = product_id
+    AND coalesce(epoch_us(valid_from) <= epoch_us(sale_datetime), true)
+    AND coalesce(epoch_us(valid_to) > epoch_us(sale_datetime), true)
+WHERE sale_datetime IS NOT NULL"""
