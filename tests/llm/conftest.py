@@ -33,5 +33,6 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     rows.where("length(text) < 200000 OR text IS NULL").selectExpr(
         "*", *(f"'mine' AS `{name}`" for name in clashing)
     ).orderBy("doc_id").write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(_BENCHMARK, "item_id long, text string").coalesce(1).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame(_BENCHMARK, "item_id long, text string")
+    benchmark.coalesce(1).write.parquet(f"{folder}/benchmark.parquet")
     return folder

@@ -4,7 +4,11 @@ import random
 import re
 
 DOCUMENTS = "doc_id long, text string, lang string"
-SYLLABLES = {"aa": "ka ki ku ta ti tu na ni".split(), "bb": "sch ö ber gen lö wer".split(), "cc": "да не ло ми ру".split()}
+SYLLABLES = {
+    "aa": "ka ki ku ta ti tu na ni".split(),
+    "bb": "sch ö ber gen lö wer".split(),
+    "cc": "да не ло ми ру".split(),
+}
 
 # Null, empty and blank texts, no letters, no id, a repeated row, a very long word and a very long text.
 ODD_ROWS = [

@@ -14,7 +14,7 @@ from tillworks.llm import bpe, queries
 from tillworks.llm.lexicon import Lexicon, compile_lexicon
 from tillworks.llm.vocabulary import Vocabulary
 
-FRAGMENTS = ["the", "ing", "A", "'s", "'LL", "é", "é", "İ", "Σ", "ß", "½", "7", "!", "\xa0", " ", "日", "<|endoftext|>"]
+FRAGMENTS = ["the", "ing", "'s", "'LL", "<|endoftext|>", "e\N{COMBINING ACUTE ACCENT}", *"AéİΣß½7!日\xa0\N{EM SPACE}"]
 
 
 @pytest.fixture(scope="module")

@@ -15,10 +15,11 @@ def test_spans_and_extensions_agree_with_comparing_the_texts(spark):
         return "".join(chance.choices("a\x00🙂", [8, 1, 1], k=chance.randrange(25)))
 
     rows = [(text(), text(), *(chance.randrange(-1, 14) for _ in range(3))) for _ in range(2_000)]
-    pairs = spark.createDataFrame([*rows, (None, "a", 0, 0, 0), ("a", "a", None, 0, 1)], "a string, b string, i int, j int, n int")
-    places = F.col("i"), F.col("j")
-    answered = fingerprints.with_span_equality(pairs.coalesce(2), "a", "b", *places, F.col("n"))
-    for a, b, i, j, n, equal, before, after in fingerprints.with_common_extension(answered, "a", "b", *places).collect():
+    rows += [(None, "a", 0, 0, 0), ("a", "a", None, 0, 1)]
+    pairs = spark.createDataFrame(rows, "a string, b string, i int, j int, n int").coalesce(2)
+    places = "a", "b", F.col("i"), F.col("j")
+    answered = fingerprints.with_common_extension(fingerprints.with_span_equality(pairs, *places, F.col("n")), *places)
+    for a, b, i, j, n, equal, before, after in answered.collect():
         a, inside = a or "", i is not None and 0 <= i <= len(a or "") and 0 <= j <= len(b)
         assert equal == (inside and 0 <= n <= min(len(a) - i, len(b) - j) and a[i : i + n] == b[j : j + n])
         assert after == inside * len(commonprefix([a[i:], b[j:]]))
@@ -29,7 +30,8 @@ def test_only_equal_texts_have_equal_fingerprints(spark):
     # These two collide under any polynomial hash modulo 2^64.
     thue_morse = ["".join(letters[at.bit_count() % 2] for at in range(4_096)) for letters in ("ab", "ba")]
     rows = documents(spark, [*ODD_ROWS, *enumerate([*thue_morse, "\x00", "\x00\x00", ODD_ROWS[-1][1]])])
-    found = tuples(fingerprints.with_fingerprint(rows.withColumn("fingerprint", F.lit(1))).fillna(""), "text", "fingerprint")
+    fingerprinted = fingerprints.with_fingerprint(rows.withColumn("fingerprint", F.lit(1)))
+    found = tuples(fingerprinted.fillna(""), "text", "fingerprint")
     texts, prints = zip(*found)
     assert len(found) == len(ODD_ROWS) + 5 and len(set(found)) == len(set(texts)) == len(set(prints))
     assert fingerprints.with_fingerprint(documents(spark, [])).isEmpty()

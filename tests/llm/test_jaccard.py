@@ -44,7 +44,11 @@ def tangled_corpus():
 
 @pytest.mark.parametrize(
     "options",
-    [JoinOptions(block_sets=16), JoinOptions(block_sets=16, boundary=99), JoinOptions(3, 60, block_tokens=2_000, boundary=6)],
+    [
+        JoinOptions(block_sets=16),
+        JoinOptions(block_sets=16, boundary=99),
+        JoinOptions(shingle_words=3, min_percent=60, block_tokens=2_000, boundary=6),
+    ],
     ids=["boundary by cost", "only subsets", "another similarity"],
 )
 def test_links_and_components_are_those_of_all_pairs(spark, options):

@@ -19,7 +19,7 @@ def test_notices_are_found_where_sql_finds_them(request, spark, tables):
     [
         ("mit or gpl-3.0+ and cc-by-nc-4.0", "mit OR gpl-3.0+ AND cc-by-nc-4.0", Use.PERMISSIVE),
         ("(mit or gpl-3.0+) and cc-by-nc-4.0", "(mit OR gpl-3.0+) AND cc-by-nc-4.0", Use.NON_COMMERCIAL),
-        ("mit and gpl-2.0-only with classpath-exception-2.0", "mit AND gpl-2.0-only WITH classpath-exception-2.0", Use.WEAK_COPYLEFT),
+        ("mit and gpl-2.0-only with an-exception", "mit AND gpl-2.0-only WITH an-exception", Use.WEAK_COPYLEFT),
         ("((licenseref-own)) */ or mit", "licenseref-own", Use.UNKNOWN),
         ("cc0-1.0.\nand gpl-2.0", "cc0-1.0", Use.PUBLIC_DOMAIN),
         pytest.param("(" * 50_000 + "isc" + ")" * 50_000, "isc", Use.PERMISSIVE, id="deeply nested"),
@@ -30,7 +30,7 @@ def test_with_binds_tighter_than_and_and_that_than_or(text, expression, use):
     assert (terms.expression, terms.use) == (expression, use)
 
 
-@pytest.mark.parametrize("text", ["", "or mit", "mit and", "(mit or isc", "()", "(mit or isc) with x", "a with b with c"])
+@pytest.mark.parametrize("text", ["", "or mit", "mit and", "(mit or isc", "()", "(a or b) with c", "a with b with c"])
 def test_a_broken_expression_is_refused(text):
     with pytest.raises(MalformedExpression):
         evaluate(text)
@@ -48,7 +48,8 @@ def test_tags_and_notices_together_give_the_strictest_use(spark):
         (1, [0], [], "unknown", 0),
         (2, [1, 5, 8], ["all-rights-reserved", "mit"], "reserved", 15 / 16),
     ]
-    assert tuples(scanned.where("size(notices) = 0"), "labels", "allowed_use", "score") == [([], None, 0)] * len(ODD_ROWS)
+    unlicensed = tuples(scanned.where("size(notices) = 0"), "labels", "allowed_use", "score")
+    assert unlicensed == [([], None, 0)] * len(ODD_ROWS)
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 

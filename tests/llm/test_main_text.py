@@ -50,7 +50,8 @@ def test_what_other_hosts_repeat_stays(spark):
 
 def test_odd_pages_each_keep_their_row(spark):
     long = prose(0, 200_000)
-    rows = [(1, None, None), (2, "", ""), (3, "::", "<nav>menu</nav>"), (4, "a", f"<p>{long}"), *[(None, "b", "twice")] * 2]
+    rows = [(1, None, None), (2, "", ""), (3, "::", "<nav>menu</nav>"), (4, "a", f"<p>{long}")]
+    rows += [(None, "b", "twice")] * 2
     assert texts_of(spark, rows) == [(None, "twice"), (None, "twice"), (1, ""), (2, ""), (3, ""), (4, long)]
     assert texts_of(spark, []) == []
 
@@ -62,7 +63,7 @@ def test_odd_pages_each_keep_their_row(spark):
         ('<title>t</title><script>x="</p>"</script><!-- <p>no --><p title="a>b">yes<style>p{}', ["yes"]),
         ("<header>site</header><article><header><h1>head</h1></header>body<footer>by</footer>", ["head", "body"]),
         ('<body class="sidebar"><form><main><p>a</main>search</form>', ["a"]),
-        ('<p>a <span class="ad">buy</span> b<div id="cookieBanner">ok?</div><div class="has-ads shadow">c', ["a", "b", "c"]),
+        ('<p>a <span class="ad">buy</span> b<div id="cookieBar">x</div><p class="has-ads shadow">c', ["a", "b", "c"]),
         ('<section class="comments"><article>mine</article></section><p hidden>x<p>a', ["a"]),
         ("<ul><li class=share>x<li>a</ul></div></div><aside><p>x</aside>b<button>x</button>", ["a", "b"]),
         pytest.param("<div>" * 50_000 + "a" + "<a b='" * 50_000, ["a"], id="unclosed"),

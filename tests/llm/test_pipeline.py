@@ -43,7 +43,8 @@ def test_each_stage_drops_what_it_should_and_changes_nothing_else(spark, tables)
         "near_duplicates": [-5, 2, 200, 201],
         "decontamination": [300],
     }
-    assert tuples(tokenize(spark, docs, tables).where("n_tokens = size(ids) AND n_tokens > 0"), "doc_id") == tuples(docs, "doc_id")
+    tokenized = tokenize(spark, docs, tables).where("n_tokens = size(ids) AND n_tokens > 0")
+    assert tuples(tokenized, "doc_id") == tuples(docs, "doc_id")
 
 
 def test_an_empty_corpus_goes_through_every_stage(spark, tables):

@@ -50,7 +50,7 @@ class PlainTree:
 
     def scores(self, texts):
         steps = [step for text in texts for step in self.steps(text)]
-        states = [max((h[start:] for start in range(len(h) + 1) if h[start:] in self.retained), key=len) for h, _ in steps]
+        states = [max(self.retained & {h[start:] for start in range(len(h) + 1)}, key=len) for h, _ in steps]
         return (
             len(steps),
             sum(self.counts[()][token] > 0 for _, token in steps),
@@ -90,5 +90,6 @@ def test_contexts_make_held_out_documents_more_probable(spark, small_tables):
 
 def test_a_model_of_nothing_knows_no_token(spark):
     model = suffix_tree.train(documents(spark, []))
-    assert tuples(suffix_tree.score(documents(spark, [(1, "a b"), (2, None)]), model)) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
+    scores = suffix_tree.score(documents(spark, [(1, "a b"), (2, None)]), model)
+    assert tuples(scores) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
     assert suffix_tree.score(documents(spark, []), model).isEmpty()

@@ -9,7 +9,7 @@ from tests.support import tuples
 from tillworks.llm import warc
 from tillworks.llm.warc_records import parse_record
 
-PAGE = '<title>Caf&eacute;</title><meta name="a" content="b"><p>Thé <a href="/x?a=1&amp;b">€</a><script>no</script><p>Two'
+PAGE = '<title>Caf&eacute;</title><meta name=a content="b"><p>Thé <a href="/x?a=1&amp;b">€</a><script>x</script><p>Two'
 
 
 def sha1(content):
@@ -29,14 +29,15 @@ def response(name, body, *headers, more=""):
 
 
 def derived_from(spark, records):
-    rows = spark.createDataFrame([(at, raw, "mine") for at, raw in enumerate(records)], "at int, record binary, status string")
+    rows = spark.createDataFrame(list(enumerate(records)), "at int, record binary").selectExpr("*", "'mine' AS status")
     return warc.derive(rows.coalesce(2))
 
 
 def test_derivatives_link_to_their_source_and_keep_its_headers_and_digests(spark):
     payload = gzip.compress(PAGE.encode("cp1252"))
     chunked = b"5;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (payload[:5], len(payload) - 5, payload[5:])
-    headers = ["Content-Type: text/html;\r\n charset=ISO-8859-1", "Content-Encoding: gzip", "Transfer-Encoding: chunked", "X: 1", "X: 2"]
+    headers = ["Content-Type: text/html;\r\n charset=ISO-8859-1", "Content-Encoding: gzip"]
+    headers += ["Transfer-Encoding: chunked", "X: 1", "X: 2"]
     source = response("a", chunked, *headers, more=f"WARC-Payload-Digest: {sha1(payload)}\r\n")
     rows = {row.warc_type: row for row in derived_from(spark, [source]).collect()}
     described, converted = (parse_record(rows[kind].record) for kind in ("metadata", "conversion"))
@@ -45,13 +46,18 @@ def test_derivatives_link_to_their_source_and_keep_its_headers_and_digests(spark
         assert (row.status, row.source_digest, row.digests_hold) == ("converted", sha1(payload), True)
         assert row.refers_to == parsed.get("warc-refers-to") == "<urn:test:a>"
         assert row.block_digest == parsed.get("warc-block-digest") == sha1(parsed.body)
-        assert (parsed.get("warc-target-uri"), parsed.get("warc-date")) == ("http://example.org/a", "2024-05-06T07:08:09Z")
+        assert parsed.get("warc-target-uri") == "http://example.org/a"
+        assert parsed.get("warc-date") == "2024-05-06T07:08:09Z"
     assert described.get("warc-concurrent-to") == converted.get("warc-record-id") != described.get("warc-record-id")
     assert converted.body.decode() == "Thé €\nTwo"
     metadata = json.loads(described.body)
     assert metadata["warc"]["headers"] == list(map(list, parse_record(source).headers))
     assert metadata["http"]["headers"][-2:] == [["X", "1"], ["X", "2"]]
-    assert metadata["html"] == {"title": "Café", "metas": [{"name": "a", "content": "b"}], "links": [{"tag": "a", "url": "/x?a=1&b"}]}
+    assert metadata["html"] == {
+        "title": "Café",
+        "metas": [{"name": "a", "content": "b"}],
+        "links": [{"tag": "a", "url": "/x?a=1&b"}],
+    }
 
 
 def test_every_odd_record_has_a_status(spark):

@@ -90,7 +90,8 @@ def _extract_shard(options: ExtractionOptions, shard: pa.Table) -> Sequence:
     pages = [list(map(Block._make, pickle.loads(decompress(packed)))) for packed in shard["blocks"].to_pylist()]
     bounds = bounds_of(list(map(len, pages)))
     common, template = _repeated_blocks([block for page in pages for block in page], bounds, options)
-    results = [_main_text(page, common[start:end], template[start:end]) for page, start, end in zip(pages, bounds, bounds[1:])]
+    spans = map(slice, bounds, bounds[1:])
+    results = [_main_text(page, common[span], template[span]) for page, span in zip(pages, spans)]
     return [shard["page_id"].combine_chunks(), shard["url"].combine_chunks(), *zip(*results)]
 
 

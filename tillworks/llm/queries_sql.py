@@ -32,7 +32,9 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 
 BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark),
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark
+),
 wanted AS (
     SELECT item_id, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
     FROM items WHERE n > 0

@@ -151,7 +151,8 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, in
         "context long, parent long, depth int, count long",
         WIDE_SLICE_BYTES,
     )
-    contexts = checkpointed(reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count")), "contexts")
+    summed = reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
+    contexts = checkpointed(summed, "contexts")
     tokens = contexts.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     frequent = contexts.where((F.col("depth") > 0) & (F.col("count") >= max(share * tokens, 1))).drop("count")
     return ContextTree.of(*(column.to_numpy() for column in frequent.toArrow().columns)), tokens

@@ -146,7 +146,8 @@ def _well_formed(column: pa.Array) -> pa.Array:
     try:
         column.validate(full=True)
     except pa.ArrowInvalid:
-        return pa.array([raw and raw.decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()], column.type)
+        repaired = [raw and raw.decode(errors="replace") for raw in column.cast(pa.binary()).to_pylist()]
+        return pa.array(repaired, column.type)
     return column
 
 

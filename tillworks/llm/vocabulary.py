@@ -17,7 +17,11 @@ from tokenizers import Tokenizer
 from tillworks.llm.arrays import KeyIndex, as_lists, bounds_of, mix
 from tillworks.llm.lexicon import joined
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _NO_MERGE = np.iinfo(np.int32).max
 # Pieces up to this many bytes are merged side by side in a matrix, and longer ones each with a heap.
 _SHORT_PIECE = 48

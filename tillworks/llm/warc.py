@@ -64,7 +64,8 @@ def derive(records: DataFrame) -> DataFrame:
     Repeated records give repeated derivatives with the same ids.
     """
     source = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-    derived = annotate(records, [source], _derive_all, _OUTCOME).withColumn("derivatives", F.explode_outer("derivatives"))
+    derived = annotate(records, [source], _derive_all, _OUTCOME)
+    derived = derived.withColumn("derivatives", F.explode_outer("derivatives"))
     names = derived.schema["derivatives"].dataType.names
     return derived.withColumns({name: F.col("derivatives")[name] for name in names}).drop("derivatives")
 
