@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.relational import running_total, with_ranges
+from tillworks.operators.relational import RANGE, with_ranges
 from tillworks.scratch import materialize
 
 SALE_MEASURES = (
@@ -136,15 +136,25 @@ def _moments(values: DataFrame, *more: str) -> DataFrame:
 
 
 def _medians(values: DataFrame) -> DataFrame:
-    """Exact medians of columns of any length, from a distributed running count of their values."""
-    counts = materialize(values.groupBy("column_name", "value").count(), "value-counts")
-    sizes = counts.groupBy("column_name").agg(F.sum("count").alias("n"))
-    ranked = running_total(
-        with_ranges(counts, "value"), "value", "last_rank", group=["column_name"], weight="count"
+    """Exact medians of columns of any length. Only the range of values that holds one is ranked."""
+    counts = with_ranges(materialize(values.groupBy("column_name", "value").count(), "value-counts"), "value")
+    is_middle = "last_rank >= (n + 1) div 2 AND last_rank - count <= n div 2"
+    middles = (
+        counts.groupBy("column_name", RANGE)
+        .agg(F.sum("count").alias("count"))
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY column_name) AS n",
+            f"sum(count) OVER (PARTITION BY column_name ORDER BY {RANGE}) AS last_rank",
+        )
+        .where(is_middle)
+        .selectExpr("column_name", RANGE, "n", "last_rank - count AS below")
     )
+    # There are at most two such ranges per column.
     return (
-        ranked.join(sizes, "column_name")
-        .where("last_rank >= (n + 1) div 2 AND last_rank - count <= n div 2")
+        counts.join(F.broadcast(middles), ["column_name", RANGE])
+        .selectExpr("*", f"below + sum(count) OVER (PARTITION BY column_name, {RANGE} ORDER BY value) AS last_rank")
+        .where(is_middle)
         .groupBy("column_name")
         .agg(F.avg("value").alias("median_value"))
     )
