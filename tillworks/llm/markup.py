@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -17,6 +17,7 @@ _INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small
     span strike strong sub sup time tt u var wbr""".split()
 )
+_PARAGRAPHS = set("h1 h2 h3 h4 h5 h6 p".split())
 _CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
 _REFERRING = set("a area base form iframe img link meta script".split())
 
@@ -59,12 +60,6 @@ class Block(NamedTuple):
     mostly_links: bool
 
 
-class _Element(NamedTuple):
-    tag: str
-    place: int
-    container: int
-
-
 class Page:
     """A parsed page: its `title`, its visible `blocks`, and the raw attributes of its `references`."""
 
@@ -72,8 +67,9 @@ class Page:
         self.title = ""
         self.blocks: list[Block] = []
         self.references: list[tuple[str, str]] = []
-        self._open = [_Element("", UNMARKED, 0)]
-        self._depths: Counter[str] = Counter()
+        # The tag, place and container of each open element, and how many of each tag there are.
+        self._open = [("", UNMARKED, 0)]
+        self._depths: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_length = 0
 
@@ -100,47 +96,50 @@ class Page:
                 self.title = " ".join(unescape(html[at : end.start()]).split())
             return end.end()
 
-        if tag not in _INLINE:
+        is_block = tag not in _INLINE
+        if is_block and self._pieces:
             self._end_block()
         if tag in _VOID or tag == "svg" and attributes.endswith("/"):
             return at
-        if tag not in _INLINE and _PLACE_OF_KIND.get(tag) != HIDDEN:
+        if is_block and self._depths["p"] and _PLACE_OF_KIND.get(tag) != HIDDEN:
             self._end("p")
-        if tag == "a" or tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
+        if self._depths[tag] and (tag == "a" or tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag):
             self._end(tag)
 
-        parent = self._open[-1]
-        place = _place(tag, attributes, parent.place)
-        if tag in _INLINE and place != parent.place:
-            self._end_block()
-        contains = tag not in _INLINE and tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6")
-        self._open.append(_Element(tag, place, at if contains else parent.container))
+        _, place, container = self._open[-1]
+        if tag in _PLACE_OF_KIND or attributes and _PLACING_ATTRIBUTE.search(attributes):
+            around, place = place, _place(tag, parse_attributes(attributes), place)
+            if place != around:
+                self._end_block()
+        self._open.append((tag, place, at if is_block and tag not in _PARAGRAPHS else container))
         self._depths[tag] += 1
         return at
 
     def _end(self, tag: str) -> None:
         """Close the innermost element of this tag, if there is one, and all that are open inside it."""
-        if tag not in _INLINE:
+        if self._pieces and tag not in _INLINE:
             self._end_block()
-        while self._depths.get(tag):
-            element = self._open[-1]
-            if element.place != self._open[-2].place:
+        closed = None
+        while closed != tag and self._depths[tag]:
+            closed, place, _ = self._open[-1]
+            if self._pieces and place != self._open[-2][1]:
                 self._end_block()
-            self._depths[self._open.pop().tag] -= 1
-            if element.tag == tag:
-                break
+            self._open.pop()
+            self._depths[closed] -= 1
 
     def _add_text(self, text: str) -> None:
         self._pieces.append(unescape(text))
-        if self._depths.get("a"):
+        if self._depths["a"]:
             self._link_length += len(text.strip())
 
     def _end_block(self) -> None:
-        if self._pieces:
-            text, (_, place, container) = " ".join("".join(self._pieces).split()), self._open[-1]
-            if text and place != HIDDEN:
-                self.blocks.append(Block(text, place, container, 2 * self._link_length > len(text)))
-            self._pieces, self._link_length = [], 0
+        text, (_, place, container) = "".join(self._pieces).strip(), self._open[-1]
+        if text and place != HIDDEN:
+            # The space is the only printable white space, so most text needn't be split into words.
+            if "  " in text or not text.isprintable():
+                text = " ".join(text.split())
+            self.blocks.append(Block(text, place, container, 2 * self._link_length > len(text)))
+        self._pieces, self._link_length = [], 0
 
 
 def parse_attributes(attributes: str) -> dict[str, str]:
@@ -149,9 +148,8 @@ def parse_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
 
 
-def _place(tag: str, attributes: str, around: int) -> int:
-    named = parse_attributes(attributes) if attributes and _PLACING_ATTRIBUTE.search(attributes) else {}
-    if not named and tag not in _PLACE_OF_KIND or tag in ("html", "body"):
+def _place(tag: str, named: dict[str, str], around: int) -> int:
+    if tag in ("html", "body"):
         return around
     if "hidden" in named or _INVISIBLE_STYLE.search(named.get("style", "")):
         return HIDDEN
