@@ -1,69 +1,65 @@
-"""The results of the corpus queries in DuckDB's SQL, where SQL can state them. These compare all pairs."""
+"""The results of the corpus queries in DuckDB's SQL, where SQL can state them, by brute force."""
+
+_LOWER = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SPACED = r"[^\x20\x09-\x0D]+"
+_ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _places(table: str, key: str, pattern: str, reach: int) -> str:
+    """One row per word: its `place` from 0, its text's `n_words`, and up to `reach` words `onward`."""
+    return f"""(
+    SELECT {key}, place, n_words,
+           list(word) OVER (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING)
+               AS onward
+    FROM (SELECT {key}, number, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM (SELECT {key}, row_number() OVER () AS number, regexp_extract_all({_LOWER}, '{pattern}') AS words
+                FROM {table})))"""
 
-_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-_SPACED_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+')"
-_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 DUPLICATE_GROUPS = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
-shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM texts WHERE len(words) > 0
-),
-sizes AS (SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, array_to_string(onward, ' ') AS shingle
+    FROM {_places("documents", "doc_id", _SPACED, 5)} WHERE len(onward) = 5 OR place = 0),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 pairs AS (
     SELECT a.doc_id, b.doc_id AS other_id, count(*) AS common
-    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
-),
-links AS (
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL),
+links AS MATERIALIZED (
     SELECT p.doc_id, other_id
     FROM pairs p JOIN sizes a ON a.doc_id = p.doc_id JOIN sizes b ON b.doc_id = other_id
-    WHERE 100 * common >= 80 * (a.size + b.size - common)
-),
+    WHERE 100 * common >= 80 * (a.size + b.size - common)),
 reached(doc_id, other_id) AS (
-    SELECT doc_id, doc_id FROM texts
-    UNION SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.other_id
-)
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT r.doc_id, l.other_id FROM reached r JOIN links l ON l.doc_id = r.other_id)
 SELECT doc_id, size AS n_shingles, min(other_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
-"""
+       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
+
+_COUNTED = f"""
+places AS MATERIALIZED (FROM {_places("documents", "doc_id", _ALPHANUMERIC, 13)}),
+counted AS (SELECT doc_id, count(place) AS n_words FROM documents LEFT JOIN places USING (doc_id) GROUP BY 1)"""
 
 BENCHMARK_CONTAMINATION = f"""
-WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (
-    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS n FROM benchmark
-),
-wanted AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM items WHERE n > 0
-),
+WITH {_COUNTED},
+windows AS (
+    SELECT item_id::varchar AS item_id, onward AS words, len(onward) AS n
+    FROM {_places("benchmark", "item_id", _ALPHANUMERIC, 13)} WHERE len(onward) = 13 OR place = 0),
 present AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM texts JOIN (SELECT DISTINCT n FROM items WHERE n > 0) ON n <= len(words)
-),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + n)) AS word FROM present JOIN wanted USING (phrase))
-SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
-    n_hit > 0 AND 20 * n_hit >= any_value(n_words) AS contaminated
-FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
-"""
+    SELECT doc_id, place, onward[:n] AS words FROM places JOIN (SELECT DISTINCT n FROM windows) ON n <= len(onward)),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + n)) AS word FROM present JOIN windows USING (words))
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM counted LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
 
 BASE_LICENSE_NOTICES = f"""
-WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-places AS (
-    SELECT doc_id, unnest(range(len(words))) AS word, unnest([
-        CASE WHEN words[i:i + 3] = ['under', 'the', 'mit', 'license'] THEN 'mit'
-             WHEN words[i:i + 3] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
-             WHEN words[i:i + 2] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END
-        FOR i IN range(1, len(words) + 1)
-    ]) AS label
-    FROM texts
-)
-SELECT doc_id, n_words, count(label) AS n_base, min(word) AS first_word, max(word) AS last_word,
-    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM (SELECT doc_id, len(words) AS n_words FROM texts)
-LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id, n_words
-"""
+WITH {_COUNTED},
+notices AS (
+    SELECT doc_id, place,
+           CASE WHEN onward[:4] = ['under', 'the', 'mit', 'license'] THEN 'mit'
+                WHEN onward[:4] = ['apache', 'license', 'version', '2'] THEN 'apache-2'
+                WHEN onward[:3] = ['cc', 'by', 'nc'] THEN 'cc-by-nc' END AS label
+    FROM places WHERE label IS NOT NULL)
+SELECT doc_id, n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM counted LEFT JOIN notices USING (doc_id) GROUP BY doc_id, n_words"""
