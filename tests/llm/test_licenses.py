@@ -1,3 +1,5 @@
+"""Apart from the sample tables, the notices and tags are made up for the tests."""
+
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents

@@ -1,3 +1,5 @@
+"""Apart from the sample tables, the pages and their broken markup are made up for the tests."""
+
 import html
 import re
 

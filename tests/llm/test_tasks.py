@@ -18,7 +18,8 @@ def test_a_scan_reads_two_columns_once_and_shuffles_nothing(spark, tiny_tables,
 
 
 def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark):
-    texts = spark.sql(r"SELECT explode(array(string(X'61FF62'), 'a�b', '', NULL)) AS text")
+    # The first text is broken on purpose, and the second has U+FFFD in its place.
+    texts = spark.sql("SELECT explode(array(string(X'61FF62'), string(X'61EFBFBD62'), '', NULL)) AS text")
     assert tuples(with_fingerprint(texts).groupBy("fingerprint").count(), "count") == [(2,), (2,)]
 
 

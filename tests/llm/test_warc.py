@@ -1,3 +1,5 @@
+"""The records and archives here, damaged ones included, are made up for the tests."""
+
 import base64
 import gzip
 import hashlib
@@ -82,7 +84,7 @@ def test_every_odd_record_has_a_status(spark):
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "a member per record"])
-def test_archives_go_round_through_files(spark, tmp_path, pack):
+def test_archives_are_read_and_written_without_loss(spark, tmp_path, pack):
     sources = [response(at, b"WARC/1.0\r\n\r\ntext %d" % at, "Content-Type: text/plain") for at in range(5)]
     (tmp_path / "crawl.warc").write_bytes(b"".join(pack(source + b"\r\n\r\nstray line\n") for source in sources))
     records = warc.read_records(spark, str(tmp_path / "crawl.warc"))

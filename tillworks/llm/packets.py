@@ -2,7 +2,7 @@
 
 A task deals its records into buckets by a hash, and sends each bucket's share as one row of packed
 columns. Spark shuffles and groups those rows as usual. The number of buckets grows with the data, and
-keys that would overfill a bucket are found first (`survey_keys`) and kept out, so a bucket's size is
+keys that would overfill a bucket are found first (`take_census`) and kept out, so a bucket's size is
 bounded whatever the corpus holds.
 """
 
@@ -76,7 +76,7 @@ def bucket_count(spark: SparkSession, records: int) -> int:
 
 
 @dataclass(frozen=True)
-class KeySurvey:
+class KeyCensus:
     """The most frequent keys of a corpus with a lower bound of their counts, and the count of all."""
 
     hot: KeyIndex
@@ -84,7 +84,7 @@ class KeySurvey:
     total: int
 
 
-def survey_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> KeySurvey:
+def take_census(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> KeyCensus:
     """Count the 64-bit keys that `keys_of` takes from all texts, and fetch up to `MAX_HOT_KEYS`.
 
     Any other key has at most 1 / `MAX_HOT_KEYS` of the total, plus a few per slice.
@@ -109,7 +109,7 @@ def survey_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
     keys, counts = (column.to_numpy() for column in top.drop_null().columns)
     order = np.argsort(keys.view(np.uint64))
     total = pc.max(top["count"]).as_py() or 0
-    return KeySurvey(KeyIndex.of(keys.view(np.uint64)[order]), counts[order], total)
+    return KeyCensus(KeyIndex.of(keys.view(np.uint64)[order]), counts[order], total)
 
 
 def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

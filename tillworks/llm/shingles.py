@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from tillworks.llm.arrays import GOLDEN, as_lists, bounds_of, mix, owners_of, positions_of, run_bounds, tally
 from tillworks.llm.packets import (
     PACKETS,
-    KeySurvey,
+    KeyCensus,
     Packets,
     Records,
     bucket_count,
     per_bucket,
-    survey_keys,
+    take_census,
     together,
 )
 from tillworks.llm.tasks import WIDE_SLICE_BYTES, scan, whole_text
@@ -44,9 +44,9 @@ def shared_shingles(documents: DataFrame, width: int, min_percent: int) -> DataF
     The most frequent are known beforehand and go straight to their documents.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
-    survey = survey_keys(texts.drop("doc_id"), lambda piece: shingles_of(piece, width)[1])
-    buckets = bucket_count(documents.sparkSession, survey.total)
-    posted = scan(texts, partial(_post, survey, width, buckets), PACKETS, WIDE_SLICE_BYTES)
+    census = take_census(texts.drop("doc_id"), lambda piece: shingles_of(piece, width)[1])
+    buckets = bucket_count(documents.sparkSession, census.total)
+    posted = scan(texts, partial(_post, census, width, buckets), PACKETS, WIDE_SLICE_BYTES)
     counted = per_bucket(posted, partial(_keep_shared, buckets), PACKETS)
     return per_bucket(counted, partial(_gather, min_percent), "doc_id long, n_shingles long, tokens array<long>")
 
@@ -67,13 +67,13 @@ def shingles_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners[distinct], shingles[distinct]
 
 
-def _post(survey: KeySurvey, width: int, buckets: int, doc_ids: pa.Array, texts: pa.Array) -> Packets:
+def _post(census: KeyCensus, width: int, buckets: int, doc_ids: pa.Array, texts: pa.Array) -> Packets:
     owners, shingles = shingles_of(texts, width)
-    ids, places = doc_ids.to_numpy(), survey.hot.find(shingles)
+    ids, places = doc_ids.to_numpy(), census.hot.find(shingles)
     hot = places >= 0
     return together(
         _SIZES.pack(buckets, ids, np.bincount(owners, minlength=len(ids))),
-        _TOKENS.pack(buckets, ids[owners[hot]], _tokens(shingles[hot], survey.hot_counts[places[hot]])),
+        _TOKENS.pack(buckets, ids[owners[hot]], _tokens(shingles[hot], census.hot_counts[places[hot]])),
         _POSTINGS.pack(buckets, shingles[~hot], ids[owners[~hot]]),
     )
 

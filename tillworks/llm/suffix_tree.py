@@ -32,7 +32,7 @@ from tillworks.llm.packets import (
     Records,
     bucket_count,
     per_bucket,
-    survey_keys,
+    take_census,
     together,
 )
 from tillworks.llm.tasks import WIDE_SLICE_BYTES, checkpointed, scan, whole_text
@@ -122,12 +122,12 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
     tree, spark = model.tree, documents.sparkSession
-    survey = survey_keys(texts.drop("doc_id"), lambda piece: tree.walk(Tokens.of(piece))[2])
-    hot_keys = spark.createDataFrame(pa.table({"key": survey.hot.keys.view(np.int64)}))
+    census = take_census(texts.drop("doc_id"), lambda piece: tree.walk(Tokens.of(piece))[2])
+    hot_keys = spark.createDataFrame(pa.table({"key": census.hot.keys.view(np.int64)}))
     hot = _Weights.of(*_as_numpy(*model.weights.join(F.broadcast(hot_keys), "key").toArrow().columns))
 
-    buckets = bucket_count(spark, survey.total - int(survey.hot_counts.sum()) + model.weights.count())
-    asked = scan(texts, partial(_ask, tree, survey.hot, hot, buckets), PACKETS, WIDE_SLICE_BYTES)
+    buckets = bucket_count(spark, census.total - int(census.hot_counts.sum()) + model.weights.count())
+    asked = scan(texts, partial(_ask, tree, census.hot, hot, buckets), PACKETS, WIDE_SLICE_BYTES)
     held = model.weights.mapInArrow(partial(_hold, buckets), PACKETS)
     answered = per_bucket(asked.union(held), partial(_answer, buckets), PACKETS)
     sums = per_bucket(answered, _add_sums, "doc_id long, n_tokens long, n_known long, words double, contexts double")
