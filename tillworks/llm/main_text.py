@@ -48,8 +48,9 @@ class ExtractionOptions:
     # The same inside the article.
     template_pages: int = 4
     template_share: float = 0.6
-    # The bytes of HTML per shard of a host, on average.
-    shard_bytes: int = 2 << 20
+    # A host has enough shards for each to stay within both of these, on average.
+    shard_pages: int = 256
+    shard_bytes: int = 8 << 20
 
 
 def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions()) -> DataFrame:
@@ -66,8 +67,7 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
         F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host"),
         whole_text("html").alias("html"),
     )
-    # A page weighs something even when it is empty, which bounds the rows of a shard as well.
-    shards = F.ceil(F.sum(F.octet_length("html") + 64) / options.shard_bytes)
+    shards = F.ceil(F.greatest(F.count("*") / options.shard_pages, F.sum(F.octet_length("html")) / options.shard_bytes))
     large_hosts = checkpointed(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), "hosts")
     sharded = (
         annotate(hosted, [F.col("html")], _pack_blocks, "blocks binary")
