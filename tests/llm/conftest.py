@@ -1,6 +1,8 @@
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import settings
+from tillworks.llm.tasks import WIDE_SLICE_SETTING
 
 _ITEM = prose("item", 30)
 _BENCHMARK = [
@@ -24,6 +26,13 @@ _PLANTED = [
 ]
 
 
+@pytest.fixture
+def narrow_slices(spark):
+    """As on a large corpus: many slices and buckets, and most shared keys too rare in a slice to be hot."""
+    with settings(spark, {WIDE_SLICE_SETTING: "1500", "spark.sql.execution.arrow.maxBytesPerBatch": "1m"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory) -> str:
     """Tables with odd rows, planted passages, and further columns whose names the operators use too."""

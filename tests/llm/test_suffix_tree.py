@@ -66,7 +66,7 @@ def chatter(seed):
     return " ".join(chance.choices(phrases, k=chance.randrange(40)))
 
 
-def test_scores_are_those_of_the_plain_model(spark):
+def test_scores_are_those_of_the_plain_model(spark, narrow_slices):
     options, rows = TreeOptions(min_context_share=1e-3), [*((at, chatter(at)) for at in range(300)), *ODD_ROWS[:-1]]
     training, scored = rows[60:], [*rows, ODD_ROWS[-1]]
     plain = PlainTree([text for _, text, *_ in training], options)

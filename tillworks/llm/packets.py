@@ -4,6 +4,9 @@ A task deals its records into buckets by a hash, and sends each bucket's share a
 columns. Spark shuffles and groups those rows as usual. The number of buckets grows with the data, and
 keys that would overfill a bucket are found first (`take_census`) and kept out, so a bucket's size is
 bounded whatever the corpus holds.
+
+The more buckets there are, the fewer records share a row. Beyond a terabyte of text, raise
+`tasks.WIDE_SLICE_SETTING`: it widens both slices and buckets, so that packets grow with its square.
 """
 
 from __future__ import annotations
@@ -19,15 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import KeyIndex, as_lists, bucket_of, mix, run_bounds, tally
-from tillworks.llm.tasks import WIDE_SLICE_BYTES, per_group, scan
+from tillworks.llm.tasks import per_group, wide_scan, wide_slice_bytes
 from tillworks.session import parallelism
 
 PACKETS = "bucket int, kind string, columns array<binary>"
 
-RECORDS_PER_BUCKET = 1 << 20
 MAX_HOT_KEYS = 1 << 18
 # A key that no slice holds this often is too rare to weigh on a bucket.
 _MIN_HOT_COUNT = 4
+_SLICE_BYTES_PER_RECORD = 4
 
 Packets = list[pa.Array]
 
@@ -72,7 +75,8 @@ def per_bucket(packets: DataFrame, step: Callable[[pa.Table], Sequence], fields:
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
-    return max(math.ceil(records / RECORDS_PER_BUCKET), parallelism(spark))
+    """Enough buckets for each to take about as much memory as a wide slice of text does."""
+    return max(math.ceil(records * _SLICE_BYTES_PER_RECORD / wide_slice_bytes(spark)), parallelism(spark))
 
 
 @dataclass(frozen=True)
@@ -99,7 +103,7 @@ def take_census(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
         return named, np.append(counts[often], len(keys))
 
     top = (
-        scan(texts, count, "key long, count long", WIDE_SLICE_BYTES)
+        wide_scan(texts, count, "key long, count long")
         .groupBy("key")
         .agg(F.sum("count").alias("count"))
         .orderBy(F.desc("count"), "key")

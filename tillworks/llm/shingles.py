@@ -27,7 +27,7 @@ from tillworks.llm.packets import (
     take_census,
     together,
 )
-from tillworks.llm.tasks import WIDE_SLICE_BYTES, scan, whole_text
+from tillworks.llm.tasks import whole_text, wide_scan
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
 
 _HASH_BITS = 57
@@ -46,7 +46,7 @@ def shared_shingles(documents: DataFrame, width: int, min_percent: int) -> DataF
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
     census = take_census(texts.drop("doc_id"), lambda piece: shingles_of(piece, width)[1])
     buckets = bucket_count(documents.sparkSession, census.total)
-    posted = scan(texts, partial(_post, census, width, buckets), PACKETS, WIDE_SLICE_BYTES)
+    posted = wide_scan(texts, partial(_post, census, width, buckets), PACKETS)
     counted = per_bucket(posted, partial(_keep_shared, buckets), PACKETS)
     return per_bucket(counted, partial(_gather, min_percent), "doc_id long, n_shingles long, tokens array<long>")
 

@@ -35,7 +35,7 @@ from tillworks.llm.packets import (
     take_census,
     together,
 )
-from tillworks.llm.tasks import WIDE_SLICE_BYTES, checkpointed, scan, whole_text
+from tillworks.llm.tasks import checkpointed, whole_text, wide_scan
 from tillworks.operators.relational import union_all
 
 _COUNTS = Records("counts", (np.uint64, np.int32, np.int32))
@@ -83,7 +83,7 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
     texts = documents.select(whole_text())
     tree, tokens = _candidates(texts, options)
     buckets = bucket_count(documents.sparkSession, 2 * tokens)
-    counted = scan(texts, partial(_count_next_words, tree, buckets), PACKETS, WIDE_SLICE_BYTES)
+    counted = wide_scan(texts, partial(_count_next_words, tree, buckets), PACKETS)
     counts = checkpointed(per_bucket(counted, partial(_add_counts, tree), "node int, word long, count long"), "counts")
 
     # In the row without a word, `count` is the number of words that follow the node only once.
@@ -127,7 +127,7 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     hot = _Weights.of(*_as_numpy(*model.weights.join(F.broadcast(hot_keys), "key").toArrow().columns))
 
     buckets = bucket_count(spark, census.total - int(census.hot_counts.sum()) + model.weights.count())
-    asked = scan(texts, partial(_ask, tree, census.hot, hot, buckets), PACKETS, WIDE_SLICE_BYTES)
+    asked = wide_scan(texts, partial(_ask, tree, census.hot, hot, buckets), PACKETS)
     held = model.weights.mapInArrow(partial(_hold, buckets), PACKETS)
     answered = per_bucket(asked.union(held), partial(_answer, buckets), PACKETS)
     sums = per_bucket(answered, _add_sums, "doc_id long, n_tokens long, n_known long, words double, contexts double")
@@ -145,11 +145,10 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, in
     over the share are found per depth. Their exact counts decide later.
     """
     share, max_depth = options.min_context_share / 2, options.max_depth
-    reported = scan(
+    reported = wide_scan(
         texts,
         lambda piece: Tokens.of(piece).frequent_contexts(share, max_depth),
         "context long, parent long, depth int, count long",
-        WIDE_SLICE_BYTES,
     )
     summed = reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
     contexts = checkpointed(summed, "contexts")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,7 @@ Step = Callable[..., Sequence]
 SLICE_BYTES = 1 << 19
 # Steps that count or look up distinct values save more, the more they see at once.
 WIDE_SLICE_BYTES = 1 << 22
+WIDE_SLICE_SETTING = "spark.tillworks.wideSliceBytes"
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -77,6 +78,15 @@ def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], S
     return rows.groupBy(*keys).applyInArrow(run, fields)
 
 
+def wide_scan(rows: DataFrame, step: Step, fields: str) -> DataFrame:
+    return scan(rows, step, fields, wide_slice_bytes(rows.sparkSession))
+
+
+def wide_slice_bytes(spark: SparkSession) -> int:
+    """The text that a counting step sees at once. Its worker needs about sixty times that in memory."""
+    return int(spark.conf.get(WIDE_SLICE_SETTING, str(WIDE_SLICE_BYTES)))
+
+
 def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
     """The batches' columns in slices of whole rows. Only its last row takes a slice beyond the size."""
     for batch in batches:
@@ -90,7 +100,7 @@ def with_small_batches(rows: DataFrame) -> DataFrame:
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, WIDE_SLICE_BYTES - SLICE_BYTES)
+        settings.set(_BATCH_BYTES, wide_slice_bytes(rows.sparkSession) * 7 // 8)
     return rows
 
 
