@@ -6,7 +6,7 @@ import heapq
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -38,8 +38,10 @@ class Vocabulary:
     byte_ids: np.ndarray
     end_ids: np.ndarray
     pairs: KeyIndex
-    # The rank of each of the pairs, followed by `_NO_MERGE`; and the id that each rank's merge makes.
+    # The rank of each of the pairs, followed by `_NO_MERGE`.
     ranks: np.ndarray
+    # By rank, the two ids that a merge takes and the one that it makes.
+    merges: np.ndarray
     merged_ids: np.ndarray
     special_ids: dict[str, int]
     pattern: str
@@ -64,6 +66,7 @@ class Vocabulary:
             end_ids=np.array([ids[letter + suffix] for letter in _BYTE_LETTERS], np.int32),
             pairs=KeyIndex.of(keys[order]),
             ranks=np.append(order, _NO_MERGE).astype(np.int32),
+            merges=np.stack([lefts, rights]).astype(np.int32),
             merged_ids=made.astype(np.int32),
             special_ids=special_ids,
             pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
@@ -95,7 +98,8 @@ class Vocabulary:
         symbols[bounds[1:] - 1] = self.end_ids[data[bounds[1:] - 1]]
 
         long = np.flatnonzero(lengths > _SHORT_PIECE)
-        merged = [self._merge_long(symbols[bounds[piece] : bounds[piece + 1]]) for piece in long]
+        rank_of = dict(zip(zip(*self.merges.tolist()), count())) if len(long) else {}
+        merged = [self._merge_long(symbols[bounds[piece] : bounds[piece + 1]], rank_of) for piece in long]
         finished, results = [long], [pa.array(merged, pa.list_(pa.int32()))]
         # After a merge, a piece joins those that were one symbol shorter from the start.
         owners, rows = long[:0], np.empty((0, _SHORT_PIECE), np.int32)
@@ -111,27 +115,23 @@ class Vocabulary:
 
     def _merge_once(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which rows have nothing to merge, and the others after their next merge."""
-        count, width = rows.shape
-        ranks = np.full((count, width), _NO_MERGE)
-        ranks[:, :-1] = self._ranks_of(rows[:, :-1].ravel(), rows[:, 1:].ravel()).reshape(count, width - 1)
+        height, width = rows.shape
+        ranks = np.full((height, width), _NO_MERGE)
+        ranks[:, :-1] = self._ranks_of(rows[:, :-1].ravel(), rows[:, 1:].ravel()).reshape(height, width - 1)
         at = ranks.argmin(axis=1)
-        best = ranks[np.arange(count), at]
+        best = ranks[np.arange(height), at]
         done = best == _NO_MERGE
         rows, at = rows[~done], at[~done]
         shorter = np.where(np.arange(width - 1) < at[:, None], rows[:, :-1], rows[:, 1:])
         shorter[np.arange(len(at)), at] = self.merged_ids[best[~done]]
         return done, shorter
 
-    def _merge_long(self, piece: np.ndarray) -> list[int]:
+    def _merge_long(self, piece: np.ndarray, rank_of: dict[tuple, int]) -> list[int]:
         symbols: list[int | None] = [None, *piece.tolist(), None]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        known: dict[tuple, int] = {}
 
         def rank_at(left: int) -> int:
-            pair = symbols[left], symbols[after[left]]
-            if pair not in known:
-                known[pair] = _NO_MERGE if None in pair else int(self._ranks_of(*np.array([pair]).T)[0])
-            return known[pair]
+            return rank_of.get((symbols[left], symbols[after[left]]), _NO_MERGE)
 
         queue = sorted((rank_at(left), left) for left in range(1, len(piece)))
         while queue and queue[0][0] != _NO_MERGE:
