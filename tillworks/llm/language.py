@@ -145,9 +145,12 @@ def identify(documents: DataFrame, model: LanguageModel, min_confidence: float =
 
 def _sample(labelled: DataFrame, options: LanguageOptions) -> DataFrame:
     rows = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["doc_id", "lang"])
-    order = [F.xxhash64("doc_id", F.lit(options.seed)), F.col("doc_id")]
+    lots = rows.selectExpr("doc_id", "lang", f"xxhash64(doc_id, {options.seed}) / pow(2, 64) + 0.5 AS lot")
+    # Only about twice the wanted number of a language's lowest lots go on to be ranked by one task.
+    sizes = checkpointed(lots.groupBy("lang").count(), "language-sizes")
+    lowest = lots.join(sizes, "lang").where(F.expr("lot * count") < 2 * options.documents_per_language + 100)
     drawn = (
-        top_k_per_group(rows.drop("text"), ["lang"], options.documents_per_language, order, "draw")
+        top_k_per_group(lowest, ["lang"], options.documents_per_language, [F.col("lot"), F.col("doc_id")], "draw")
         .orderBy("draw", "lang")
         .limit(options.max_documents)
     )
