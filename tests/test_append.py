@@ -4,10 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import assert_matches_sql, frame, tuples
+from tests.test_parsing import expected_order_cells
 from tillworks import schemas
 from tillworks.jobs.append import OrderLedger
+from tillworks.plans import orders, orders_sql
 from tillworks.sources.csv_files import land_files
+from tillworks.sources.tables import Tables
 
 CELLS = ("row_id", "order_code", "customer_code", "product_code", "sales_amount", "order_date", "quantity", "discount")
 HEADER = "Product ID,Note,Order ID,Customer ID,Sales,Order Date,Quantity,Discount"
@@ -47,3 +50,13 @@ def test_known_codes_keep_their_ids_through_a_stop_and_a_rerun(spark, tmp_path):
         ("C", 4, 1, Decimal("11.19")),
     ]
     assert tuples(ledger.rejects.read(), "file_id", "order_code", "reason") == [(9, "D", "bad_number")]
+
+
+def test_appending_gives_what_normalising_everything_at_once_does(spark, small_tables, tmp_path):
+    tables = Tables(spark, small_tables)
+    cells = [row[1:] for row in tuples(tables.order_extract)]
+    cells += [row[3:] for file in tuples(tables.extract_files) for row in expected_order_cells(*file)]
+    everything = spark.createDataFrame([(at, *row) for at, row in enumerate(cells)], schemas.ddl(schemas.ORDER_EXTRACT))
+    everything.write.parquet(f"{tmp_path}/order_extract.parquet")
+    appended = orders.append_extract_files(spark, small_tables).drop("file_id", "order_code", "product_code")
+    assert_matches_sql(appended, tmp_path, orders_sql.NORMALIZE_ORDERS)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, duck, lines_of, tuples
+from tests.support import assert_matches_sql, assert_same_rows, duck, lines_of, settings, tuples
 from tillworks.jobs import learning
 from tillworks.learning import confidence, factors
 from tillworks.operators import sketches, store_series
@@ -133,6 +133,7 @@ def test_factors_rival_popularity_without_repeating_it(spark, large_tables, tmp_
     offered = {(row.customer_id, row.product_id) for row in found}
     baseline = {(c, p) for c in customers for p in islice((p for p in popular if (c, p) not in training), 5)}
     tested, report = len({c for c, _ in later}), report_of(spark, tmp_path)
+    assert tuples(spark.read.parquet(f"{tmp_path}/options"), "blocks") == [(factors.DEFAULT_FACTORS.blocks,)]
     assert len(offered) == 5 * len(customers) and not offered & training
     hit_rates = [len({c for c, _ in offers & later}) / tested for offers in (offered, baseline)]
     assert list(report) == pytest.approx([tested, *hit_rates])
@@ -140,6 +141,17 @@ def test_factors_rival_popularity_without_repeating_it(spark, large_tables, tmp_
     assert sum(row.product_id in popular[:10] for row in found) < 0.75 * len(found)
 
 
+def test_factors_do_not_depend_on_the_size_of_the_cluster(spark):
+    counts = spark.range(60_000).selectExpr("id div 6 AS customer_id", "id * id % 499 AS product_id", "1 AS times")
+
+    def product_factors(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            model = factors.fit(counts.repartition(partitions), factors.FactorOptions(rank=4, iterations=2))
+            return np.array([features for _, features in tuples(model.products)])
+
+    assert product_factors(2) == pytest.approx(product_factors(24), abs=1e-3)
+
+
 def test_clusters_explain_most_of_the_variance(spark, small_tables, tmp_path):
     found = learning.cluster_customers(Tables(spark, small_tables), str(tmp_path))
     profiles = """

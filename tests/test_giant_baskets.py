@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from datetime import datetime
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -77,6 +78,17 @@ def test_two_hundred_giants_are_not_paired_up(spark):
     assert bundles.frequent_bundles(lines, min_baskets=8, max_size=2).count() == 50_000
 
 
+def test_similar_products_stay_out_of_their_largest_baskets(spark, monkeypatch):
+    """Every product is in 200 baskets with its partner, and in four of 200 larger ones."""
+    couples = spark.range(400_000).selectExpr("id div 2 AS sale_id", "id % 2000 AS product_id")
+    larger = spark.range(8_000).selectExpr("-1 - id div 40", "(id div 40 * 10 + id % 40) % 2000")
+    pairing = Mock(wraps=sketches.co_purchases)
+    monkeypatch.setattr(sketches, "co_purchases", pairing)
+    similar = sketches.similar_products(couples.union(larger))
+    assert tuples(similar) == [(at, at + 1, 204, 204, 1) for at in range(0, 2_000, 2)]
+    assert pairing.call_args.args[0].where("sale_id < 0").isEmpty()
+
+
 def test_bundles_that_giants_alone_make_frequent_are_found(spark):
     chance = random.Random(2)
     listed = {sale: chance.sample(range(40), 3) for sale in range(60)}

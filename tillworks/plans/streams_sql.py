@@ -172,6 +172,57 @@ SELECT product_id, count(*) AS times_recommended, avg(score) AS avg_score, max(s
        max(msg_time) AS last_published
 FROM scored WHERE product_id IS NOT NULL GROUP BY 1"""
 
+_SENT_LABELS = ", ".join(
+    f"if(json_type(e -> '{name}') = 'VARCHAR', e ->> '{name}', NULL) AS {name}"
+    for name in ("product_name", "name", "category")
+)
+
+LIVE_FEED_ANALYSIS = f"""
+WITH {_PUBLISHED},
+documents AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC, created_at DESC, sale_id)
+                  AS place
+    FROM (FROM published UNION ALL BY NAME FROM reco_documents)),
+scoped AS (SELECT *, unnest(if(place <= 50, ['feed', 'all'], ['all'])) AS scope FROM documents),
+fields AS (
+    SELECT scope, place, position, {as_id("(e -> 'product_id')::varchar")} AS product_id, {_SENT_LABELS},
+           [{converted("(e -> 'relevancia')::varchar", "double")},
+            {converted("(e -> 'score')::varchar", "double")}] AS scores
+    FROM (SELECT scope, place, unnest(sent) AS e, generate_subscripts(sent, 1) AS position
+          FROM (SELECT *, json_extract(body, '$.recommendations[*]') AS sent FROM scoped))
+    UNION ALL
+    SELECT scope, place, position, e.product_id, e.product_name, e.name, e.category, [e.relevancia, e.score]
+    FROM (SELECT *, unnest(recommendations) AS e, generate_subscripts(recommendations, 1) AS position FROM scoped)),
+entries AS MATERIALIZED (
+    SELECT *, coalesce([each FOR each IN scores IF isfinite(each)][1], 0) AS score,
+           coalesce(nullif(product_name, ''), nullif(name, '')) AS own_name
+    FROM fields),
+figures AS (
+    SELECT scope, 'figures' AS view_name, 1 AS row_position, count(score) AS entry_count,
+           count(DISTINCT place) AS document_count, count(DISTINCT product_id) AS distinct_products,
+           avg(score) AS avg_score, min(score) AS low_score, max(score) AS high_score
+    FROM scoped LEFT JOIN entries USING (scope, place) GROUP BY 1),
+bins AS (
+    SELECT scope, unnest(range(1, 21))::int AS bin, low_score AS low, (high_score - low_score) / 20 AS width
+    FROM figures WHERE entry_count > 0),
+leaders AS (
+    SELECT *, count(*) OVER product AS entry_count FROM entries WHERE product_id IS NOT NULL
+    WINDOW product AS (PARTITION BY scope, product_id)
+    QUALIFY row_number() OVER (product ORDER BY place, position) = 1)
+FROM figures
+UNION ALL BY NAME
+SELECT scope, 'histogram' AS view_name, bin AS row_position,
+       count(*) FILTER (bin = least(coalesce(floor((score - low) / nullif(width, 0) + 1e-9), 0) + 1, 20))
+           AS entry_count,
+       low + (bin - 1) * width AS low_score, low + bin * width AS high_score
+FROM bins JOIN entries USING (scope) GROUP BY scope, bin, low, width
+UNION ALL BY NAME
+SELECT scope, 'top' AS view_name, entry_count, product_id,
+       row_number() OVER (PARTITION BY scope ORDER BY entry_count DESC, product_id)::int AS row_position,
+       coalesce(own_name, p.name, 'Producto #' || product_id) AS product_name,
+       coalesce(nullif(leaders.category, ''), if(own_name IS NULL, p.category, NULL), 'Sin categoría') AS category
+FROM leaders LEFT JOIN erp_products p USING (product_id) QUALIFY row_position <= 20"""
+
 DIMENSION_HISTORY = f"""
 WITH {DECODED}
 SELECT entity, entity_id, version, valid_from, valid_to, changed_columns, category, unit_price, stock, segment, city
