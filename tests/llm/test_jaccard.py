@@ -1,5 +1,6 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -51,11 +52,31 @@ def tangled_corpus():
     ],
     ids=["boundary by cost", "only subsets", "another similarity"],
 )
-def test_links_and_components_are_those_of_all_pairs(spark, options):
+def test_links_and_components_are_those_of_all_pairs(spark, narrow_slices, options):
     rows = tangled_corpus()
     assert tuples(jaccard.near_duplicates(documents(spark, rows), options)) == all_pairs(rows, options)
 
 
+def test_components_alone_take_fewer_tiles_and_are_the_same(spark, monkeypatch):
+    chance, crowd = random.Random(2), []
+    for at in range(700):
+        words = [f"c{place}" for place in range(300)]
+        for place in chance.sample(range(300), 2):
+            words[place] = f"own{at}"
+        crowd.append((1_000 + at, " ".join(words)))
+    rows, options = tangled_corpus() + crowd, JoinOptions(block_sets=8)
+    search = Mock(wraps=jaccard._search)
+    monkeypatch.setattr(jaccard, "_search", search)
+    found = tuples(jaccard.near_duplicates(documents(spark, rows), options, count_links=False))
+    assert found == [row[:3] for row in all_pairs(rows, options)]
+
+    def crowd_tiles(blocked, pairs, _):
+        return pairs.join(blocked.where("set_id >= 1000"), "block").select("block", "other_block").distinct().count()
+
+    blocks = len(crowd) / options.block_sets
+    assert sum(crowd_tiles(*call.args) for call in search.call_args_list) < blocks * blocks / 8
+
+
 def test_the_sample_documents_group_as_in_sql(spark, small_tables):
     assert_matches_sql(queries.duplicate_groups(spark, small_tables), small_tables, queries_sql.DUPLICATE_GROUPS)
 

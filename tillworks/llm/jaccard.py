@@ -11,6 +11,8 @@
    pairs of blocks that hold candidates, and one task per such tile finds and verifies them. It returns
    only a count of links and a spanning forest, so a group of near copies is spread over many tasks and
    yields rows in proportion to its blocks' sizes.
+5. Counting every link of a group takes a tile for every two of its blocks. Where only the components are
+   wanted, a few tiles per block connect a large group first, and what is connected isn't compared again.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from tillworks.operators.relational import join_back, spread
 
 # The boundaries whose cost is measured. A larger prefix has so many subsets that it always scans.
 _BOUNDARIES = range(1, 13)
+# Up to this many blocks, connecting them first would take as many tiles as comparing them all.
+_FEW_BLOCKS = 2
 
 _SUBSETS = """flatten(transform(
     prefix, (token, at) -> transform(slice(prefix, at + 2, size(prefix)), later -> xxhash64(token, later))
@@ -51,8 +55,8 @@ class JoinOptions:
             raise ValueError("min_percent must be above 50, so that different linked sets share two shingles.")
 
 
-def near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
-    """Per `doc_id`: `n_shingles`, `component_id` and `n_links`, from the whole `text`.
+def near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions(), count_links: bool = True) -> DataFrame:
+    """Per `doc_id`: `n_shingles`, `component_id` and, with `count_links`, `n_links`, from the whole `text`.
 
     A-Z are lower-cased and words are split at ASCII white space. A document's set is its distinct
     shingles, or its whole sequence of words if that is shorter. Two documents link when their
@@ -77,11 +81,12 @@ def near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions())
         ),
         "set-classes",
     )
-    outcomes = _outcomes(classes, _join(classes, options), options.min_percent)
+    outcomes = _outcomes(classes, _join(classes, options, count_links), options.min_percent)
     linked = join_back(linkable.drop("tokens"), outcomes, "digest").selectExpr(
         "doc_id", "n_shingles", "if(n_links > 0, component_id, doc_id) AS component_id", "n_links"
     )
-    return linked.union(sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+    everything = linked.union(sets.where("digest IS NULL").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
+    return everything if count_links else everything.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
@@ -89,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOption
 
     Of rows that share an id one stays, chosen by a hash of its text. Rows without an id all stay.
     """
-    copies = near_duplicates(documents, options).where("doc_id != component_id").select("doc_id")
+    copies = near_duplicates(documents, options, count_links=False).where("doc_id != component_id").select("doc_id")
     kept = (
         boxed(documents.where("doc_id IS NOT NULL"), "doc_id")
         .join(checkpointed(copies, "copies"), "doc_id", "left_anti")
@@ -119,24 +124,31 @@ def choose_boundary(prefixes: DataFrame) -> int:
     return min(zip((cost or 0 for cost in costs), _BOUNDARIES))[1]
 
 
-def _join(classes: DataFrame, options: JoinOptions) -> DataFrame:
+def _join(classes: DataFrame, options: JoinOptions, count_links: bool) -> DataFrame:
     """For each tile and each of its linked sets: `set_id`, its `links` there, and its tree's `root`."""
     prefixes = checkpointed(_prefixes(classes, options.min_percent), "prefixes")
     boundary = choose_boundary(prefixes) if options.boundary is None else options.boundary
-    blocked = checkpointed(
-        _with_blocks(prefixes, options)
-        .select("set_id", "block", "prefix", (F.size("prefix") <= boundary).alias("small"))
-        .join(classes.drop("digest"), "set_id"),
-        "blocks",
+    prefixes = prefixes.withColumns({"small": F.size("prefix") <= boundary, "connected": F.lit(False)})
+    blocked = _blocked(prefixes, classes, options)
+    crowded = blocked.where(F.col("pieces") > _FEW_BLOCKS)
+    if count_links or crowded.isEmpty():
+        return _search(blocked, _all_tiles(blocked), options.min_percent)
+
+    first = _search(crowded, _spanning_tiles(crowded), options.min_percent)
+    components = _components(first)
+    large = components.groupBy("component_id").count().where(F.col("count") > options.block_sets)
+    regrouped = prefixes.join(join_back(components, large, "component_id", "left_semi"), "set_id", "left").withColumns(
+        {"anchor": F.coalesce("component_id", "anchor"), "connected": F.col("component_id").isNotNull()}
     )
-    sides = _tiles(blocked).selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
-    step = partial(tiles.join_tile, min_percent=options.min_percent)
-    found = per_group(spread(sides.join(blocked, "block"), "low", "high"), ["low", "high"], step, tiles.LINKS)
-    return checkpointed(found, "links")
+    blocked = _blocked(regrouped, classes, options)
+    return first.union(_search(blocked, _all_tiles(blocked), options.min_percent))
 
 
 def _prefixes(classes: DataFrame, min_percent: int) -> DataFrame:
-    """Each set's prefix without the tokens that are in no other, if enough are left to overlap."""
+    """Each set's prefix without the tokens that are in no other, if enough are left to overlap.
+
+    Its `anchor` is the token with the longest list, which near copies mostly have in common.
+    """
     needed = f"(size * {min_percent} + 99) div 100"
     entries = classes.selectExpr(
         "set_id",
@@ -156,34 +168,66 @@ def _prefixes(classes: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _with_blocks(prefixes: DataFrame, options: JoinOptions) -> DataFrame:
-    """Sets with the same longest list belong together, in as many blocks as their number and size need."""
+def _blocked(prefixes: DataFrame, classes: DataFrame, options: JoinOptions) -> DataFrame:
+    """Deal the sets of each `anchor` into as many `pieces` as their number and size need, one `block` each."""
     fill = F.greatest(F.count("*") / options.block_sets, F.sum("weight") / options.block_tokens)
-    anchors = prefixes.groupBy("anchor").agg(F.ceil(fill).alias("pieces"))
-    piece = F.pmod(F.xxhash64("set_id"), "pieces")
-    return join_back(prefixes, anchors, "anchor").withColumn("block", F.xxhash64("anchor", piece))
+    anchors = prefixes.groupBy("anchor", "connected").agg(F.ceil(fill).alias("pieces"))
+    dealt = join_back(prefixes, anchors, ["anchor", "connected"]).selectExpr(
+        "*", "pmod(xxhash64(set_id), pieces) AS piece", "xxhash64(anchor, connected, piece) AS block"
+    )
+    return checkpointed(dealt.join(classes.drop("digest"), "set_id"), "blocks")
+
+
+def _all_tiles(blocked: DataFrame) -> DataFrame:
+    """The pairs of blocks in which small sets have a subset in common, or a large set meets any on a list.
 
+    All blocks of a group that is already `connected` are listed as one party, and never meet each other.
+    """
+    sets = blocked.withColumn("party", F.expr("if(connected, xxhash64(anchor), block)"))
+    subsets = sets.where("small").selectExpr(f"explode({_SUBSETS}) AS key", "party", "true AS seeks")
+    lists = sets.selectExpr("explode(prefix) AS key", "party", "NOT small AS seeks")
+    entries = subsets.union(lists).groupBy("key", "party").agg(F.bool_or("seeks").alias("seeks"))
+    seeking = entries.where("seeks").selectExpr("key", "party AS seeker").hint("rebalance")
+    met = join_back(seeking, entries, "key").select("seeker", "party").distinct()
+    blocks = sets.select("party", "block", "connected").distinct()
+    apart = met.join(blocks, "party").where("NOT connected OR seeker != party")
+    return apart.join(blocks.selectExpr("party AS seeker", "block AS other_block"), "seeker")
+
+
+def _spanning_tiles(crowded: DataFrame) -> DataFrame:
+    """Each block with itself, and with one block of each anchor that it lists, so that they form trees."""
+    anchors = crowded.select("anchor", "pieces").distinct()
+    listed = crowded.selectExpr("block", "piece", "explode(prefix) AS anchor").distinct().join(anchors, "anchor")
+    parent = "xxhash64(anchor, false, pmod(piece div 2, pieces))"
+    return listed.selectExpr("block", f"explode(array(block, {parent})) AS other_block")
+
+
+def _search(blocked: DataFrame, pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Send each `block` and `other_block` to one task, which finds their links."""
+    sides = (
+        pairs.selectExpr("least(block, other_block) AS low", "greatest(block, other_block) AS high")
+        .distinct()
+        .selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
+        .join(blocked.select(*tiles.SET_COLUMNS), "block")
+    )
+    step = partial(tiles.join_tile, min_percent=min_percent)
+    return checkpointed(per_group(spread(sides, "low", "high"), ["low", "high"], step, tiles.LINKS), "links")
 
-def _tiles(blocked: DataFrame) -> DataFrame:
-    """The pairs of blocks in which small sets have a subset in common, or a large set meets any on a list."""
-    subsets = blocked.where("small").selectExpr(f"explode({_SUBSETS}) AS key", "block", "true AS seeks")
-    lists = blocked.selectExpr("explode(prefix) AS key", "block", "NOT small AS seeks")
-    entries = subsets.union(lists).groupBy("key", "block").agg(F.bool_or("seeks").alias("seeks"))
-    seeking = entries.where("seeks").selectExpr("key", "block AS seeker").hint("rebalance")
-    met = join_back(seeking, entries, "key")
-    return met.selectExpr("least(seeker, block) AS low", "greatest(seeker, block) AS high").distinct()
+
+def _components(found: DataFrame) -> DataFrame:
+    """Every linked set but the lowest of its component, with that one as `component_id`."""
+    forests = found.where("set_id != root").selectExpr("set_id AS high", "root AS low")
+    return connected_components(forests).toDF("set_id", "component_id")
 
 
 def _outcomes(classes: DataFrame, found: DataFrame, min_percent: int) -> DataFrame:
     """Per `digest`: the links of each of its documents, and their component if there are any."""
-    forests = found.where("set_id != root").selectExpr("set_id AS high", "root AS low")
-    components = connected_components(forests).toDF("set_id", "component_id")
     degrees = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     mutual = f"100L * size(tokens) >= {min_percent} * (2 * size - size(tokens))"
     return (
         classes.selectExpr("digest", "set_id", f"if({mutual}, members - 1, 0) AS inner_links")
         .join(degrees, "set_id", "left")
-        .join(components, "set_id", "left")
+        .join(_components(found), "set_id", "left")
         .selectExpr(
             "digest",
             "coalesce(component_id, set_id) AS component_id",

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 from tillworks.llm.arrays import GOLDEN, bounds_of, mix, positions_of, run_bounds
 
+SET_COLUMNS = ("set_id", "block", "size", "members", "small", "prefix", "tokens")
 LINKS = "set_id long, root long, links long"
 # The number of tokens that the prefixes of linked sets have in common, and so the size of a subset.
 OVERLAP = 2
