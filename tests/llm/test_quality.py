@@ -42,7 +42,35 @@ def test_odd_rows_and_labels_have_defined_results(spark):
     assert tuples(judged.where("log_weight = 0"), "doc_id") == [(-3,), (-2,), (-1,)]
 
 
+def test_abuse_whose_labels_were_not_shown_is_rejected_by_its_wording(spark, large_tables):
+    shown = queries.wording_labels(spark, large_tables).where("doc_id % 3 != 0")
+    judged = quality.classify(queries.read_table(spark, large_tables, "documents"), shown, quality.BY_WORDING)
+    hidden = judged.join(queries.read_table(spark, large_tables, "labels").where("doc_id % 3 = 0"), "doc_id")
+    kept = dict(tuples(hidden.where("quality = 1").groupBy("toxic").agg(F.expr("avg(int(selected))"))))
+    assert kept[0] > 0.99 and kept[1] < 0.25
+
+
+def test_clean_documents_stay_when_there_are_few_labels_of_abuse(spark, small_tables):
+    shown = queries.wording_labels(spark, small_tables).where("doc_id % 3 != 0")
+    judged = quality.classify(queries.read_table(spark, small_tables, "documents"), shown, quality.BY_WORDING)
+    clean = queries.read_table(spark, small_tables, "labels").where("doc_id % 3 = 0 AND quality = 1 AND toxic = 0")
+    assert judged.join(clean, "doc_id").agg(F.expr("avg(int(selected))")).first()[0] > 0.98
+
+
+def test_unseen_forms_of_an_avoided_word_are_rejected_but_not_copies_or_long_texts(spark):
+    # "Grumbol" is an insult made up for this test. Every document inflects it differently.
+    def insulting(at):
+        return f"{prose(at, 40)} Grumbol{at}, {prose(-at, 40)} GRUMBOL{at}s!"
+
+    texts = [(at, prose(at, 80) if at % 5 else insulting(at)) for at in range(200)]
+    harmless = [(1_000 + at, "words that only these copies hold") for at in range(300)] + [(999, prose(999, 50_000))]
+    labels = spark.createDataFrame([(at, at % 5 > 0) for at in range(150)] + [(None, False), (151, None)], LABELS)
+    judged = quality.classify(documents(spark, texts + harmless + ODD_ROWS), labels, quality.BY_WORDING)
+    assert tuples(judged.where("NOT selected"), "doc_id") == [(at,) for at in range(0, 200, 5)]
+
+
+@pytest.mark.parametrize("options", [quality.BY_STYLE, quality.BY_WORDING], ids=["style", "wording"])
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
-def test_without_labels_nothing_is_rejected(spark, rows):
-    judged = quality.classify(documents(spark, rows), spark.createDataFrame([], LABELS))
+def test_without_labels_nothing_is_rejected(spark, rows, options):
+    judged = quality.classify(documents(spark, rows), spark.createDataFrame([], LABELS), options)
     assert tuples(judged, "log_weight", "selected") == [(0, True)] * len(rows)

@@ -4,26 +4,28 @@ This is the method of Xie et al., "Data Selection for Language Models via Import
 NeurIPS 2023. Two bags of hashed n-grams model the target text and the raw corpus. A document's weight is
 the ratio of its probabilities under them, and the k highest of log weight plus Gumbel noise are a
 weighted sample without replacement. The texts are scanned three times and never shuffled.
+
+The default options judge style, to which every word contributes. A few abusive words in good prose are
+lost in that sum, so `BY_WORDING` resamples with models that differ only in what the target avoids.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import GOLDEN, bucket_of, mix, row_sums
+from tillworks.llm.arrays import owners_of, row_sums, run_bounds
+from tillworks.llm.ngrams import STYLE, WORDING, Ngrams
 from tillworks.llm.tasks import annotate, checkpointed, sliced, whole_text, with_small_batches
-from tillworks.llm.words import NOT_WHITE_SPACE, Words
 from tillworks.operators.relational import running_total, with_ranges
 
-# Buckets for words, for pairs of words, and for pairs of word shapes.
-_FAMILY_BUCKETS = (1 << 17, 1 << 16, 1 << 14)
-_FEATURES = sum(_FAMILY_BUCKETS)
 # Log ratios are whole numbers of this unit, so that a weight is the same however a slice is summed.
 _UNIT = 2.0**-20
 _STRATA_PER_FOLD = 8
@@ -42,36 +44,50 @@ class QualityOptions:
     # Losing a good document is as bad as keeping this many poor ones.
     cost_of_loss: float = 3.0
     seed: int = 0
+    ngrams: Ngrams = STYLE
+    # Count an n-gram once per document, and pool all that the target doesn't clearly avoid.
+    avoided_only: bool = False
+    # Take the labelled sample as the raw text, so that only what the labels object to loses weight.
+    within_labels: bool = False
+    # Whatever the labels say, the sample has room for every document from this log weight up.
+    sure_log_weight: float = math.inf
+
+
+BY_STYLE = QualityOptions()
+BY_WORDING = QualityOptions(smoothing=0.5, ngrams=WORDING, avoided_only=True, within_labels=True, sure_log_weight=0)
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
     """For each hashed n-gram, the log of its probability in the target over that in the corpus."""
 
+    ngrams: Ngrams
     log_ratios: np.ndarray
 
     def log_weights(self, texts: pa.Array) -> Sequence:
-        words = Words.split(texts, NOT_WHITE_SPACE, keep_case=True)
-        return [row_sums(self.log_ratios[_features(words)].sum(axis=0), words.bounds) * _UNIT]
+        features, bounds = self.ngrams.of(texts)
+        return [row_sums(self.log_ratios[features].sum(axis=0), bounds) * _UNIT]
 
 
-def fit(
-    documents: DataFrame, is_target: Column, smoothing: float = QualityOptions.smoothing
-) -> ImportanceModel:
+def fit(documents: DataFrame, is_target: Column, options: QualityOptions = BY_STYLE) -> ImportanceModel:
     """Count the n-grams of every `text`, and of those where `is_target`. Without a target, weights are 1."""
     texts = documents.select(whole_text(), F.coalesce(is_target, F.lit(False)))
     counts = (
         with_small_batches(texts)
-        .mapInArrow(_count_features, "feature long, raw long, target long")
+        .mapInArrow(partial(_count_ngrams, options), "feature long, raw long, target long")
         .groupBy("feature")
         .agg(F.sum("raw"), F.sum("target"))
         .toArrow()
     )
     features, raw, target = (column.to_numpy() for column in counts.columns)
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.zeros(_FEATURES, np.int32)
-    log_ratios[features] = np.rint(np.log((target + smoothing) / (expected + smoothing)) / _UNIT)
-    return ImportanceModel(log_ratios)
+    if options.avoided_only:
+        # Sharing one ratio keeps the models normalised, so a long text's chance hits cancel out.
+        pooled = ~_avoided(raw, target, expected)
+        target, expected = (np.where(pooled, counts[pooled].sum(), counts) for counts in (target, expected))
+    log_ratios = np.zeros(options.ngrams.buckets, np.int32)
+    log_ratios[features] = np.rint(np.log((target + options.smoothing) / (expected + options.smoothing)) / _UNIT)
+    return ImportanceModel(options.ngrams, log_ratios)
 
 
 def weigh(documents: DataFrame, model: ImportanceModel, seed: int = 0) -> DataFrame:
@@ -92,9 +108,7 @@ def resample(documents: DataFrame, model: ImportanceModel, k: int, seed: int = 0
     return weighed.withColumn("selected", _among_highest(keys, k))
 
 
-def classify(
-    documents: DataFrame, labels: DataFrame, options: QualityOptions = QualityOptions()
-) -> DataFrame:
+def classify(documents: DataFrame, labels: DataFrame, options: QualityOptions = BY_STYLE) -> DataFrame:
     """`resample` towards the documents that `labels` (`doc_id`, `good`) calls good, and let them choose k.
 
     Adds `log_weight`, `sample_key` and `selected` in place of any columns of those names, and keeps all
@@ -103,8 +117,10 @@ def classify(
     the documents, they give no reason to reject any, and all are selected.
     """
     sample = F.broadcast(_label_sample(labels, options))
-    labelled = documents.select("doc_id", "text").join(sample, "doc_id", "left")
-    model = fit(labelled, F.expr("good AND NOT held_back"), options.smoothing)
+    raw = documents.select("doc_id", "text").join(sample, "doc_id", "left")
+    if options.within_labels:
+        raw = raw.where("NOT held_back")
+    model = fit(raw, F.expr("good AND NOT held_back"), options)
     weighed = weigh(documents, model, options.seed)
     keys = checkpointed(weighed.select("doc_id", "log_weight", "sample_key"), "sample-keys")
     k = _sample_size(keys.join(sample, "doc_id", "left"), options)
@@ -136,11 +152,12 @@ def _sample_size(labelled_keys: DataFrame, options: QualityOptions) -> int:
         .agg(F.count("*"), F.expr("count_if(good AND held_back)"), F.expr("count_if(NOT good)"))
         .collect()
     )
-    _, size, good, poor = np.array(sorted(strata), np.int64).reshape(-1, 4).T
+    stratum, size, good, poor = np.array(sorted(strata), np.int64).reshape(-1, 4).T
     if not (good.any() and poor.any()):
         return int(size.sum())
     cost_of_rejecting = options.cost_of_loss * options.hold_back_one_in * good - poor
-    costs = np.concatenate([[0], np.cumsum(cost_of_rejecting)])
+    doubtful = stratum + 1 <= math.asinh(options.sure_log_weight) * _STRATA_PER_FOLD
+    costs = np.concatenate([[0], np.cumsum(cost_of_rejecting[doubtful])])
     # Of equally good cuts the lowest is taken, which keeps most.
     return int(size[costs.argmin() :].sum())
 
@@ -155,43 +172,31 @@ def _among_highest(keys: DataFrame, k: int) -> Column:
     return F.lit(True) if cut is None else F.col("sample_key") >= -cut
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, target = np.zeros((2, _FEATURES), np.int64)
+def _count_ngrams(options: QualityOptions, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = options.ngrams.buckets
+    raw, target = np.zeros((2, size), np.int64)
     for texts, is_target in sliced(batches):
-        words = Words.split(texts, NOT_WHITE_SPACE, keep_case=True)
-        features = _features(words)
-        in_target = np.repeat(is_target.to_numpy(zero_copy_only=False), words.counts)
-        raw += np.bincount(features.ravel(), minlength=_FEATURES)
-        target += np.bincount(features[:, in_target].ravel(), minlength=_FEATURES)
+        features, bounds = options.ngrams.of(texts)
+        owners = np.broadcast_to(owners_of(bounds), features.shape).ravel()
+        features = features.ravel()
+        if options.avoided_only:
+            pairs = np.sort(owners * size + features)
+            owners, features = np.divmod(pairs[run_bounds(pairs)[:-1]], size)
+        np.add.at(raw, features, 1)
+        np.add.at(target, features[is_target.to_numpy(zero_copy_only=False)[owners]], 1)
     seen = np.flatnonzero(raw)
     yield pa.record_batch({"feature": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def _features(words: Words) -> np.ndarray:
-    """For each family of n-grams, the bucket of the one that ends at each word."""
-    hashes = words.hashes()
-    before = _previous(hashes, words)
-    # A shape is how a word begins and ends, and whether it repeats the one before. Shapes tell
-    # shouting, lists and stutter from prose even where the words are too rare to have been counted.
-    classes = np.frombuffer(words.data.translate(_BYTE_CLASSES), np.uint8)
-    shapes = mix((classes[words.starts].astype(np.int64) << 8 | classes[words.ends - 1]) << 1 | (hashes == before))
-    families = hashes, mix(before * GOLDEN + hashes), mix(_previous(shapes, words) * GOLDEN + shapes)
-    firsts = np.cumsum([0, *_FAMILY_BUCKETS])
-    return np.stack([first + bucket_of(*family) for first, *family in zip(firsts, families, _FAMILY_BUCKETS)])
-
+def _avoided(raw: np.ndarray, target: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The n-grams of which the target has less than half its share, and less than chance explains.
 
-def _previous(values: np.ndarray, words: Words) -> np.ndarray:
-    """The value of the word before in the same text, or 0."""
-    previous = np.roll(values, 1)
-    previous[words.bounds[:-1][words.counts > 0]] = 0
-    return previous
-
-
-def _byte_class(byte: int) -> int:
-    character = chr(byte)
-    if byte > 0x7F or character.islower():
-        return ord("a")
-    return ord("A" if character.isupper() else "0" if character.isdigit() else character)
+    The log of the binomial likelihood ratio has to reach the log of the number of n-grams that were
+    tested, so that about one of them at most passes by luck.
+    """
 
+    def surprise(seen: np.ndarray, due: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-9))
 
-_BYTE_CLASSES = bytes(map(_byte_class, range(256)))
+    evidence = surprise(target, expected) + surprise(raw - target, raw - expected)
+    return (2 * target < expected) & (evidence >= np.log1p(len(raw)))

@@ -30,15 +30,34 @@ def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").selectExpr("doc_id", f"{good} AS good")
 
 
+def wording_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels that call a document good unless it is abusive, however well it is written."""
+    return read_table(spark, folder, "labels").selectExpr("doc_id", "toxic = 0 AS good")
+
+
+def with_quality(documents: DataFrame, folder: str) -> DataFrame:
+    """Resample by wording and by style, and `keep` the documents that both samples select.
+
+    The first adds `wording_log_weight` and `well_worded`, the second `log_weight`, `sample_key`,
+    `selected` and the same as `well_written`. These replace any columns of their names.
+    """
+    spark = documents.sparkSession
+    worded = quality.classify(documents, wording_labels(spark, folder), quality.BY_WORDING)
+    worded = worded.withColumns({"wording_log_weight": F.col("log_weight"), "well_worded": F.col("selected")})
+    judged = quality.classify(worded, quality_labels(spark, folder), quality.BY_STYLE)
+    return judged.withColumns({"well_written": F.col("selected"), "keep": F.expr("selected AND well_worded")})
+
+
 def standard_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
     """The vocabulary of `TOKENIZER_FILE` in the folder, which is `TOKENIZER_DIR` unless it is given."""
     return Vocabulary.load(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's importance weight towards the good ones, and whether resampling selects it."""
-    judged = quality.classify(read_table(spark, folder, "documents"), quality_labels(spark, folder))
-    return judged.select("doc_id", "log_weight", "sample_key", F.col("selected").alias("keep"))
+    """Every document's importance weights towards the good ones, and whether resampling selects it."""
+    return with_quality(read_table(spark, folder, "documents"), folder).select(
+        "doc_id", "log_weight", "sample_key", "keep", "well_written", "well_worded", "wording_log_weight"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +53,19 @@ class Words:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, words, "right") - 1
 
+    @cached_property
+    def _lanes(self) -> np.ndarray:
+        """The eight bytes from each place of `data` on, as one number."""
+        return np.ndarray(len(self.data), "<u8", self.data + bytes(_LANE_BYTES), strides=(1,))
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Every word's first `size` bytes, which are eight at most, as one number."""
+        return self._lanes[self.starts] & _LANE_MASKS[np.minimum(self.ends - self.starts, size)]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken eight bytes at a time over its whole length."""
-        padded = self.data + bytes(_LANE_BYTES)
-        lane_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lengths = self.ends - self.starts
-        totals = mix(lane_at[self.starts] & _LANE_MASKS[np.minimum(lengths, _LANE_BYTES)])
+        lane_at, lengths = self._lanes, self.ends - self.starts
+        totals = mix(self.beginnings(_LANE_BYTES))
 
         long = np.flatnonzero(lengths > _LANE_BYTES)
         lanes = (lengths[long] - 1) // _LANE_BYTES
