@@ -14,8 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.llm import bpe, decontamination, jaccard, language, quality
-from tillworks.llm.queries import quality_labels, read_table, standard_vocabulary
+from tillworks.llm import bpe, decontamination, jaccard, language
+from tillworks.llm.queries import read_table, standard_vocabulary, with_quality
 from tillworks.llm.tasks import boxed, checkpointed
 from tillworks.session import build_session
 
@@ -34,9 +34,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_well_written(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that resampling towards the good ones of `labels` doesn't select."""
-    judged = quality.classify(boxed(docs, "doc_id", "text"), quality_labels(spark, sf_dir))
-    return judged.where("selected").select("row.*")
+    """Drop documents that resampling towards the good ones of `labels` doesn't select: junk and abuse."""
+    return with_quality(boxed(docs, "doc_id", "text"), sf_dir).where("keep").select("row.*")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
