@@ -122,6 +122,14 @@ def test_ranking_matches_brute_force(spark, scorer_for):
     assert_same_rows(scorer.rank(lines_of(spark, listed)).collect(), expected)
 
 
+def test_listed_baskets_with_repeats_and_unknown_products_rank_as_under_a_joined_model(spark):
+    chance = random.Random(5)
+    ids = [-(2**63), 2**63 - 1, *range(5, 20)]
+    votes = [(a, b, chance.choice([0.0, 0.25, 1.0])) for a in ids[:10] for b in chance.sample(ids, 4)]
+    model, lines = model_from(spark, votes), lines_of(spark, random_baskets(6, count=400))
+    assert tuples(BroadcastScorer(model).rank_listed(lines)) == tuples(JoinScorer(model).rank_listed(lines))
+
+
 def test_many_copies_of_a_long_basket_rank_alike(spark, scorer_for):
     model = spark.range(300_000).selectExpr(
         "id div 100 AS product_id", "3000 + id % 100 AS neighbor_id", "(id % 100) / 100 AS similarity"

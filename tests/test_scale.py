@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import settings
-from tillworks.operators import baskets, normalize, relational
+from tillworks.operators import baskets, documents, normalize, relational, scoring
 from tillworks.plans import insights, recommender, sales
+from tillworks.sources.tables import Tables
 
 
 def final_plan(rows):
@@ -70,3 +71,11 @@ def test_a_huge_basket_is_cut_into_bounded_blocks(skewed):
     blocks = baskets.basket_blocks(skewed.toDF("product_id", "sale_id"))
     longest, items = blocks.selectExpr("max(size(products))", "sum(size(products))").first()
     assert longest < 1.25 * baskets.BLOCK_SIZE and items == 60_000
+
+
+def test_scoring_the_history_scans_and_groups_the_lines_once(spark, tiny_tables):
+    tables = Tables(spark, tiny_tables)
+    model = tables.products.selectExpr("product_id", "-1L AS neighbor_id", "0.5D AS similarity")
+    made = documents.recommend_history(tables.sales, tables.lines, tables.products, scoring.Scorer.of(model))
+    plan = final_plan(made)
+    assert len(re.findall(r"FileScan parquet \[[^]]*line_n", plan)) == 1 and "ReusedExchange" in plan
