@@ -82,6 +82,23 @@ def test_scores_are_those_of_the_plain_model(spark, narrow_slices):
     assert_same_rows(suffix_tree.score(clashing, model).collect(), expected)
 
 
+def test_a_context_seen_three_times_counts_in_a_large_corpus(spark):
+    rows = [(0, "a b " * 200_000), *((at, "seldom said") for at in (1, 2, 3))]
+    plain = PlainTree([text for _, text in rows], TreeOptions(min_context_share=0))
+    assert ("seldom",) in plain.retained
+    scores = suffix_tree.score(documents(spark, [(4, "b seldom said")]), suffix_tree.train(documents(spark, rows)))
+    assert_same_rows(scores.collect(), [(4, *plain.scores(["b seldom said"]))])
+
+
+def test_scores_do_not_depend_on_which_nodes_are_broadcast(spark, narrow_slices):
+    options, rows = TreeOptions(broadcast_share=0.05), [(at, chatter(at)) for at in range(200)]
+    plain = PlainTree([text for _, text in rows[40:]], options)
+    model = suffix_tree.train(documents(spark, rows[40:]), options)
+    assert 1 < model.tree.retained.sum() < len(plain.retained) / 2
+    expected = [(doc_id, *plain.scores([text])) for doc_id, text in rows]
+    assert_same_rows(suffix_tree.score(documents(spark, rows), model).collect(), expected)
+
+
 def test_contexts_make_held_out_documents_more_probable(spark, small_tables):
     scores = queries.document_probabilities(spark, small_tables).where("held_out")
     (gain,) = scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()

@@ -1,20 +1,27 @@
-"""The nodes of a probabilistic suffix tree, and the walk from its root to each token's state."""
+"""The frequent nodes of a probabilistic suffix tree, and the walk from its root to each token's state."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from tillworks.llm.arrays import GOLDEN, KeyIndex, mix, owners_of, positions_of, run_bounds
+from tillworks.llm.packets import KeyFilter
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
 
 # The empty context has hash 0, and so comes first among the nodes.
 ROOT = 0
 # The token that ends every text. It also stands for everything before a text's start.
 _BOUNDARY = np.uint64(0xD1B54A32D192ED03)
+# A rare node's back-off is stored as its weight for this word, which no text has.
+BACKOFF = 0x2545F4914F6CDD1D
+
+
+def lengthen(contexts: np.ndarray, older_words: np.ndarray) -> np.ndarray:
+    return mix(contexts * GOLDEN + older_words)
 
 
 @dataclass(frozen=True)
@@ -31,10 +38,13 @@ class Tokens:
         bounds = words.bounds + np.arange(len(words.bounds))
         return cls(np.insert(words.hashes(), words.bounds[1:], _BOUNDARY), bounds, positions_of(bounds))
 
+    def before(self, at: np.ndarray, depth: int) -> np.ndarray:
+        """The words that stand this far before the tokens `at`."""
+        return np.where(self.positions[at] >= depth, self.hashes.take(at - depth, mode="clip"), _BOUNDARY)
+
     def extend(self, contexts: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
         """The contexts of the tokens `at`, made one word older so that they reach this depth."""
-        oldest = np.where(self.positions[at] >= depth, self.hashes.take(at - depth, mode="clip"), _BOUNDARY)
-        return mix(contexts * GOLDEN + oldest)
+        return lengthen(contexts, self.before(at, depth))
 
     def frequent_contexts(self, share: float, max_depth: int) -> Sequence:
         """The hash, parent's hash, depth and count of each context that precedes a share of the tokens."""
@@ -92,3 +102,38 @@ class ContextTree:
             nodes.append(found[reached])
         places, nodes = np.concatenate(places), np.concatenate(nodes)
         return owners_of(tokens.bounds)[places], nodes, tokens.hashes[places] ^ self.contexts[nodes]
+
+    def exits(self, tokens: Tokens, max_depth: int) -> Iterator[list[np.ndarray]]:
+        """Depth by depth, the tokens whose context is the first of theirs that isn't among these nodes.
+
+        Each has that context, its parent's node, its own word, and the older words down to `max_depth`.
+        """
+        at = np.arange(len(tokens.hashes))
+        nodes = np.full(len(at), ROOT, np.int32)
+        for depth in range(1, max_depth + 1):
+            contexts = tokens.extend(self.contexts[nodes], at, depth)
+            found = self.index.find(contexts)
+            leaves = found < 0
+            gone = at[leaves]
+            older = (tokens.before(gone, further) for further in range(depth + 1, max_depth + 1))
+            yield [contexts[leaves], nodes[leaves], tokens.hashes[gone], *older]
+            at, nodes = at[~leaves], found[~leaves]
+
+    def lookups(self, tokens: Tokens, rare: KeyFilter, max_depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text and key of every weight that may apply, and each text's back-offs at these nodes.
+
+        The walk goes on through the contexts that pass as `rare`. One that passes by chance has no weights.
+        """
+        owners, backoffs = owners_of(tokens.bounds), np.zeros(len(tokens.bounds) - 1)
+        at, contexts = np.arange(len(owners)), np.zeros(len(owners), np.uint64)
+        places, keys = [at], [tokens.hashes]
+        for depth in range(1, max_depth + 1):
+            contexts = tokens.extend(contexts, at, depth)
+            nodes = self.index.find(contexts)
+            reached = np.flatnonzero(np.where(nodes >= 0, self.retained[nodes], rare.passes(contexts)))
+            at, contexts, nodes = at[reached], contexts[reached], nodes[reached]
+            here = nodes >= 0
+            backoffs += np.bincount(owners[at[here]], self.log_backoffs[nodes[here]], len(backoffs))
+            places += [at, at[~here]]
+            keys += [tokens.hashes[at] ^ contexts, np.uint64(BACKOFF) ^ contexts[~here]]
+        return owners[np.concatenate(places)], np.concatenate(keys), backoffs

@@ -31,6 +31,8 @@ MAX_HOT_KEYS = 1 << 18
 # A key that no slice holds this often is too rare to weigh on a bucket.
 _MIN_HOT_COUNT = 4
 _SLICE_BYTES_PER_RECORD = 4
+_FILTER_BITS_PER_KEY = 16
+_MAX_FILTER_BITS = 1 << 27
 
 Packets = list[pa.Array]
 
@@ -79,6 +81,35 @@ def bucket_count(spark: SparkSession, records: int) -> int:
     return max(math.ceil(records * _SLICE_BYTES_PER_RECORD / wide_slice_bytes(spark)), parallelism(spark))
 
 
+def pass_count(spark: SparkSession, records: int, most: int) -> int:
+    """In how many passes to shuffle records, so that fewer lie on disk at once but every task has work."""
+    return min(math.ceil(bucket_count(spark, records) / parallelism(spark)), most)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A bitmap of bounded size that lets all of its keys pass, and the more others the fuller it is."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> KeyFilter:
+        """From the evenly spread hashes in the column `key`."""
+        size = min(1 << max(keys.count() * _FILTER_BITS_PER_KEY, 63).bit_length(), _MAX_FILTER_BITS)
+        filled = (
+            keys.groupBy(F.expr(f"shiftright(key & {size - 1}, 6)"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))"))
+            .toArrow()
+        )
+        bits = np.zeros(size // 64, np.int64)
+        bits[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+        return cls(bits)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        slots = keys.view(np.int64) & (64 * len(self.bits) - 1)
+        return (self.bits[slots >> 6] >> (slots & 63) & 1).astype(bool)
+
+
 @dataclass(frozen=True)
 class KeyCensus:
     """The most frequent keys of a corpus with a lower bound of their counts, and the count of all."""

@@ -3,19 +3,20 @@
 The model follows Ron, Singer and Tishby, "The Power of Amnesia", Machine Learning 25, 1996. A node is a
 context of the latest words, and its parent is the same context without the oldest word.
 
-- A context is a candidate if it precedes a fixed share of all tokens, which bounds the number of nodes.
+- A context is a candidate if it precedes two tokens, however large the corpus is.
 - It is retained if its next words diverge enough from its parent's, or if a longer context's do.
 - A node's distribution gives up one count per word to its parent's, and the root adds half a count to
   every word and to one unknown word. A word seen once after a context therefore needs no entry there.
 - A token is scored in the state that is the longest retained suffix of the words before it.
 
-Only the nodes are broadcast. The vocabulary and the next words grow with the corpus and stay in tables.
+Only the frequent nodes are broadcast. The rare ones, the vocabulary and the next words grow with the corpus
+and stay in tables. A context after which no word repeats has its parent's distribution and needs no node.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import KeyIndex, tally
-from tillworks.llm.contexts import ROOT, ContextTree, Tokens
+from tillworks.llm.contexts import BACKOFF, ROOT, ContextTree, Tokens, lengthen
 from tillworks.llm.packets import (
     PACKETS,
+    KeyFilter,
     Packets,
     Records,
     bucket_count,
+    pass_count,
     per_bucket,
     take_census,
     together,
@@ -44,16 +47,22 @@ _WEIGHTS = Records("weights", (np.uint64, np.float64, np.bool_))
 # A document's id, and a part of its tokens, known tokens, word weights and context weights.
 _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 
+# A word's count after a context, beside the context's tokens, distinct words, and words seen once.
+_ENTRIES = "context long, parent long, word long, depth int, count long, total long, words long, singles long"
+_MAX_SCORING_PASSES = 3
+
 
 @dataclass(frozen=True)
 class TreeOptions:
     max_depth: int = 3
-    # A context is a candidate if it precedes this share of the training tokens, and at least two.
-    min_context_share: float = 2e-5
+    # A context is a candidate if it precedes two training tokens. A share on top of that gives a smaller model.
+    min_context_share: float = 0.0
     # The Kullback-Leibler divergence from the parent, in nats, at which a context is retained.
     min_divergence: float = 0.01
     # The counts that a node gives to its parent's distribution on top of one per word.
     prior_counts: float = 20.0
+    # Contexts that precede this share of the tokens are broadcast. It has no effect on the scores.
+    broadcast_share: float = 2e-5
 
 
 @dataclass(frozen=True)
@@ -61,10 +70,13 @@ class SuffixTreeModel:
     """A trained model, in the additive form of a back-off model.
 
     A token's log10 probability is that of an unknown word, plus for every node from the root to its
-    state the node's back-off and the node's `weight` for the token, if `weights` has one.
+    state the node's back-off and the node's `weight` for the token, if `weights` has one. The frequent
+    nodes and their back-offs are in `tree`. All others pass `rare`, and have their back-offs in `weights`.
     """
 
     tree: ContextTree
+    rare: KeyFilter
+    max_depth: int
     weights: DataFrame
     train_tokens: int
     vocabulary: int
@@ -80,34 +92,38 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
     A-Z are lower-cased, and the tokens are the words between ASCII white space and one end. A null text
     is just an end, and repeated rows count each time. Without rows, every token has probability 1.
     """
+    if options.max_depth == 0:
+        return replace(train(documents, replace(options, max_depth=1)), max_depth=0)
     texts = documents.select(whole_text())
-    tree, tokens = _candidates(texts, options)
+    tree, tokens = _frequent_contexts(texts, options)
     buckets = bucket_count(documents.sparkSession, 2 * tokens)
-    counted = wide_scan(texts, partial(_count_next_words, tree, buckets), PACKETS)
-    counts = checkpointed(per_bucket(counted, partial(_add_counts, tree), "node int, word long, count long"), "counts")
-
-    # In the row without a word, `count` is the number of words that follow the node only once.
-    totals = counts.groupBy("node").agg(
-        F.expr("sum(count) AS total"),
-        F.expr("sum(if(word IS NULL, count, 1)) AS words"),
-        F.expr("sum(if(word IS NULL, count, 0)) AS singles"),
+    dealt = wide_scan(texts, partial(_deal_branches, tree, options.max_depth, buckets), PACKETS)
+    rare = checkpointed(per_bucket(dealt, partial(_count_branches, tree, options.max_depth), _ENTRIES), "branches")
+    frequent = _frequent_entries(texts, tree, buckets)
+
+    words = frequent.where("depth = 0")
+    vocabulary = words.count()
+    entries = union_all([frequent.withColumn("rare", F.lit(False)), rare.withColumn("rare", F.lit(True))])
+    candidates = entries.where(F.col("total") >= max(options.min_context_share * tokens, 2))
+    root, *levels = _smoothed(words, candidates, tokens + 0.5 * (vocabulary + 1), options)
+    nodes = union_all(_retained(levels, options.min_divergence))
+
+    rare_nodes = nodes.where("rare")
+    weights = [
+        root.selectExpr("word AS key", "weight", "true AS at_root"),
+        union_all(levels)
+        .join(nodes, "context", "left_semi")
+        .selectExpr("word ^ context AS key", "weight", "false AS at_root"),
+        rare_nodes.selectExpr(f"{BACKOFF}L ^ context AS key", "backoff AS weight", "false AS at_root"),
+    ]
+    return SuffixTreeModel(
+        _pruned(tree, nodes.where("NOT rare")),
+        KeyFilter.of(rare_nodes.selectExpr("context AS key")),
+        options.max_depth,
+        checkpointed(union_all(weights), "weights"),
+        tokens,
+        vocabulary,
     )
-    shape = pa.table({"node": np.arange(len(tree.parents)), "parent": tree.parents, "depth": tree.depths})
-    nodes = checkpointed(
-        totals.join(F.broadcast(documents.sparkSession.createDataFrame(shape)), "node")
-        .where((F.col("total") >= max(options.min_context_share * tokens, 2)) | (F.col("node") == ROOT))
-        .withColumns({"lent": F.col("words") + options.prior_counts, "mass": F.col("total") + options.prior_counts}),
-        "nodes",
-    )
-    vocabulary = nodes.where(F.col("node") == ROOT).agg(F.sum("words")).first()[0] or 0
-    entries = union_all(_smoothed(counts, nodes, tokens + 0.5 * (vocabulary + 1), options.max_depth))
-    tree = _pruned(tree, entries, nodes, options.min_divergence)
-
-    retained = pa.table({"node": np.flatnonzero(tree.retained), "context": tree.contexts[tree.retained].view(np.int64)})
-    weights = entries.join(F.broadcast(documents.sparkSession.createDataFrame(retained)), "node").selectExpr(
-        "word ^ context AS key", "weight", f"node = {ROOT} AS at_root"
-    )
-    return SuffixTreeModel(tree, weights, tokens, vocabulary)
 
 
 def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
@@ -121,30 +137,38 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     bucket that holds its weight, and the answers go on to the document's bucket.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
-    tree, spark = model.tree, documents.sparkSession
-    census = take_census(texts.drop("doc_id"), lambda piece: tree.walk(Tokens.of(piece))[2])
+    spark, lookups = documents.sparkSession, partial(model.tree.lookups, rare=model.rare, max_depth=model.max_depth)
+    census = take_census(texts.drop("doc_id"), lambda piece: lookups(Tokens.of(piece))[1])
     hot_keys = spark.createDataFrame(pa.table({"key": census.hot.keys.view(np.int64)}))
     hot = _Weights.of(*_as_numpy(*model.weights.join(F.broadcast(hot_keys), "key").toArrow().columns))
 
-    buckets = bucket_count(spark, census.total - int(census.hot_counts.sum()) + model.weights.count())
-    asked = wide_scan(texts, partial(_ask, tree, census.hot, hot, buckets), PACKETS)
+    questions = census.total - int(census.hot_counts.sum())
+    passes = pass_count(spark, questions, _MAX_SCORING_PASSES)
+    buckets = bucket_count(spark, questions // passes + model.weights.count())
     held = model.weights.mapInArrow(partial(_hold, buckets), PACKETS)
-    answered = per_bucket(asked.union(held), partial(_answer, buckets), PACKETS)
-    sums = per_bucket(answered, _add_sums, "doc_id long, n_tokens long, n_known long, words double, contexts double")
+
+    def add_up(part: int) -> DataFrame:
+        own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
+        asked = wide_scan(own, partial(_ask, lookups, census.hot, hot, buckets), PACKETS)
+        answered = per_bucket(asked.union(held), partial(_answer, buckets), PACKETS)
+        fields = "doc_id long, n_tokens long, n_known long, words double, contexts double"
+        return checkpointed(per_bucket(answered, _add_sums, fields), "sums")
+
+    sums = union_all(map(add_up, range(passes)))
     base_score = F.col("n_tokens") * model.log_unknown + F.col("words")
     return sums.select(
         "doc_id", "n_tokens", "n_known", base_score.alias("base_score"), (base_score + F.col("contexts")).alias("score")
     )
 
 
-def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, int]:
-    """A tree that holds every context of the required share, and the number of all tokens.
+def _frequent_contexts(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, int]:
+    """A tree that holds every context of the `broadcast_share`, and the number of all tokens.
 
     A slice reports only the contexts that have half that share of its own tokens. What it withholds
     adds up to less than half the share overall, so no frequent context is missed, and no more than two
-    over the share are found per depth. Their exact counts decide later.
+    over the share are found per depth.
     """
-    share, max_depth = options.min_context_share / 2, options.max_depth
+    share, max_depth = options.broadcast_share / 2, options.max_depth
     reported = wide_scan(
         texts,
         lambda piece: Tokens.of(piece).frequent_contexts(share, max_depth),
@@ -157,6 +181,23 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, in
     return ContextTree.of(*(column.to_numpy() for column in frequent.toArrow().columns)), tokens
 
 
+def _frequent_entries(texts: DataFrame, tree: ContextTree, buckets: int) -> DataFrame:
+    """The `_ENTRIES` of the tree's nodes, whose next words are spread over all buckets."""
+    counted = wide_scan(texts, partial(_count_next_words, tree, buckets), PACKETS)
+    counts = checkpointed(per_bucket(counted, partial(_add_counts, tree), "node int, word long, count long"), "counts")
+
+    # In the row without a word, `count` is the number of words that follow the node only once.
+    totals = counts.groupBy("node").agg(
+        F.expr("sum(count) AS total"),
+        F.expr("sum(if(word IS NULL, count, 1)) AS words"),
+        F.expr("sum(if(word IS NULL, count, 0)) AS singles"),
+    )
+    hashes = tree.contexts.view(np.int64)
+    shape = {"node": np.arange(len(hashes)), "context": hashes, "parent": hashes[tree.parents], "depth": tree.depths}
+    nodes = checkpointed(totals.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(shape))), "node"), "nodes")
+    return counts.where("word IS NOT NULL").join(F.broadcast(nodes), "node").drop("node")
+
+
 def _count_next_words(tree: ContextTree, buckets: int, texts: pa.Array) -> Packets:
     _, nodes, keys = tree.walk(Tokens.of(texts))
     places, counts = tally(keys)
@@ -177,14 +218,52 @@ def _add_counts(tree: ContextTree, bucket: pa.Table) -> Sequence:
     )
 
 
-def _smoothed(counts: DataFrame, nodes: DataFrame, root_mass: float, max_depth: int) -> Iterator[DataFrame]:
+def _branch_records(depth: int, max_depth: int) -> Records:
+    """The columns that `ContextTree.exits` gives at this depth."""
+    return Records(f"branches-{depth}", (np.uint64, np.int32, np.uint64, *[np.uint64] * (max_depth - depth)))
+
+
+def _deal_branches(tree: ContextTree, max_depth: int, buckets: int, texts: pa.Array) -> Packets:
+    """Send each token to the bucket of its shortest rare context, which thus gets all longer ones too."""
+    exits = enumerate(tree.exits(Tokens.of(texts), max_depth), 1)
+    return together(*(_branch_records(depth, max_depth).pack(buckets, *columns) for depth, columns in exits))
+
+
+def _count_branches(tree: ContextTree, max_depth: int, bucket: pa.Table) -> Sequence:
+    levels = []
+    for depth in range(1, max_depth + 1):
+        contexts, nodes, *words = _branch_records(depth, max_depth).unpack(bucket)
+        levels += _rare_entries(depth, contexts, tree.contexts[nodes], *words)
+    return [np.concatenate(column) for column in zip(*levels)]
+
+
+def _rare_entries(
+    depth: int, contexts: np.ndarray, parents: np.ndarray, words: np.ndarray, *older: np.ndarray
+) -> Iterator[Sequence]:
+    """The `_ENTRIES` of the words that repeat after these contexts, and then after the longer ones."""
+    places, counts = tally(contexts ^ words)
+    listed = places[counts > 1]
+    repeating = contexts[listed]
+    nodes = KeyIndex.of(repeating[tally(repeating)[0]]).find(contexts)
+    own = nodes[listed]
+    totals, distinct, repeated = (np.bincount(each[each >= 0])[own] for each in (nodes, nodes[places], own))
+    hashes = (column[listed].view(np.int64) for column in (contexts, parents, words))
+    yield *hashes, np.full(len(listed), depth), counts[counts > 1], totals, distinct, distinct - repeated
+    if older:
+        # A word that repeats after a longer context repeats after this one too.
+        deeper = np.flatnonzero(nodes >= 0)
+        parents, words, oldest, *older = (column[deeper] for column in (contexts, words, *older))
+        yield from _rare_entries(depth + 1, lengthen(parents, oldest), parents, words, *older)
+
+
+def _smoothed(words: DataFrame, entries: DataFrame, root_mass: float, options: TreeOptions) -> Iterator[DataFrame]:
     """Depth by depth, each listed word's `probability` and `weight` at its node.
 
     `left_out` is the probability without one of the word's own occurrences, and `gain` the nats that
     all of them win by it over the parent. A chance repeat after a rare context thus earns nothing.
     """
-    level = counts.where(F.col("node") == ROOT).selectExpr(
-        "node",
+    level = words.selectExpr(
+        "context",
         "word",
         f"(count + 0.5D) / {root_mass}D AS probability",
         f"(count - 0.5D) / {max(root_mass - 1, 0.5)}D AS left_out",
@@ -192,37 +271,54 @@ def _smoothed(counts: DataFrame, nodes: DataFrame, root_mass: float, max_depth:
         "0D AS gain",
     )
     yield level
-    for depth in range(1, max_depth + 1):
-        parents = level.selectExpr("node AS parent", "word", "probability AS inherited", "left_out AS parent_left_out")
+    masses = {"lent": F.col("words") + options.prior_counts, "mass": F.col("total") + options.prior_counts}
+    for depth in range(1, options.max_depth + 1):
+        above = level.selectExpr("context AS parent", "word", "probability AS inherited", "left_out AS parent_left_out")
         level = checkpointed(
-            counts.join(F.broadcast(nodes.where(F.col("depth") == depth)), "node")
-            .join(parents, ["parent", "word"])
+            entries.where(F.col("depth") == depth)
+            .join(above, ["parent", "word"])
+            .withColumns(masses)
             .selectExpr(
-                "node",
+                "context",
+                "parent",
+                "rare",
                 "word",
                 "(count - 1 + lent * inherited) / mass AS probability",
                 "(count - 2 + lent * parent_left_out) / (mass - 1) AS left_out",
                 "log10(1 + (count - 1) / (lent * inherited)) AS weight",
                 "count * ln(left_out / parent_left_out) AS gain",
+                "total",
+                "singles * ln((lent - 1) / (mass - 1)) AS singles_gain",
+                "log10(lent / mass) AS backoff",
             ),
             "next-words",
         )
         yield level
 
 
-def _pruned(tree: ContextTree, entries: DataFrame, nodes: DataFrame, min_divergence: float) -> ContextTree:
-    """Retain the contexts that diverge from their parents, and the paths that lead to them."""
-    tested = (
-        nodes.where(F.col("node") != ROOT)
-        .join(entries.groupBy("node").agg(F.sum("gain").alias("gain")), "node", "left")
-        .selectExpr("node", "log10(lent / mass)", "(coalesce(gain, 0) + singles * ln((lent - 1) / (mass - 1))) / total")
-        .toArrow()
-    )
-    numbers, backoffs, divergences = (column.to_numpy() for column in tested.columns)
+def _retained(levels: Sequence[DataFrame], min_divergence: float) -> Iterator[DataFrame]:
+    """From the deepest level up, the contexts that diverge from their parents or lead to one that does."""
+    nodes = levels[-1].limit(0)
+    for level in reversed(levels):
+        paths = nodes.selectExpr("parent AS context", "true AS leads_on")
+        per_node = (F.max(name).alias(name) for name in ("parent", "rare", "backoff", "leads_on"))
+        nodes = checkpointed(
+            level.unionByName(paths, allowMissingColumns=True)
+            .groupBy("context")
+            .agg(*per_node, F.expr("(sum(gain) + max(singles_gain)) / max(total) AS divergence"))
+            .where(F.col("leads_on") | (F.col("divergence") >= min_divergence))
+            .drop("leads_on", "divergence"),
+            "retained",
+        )
+        yield nodes
+
+
+def _pruned(tree: ContextTree, nodes: DataFrame) -> ContextTree:
+    """The tree with only these of its nodes retained, and with their back-offs."""
+    contexts, backoffs = (column.to_numpy() for column in nodes.select("context", "backoff").toArrow().columns)
+    numbers = tree.index.find(contexts.view(np.uint64))
     retained, log_backoffs = np.zeros_like(tree.retained), np.zeros_like(tree.log_backoffs)
-    retained[[ROOT, *numbers[divergences >= min_divergence]]] = True
-    for _ in range(tree.depths.max()):
-        retained[tree.parents[retained]] = True
+    retained[[ROOT, *numbers]] = True
     log_backoffs[numbers] = backoffs
     return replace(tree, retained=retained, log_backoffs=log_backoffs)
 
@@ -249,11 +345,11 @@ class _Weights:
 
 
 def _ask(
-    tree: ContextTree, hot_keys: KeyIndex, hot: _Weights, buckets: int, doc_ids: pa.Array, texts: pa.Array
+    lookups: Callable, hot_keys: KeyIndex, hot: _Weights, buckets: int, doc_ids: pa.Array, texts: pa.Array
 ) -> Packets:
     ids, tokens = doc_ids.to_numpy(), Tokens.of(texts)
-    owners, nodes, keys = tree.walk(tokens)
-    backoffs, nothing = np.bincount(owners, tree.log_backoffs[nodes]), np.zeros(len(ids))
+    owners, keys, backoffs = lookups(tokens)
+    nothing = np.zeros(len(ids))
     cold = hot_keys.find(keys) < 0
     return together(
         _SUMS.pack(buckets, ids, np.diff(tokens.bounds), nothing, nothing, backoffs),
