@@ -45,6 +45,22 @@ def test_repetition_alone_finds_the_boilerplate_and_spares_quotes_and_copies(spa
     assert texts_of(spark, rows, shard_bytes=shard_bytes) == list(enumerate(map(" ".join, articles)))
 
 
+def test_a_notice_on_two_pages_of_a_large_host_goes(spark):
+    def page(at, notice):
+        return f"<div><p>{prose(at, 60)}</div><div>{prose(notice, 20, 'bb')}</div>"
+
+    rows = [(at, f"http://large.example/{at}", page(at, at // 2)) for at in range(600)]
+    expected = [(at, prose(at, 60)) for at in range(600)]
+    # Copies that fill several shards are still one page, and another large host's notices don't count.
+    others = [(at, "large", 600, 600) for at in range(600, 700)]
+    others += [(at, "other", at, at - 700) for at in range(700, 800)]
+    rows += [(at, f"http://{host}.example/{at}", page(story, notice)) for at, host, story, notice in others]
+    expected += [(at, f"{prose(story, 60)} {prose(notice, 20, 'bb')}") for at, _, story, notice in others]
+    rows += [(at, f"http://large.example/{at}", None) for at in range(800, 850)]
+    expected += [(at, "") for at in range(800, 850)]
+    assert texts_of(spark, rows, shard_pages=32) == expected
+
+
 def test_what_other_hosts_repeat_stays(spark):
     rows = [(at, f"http://host{at}.example/", f"<div><p>{prose(at, 50)}</div><div>{NOTICE}</div>") for at in range(6)]
     assert texts_of(spark, rows) == [(at, f"{prose(at, 50)} {NOTICE}") for at in range(6)]

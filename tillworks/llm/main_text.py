@@ -7,8 +7,8 @@ Repetition alone can't settle everything, so the markup (`markup`) has a say in
 as a menu, advert or comment goes even if it occurs once. And articles quote each other, so a block inside
 the article goes only if it is on most pages of the host.
 
-A large host is dealt into shards of a bounded size. Both thresholds are shares of a shard's pages, which
-are a random part of the host's, so they mean the same for hosts of any size.
+A large host is dealt into shards of a bounded size. Each shard counts the pages of all its substrings, and
+the counts are added up by the substrings' hashes, so a page is judged against its whole host.
 """
 
 from __future__ import annotations
@@ -22,19 +22,37 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import GOLDEN, bounds_of, mix, owners_of, positions_of, row_sums
+from tillworks.llm.arrays import (
+    GOLDEN,
+    KeyIndex,
+    as_lists,
+    bounds_of,
+    mix,
+    owners_of,
+    positions_of,
+    row_sums,
+    run_bounds,
+    tally,
+)
 from tillworks.llm.markup import ARTICLE, UNMARKED, Block, Page
+from tillworks.llm.packets import PACKETS, Packets, Records, bucket_count, pass_count, per_bucket
 from tillworks.llm.suffix_array import covered, sharing_sources
 from tillworks.llm.tasks import annotate, checkpointed, per_group, whole_text
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
-from tillworks.operators.relational import spread
+from tillworks.operators.relational import spread, union_all
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _STORY_TOKENS = 4
 
+# A substring's hash, a shard that has it, the story if the shard is a piece of one, and its distinct pages there.
+_SUBSTRINGS = Records("substrings", (np.uint64, np.int64, np.int64, np.int32))
+_REPEATS = "shard long, repeats array<long>, totals array<long>"
+_HTML_BYTES_PER_TOKEN = 4
+_MAX_PASSES = 8
+
 
 @dataclass(frozen=True)
 class ExtractionOptions:
@@ -42,10 +60,9 @@ class ExtractionOptions:
     min_tokens: int = 8
     # A block is covered if repeated substrings hold this share of its tokens.
     min_coverage: float = 0.8
-    # The number and share of distinct pages that make a substring boilerplate outside the article.
+    # The number of distinct pages that makes a substring boilerplate outside the article.
     common_pages: int = 2
-    common_share: float = 0.01
-    # The same inside the article.
+    # The number and the share of the host's distinct pages that do so inside the article.
     template_pages: int = 4
     template_share: float = 0.6
     # A host has enough shards for each to stay within both of these, on average.
@@ -67,78 +84,165 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
         F.regexp_extract(F.lower(whole_text("url")), _HOST, 1).alias("host"),
         whole_text("html").alias("html"),
     )
-    shards = F.ceil(F.greatest(F.count("*") / options.shard_pages, F.sum(F.octet_length("html")) / options.shard_bytes))
-    large_hosts = checkpointed(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"), "hosts")
-    sharded = (
-        annotate(hosted, [F.col("html")], _pack_blocks, "blocks binary")
-        .drop("html")
-        .join(large_hosts, "host", "left")
-        .withColumn("shard", F.expr("pmod(xxhash64(page_id, url, blocks), coalesce(shards, 1))"))
+    spark = pages.sparkSession
+    copies = _parsed(hosted, options.min_tokens).groupBy("host", "story")
+    stories = checkpointed(copies.agg(F.expr("count(*) AS pages"), F.expr("sum(bytes) AS bytes")), "stories")
+
+    def shards_for(count: Column, size: Column) -> Column:
+        return F.least(F.ceil(F.greatest(count / options.shard_pages, size / options.shard_bytes)), count)
+
+    hosts = stories.groupBy("host").agg(
+        shards_for(F.sum("pages"), F.sum("bytes")).alias("shards"),
+        F.expr("count(*) AS host_stories"),
+        F.expr("sum(bytes) AS host_bytes"),
     )
+    large_hosts = checkpointed(hosts.where("shards > 1"), "hosts")
+    pieces = stories.select("host", "story", shards_for(F.col("pages"), F.col("bytes")).alias("pieces"))
+    large_stories = checkpointed(pieces.where("pieces > 1"), "large-stories")
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        # Copies share a shard, so that they count once. A story with too many of them gets shards of its own.
+        piece = "xxhash64(host, story, pmod(xxhash64(page_id, url, blocks), pieces))"
+        whole = "xxhash64(host, pmod(xxhash64(story), coalesce(shards, 1)))"
+        return (
+            _parsed(rows, options.min_tokens)
+            .join(large_hosts, "host", "left")
+            .join(large_stories, ["host", "story"], "left")
+            .withColumn("shard", F.expr(f"if(pieces > 1, {piece}, {whole})"))
+            .withColumns({"split_story": F.expr("if(pieces > 1, story, 0)"), "salt": F.xxhash64("host")})
+            .select("page_id", "url", "blocks", "story", "salt", "host_stories", "shard", "split_story")
+        )
+
+    substrings = (large_hosts.agg(F.sum("host_bytes")).first()[0] or 0) // _HTML_BYTES_PER_TOKEN
+    passes, buckets = pass_count(spark, substrings, _MAX_PASSES), bucket_count(spark, substrings)
+
+    def repeats(part: int) -> DataFrame:
+        own = sharded(hosted.where(F.pmod(F.xxhash64("host"), F.lit(passes)) == part)).where("host_stories IS NOT NULL")
+        counted = per_group(spread(own, "shard"), ["shard"], partial(_count_shard, options, buckets), PACKETS)
+        return checkpointed(per_bucket(counted, partial(_add_shards, options), _REPEATS), "repeats")
+
+    judged = sharded(hosted).unionByName(union_all(map(repeats, range(passes))), allowMissingColumns=True)
     fields = "page_id long, url string, text string, n_chars long, n_repeated_blocks long, n_marked_blocks long"
-    return per_group(spread(sharded, "host", "shard"), ["host", "shard"], partial(_extract_shard, options), fields)
+    return per_group(spread(judged, "shard"), ["shard"], partial(_extract_shard, options), fields)
 
 
-def _pack_blocks(htmls: pa.Array) -> Sequence:
+def _parsed(hosted: DataFrame, min_tokens: int) -> DataFrame:
+    sized = hosted.withColumn("bytes", F.octet_length("html"))
+    return annotate(sized, [F.col("html")], partial(_pack_blocks, min_tokens), "blocks binary, story long").drop("html")
+
+
+def _pack_blocks(min_tokens: int, htmls: pa.Array) -> Sequence:
     """Only the text of a page is shuffled, and compressed harder than a shuffle would."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    return [[compress(pickle.dumps(list(map(tuple, Page(html).blocks)))) for html in htmls.to_pylist()]]
-
-
-def _extract_shard(options: ExtractionOptions, shard: pa.Table) -> Sequence:
-    decompress = zstandard.ZstdDecompressor().decompress
-    pages = [list(map(Block._make, pickle.loads(decompress(packed)))) for packed in shard["blocks"].to_pylist()]
-    bounds = bounds_of(list(map(len, pages)))
-    common, template = _repeated_blocks([block for page in pages for block in page], bounds, options)
-    spans = map(slice, bounds, bounds[1:])
-    results = [_main_text(page, common[span], template[span]) for page, span in zip(pages, spans)]
-    return [shard["page_id"].combine_chunks(), shard["url"].combine_chunks(), *zip(*results)]
-
-
-def _repeated_blocks(blocks: list[Block], page_bounds: np.ndarray, options: ExtractionOptions) -> list[list[bool]]:
-    """Which blocks are covered by substrings common to several pages, and which by those of most."""
-    if not blocks:
-        return [[], []]
-    tokens, bounds = _token_stream(blocks, options.min_tokens)
-    stories = _stories(blocks, page_bounds, tokens, bounds)
-    pages = owners_of(bounds[page_bounds])
-
-    # A token of its own ends each page, so that no substring reaches into the next.
-    ends = bounds[page_bounds[1:]]
-    stream = np.insert(tokens, ends, mix(-1 - np.arange(len(ends))))
-    sharing = sharing_sources(stream, np.insert(stories[pages], ends, stories), options.min_tokens)
-    sharing = np.delete(sharing, ends + np.arange(len(ends)))
-
-    def covered_blocks(min_pages: int, min_share: float) -> list[bool]:
-        inside = covered(sharing >= max(min_pages, min_share * (stories.max() + 1)), options.min_tokens)
-        return (row_sums(inside, bounds) >= options.min_coverage * np.diff(bounds)).tolist()
-
-    return [
-        covered_blocks(options.common_pages, options.common_share),
-        covered_blocks(options.template_pages, options.template_share),
-    ]
+    pages = [Page(html).blocks for html in htmls.to_pylist()]
+    return [compress(pickle.dumps(list(map(tuple, page)))) for page in pages], _stories(pages, min_tokens)
+
+
+class _Shard:
+    """Some pages of one host as a stream of tokens, in which substrings of `length` tokens are compared."""
+
+    def __init__(self, rows: pa.Table, length: int) -> None:
+        decompress = zstandard.ZstdDecompressor().decompress
+        self.pages = [list(map(Block._make, pickle.loads(decompress(packed)))) for packed in rows["blocks"].to_pylist()]
+        self.page_bounds, self.length = bounds_of(list(map(len, self.pages))), length
+        self.tokens, self.bounds = _token_stream([block for page in self.pages for block in page], length)
+        self.stories = np.unique(rows["story"].to_numpy(), return_inverse=True)[1]
+        self._owners, self._ends = owners_of(self.bounds[self.page_bounds]), self.bounds[self.page_bounds[1:]]
+        self._salt = rows["salt"][0].as_py()
+
+    def sharing(self) -> np.ndarray:
+        """For each token, how many of the shard's distinct pages have the substring that starts there."""
+        # A token of its own ends each page, so that no substring reaches into the next.
+        numbers = np.arange(len(self._ends))
+        stream = np.insert(self.tokens, self._ends, mix(-1 - numbers))
+        sources = np.insert(self.stories[self._owners], self._ends, self.stories)
+        return np.delete(sharing_sources(stream, sources, self.length), self._ends + numbers)
+
+    def substrings(self) -> tuple[np.ndarray, np.ndarray]:
+        """The start of every substring within a page, and a hash of it and the host."""
+        size, padded = len(self.tokens), np.pad(self.tokens, (0, self.length))
+        hashes = np.full(size, self._salt, np.int64).view(np.uint64)
+        for step in range(self.length):
+            hashes = hashes * GOLDEN + padded[step : step + size]
+        starts = np.flatnonzero(np.arange(size) + self.length <= self._ends[self._owners])
+        return starts, mix(hashes[starts])
+
+
+def _count_shard(options: ExtractionOptions, buckets: int, rows: pa.Table) -> Packets:
+    shard = _Shard(rows, options.min_tokens)
+    starts, hashes = shard.substrings()
+    places, _ = tally(hashes)
+    origin = (np.full(len(places), rows[name][0].as_py()) for name in ("shard", "split_story"))
+    return _SUBSTRINGS.pack(buckets, hashes[places], *origin, shard.sharing()[starts[places]])
+
+
+def _add_shards(options: ExtractionOptions, bucket: pa.Table) -> Sequence:
+    """For each shard, those of its substrings that the host repeats, and on how many distinct pages."""
+    hashes, shards, stories, counts = _SUBSTRINGS.unpack(bucket)
+    # All pieces of one story count as one page.
+    split, counts = np.flatnonzero(stories), counts * (stories == 0)
+    counts[split[tally(hashes[split] ^ mix(stories[split]))[0]]] = 1
+
+    order = np.argsort(hashes)
+    bounds, totals = run_bounds(hashes[order]), np.empty(len(order), np.int64)
+    totals[order] = np.repeat(row_sums(counts[order], bounds), np.diff(bounds))
+    found = np.flatnonzero(totals >= min(options.common_pages, options.template_pages))
+    found = found[np.argsort(shards[found])]
+    bounds = run_bounds(shards[found])
+    return shards[found[bounds[:-1]]], as_lists(hashes[found].view(np.int64), bounds), as_lists(totals[found], bounds)
+
+
+def _extract_shard(options: ExtractionOptions, group: pa.Table) -> Sequence:
+    rows = group.filter(group["blocks"].is_valid())
+    shard, stories = _Shard(rows, options.min_tokens), rows["host_stories"][0].as_py()
+    if stories is None:
+        sharing, stories = shard.sharing(), shard.stories.max() + 1
+    else:
+        sharing = _host_sharing(shard, group)
+
+    def covered_blocks(min_pages: float) -> list[bool]:
+        inside = covered(sharing >= min_pages, options.min_tokens)
+        return (row_sums(inside, shard.bounds) >= options.min_coverage * np.diff(shard.bounds)).tolist()
+
+    common = covered_blocks(options.common_pages)
+    template = covered_blocks(max(options.template_pages, options.template_share * stories))
+    spans = map(slice, shard.page_bounds, shard.page_bounds[1:])
+    results = [_main_text(page, common[span], template[span]) for page, span in zip(shard.pages, spans)]
+    return [rows["page_id"].combine_chunks(), rows["url"].combine_chunks(), *zip(*results)]
+
+
+def _host_sharing(shard: _Shard, group: pa.Table) -> np.ndarray:
+    """For each token, on how many distinct pages the host repeats the substring from there on, or 0."""
+    repeats, totals = (group[name].combine_chunks().flatten().to_numpy() for name in ("repeats", "totals"))
+    order = np.argsort(repeats.view(np.uint64))
+    starts, hashes = shard.substrings()
+    places = KeyIndex.of(repeats.view(np.uint64)[order]).find(hashes)
+    sharing = np.zeros(len(shard.tokens), np.int64)
+    sharing[starts[places >= 0]] = totals[order[places[places >= 0]]]
+    return sharing
 
 
 def _token_stream(blocks: list[Block], min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and the bounds of the blocks. A short block is filled up with its own hash."""
-    words = Words.split(pa.array([block.text for block in blocks]), NOT_WHITE_SPACE)
+    words = Words.split(pa.array([block.text for block in blocks], pa.string()), NOT_WHITE_SPACE)
     hashes, bounds = words.hashes(), bounds_of(np.maximum(words.counts, max(min_tokens, _STORY_TOKENS)))
     tokens = np.repeat(mix(row_sums(hashes, words.bounds, np.uint64)), np.diff(bounds))
     tokens[np.repeat(bounds[:-1], words.counts) + positions_of(words.bounds)] = hashes
     return tokens, bounds
 
 
-def _stories(blocks: list[Block], page_bounds: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Number the distinct pages. Copies and most near copies share the min-hash of their longest block."""
+def _stories(pages: list[list[Block]], min_tokens: int) -> np.ndarray:
+    """Mark the distinct pages. Copies and most near copies share the min-hash of their longest block."""
+    filled = [at for at, page in enumerate(pages) if page]
+    longest = [max(pages[at], key=lambda block: (-block.place, len(block.text))) for at in filled]
+    tokens, bounds = _token_stream(longest, min_tokens)
     shingles = tokens
     for step in range(1, _STORY_TOKENS):
         shingles = shingles[:-1] * GOLDEN + tokens[step:]
-    ranks = [(-block.place, len(block.text)) for block in blocks]
-    marks = np.zeros(len(page_bounds) - 1, np.uint64)
-    for page in np.flatnonzero(np.diff(page_bounds)):
-        longest = max(range(page_bounds[page], page_bounds[page + 1]), key=ranks.__getitem__)
-        marks[page] = shingles[bounds[longest] : bounds[longest + 1] - _STORY_TOKENS + 1].min()
-    return np.unique(marks, return_inverse=True)[1]
+    marks = np.zeros(len(pages), np.uint64)
+    for at, start, end in zip(filled, bounds, bounds[1:]):
+        marks[at] = shingles[start : end - _STORY_TOKENS + 1].min()
+    return marks.view(np.int64)
 
 
 def _main_text(blocks: list[Block], common: list[bool], template: list[bool]) -> tuple[str, int, int, int]:
