@@ -3,7 +3,7 @@ from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import tuples
 from tillworks.llm import fingerprints
 
@@ -44,3 +44,16 @@ def test_likeness_is_the_share_of_the_longer_text_in_the_common_ends(spark):
     compared = fingerprints.compare_versions(pairs, "old", ["new"]).collect()
     assert {(row.old, row.new): row.new_match[1:] for row in compared} == expected
     assert all((row.fingerprint == row.new_match.fingerprint) == (row.new_match.likeness == 1) for row in compared)
+
+
+def test_likeness_counts_the_equal_text_between_differences(spark):
+    first, second = prose(1, 100)[:200], prose(2, 100, "cc")[:200]
+    expected = {
+        (f"1X{first}X{second}X2", f"1YY{first}Y{second}YYY2"): 402 / 408,
+        (f"X{first}X{second}X", f"Y{second}Y{first}Y"): 400 / 403,
+        (f"X{first}X{first}X{second}X", f"Y{first}Y{second}Y{second}Y"): 400 / 604,
+        (f"X{first}X", f"Y{second}Y"): 0,
+    }
+    pairs = spark.createDataFrame(list(expected), "old string, new string").coalesce(1)
+    compared = fingerprints.compare_versions(pairs, "old", ["new"]).collect()
+    assert {(row.old, row.new): row.new_match.likeness for row in compared} == expected

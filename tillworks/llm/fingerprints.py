@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of
+from tillworks.llm.arrays import KeyIndex, bounds_of, mix, owners_of, positions_of, run_bounds
 from tillworks.llm.tasks import annotate, whole_text
 
 # The three largest primes below 2^32, and the arbitrary point at which each polynomial is evaluated.
@@ -26,6 +26,9 @@ _PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 _BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 _MODULI = np.array(_PRIMES, np.uint64)[:, None]
 
+# Between two differences, a run counts from this many code points on. Unrelated texts share shorter ones.
+_ANCHOR = 16
+
 
 class Powers:
     """The powers of one number per prime, in a table that doubles whenever a longer text needs it."""
@@ -100,6 +103,18 @@ class PrefixHashes:
             agreed = np.where(self.spans_equal(other, places - back, other_places - back, tried), tried, agreed)
         return agreed
 
+    def anchors(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every span of `_ANCHOR` code points within the limits: its text, its place, and a hash salted by text."""
+        bounds = bounds_of(np.maximum(ends - starts - _ANCHOR + 1, 0))
+        owners = owners_of(bounds)
+        places = (self._firsts + starts)[owners] + positions_of(bounds)
+        hashes = np.zeros(len(places), np.uint64)
+        for sums, inverse_powers, (prime,) in zip(self._sums[:2], self._inverse_powers, _MODULI):
+            spans = sums[_ANCHOR:][places] - sums[places]
+            spans = (spans - spans // prime * prime) * inverse_powers[places]
+            hashes = hashes << np.uint64(32) | spans - spans // prime * prime
+        return owners, places, hashes ^ mix(np.arange(len(starts)))[owners]
+
 
 def with_fingerprint(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add `fingerprint`: 32 hexadecimal digits of the text's length and its three hashes."""
@@ -138,7 +153,8 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str]) -> Dat
     """Add the `fingerprint` of the column `text`, and a struct `<version>_match` for each other column.
 
     A match holds that version's `fingerprint`, the `common_prefix` and the `common_suffix` beyond it,
-    and as `likeness` their share of the longer text. Two empty texts have likeness 1.
+    and as `likeness` the share of the longer text that both have: those ends, and between them all common
+    runs of at least 16 code points, moved or not. Only equal texts have likeness 1, two empty ones too.
     """
     hasher = Hasher()
 
@@ -156,10 +172,32 @@ def _match(own: PrefixHashes, other: PrefixHashes) -> pa.StructArray:
     prefix = own.extensions(other, starts, starts)
     suffix = own.extensions(other, own.lengths, other.lengths, backwards=True)
     suffix = np.minimum(suffix, np.minimum(own.lengths, other.lengths) - prefix)
-    likeness = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
+    matched = prefix + suffix + _matched_between(own, other, prefix, suffix)
+    likeness = np.where(prefix < longer, np.minimum(matched, longer - 1) / np.maximum(longer, 1), 1.0)
     names = ["fingerprint", "common_prefix", "common_suffix", "likeness"]
     return pa.StructArray.from_arrays([other.fingerprints(), prefix, suffix, likeness], names)
 
 
+def _matched_between(own: PrefixHashes, other: PrefixHashes, prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The code points in common runs between the common ends, in whichever text they are fewer."""
+
+    def covered(owners: np.ndarray, places: np.ndarray, paired: np.ndarray) -> np.ndarray:
+        gained = np.minimum(np.diff(places[paired], prepend=-_ANCHOR), _ANCHOR)
+        return np.bincount(owners[paired], gained, len(prefix))
+
+    (*here, hashes), (*there, other_hashes) = (each.anchors(prefix, each.lengths - suffix) for each in (own, other))
+    paired = _paired(hashes, other_hashes)
+    return np.minimum(covered(*here, paired), covered(*there, _paired(other_hashes, hashes[paired])))
+
+
+def _paired(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The ascending places of the hashes that find an equal among the others, each of which serves once."""
+    distinct, counts = np.unique(others, return_counts=True)
+    found = KeyIndex.of(distinct).find(hashes)
+    shared = np.flatnonzero(found >= 0)
+    shared = shared[np.argsort(found[shared], kind="stable")]
+    return np.sort(shared[positions_of(run_bounds(found[shared])) < counts[found[shared]]])
+
+
 def _place(number: Column) -> Column:
     return F.coalesce(number.cast("long"), F.lit(-1))
