@@ -50,3 +50,10 @@ def test_without_examples_everything_is_undetermined(spark, model):
     ignorant = language.fit(documents(spark, []))
     assert tuples(language.identify(documents(spark, [(1, "kaki")]), ignorant), "lang_pred", "score") == [("und", 0)]
     assert language.identify(documents(spark, []), model).isEmpty()
+
+
+def test_examples_as_long_as_the_documents_teach_all_their_subwords(spark):
+    rows = [(1, "ka " * 2_000 + "xyz", "aa"), (2, "ber " * 1_500 + "qvj", "bb")]
+    model = language.fit(documents(spark, rows), LanguageOptions(min_steps=5, example_lengths=(10_000,)))
+    for buckets in language.Subwords.of(["xyz", "qvj"], model.alphabet).buckets():
+        assert model.embeddings[:, buckets[buckets > 0]].any(axis=0).all()

@@ -28,14 +28,12 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # No letter lies beyond the fourth plane of Unicode. Combining marks are moved above it.
 _LETTER_LIMIT = 0x40000
 
-# Every sampled document is cut at random places into one training example of each length.
-_EXAMPLE_LENGTHS = (16, 24, 32, 48, 64, 96, 128, 256)
 _CALIBRATE_ON_ONE_IN = 4
 
 
 @dataclass(frozen=True)
 class LanguageOptions:
-    """How the model is fitted. The first two options bound the labelled sample."""
+    """How the model is fitted. The first two options and `example_lengths` bound the labelled sample."""
 
     documents_per_language: int = 1_000
     max_documents: int = 50_000
@@ -45,6 +43,8 @@ class LanguageOptions:
     batch_size: int = 32
     learning_rate: float = 0.5
     seed: int = 0
+    # Gradient descent sees one snippet of each of these lengths, from a random place, of a sampled document.
+    example_lengths: tuple[int, ...] = (16, 24, 32, 48, 64, 96, 128, 256)
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def fit(labelled: DataFrame, options: LanguageOptions = LanguageOptions()) -> La
     or a text teach nothing. If none is left, the model knows no language.
     """
     sample = _sample(labelled, options)
-    examples = _examples(sample.where("NOT calibrates"), options.seed)
+    examples = _examples(sample.where("NOT calibrates"), options.example_lengths, options.seed)
     languages, targets = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
     alphabet = _alphabet()
     embeddings, weights = _descend(examples["text"].to_pylist(), targets, len(languages), alphabet, options)
@@ -164,8 +164,8 @@ def _sample(labelled: DataFrame, options: LanguageOptions) -> DataFrame:
     return checkpointed(sample, "language-sample")
 
 
-def _examples(sample: DataFrame, seed: int) -> pa.Table:
-    sized = sample.withColumn("size", F.explode(F.lit(list(_EXAMPLE_LENGTHS))))
+def _examples(sample: DataFrame, lengths: Sequence[int], seed: int) -> pa.Table:
+    sized = sample.withColumn("size", F.explode(F.lit(list(lengths))))
     places = F.greatest(F.length("text") - F.col("size") + 1, F.lit(1))
     start = F.pmod(F.xxhash64("text", "size", F.lit(seed)), places).cast("int") + 1
     examples = sized.select("lang", F.substring("text", start, "size").alias("text")).toArrow()
