@@ -118,6 +118,25 @@ def test_factor_retrieval_matches_scoring_all_pairs(spark):
     assert_same_rows(factors.recommend(model, history, slab_size=400).collect(), expected)
 
 
+def test_an_unsettled_customer_does_not_fetch_the_product_vectors(spark, monkeypatch):
+    customers = spark.range(1).selectExpr("id AS customer_id", "array(float(-1)) AS features")
+    products = spark.range(1, 9).selectExpr("id AS product_id", "array(float(id)) AS features")
+    bought = spark.range(1).selectExpr("id AS customer_id", "8L AS product_id")
+
+    def without_vectors(fetch):
+        def guarded(rows):
+            assert "array<float>" not in dict(rows.dtypes).values()
+            return fetch(rows)
+
+        return guarded
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(products), name, without_vectors(getattr(type(products), name)))
+    found = factors.recommend(factors.FactorModel(customers, products), bought, k=2, slab_size=3)
+    assert tuples(found) == [(0, 1, 1, -1), (0, 2, 2, -2)]
+    assert factors.recommend(factors.FactorModel(customers.limit(0), products.limit(0)), bought).isEmpty()
+
+
 def test_factors_rival_popularity_without_repeating_it(spark, large_tables, tmp_path):
     found = learning.recommend_by_factors(Tables(spark, large_tables), str(tmp_path)).collect()
     purchases = duck(large_tables).sql(
