@@ -7,6 +7,8 @@ fixed or a checked size.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 from tillworks.scratch import materialize
 
 Step = Callable[..., Sequence]
+TaskSteps = Callable[[Iterator[list[pa.Array]]], Iterator[Sequence]]
 
 # A step's arrays take tens of bytes per byte of text, and at this size they stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -58,11 +61,16 @@ def annotate(
 
 def scan(rows: DataFrame, step: Step, fields: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Turn each slice of the rows into any number of rows, whose columns `step` returns."""
+    return per_task(rows, partial(starmap, step), fields, slice_bytes)
+
+
+def per_task(rows: DataFrame, steps: TaskSteps, fields: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """`scan` for steps that carry a bounded state from one of a task's slices to the next."""
     schema = _arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in sliced(batches, slice_bytes):
-            yield _as_batch(step(*piece), schema)
+        for columns in steps(sliced(batches, slice_bytes)):
+            yield _as_batch(columns, schema)
 
     return with_small_batches(rows).mapInArrow(run, fields)
 
@@ -72,7 +80,6 @@ def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], S
     schema = _arrow_schema(fields)
 
     def run(group: pa.Table) -> pa.Table:
-        _reuse_memory()
         return pa.Table.from_batches([_as_batch(step(group), schema)])
 
     return rows.groupBy(*keys).applyInArrow(run, fields)
@@ -120,17 +127,6 @@ def boxed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.struct("*").alias("row"))
 
 
-def _reuse_memory() -> None:
-    """Have this worker recycle its short-lived arrays instead of asking the kernel for fresh pages.
-
-    On virtual machines, mapping huge pages anew for every array takes longer than the arithmetic.
-    """
-    np._core.multiarray._set_madvise_hugepage(False)
-    pa.set_memory_pool(pa.system_memory_pool())
-    # Once glibc has freed a block this large, it keeps smaller ones. The block itself is never touched.
-    np.empty(31 << 20, np.uint8)
-
-
 def _arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
@@ -145,7 +141,6 @@ def _as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _slices(columns: list[pa.Array], slice_bytes: int) -> Iterator[list[pa.Array]]:
-    _reuse_memory()
     sizes = sum(map(_row_bytes, columns))
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(sizes)]):

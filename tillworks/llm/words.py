@@ -86,6 +86,18 @@ class Words:
         kept = np.cumsum(steps[:-1], dtype=np.int8).view(bool)
         return b" " + letters[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The chosen words, or all."""
+        edges = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data)).astype(np.int32)
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers)
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if chosen is None else chosen))
+
+    def passages(self, firsts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """The text from each first word to the word before its stop, as it stands."""
+        spans = zip(self.starts[firsts].tolist(), self.ends[stops - 1].tolist())
+        return pa.array([self.data[start:end] for start, end in spans], pa.string())
+
     def phrase(self, first: int, count: int) -> bytes:
         """Consecutive words, joined by one space."""
         spans = zip(self.starts[first : first + count].tolist(), self.ends[first : first + count].tolist())
