@@ -62,8 +62,8 @@ class Vocabulary:
         order = np.argsort(keys)
         return cls(
             tokens=pa.array([token_of.get(number) for number in range(max(token_of) + 1)]),
-            byte_ids=np.array([ids[letter] for letter in _BYTE_LETTERS], np.int32),
-            end_ids=np.array([ids[letter + suffix] for letter in _BYTE_LETTERS], np.int32),
+            byte_ids=np.array([ids[letter] for letter in BYTE_LETTERS], np.int32),
+            end_ids=np.array([ids[letter + suffix] for letter in BYTE_LETTERS], np.int32),
             pairs=KeyIndex.of(keys[order]),
             ranks=np.append(order, _NO_MERGE).astype(np.int32),
             merges=np.stack([lefts, rights]).astype(np.int32),
@@ -154,7 +154,7 @@ class Vocabulary:
         own normaliser and pre-tokenizer are asked.
         """
         find_pieces, rules = regex.compile(self.pattern).findall, Tokenizer.from_str(self.text_rules)
-        as_latin_1 = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
+        as_latin_1 = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
 
         def split(word: str) -> list[str]:
             if word.isascii() or max(word) < _FIRST_MARK:
@@ -188,4 +188,4 @@ def _byte_letters() -> list[str]:
     return [letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(256))]
 
 
-_BYTE_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
