@@ -8,10 +8,13 @@
 | `quality`         | Importance resampling towards documents that are labelled good         |
 | `licenses`        | Licence notices and identifier tags                                    |
 | `jaccard`         | Groups of exact and near copies                                        |
+| `substrings`      | Texts without the passages that earlier documents have too             |
 | `fingerprints`    | Whole-text fingerprints, span equality and longest common extensions   |
 | `decontamination` | Benchmark passages in training text                                    |
+| `search`          | The documents that match a query best, by BM25                         |
 | `suffix_tree`     | The probability of a document under a variable-order model             |
 | `bpe`             | Token ids, and the text that they stand for                            |
+| `alignment`       | Which tokens of two tokenizers cover the same bytes                    |
 
 Nothing else in the library imports this package.
 """

@@ -19,6 +19,9 @@ _REPORTS = {
     "contamination": queries.benchmark_contamination,
     "probabilities": queries.document_probabilities,
     "token-counts": queries.document_tokens,
+    "token-alignments": queries.token_alignments,
+    "repeated-passages": queries.repeated_passages,
+    "search": queries.benchmark_search,
 }
 _ARCHIVE_JOB = "warc-derivatives"
 

@@ -11,11 +11,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe, decontamination, jaccard, language, licenses, main_text, quality, suffix_tree
+from tillworks.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    main_text,
+    quality,
+    search,
+    substrings,
+    suffix_tree,
+)
+from tillworks.llm.tasks import checkpointed
+from tillworks.llm.token_bytes import Cutter, load_cutter
 from tillworks.llm.vocabulary import Vocabulary
 from tillworks.session import tune
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The three notices that the licence report also counts by themselves.
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
@@ -50,7 +65,12 @@ def with_quality(documents: DataFrame, folder: str) -> DataFrame:
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
     """The vocabulary of `TOKENIZER_FILE` in the folder, which is `TOKENIZER_DIR` unless it is given."""
-    return Vocabulary.load(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return Vocabulary.load(_tokenizer_path(tokenizer_folder, TOKENIZER_FILE))
+
+
+def standard_cutters(tokenizer_folder: str | None = None) -> list[Cutter]:
+    """The `ALIGNED_TOKENIZER_FILES` in the folder, which is `TOKENIZER_DIR` unless it is given."""
+    return [load_cutter(_tokenizer_path(tokenizer_folder, name)) for name in ALIGNED_TOKENIZER_FILES]
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,5 +157,31 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document group together, and how usual its links are in the corpus."""
+    documents, sizes = read_table(spark, folder, "documents"), ["n_a", "n_b", "n_groups"]
+    aligned = alignment.align(documents, *standard_cutters(), [*sizes, "links", "notation"])
+    digest = "if(n_groups = 0, '', sha2(notation, 256)) AS groups_sha256"
+    linked = checkpointed(aligned.selectExpr("doc_id", *sizes, "links", digest), "links")
+    judged = alignment.with_link_agreement(linked, alignment.count_links(linked))
+    return judged.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document repeats from earlier ones, in runs of 13 or more, and a digest of the rest."""
+    remaining = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    return remaining.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search.search(search.build_index(documents), benchmark)
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -5,14 +5,14 @@ _SPACED = r"[^\x20\x09-\x0D]+"
 _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _places(table: str, key: str, pattern: str, reach: int) -> str:
+def _places(table: str, key: str, pattern: str, reach: int, text: str = _LOWER) -> str:
     """One row per word: its `place` from 0, its text's `n_words`, and up to `reach` words `onward`."""
     return f"""(
     SELECT {key}, place, n_words,
            list(word) OVER (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND {reach - 1} FOLLOWING)
                AS onward
     FROM (SELECT {key}, number, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
-          FROM (SELECT {key}, row_number() OVER () AS number, regexp_extract_all({_LOWER}, '{pattern}') AS words
+          FROM (SELECT {key}, row_number() OVER () AS number, regexp_extract_all({text}, '{pattern}') AS words
                 FROM {table})))"""
 
 
@@ -63,3 +63,31 @@ notices AS (
 SELECT doc_id, n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM counted LEFT JOIN notices USING (doc_id) GROUP BY doc_id, n_words"""
+
+REPEATED_PASSAGES = f"""
+WITH windows AS (
+    SELECT doc_id, place, onward[1] AS word,
+           len(onward) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY onward) AS is_repeat
+    FROM {_places("documents", "doc_id", _SPACED, 13, "text")}),
+words AS (
+    SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS is_removed
+    FROM windows)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN words USING (doc_id) GROUP BY doc_id"""
+
+_TERM = f"unnest(regexp_extract_all({_LOWER}, '{_ALPHANUMERIC}')) AS term"
+
+BENCHMARK_SEARCH = f"""
+WITH counted AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM} FROM documents) GROUP BY ALL),
+postings AS (
+    SELECT *, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::bigint AS weight,
+           75 + 25 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // sum(tf) OVER () AS m
+    FROM (SELECT *, (SELECT count(DISTINCT doc_id) FROM counted) AS n_docs FROM counted)),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 12 * m)))::bigint AS score
+    FROM (SELECT item_id, {_TERM} FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN postings USING (term) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::int AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20"""
