@@ -2,19 +2,21 @@
 
 A table is a snapshot and the change sets written since. Reading merges them with the table's rule, a
 `groupBy` from `operators.upsert`. Change sets are folded together when there are many, and into a new
-snapshot when they have grown to a fair share of it. Large versions are sorted by key, so that a stream
-batch reads only the pages around the ids that it touches.
+snapshot when they have grown to a fair share of it. Large versions are laid out by key
+(`key_folders`), so that a stream batch reads only the pages around the ids that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.filesystem import Folder
-from tillworks.operators.key_ranges import SMALL_PAGES, within_ranges
+from tillworks.operators.relational import union_all
 from tillworks.schemas import Columns, ddl
+from tillworks.sources.key_folders import KeyFolders, KeyLayout
 from tillworks.sources.versions import Version, VersionedFolder, live_versions
 
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -27,8 +29,6 @@ MAX_UNSORTED_ROWS = 1_000_000
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
 
-_SORTED = "-sorted"
-
 
 class KeyedTable:
     """A table whose rows of a key are reduced by its merge rule."""
@@ -53,6 +53,7 @@ class KeyedTable:
         self._nullable_keys = nullable_keys
         self._max_unsorted_rows = max_unsorted_rows
         self._max_change_sets = max_change_sets
+        self._folders_of = lru_cache(max_change_sets)(self._open)
 
     def exists(self) -> bool:
         return bool(self._versions.committed())
@@ -142,20 +143,26 @@ class KeyedTable:
         return self._merge(rows, self._keys)
 
     def _rows_of(self, wanted: DataFrame, versions: list[Version]) -> DataFrame:
-        key, rows = self._keys[0], self._scan(versions)
-        if self._columns[key] == "bigint" and any(version.label.endswith(_SORTED) for version in versions):
-            rows = within_ranges(rows, wanted, key)
+        key, large = self._keys[0], [version for version in versions if KeyLayout.named_by(version.label)]
+        small = self._scan([version for version in versions if version not in large])
+        rows = union_all([small, *(self._folders_of(version).around(wanted) for version in large)])
         return rows.join(wanted.select(key), key, "left_semi")
 
+    def _open(self, version: Version) -> KeyFolders:
+        return KeyFolders(self._spark, version.path, self._columns, self._keys[0], KeyLayout.named_by(version.label))
+
     def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self._spark.read.schema(ddl(self._columns))
         return reader.parquet(*(version.path for version in versions), recursiveFileLookup=True)
 
     def _write(self, label: str, rows: DataFrame, size: int) -> None:
-        is_large = size > self._max_unsorted_rows
-        version = self._versions.reserve(label + _SORTED * is_large)
-        rows = self._conform(rows, version)
-        (rows.orderBy(*self._keys).write.options(**SMALL_PAGES) if is_large else rows.write).parquet(version.path)
+        if size > self._max_unsorted_rows and self._columns[self._keys[0]] == "bigint":
+            layout = KeyLayout.choose(rows, self._keys[0], size)
+            version = self._versions.reserve(label + layout.suffix)
+            layout.write(self._conform(rows, version), self._keys, version.path)
+        else:
+            version = self._versions.reserve(label)
+            self._conform(rows, version).write.parquet(version.path)
         self._versions.commit(version)
         self._versions.retire_all_but(self._live())
 
