@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._store.exists(self._location)
 
+    def uri(self) -> str:
+        """The location with its scheme, as an absolute path."""
+        return self._store.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():

@@ -11,6 +11,7 @@ from tillworks import schemas
 from tillworks.errors import MissingInputError
 from tillworks.filesystem import Folder
 from tillworks.session import tune
+from tillworks.sources.buckets import buckets_of, read_bucketed
 from tillworks.sources.warehouse import DocumentTable, EntityTable
 
 
@@ -35,8 +36,9 @@ LiveTable = EntityTable | FixedTable
 class Tables:
     """The tables under `folder`, each as it stood when it was first asked for.
 
-    A table is plain Parquet at `<name>.parquet`, or a keyed table at `<name>` that a stream keeps
-    current. Batch jobs read both alike. Opening the tables also tunes the session's planner for them.
+    A table is plain Parquet at `<name>.parquet`, a bucketed table at `<name>.<n>-buckets`, or a keyed table
+    at `<name>` that a stream keeps current. Batch jobs read all alike. Opening the tables also tunes the
+    session's planner for them.
     """
 
     spark: SparkSession
@@ -94,6 +96,8 @@ class Tables:
         """The table for a stream, which sees what ingestion has added each time it reads."""
         if entity.table in self._names:
             return EntityTable(self.spark, self.folder, entity)
+        if buckets := buckets_of(entity, self._names):
+            return FixedTable(entity, read_bucketed(self.spark, self.folder, entity, buckets))
         return FixedTable(entity, self._plain(entity.table, entity.stored_columns))
 
     @cached_property
