@@ -10,18 +10,28 @@ from pyspark.sql import functions as F
 from tillworks.functions import parsing
 from tillworks.functions.measures import TAX_RATE, money_total, share_of
 from tillworks.operators.relational import union_all
-from tillworks.schemas import MONEY_TOTAL
+from tillworks.schemas import MONEY_TOTAL, Columns
 
 
 def completeness(rows: DataFrame) -> DataFrame:
     """One row: how many rows there are, and how many of them hold no null or NaN."""
-    complete = " AND ".join(
+    columns = dict(rows.dtypes)
+    counts = rows.selectExpr("count(*) AS row_count", f"count_if({is_complete(columns)}) AS complete_rows")
+    return completeness_of(counts, columns)
+
+
+def is_complete(columns: Columns) -> str:
+    """The condition that none of the columns is null or NaN."""
+    return " AND ".join(
         f"{name} IS NOT NULL" + (f" AND NOT isnan({name})" if sql_type == "double" else "")
-        for name, sql_type in rows.dtypes
+        for name, sql_type in columns.items()
     )
-    numeric_columns = sum(parsing.is_numeric(sql_type) for _, sql_type in rows.dtypes)
+
+
+def completeness_of(counts: DataFrame, columns: Columns) -> DataFrame:
+    """`completeness`, from the `row_count` and `complete_rows` of a table with these columns."""
+    numeric_columns = sum(map(parsing.is_numeric, columns.values()))
     tenths = "(2000 * complete_rows + row_count) div nullif(2 * row_count, 0)"
-    counts = rows.selectExpr("count(*) AS row_count", f"count_if({complete}) AS complete_rows")
     return counts.selectExpr(
         "row_count",
         f"{numeric_columns} AS numeric_columns",

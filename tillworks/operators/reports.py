@@ -48,7 +48,7 @@ def sales_kpis(sales: DataFrame) -> DataFrame:
     """Headline figures for every selection of store and payment type; null is "all"."""
     filters = ["store_id", "payment_type"]
     kpis = _per_selection(_subtotals(sales, *filters), filters, *_sums_of_subtotals())
-    return kpis.select(*filters, "revenue", "orders", _mean_order_value(), "total_items")
+    return kpis.select(*filters, "revenue", "orders", mean_order_value(), "total_items")
 
 
 def sales_views(sales: DataFrame) -> DataFrame:
@@ -56,8 +56,18 @@ def sales_views(sales: DataFrame) -> DataFrame:
 
     One row per `view_name` and `bucket`. A sale whose bucket would need a null is left out of it.
     """
-    day, hour = F.to_date("sale_datetime").alias("day"), F.hour("sale_datetime").alias("hour")
-    buckets = _subtotals(sales, day, hour, "store_id", "payment_type").selectExpr(
+    views = in_view_buckets(_subtotals(sales, *view_keys())).groupBy("view_name", "bucket")
+    return views.agg(*_sums_of_subtotals()).select("*", mean_order_value())
+
+
+def view_keys() -> list[Column | str]:
+    """The finest grouping of sales that `sales_views` need."""
+    return [F.to_date("sale_datetime").alias("day"), F.hour("sale_datetime").alias("hour"), "store_id", "payment_type"]
+
+
+def in_view_buckets(groups: DataFrame) -> DataFrame:
+    """Each group of `view_keys` once for every `view_name` and `bucket` that it counts in."""
+    buckets = groups.selectExpr(
         "*",
         """stack(6,
             'total', 'all',
@@ -68,8 +78,7 @@ def sales_views(sales: DataFrame) -> DataFrame:
             'weekday', date_format(day, 'EEEE')
         ) AS (view_name, bucket)""",
     )
-    views = buckets.where("bucket IS NOT NULL").groupBy("view_name", "bucket")
-    return views.agg(*_sums_of_subtotals()).select("*", _mean_order_value())
+    return buckets.where("bucket IS NOT NULL")
 
 
 def sales_by_day(sales: DataFrame) -> DataFrame:
@@ -183,7 +192,7 @@ def _sums_of_subtotals() -> list[Column]:
     ]
 
 
-def _mean_order_value() -> Column:
+def mean_order_value() -> Column:
     return ratio(F.col("revenue"), F.col("priced_orders")).alias("avg_order_value")
 
 

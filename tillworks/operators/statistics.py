@@ -67,7 +67,13 @@ def column_statistics(
         profile = _moments(values, "median(value) AS median_value")
     else:
         profile = _moments(values).join(_medians(values), "column_name")
-    return profile.selectExpr(
+    return sample_statistics(profile)
+
+
+def sample_statistics(moments: DataFrame, *keys: str) -> DataFrame:
+    """The columns of `column_statistics`, from rows with `n` and a population's skewness and kurtosis."""
+    return moments.selectExpr(
+        *keys,
         "column_name",
         "n AS value_count",
         "mean_value",

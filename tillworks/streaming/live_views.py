@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import messages, quality, reports, statistics
 from tillworks.operators.filters import SaleFilter, with_sale_calendar
-from tillworks.operators.reports import LATEST_SALES
+from tillworks.operators.reports import LATEST_SALES, LISTED_SALES
 from tillworks.operators.upsert import latest_fields, stamped_columns
 from tillworks.schemas import SALES
+from tillworks.scratch import materialize
 from tillworks.session import map_concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import Tables
 from tillworks.sources.versions import SnapshotTable
 from tillworks.streaming.job import StreamJob
+from tillworks.streaming.profile import RunningFigures
 
 VIEWS = ("figures", "statistics", "completeness", "listing")
 
@@ -26,8 +28,9 @@ _KEPT = {**SALES.columns, "ingest_seq": "struct<is_streamed: boolean, number: bi
 class LiveSalesViews(StreamJob):
     """Refreshes the `VIEWS` of the most recently inserted sales after every batch.
 
-    The selection applies after the `latest` sales are taken. With `latest=None`, the views cover the
-    whole table, and every batch costs a scan of it.
+    The selection applies after the `latest` sales are taken. With `latest=None`, the views cover all
+    selected sales, and follow from each batch's changes (`RunningFigures`). The selection is then part of the
+    state, so a folder serves only one.
     """
 
     topics = (SALES.topic,)
@@ -41,7 +44,8 @@ class LiveSalesViews(StreamJob):
     ) -> None:
         self._spark = spark
         self._selection = selection or SaleFilter()
-        self._size = latest
+        self._size = latest or LISTED_SALES
+        self._running = RunningFigures(spark, f"{folder}/running") if latest is None else None
         columns = stamped_columns(SALES, SALES.attributes) | _KEPT
         self._sales = KeyedTable(spark, f"{folder}/sales", columns, SALES.keys, latest_fields)
         self._kept = SnapshotTable(spark, f"{folder}/kept_sales", _KEPT)
@@ -51,6 +55,8 @@ class LiveSalesViews(StreamJob):
         """Start from the stored sales, and show their views until the first message comes."""
         self._sales.seed(stored.sales.withColumn("ingest_seq", F.expr("(false, ingest_seq)")))
         if not all(view.exists() for view in self.views.values()):
+            if self._running:
+                self._running.seed(self._selection.apply(self._sales.read()))
             self._keep_latest(self._sales.read(), None)
             self._refresh(None)
 
@@ -60,7 +66,9 @@ class LiveSalesViews(StreamJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         touched = self._sales.upsert(rows, batch)
-        if self._size is not None and not self._advance(touched, batch):
+        if self._running:
+            self._running.add(materialize(self._selection.apply(self._sales.last_difference()), "sales"), batch)
+        if not self._advance(touched, batch):
             self._keep_latest(self._sales.read(), batch)
         self._refresh(batch)
 
@@ -75,27 +83,31 @@ class LiveSalesViews(StreamJob):
         age = F.struct("ingest_seq", F.bitwise_not("sale_id"))
         untouched = previous.join(touched, "sale_id", "left_anti")
         candidates = untouched.unionByName(self._sales.lookup(touched).select(*_KEPT))
+        if previous.coalesce(1).count() < self._size:
+            # So few are kept only if there are no others.
+            self._keep_latest(candidates, batch)
+            return True
         self._keep_latest(candidates.where(age >= previous.select(F.min(age)).scalar()), batch)
         return self._kept.read().coalesce(1).count() >= self._size
 
     def _keep_latest(self, sales: DataFrame, batch: str | None) -> None:
         """Keep the sales of the views, and as many again in reserve."""
-        if self._size is not None:
-            self._kept.replace(reports.latest_sales(sales.select(*_KEPT), 2 * self._size), batch)
+        eligible = self._selection.apply(sales) if self._running else sales
+        self._kept.replace(reports.latest_sales(eligible.select(*_KEPT), 2 * self._size), batch)
 
     def _refresh(self, batch: str | None) -> None:
-        bounded = self._size is not None
         # A few thousand rows in one partition need no shuffle for any view.
-        latest = reports.latest_sales(self._kept.read().coalesce(1), self._size) if bounded else self._sales.read()
-        sales = self._selection.apply(latest.select(*_KEPT))
+        sales = self._selection.apply(reports.latest_sales(self._kept.read().coalesce(1), self._size))
         views = {
             "figures": lambda: reports.sales_views(sales),
             "statistics": lambda: statistics.column_statistics(
-                with_sale_calendar(sales), statistics.SALE_MEASURES, bounded=bounded
+                with_sale_calendar(sales), statistics.SALE_MEASURES, bounded=True
             ),
             "completeness": lambda: quality.completeness(sales.drop("ingest_seq")),
             "listing": lambda: reports.sales_listing(sales),
         }
+        if running := self._running:
+            views |= {"figures": running.views, "statistics": running.statistics, "completeness": running.completeness}
         map_concurrently(
             self._spark, lambda name: self.views[name].replace(views[name](), batch), VIEWS
         )
