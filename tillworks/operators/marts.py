@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.measures import finite, mean, money_total, total
 from tillworks.operators.relational import top_k
 
+TOP_CUSTOMERS = 100
+TOP_PRODUCTS = 50
+
 
 def sale_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with their header. Lines without a header and headers without lines drop out."""
@@ -61,7 +64,7 @@ def store_analysis(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_analysis(sales: DataFrame, k: int = 100) -> DataFrame:
+def customer_analysis(sales: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     """The `k` biggest spenders."""
     customers = sales.groupBy("customer_id").agg(
         *_order_measures("total_spent"),
@@ -69,17 +72,25 @@ def customer_analysis(sales: DataFrame, k: int = 100) -> DataFrame:
         F.max("sale_datetime").alias("last_purchase"),
         F.count_distinct("store_id").alias("stores_visited"),
     )
+    return biggest_spenders(customers, k)
+
+
+def biggest_spenders(customers: DataFrame, k: int = TOP_CUSTOMERS) -> DataFrame:
     order = [F.desc("total_spent"), F.asc_nulls_last("customer_id")]
     return top_k(customers, k, order, "spend_rank")
 
 
-def top_products(sales: DataFrame, lines: DataFrame, k: int = 50) -> DataFrame:
+def top_products(sales: DataFrame, lines: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The `k` products with the highest revenue before discounts and tax, catalogued or not."""
-    products = (
-        sale_lines(sales, lines)
-        .groupBy("product_id")
-        .agg(_total_quantity(), _total_revenue(), _distinct_orders())
-    )
+    return best_sellers(line_totals(sale_lines(sales, lines), "product_id"), k)
+
+
+def line_totals(lines: DataFrame, *keys: Column | str) -> DataFrame:
+    """Quantity, revenue before discounts and tax, and distinct orders."""
+    return lines.groupBy(*keys).agg(_total_quantity(), _total_revenue(), _distinct_orders())
+
+
+def best_sellers(products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     # Rounding keeps the order of floating-point additions from deciding between equal revenues.
     order = [F.round("total_revenue", 4).desc(), F.asc_nulls_last("product_id")]
     return top_k(products, k, order, "revenue_rank")
