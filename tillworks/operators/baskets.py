@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.relational import spread_join
@@ -105,43 +105,54 @@ def in_both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.selectExpr(directions, *figures)
 
 
-def basket_counts(lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The `baskets` holding each pair; a product paired with itself gives its own count."""
-    blocks = materialize(basket_blocks(lines, block_size=block_size), "baskets")
-    return _sum_baskets(_pairs_and_singles(blocks.withColumn("sign", F.lit(1)), SALE))
+def basket_counts(lines: DataFrame, block_size: int = BLOCK_SIZE, by: Sequence[str] = ()) -> DataFrame:
+    """The `baskets` holding each pair; a product paired with itself gives its own count.
+
+    They are counted apart `by` any further columns, which describe the sale.
+    """
+    basket = ["sale_id", "kind"]
+    blocks = materialize(basket_blocks(lines.withColumn("kind", _kind(by)), basket, block_size), "baskets")
+    return _sum_baskets(_pairs_and_singles(blocks.withColumn("sign", F.lit(1)), basket), by)
 
 
-def basket_count_changes(signed_lines: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def basket_count_changes(signed_lines: DataFrame, block_size: int = BLOCK_SIZE, by: Sequence[str] = ()) -> DataFrame:
     """What to add to `basket_counts` for sales whose lines went from `sign` -1 to `sign` +1.
 
     Only a product that joined or left a basket is paired up, so a late line for a long sale costs
     one pass over that sale and not a recount of it.
     """
-    basket = ["sale_id", "sign"]
-    moves = bought(signed_lines).groupBy("sale_id", "product_id")
+    sale = ["sale_id", "kind"]
+    basket = [*sale, "sign"]
+    moves = bought(signed_lines).groupBy("sale_id", _kind(by).alias("kind"), "product_id")
     moves = moves.agg(F.expr("int(sign(min(sign) + max(sign))) AS sign"))
     blocks = materialize(basket_blocks(materialize(moves, "moves"), basket, block_size), "baskets")
     moved = blocks.where("sign != 0")
     stayed = blocks.where("sign = 0").selectExpr(
-        "sale_id", "blocks AS other_blocks", "block AS other_block", "products AS other_products"
+        *sale, "blocks AS other_blocks", "block AS other_block", "products AS other_products"
     )
-    beside_each = moved.join(stayed.select("sale_id", "other_blocks").distinct(), "sale_id").selectExpr(
+    beside_each = moved.join(stayed.select(*sale, "other_blocks").distinct(), sale).selectExpr(
         "*", "explode(sequence(0, other_blocks - 1)) AS other_block"
     )
-    tiles = spread_join(beside_each, stayed, ["sale_id", "other_block"])
-    changes = _pairs_and_singles(moved, basket).unionByName(pairs_of_tiles(tiles, "sign"))
-    return _sum_baskets(changes)
+    tiles = spread_join(beside_each, stayed, [*sale, "other_block"])
+    changes = _pairs_and_singles(moved, basket).unionByName(pairs_of_tiles(tiles, "sign", "kind"))
+    return _sum_baskets(changes, by)
+
+
+def _kind(by: Sequence[str]) -> Column:
+    """One value for all these columns, in which null equals null."""
+    return F.struct(*by) if by else F.lit(0)
 
 
 def _pairs_and_singles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:
-    singles = block_items(blocks, "sign").selectExpr(
-        "sign", "product_id AS product_a", "product_id AS product_b"
+    singles = block_items(blocks, "sign", "kind").selectExpr(
+        "sign", "kind", "product_id AS product_a", "product_id AS product_b"
     )
-    return co_purchases(blocks, "sign", basket=basket).unionByName(singles)
+    return co_purchases(blocks, "sign", "kind", basket=basket).unionByName(singles)
 
 
-def _sum_baskets(signed_pairs: DataFrame) -> DataFrame:
-    return signed_pairs.groupBy(*PAIR).agg(F.sum("sign").alias("baskets"))
+def _sum_baskets(signed_pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    flat = signed_pairs.select(*PAIR, *(f"kind.{name}" for name in by), "sign")
+    return flat.groupBy(*PAIR, *by).agg(F.sum("sign").alias("baskets"))
 
 
 def _tiles(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:

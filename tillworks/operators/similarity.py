@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,7 @@ class TrainingBaskets:
 
     blocks: DataFrame
     count: int
-    newest: datetime | None
+    newest: date | None
 
     @classmethod
     def of(
@@ -147,14 +147,14 @@ def cooccurrence(baskets: TrainingBaskets, half_life_months: float) -> DataFrame
     )
 
 
-def cosine_similarity(pairs: DataFrame, support: DataFrame, min_support: float) -> DataFrame:
+def cosine_similarity(pairs: DataFrame, support: DataFrame, min_support: float, *carried: str) -> DataFrame:
     """The `similarity` of the co-occurring pairs in which both products have enough support."""
     supported = support.where(F.col("support") >= min_support)
     for side in ("a", "b"):
         norms = supported.selectExpr(f"product_id AS product_{side}", f"sqrt(support) AS norm_{side}")
         pairs = pairs.join(norms, f"product_{side}")
     similarity = from_billionths(billionths(F.expr("weight / (norm_a * norm_b + 1e-9)")))
-    return pairs.select(*PAIR, "baskets", similarity.alias("similarity"))
+    return pairs.select(*PAIR, "baskets", *carried, similarity.alias("similarity"))
 
 
 def top_neighbors(similar: DataFrame, k: int) -> DataFrame:
@@ -172,7 +172,8 @@ def fit(baskets: TrainingBaskets, options: TrainingOptions = DEFAULT_TRAINING) -
         lambda: GiantBaskets(baskets.weighted(options.half_life_months)),
     )
     if giants:
-        pairs = _cooccurrence_beside_giants(giants, _contending_pairs(giants, support, options))
+        others = co_purchases(giants.others, "weight").withColumn("baskets", F.lit(1))
+        pairs = cooccurrence_beside_giants(giants, others, support, options)
     else:
         pairs = cooccurrence(baskets, options.half_life_months)
     similar = cosine_similarity(pairs, support, options.min_support)
@@ -187,10 +188,15 @@ def train(
     return SimilarityModel(materialize(model.neighbors.select(*NEIGHBORS), "model"), model.support)
 
 
-def _cooccurrence_beside_giants(giants: GiantBaskets, contending: DataFrame) -> DataFrame:
-    """`cooccurrence`, leaving out the pairs that share only giants and aren't `contending`."""
-    seen = co_purchases(giants.others, "weight").unionByName(contending, allowMissingColumns=True)
-    counts = seen.groupBy(*PAIR).agg(F.count("weight").alias("others"), total("weight").alias("own_weight"))
+def cooccurrence_beside_giants(
+    giants: GiantBaskets, others: DataFrame, support: DataFrame, options: TrainingOptions
+) -> DataFrame:
+    """`cooccurrence` from the giants and from the `baskets` and `weight` that all `others` give a pair.
+
+    Pairs that share only giants are left out, unless that could make them best neighbours.
+    """
+    seen = others.unionByName(_contending_pairs(giants, support, options), allowMissingColumns=True)
+    counts = seen.groupBy(*PAIR).agg(total("baskets").alias("others"), total("weight").alias("own_weight"))
     for product, cohort in zip(PAIR, ("cohort", "other_cohort")):
         counts = counts.join(giants.cohorts.drop("giants").toDF(product, cohort), product, "left")
     return counts.join(giants.overlaps, ["cohort", "other_cohort"], "left").select(
