@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 from tests.support import assert_same_rows, frame
+from tillworks.operators import cold_start
 from tillworks.operators.cold_start import borrow_recommendations
 from tillworks.schemas import PRODUCTS
+from tillworks.scratch import materialize
 
 
 @pytest.mark.parametrize("max_subset_words", [8, 2], ids=["by subsets", "partly word by word"])
@@ -37,3 +39,11 @@ def test_the_proxy_is_the_one_that_comparing_all_names_gives(spark, max_subset_w
     catalogue = frame(spark, PRODUCTS.columns, products)
     found = borrow_recommendations(catalogue, neighbors, max_subset_words=max_subset_words)
     assert_same_rows(found.collect(), expected)
+
+
+def test_long_names_that_are_alike_get_few_candidates(spark):
+    name = "concat('the very same nine words are in all names ', id div 2, ' size', id % 5) AS name"
+    shelf = "'a' AS category", "'b' AS subcategory"
+    catalogue = spark.range(2_000).selectExpr("id AS product_id", name, *shelf, "id % 2 = 0 AS modelled")
+    names = cold_start._weighted_names(catalogue)
+    assert cold_start._candidates(materialize(names, "names"), cold_start.MAX_SUBSET_WORDS).count() <= 3 * 1_000

@@ -1,9 +1,10 @@
 """Recommendations for products that the model doesn't know, through the modelled one most like them by name.
 
 Names are compared within a category and subcategory, by the cosine of their words' weights. Common
-words would pair up a whole subcategory, so short names don't meet by word. Among the modelled names
-that hold a given set of words, the one with the lowest norm is the most similar to any name that shares
-just that set. Each subset of words therefore offers one candidate.
+words would pair up a whole subcategory, so names don't meet by those. Among the modelled names that hold
+a given set of words, the one with the lowest norm is the most similar to any name that shares just that
+set. Each subset of a name's commonest words therefore offers one candidate, and only its remaining, rarer
+words are matched one by one. Words that always stand together count as one.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tillworks.operators.scoring import RECOMMENDATIONS
 from tillworks.operators.similarity import billionths, from_billionths
 from tillworks.scratch import materialize
 
-# A name that has more words than this in common with the other side is matched word by word.
+# This many of the words that a name has in common with the other side are matched by their subsets.
 MAX_SUBSET_WORDS = 8
 
 
@@ -50,7 +51,8 @@ def borrow_recommendations(
 def _weighted_names(catalogue: DataFrame) -> DataFrame:
     """Per product: its `words` with their squared weights, their `norm`, and its `keys`.
 
-    A key is a word within its category and subcategory that both a modelled and another product have.
+    A key stands for the words that exactly the same products of a category and subcategory have, if both a
+    modelled and another product are among these. The commonest key comes first.
     """
     words = catalogue.selectExpr(
         "product_id",
@@ -60,13 +62,14 @@ def _weighted_names(catalogue: DataFrame) -> DataFrame:
     )
     words = materialize(words.withColumn("key", F.xxhash64("shelf", "word")).drop("shelf"), "words")
     weights = words.groupBy("word").agg(F.pow(F.log(1 + catalogue.count() / F.count("*")), 2).alias("square"))
-    sides = words.groupBy("key").agg(F.expr("min(modelled) != max(modelled) AS is_shared"))
+    holders = "struct(-count(*) AS rarity, bit_xor(xxhash64(product_id)) AS id)"
+    sides = words.groupBy("key").agg(F.expr(f"if(min(modelled) != max(modelled), {holders}, NULL) AS holders"))
     return (
         join_back(join_back(words, weights, "word"), sides, "key")
         .groupBy("product_id", "modelled")
         .agg(
             F.expr("sort_array(collect_list(struct(square, word))) AS words"),
-            F.expr("sort_array(collect_list(if(is_shared, key, NULL))) AS keys"),
+            F.expr("sort_array(collect_set(holders)).id AS keys"),
         )
         .where("size(keys) > 0")
         .withColumn("norm", F.expr("sqrt(aggregate(words, 0D, (sum, word) -> sum + word.square))"))
@@ -74,21 +77,20 @@ def _weighted_names(catalogue: DataFrame) -> DataFrame:
 
 
 def _candidates(names: DataFrame, max_subset_words: int) -> DataFrame:
-    sized = names.withColumn("is_short", F.size("keys") <= max_subset_words)
-    subsets = (
-        sized.where("is_short")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(keys)) - 1)) AS chosen")
-        .withColumn("subset", F.expr("xxhash64(filter(keys, (key, at) -> getbit(chosen, at) = 1))"))
-    )
-    lightest = F.expr("min(struct(round(norm, 9), product_id)).product_id AS proxy_id")
-    offered = subsets.where("modelled").groupBy("subset").agg(lightest)
-    by_subset = join_back(subsets.where("NOT modelled"), offered, "subset")
-
-    listed = sized.selectExpr("product_id", "modelled", "is_short", "explode(keys) AS key")
-    seekers = listed.where("NOT modelled")
-    proxies = listed.where("modelled").withColumnRenamed("product_id", "proxy_id")
-    by_word = (
-        seekers.where("NOT is_short").join(proxies, "key"),
-        seekers.where("is_short").join(proxies.where("NOT is_short"), "key"),
-    )
-    return union_all(pairs.select("product_id", "proxy_id") for pairs in (by_subset, *by_word)).distinct()
+    lightest = F.expr("min(struct(round(norm, 9) AS norm, product_id)) AS lightest")
+    seekers = names.where("NOT modelled").select("product_id", "keys")
+    # Of the modelled names with the same keys, only the lightest can be anyone's proxy.
+    proxies = names.where("modelled").groupBy("keys").agg(lightest).select("keys", "lightest.*")
+    common, rare = f"slice(keys, 1, {max_subset_words})", f"slice(keys, {max_subset_words + 1}, size(keys))"
+
+    def subsets(side: DataFrame) -> DataFrame:
+        numbered = side.selectExpr("*", f"explode(sequence(1, shiftleft(1, size({common})) - 1)) AS chosen")
+        return numbered.withColumn("subset", F.expr(f"xxhash64(filter({common}, (key, at) -> getbit(chosen, at) = 1))"))
+
+    def by_word(sought: str, offered: str) -> DataFrame:
+        listed = proxies.selectExpr("product_id AS proxy_id", f"explode({offered}) AS key")
+        return seekers.selectExpr("product_id", f"explode({sought}) AS key").join(listed, "key")
+
+    offers = subsets(proxies).groupBy("subset").agg(lightest).selectExpr("subset", "lightest.product_id AS proxy_id")
+    found = join_back(subsets(seekers), offers, "subset"), by_word(rare, "keys"), by_word(common, rare)
+    return union_all(pairs.select("product_id", "proxy_id") for pairs in found).distinct()
