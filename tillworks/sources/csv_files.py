@@ -71,7 +71,11 @@ def read_records(spark: SparkSession, paths: Sequence[str], charset: str | None
         f"{csv_records.ends_in_quotes('value')} AS opens",
     )
     lines = materialize(lines, "lines")
-    records = lines if lines.where("opens").isEmpty() else _rejoined(lines)
+    records, broken = lines, lines.where("opens").select("file")
+    if not broken.isEmpty():
+        broken = materialize(broken.distinct(), "files")
+        rejoined = _rejoined(lines.join(broken, "file", "left_semi"))
+        records = lines.join(broken, "file", "left_anti").select(*rejoined.columns).union(rejoined)
     records = records.where("bytes NOT IN (X'', X'0D')")
 
     is_utf_8 = "bool_and(is_utf_8)" if charset is None else charset == UTF_8
