@@ -144,6 +144,11 @@ def frequent_bundles(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.frequent_bundles(Tables(spark, folder).lines)
 
 
+def next_purchase_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five that its buyers most often take in their next sale."""
+    return recommender.store_next_purchases(Tables(spark, folder), scratch_folder(spark, "follow-ups"))
+
+
 def _baskets(spark: SparkSession, folder: str) -> TrainingBaskets:
     tables = Tables(spark, folder)
     return TrainingBaskets.of(tables.lines, tables.sales)

@@ -220,3 +220,23 @@ proxies AS (
     QUALIFY row_number() OVER (PARTITION BY a.product_id ORDER BY name_similarity DESC, proxy_id) = 1)
 SELECT product_id, proxy_id, name_similarity, coalesce(best, []) AS recommended_products
 FROM erp_products ANTI JOIN model USING (product_id) LEFT JOIN proxies USING (product_id)"""
+
+NEXT_PURCHASE_PRODUCTS = """
+WITH baskets AS (
+    SELECT sale_id, customer_id, sale_datetime, list(DISTINCT product_id) AS products
+    FROM erp_sales_items JOIN erp_sales USING (sale_id)
+    WHERE product_id IS NOT NULL AND customer_id IS NOT NULL AND sale_datetime IS NOT NULL GROUP BY ALL),
+transitions AS MATERIALIZED (
+    SELECT products, lead(products) OVER (PARTITION BY customer_id ORDER BY sale_datetime, sale_id) AS next
+    FROM baskets QUALIFY next IS NOT NULL),
+starts AS (SELECT unnest(products) AS product_id, next FROM transitions),
+ends AS (SELECT next_id, count(*) AS to_count FROM (SELECT unnest(next) AS next_id FROM transitions) GROUP BY 1),
+pairs AS (
+    SELECT product_id, next_id, count(*) AS pair_count
+    FROM (SELECT product_id, unnest(next) AS next_id FROM starts) GROUP BY 1, 2)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY pair_count DESC, next_id)::int AS ranking,
+       next_id, pair_count, from_count, pair_count / from_count AS probability,
+       pair_count / from_count / (to_count / (SELECT count(*) FROM transitions)) AS lift
+FROM pairs JOIN ends USING (next_id)
+JOIN (SELECT product_id, count(*) AS from_count FROM starts GROUP BY 1 HAVING from_count >= 5) USING (product_id)
+QUALIFY ranking <= 5"""

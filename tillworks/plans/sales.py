@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.jobs import marts as mart_jobs
 from tillworks.jobs import reports as report_jobs
 from tillworks.operators import (
+    allocation,
     filters,
     history,
     marts,
@@ -241,6 +242,12 @@ def reconcile_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mismatched_totals(tables.sales, tables.lines)
 
 
+def allocate_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's share of its sale's discount, tax and total, adding up to the cent."""
+    tables = Tables(spark, folder)
+    return allocation.allocate_totals(tables.sales, tables.lines)
+
+
 def audit_references(spark: SparkSession, folder: str) -> DataFrame:
     """The ids in one table that the table they point to doesn't have."""
     tables = Tables(spark, folder)

@@ -216,21 +216,23 @@ _MEASURE_NAMES = """['items_count', 'gross_amount', 'discount_header', 'tax', 't
                      'sale_hour', 'sale_month', 'sale_year']"""
 _SALE_CELLS = f"""
 cells AS (
-    FROM (SELECT sale_id, unnest({_MEASURE_NAMES}) AS column_name,
+    FROM (SELECT sale_id, store_id, unnest({_MEASURE_NAMES}) AS column_name,
                  unnest([items_count::double, gross_amount, discount_header, tax, total_amount,
                          hour(sale_datetime), month(sale_datetime), year(sale_datetime)]) AS x
           FROM erp_sales)
     WHERE x IS NOT NULL)"""
 
-COLUMN_STATISTICS = f"""
+
+def statistics_per(keys: str, cells: str = "cells") -> str:
+    return f"""
 WITH {_SALE_CELLS},
-centred AS (SELECT *, x - avg(x) OVER (PARTITION BY column_name) AS d FROM cells),
+centred AS (SELECT *, x - avg(x) OVER (PARTITION BY {keys}) AS d FROM {cells}),
 moments AS (
-    SELECT column_name, count(*) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_dev,
+    SELECT {keys}, count(*) AS n, avg(x) AS mean_value, stddev_samp(x) AS std_dev,
            min(x) AS min_value, max(x) AS max_value, median(x) AS median_value,
            avg(d ^ 2) AS m2, avg(d ^ 3) AS m3, avg(d ^ 4) AS m4
-    FROM centred GROUP BY 1)
-SELECT column_name, n AS value_count, mean_value, std_dev, min_value, max_value, median_value,
+    FROM centred GROUP BY ALL)
+SELECT {keys}, n AS value_count, mean_value, std_dev, min_value, max_value, median_value,
        CASE WHEN n < 3 THEN NULL WHEN min_value = max_value THEN 0
             ELSE m3 / m2 ^ 1.5 * sqrt(n * (n - 1)) / (n - 2) END AS skew,
        CASE WHEN n < 4 THEN NULL WHEN min_value = max_value THEN 0
@@ -238,6 +240,9 @@ SELECT column_name, n AS value_count, mean_value, std_dev, min_value, max_value,
        END AS excess_kurtosis
 FROM moments"""
 
+
+COLUMN_STATISTICS = statistics_per("column_name")
+
 CORRELATION_MATRIX = f"""
 WITH {_SALE_CELLS},
 measured AS (
@@ -387,3 +392,23 @@ LEFT JOIN ({versions_of(PRODUCTS)}) listed ON entity_id = product_id
     AND coalesce(epoch_us(valid_from) <= epoch_us(sale_datetime), true)
     AND coalesce(epoch_us(valid_to) > epoch_us(sale_datetime), true)
 WHERE sale_datetime IS NOT NULL"""
+
+ALLOCATE_SALE_TOTALS = """
+WITH weighed AS (
+    SELECT sale_id, line_n, product_id, unnest(['discount', 'tax', 'total']) AS kind,
+           (unnest([discount_header, tax, total_amount])::decimal(30,2) * 100)::hugeint AS cents,
+           coalesce(net_amount::decimal(30,2) * 100, 0)::hugeint AS net
+    FROM erp_sales LEFT JOIN erp_sales_items USING (sale_id)),
+fractions AS (
+    SELECT *, cents * if(sum(net) OVER split = 0, 1, net * sign(sum(net) OVER split)) AS top,
+           if(sum(net) OVER split = 0, count(*) OVER split, abs(sum(net) OVER split)) AS bottom
+    FROM weighed WINDOW split AS (PARTITION BY sale_id, kind)),
+rounded AS (SELECT *, (top % bottom + bottom) % bottom AS lost, (top - lost) // bottom AS given FROM fractions),
+shares AS (
+    SELECT *, given + (row_number() OVER (split ORDER BY lost DESC, line_n) <= cents - sum(given) OVER split)::int
+                  AS share
+    FROM rounded WINDOW split AS (PARTITION BY sale_id, kind))
+SELECT sale_id, line_n, product_id,
+       max(money) FILTER (kind = 'discount') AS discount_share, max(money) FILTER (kind = 'tax') AS tax_share,
+       max(money) FILTER (kind = 'total') AS total_share
+FROM (SELECT *, (share::decimal(35,0) * 0.01)::decimal(38,2) AS money FROM shares) GROUP BY ALL"""

@@ -6,12 +6,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.jobs.lookup import SaleLookup
 from tillworks.jobs.recommender import train_model
-from tillworks.operators import messages
+from tillworks.operators import documents, messages
 from tillworks.operators.relational import union_all
-from tillworks.schemas import CUSTOMERS, MONEY, PRODUCTS, RECOMMENDATIONS_TOPIC, SALE_LINES, SALES, Entity
-from tillworks.scratch import scratch_folder
-from tillworks.session import run_concurrently
+from tillworks.schemas import (
+    CUSTOMERS,
+    MESSAGE_ID,
+    MONEY,
+    MONEY_TOTAL,
+    PRODUCTS,
+    RECOMMENDATIONS_TOPIC,
+    SALE_LINES,
+    SALES,
+    Entity,
+)
+from tillworks.scratch import materialize, scratch_folder
+from tillworks.session import map_concurrently, run_concurrently
 from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import Tables
 from tillworks.sources.topics import ArchiveReplay, FileTopics
@@ -21,6 +32,9 @@ from tillworks.streaming.history import DimensionHistory
 from tillworks.streaming.ingest import EntityIngest
 from tillworks.streaming.job import Monitor, StreamJob
 from tillworks.streaming.live_views import LiveSalesViews
+from tillworks.streaming.marts import MartMaintainer
+from tillworks.streaming.model import ModelMaintainer
+from tillworks.streaming.profile import SalesProfile
 from tillworks.streaming.published import FeedAnalysis, RecommendationCounts, RecommendationFeed
 from tillworks.streaming.recommend import SaleRecommender
 from tillworks.streaming.totals import BasketCounts, BestSellers, DailySummary, HourlyStoreRevenue
@@ -32,6 +46,31 @@ _OVERVIEW = {
     SALES: ("store_id", "customer_id", "total_amount"),
     SALE_LINES: ("NULL", "product_id", "net_amount"),
 }
+# The columns in which the rows of all marts are listed together, and the marts' own names for some of them.
+_MART_ROW = {
+    "sale_date": "date",
+    "store_id": "string",
+    "product_id": "bigint",
+    "customer_id": "bigint",
+    "category": "string",
+    "subcategory": "string",
+    "mart_rank": "int",
+    "total_sales": MONEY_TOTAL,
+    "total_revenue": "double",
+    "total_orders": "bigint",
+    "total_items": "bigint",
+    "total_quantity": "double",
+    "avg_order_value": "double",
+    "distinct_count": "bigint",
+    "first_purchase": "timestamp_ntz",
+    "last_purchase": "timestamp_ntz",
+}
+_MART_SYNONYMS = {
+    "total_spent": "total_sales",
+    **dict.fromkeys(("revenue_rank", "spend_rank"), "mart_rank"),
+    **dict.fromkeys(("total_customers", "unique_customers", "stores_visited"), "distinct_count"),
+}
+_LOOKUPS = 3
 
 
 def ingest_entity_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,22 +83,16 @@ def ingest_entity_stream(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The document of each streamed sale, scored once all lines are ingested."""
     tables, warehouse = Tables(spark, folder), scratch_folder(spark, "warehouse")
-    lines = EntityTable(spark, warehouse, SALE_LINES)
+    sales, lines, products = (EntityTable(spark, warehouse, entity) for entity in (SALES, SALE_LINES, PRODUCTS))
 
     def ingest_lines() -> None:
         lines.seed(tables.lines)
         lines.upsert(messages.entity_changes(tables.entity_messages, SALE_LINES))
 
-    model, _ = run_concurrently(spark, lambda: _trained(tables), ingest_lines)
-    job = SaleRecommender(
-        spark,
-        warehouse,
-        model,
-        FileTopics(spark, scratch_folder(spark, "topics")),
-        sales=tables.live(SALES),
-        lines=lines,
-        products=tables.live(PRODUCTS),
-    )
+    seeding = lambda: sales.seed(tables.sales), lambda: products.seed(tables.products)
+    model, *_ = run_concurrently(spark, lambda: _trained(tables), ingest_lines, *seeding)
+    sink = FileTopics(spark, scratch_folder(spark, "topics"))
+    job = SaleRecommender(spark, warehouse, model, sink, sales=sales, lines=lines, products=products)
     _replay(job, tables)
     return job.documents.read().selectExpr(
         "sale_id",
@@ -161,6 +194,42 @@ def stream_recommendation_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _monitored(RecommendationCounts, Tables(spark, folder))
 
 
+def maintain_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all five marts, kept current by redoing only the months that change."""
+    job = MartMaintainer(spark, scratch_folder(spark, "warehouse"), scratch_folder(spark, "marts"))
+    _replay(job, Tables(spark, folder))
+    return union_all(_mart_rows(name, table.read()) for name, table in job.marts.items())
+
+
+def maintain_similarity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The served neighbours with their support and pair weight, kept equal to a full training."""
+    job = ModelMaintainer(spark, scratch_folder(spark, "warehouse"), scratch_folder(spark, "model"))
+    _replay(job, Tables(spark, folder))
+    model = job.model.load(with_pair_weights=True)
+    return model.neighbors.join(model.support, "product_id").select(
+        "product_id", "neighbor_id", "similarity", "neighbor_rank", "support", "pair_weight"
+    )
+
+
+def maintain_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics and completeness of all sales and of each store's, kept current through corrections."""
+    job = SalesProfile(spark, scratch_folder(spark, "warehouse"), scratch_folder(spark, "report"))
+    _replay(job, Tables(spark, folder))
+    return job.reports["profile"].read()
+
+
+def lookup_sale_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingested header, customer and lines of every sale that a published document names."""
+    tables, warehouse = Tables(spark, folder), scratch_folder(spark, "warehouse")
+    ingest = EntityIngest(spark, warehouse)
+    ingest.seed(tables)
+    ingest.process(ingest.prepare(tables.entity_messages), "archive")
+    published = documents.decode(tables.document_messages).select(*MESSAGE_ID, "sale_id").distinct()
+    requests = materialize(published.selectExpr("sale_id", f"pmod(hash(sale_id), {_LOOKUPS}) AS turn"), "requests")
+    lookup, turns = SaleLookup(Tables(spark, warehouse)), (requests.where(f"turn = {at}") for at in range(_LOOKUPS))
+    return union_all(map_concurrently(spark, lookup.records, turns))
+
+
 def _monitored(monitor: Callable[[SparkSession, str], Monitor], tables: Tables) -> DataFrame:
     job = monitor(tables.spark, scratch_folder(tables.spark, "state"))
     _replay(job, tables)
@@ -194,3 +263,9 @@ def _overview(entity: Entity, rows: DataFrame) -> DataFrame:
         f"cast({amount} AS {MONEY}) AS amount",
         " + ".join(f"int({name} IS NULL)" for name in entity.attributes) + " AS null_columns",
     )
+
+
+def _mart_rows(mart: str, rows: DataFrame) -> DataFrame:
+    renamed = rows.withColumnsRenamed(_MART_SYNONYMS)
+    columns = (name if name in renamed.columns else f"NULL::{kind} AS {name}" for name, kind in _MART_ROW.items())
+    return renamed.selectExpr(f"'{mart}' AS mart", *columns)

@@ -1,10 +1,11 @@
 """The final states of `plans.streams` in DuckDB's SQL, computed from all messages at once."""
 
+from tillworks.plans import sales_sql
 from tillworks.plans.ingestion_sql import DECODED, VALID_SALE_EVENTS, as_id, converted, merged, parsed, versions_of
 from tillworks.plans.insights_sql import LATEST_RECOMMENDATIONS
 from tillworks.plans.recommender_sql import MODEL, ranked_for
-from tillworks.plans.sales_sql import daily_summary_of, views_of
-from tillworks.schemas import CUSTOMERS, PRODUCTS, SALE_LINES, SALES
+from tillworks.plans.sales_sql import daily_summary_of, statistics_per, views_of
+from tillworks.schemas import CUSTOMERS, ENTITIES, PRODUCTS, SALE_LINES, SALES
 
 _OVERVIEWS = " UNION ALL ".join(
     f"""
@@ -239,3 +240,55 @@ SELECT sale_id,
 FROM (SELECT DISTINCT sale_id FROM ({VALID_SALE_EVENTS}))
 LEFT JOIN ({STREAMED_DOCUMENTS}) late USING (sale_id)
 LEFT JOIN ({RECOMMEND_WHILE_INGESTING}) sent USING (sale_id)"""
+
+
+def after_ingestion(query: str) -> str:
+    """A query on the entity tables, asked of them as they stand after all messages."""
+    final = ", ".join(f"final_{entity.name} AS MATERIALIZED ({merged(entity)})" for entity in ENTITIES)
+    renamed = ", ".join(f"{entity.table} AS (FROM final_{entity.name})" for entity in ENTITIES)
+    return f"WITH {DECODED}, {final} FROM (WITH {renamed} FROM ({query}))"
+
+
+MAINTAIN_MARTS = after_ingestion(f"""
+SELECT mart, sale_date, store_id, product_id, customer_id, category, subcategory,
+       coalesce(revenue_rank, spend_rank) AS mart_rank, coalesce(total_sales, total_spent) AS total_sales,
+       total_revenue, total_orders, total_items, total_quantity, avg_order_value,
+       coalesce(total_customers, unique_customers, stores_visited) AS distinct_count, first_purchase, last_purchase
+FROM (SELECT 'daily_sales_summary' AS mart, * FROM ({sales_sql.DAILY_SALES_SUMMARY})
+      UNION ALL BY NAME SELECT 'store_analysis' AS mart, * FROM ({sales_sql.STORE_ANALYSIS})
+      UNION ALL BY NAME SELECT 'top_products' AS mart, * FROM ({sales_sql.TOP_PRODUCTS})
+      UNION ALL BY NAME SELECT 'customer_analysis' AS mart, * FROM ({sales_sql.CUSTOMER_ANALYSIS})
+      UNION ALL BY NAME SELECT 'category_analysis' AS mart, * FROM ({sales_sql.CATEGORY_ANALYSIS}))""")
+
+MAINTAIN_SIMILARITY_MODEL = after_ingestion(f"""
+WITH {MODEL}
+SELECT m.product_id, neighbor_id, points / 1e9 AS similarity, neighbor_rank, s.support, p.weight AS pair_weight
+FROM model m JOIN support s USING (product_id) JOIN pairs p ON p.product_id = m.product_id AND other_id = neighbor_id
+""")
+
+_SELECTED = "* REPLACE (unnest(if(store_id IS NULL, [NULL], [NULL, store_id])) AS store_id)"
+_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SALES.columns)
+
+MAINTAIN_SALES_PROFILE = after_ingestion(f"""
+SELECT figures.* REPLACE (if(abs(skew) <= 1e-9, 0, skew) AS skew,
+                          if(abs(excess_kurtosis) <= 1e-9, 0, excess_kurtosis) AS excess_kurtosis),
+       sale_count, complete_sales
+FROM ({statistics_per("store_id, column_name", f"(SELECT {_SELECTED} FROM cells)")}) figures
+JOIN (SELECT store_id, count(*) AS sale_count, count(*) FILTER (is_complete) AS complete_sales
+      FROM (SELECT {_SELECTED} FROM (SELECT *, {_IS_COMPLETE} AS is_complete FROM erp_sales)) GROUP BY 1) sizes
+ON figures.store_id IS NOT DISTINCT FROM sizes.store_id""")
+
+LOOKUP_SALE_RECORDS = after_ingestion(f"""
+WITH {_PUBLISHED},
+wanted AS (
+    SELECT {as_id("(body ->> 'sale_id')")} AS sale_id, count(*) AS requests
+    FROM published WHERE sale_id IS NOT NULL GROUP BY 1),
+lists AS (
+    SELECT sale_id, list(line_n ORDER BY line_n) AS numbers, list(product_id ORDER BY line_n) AS ids,
+           list(name ORDER BY line_n) AS names, list(net_amount ORDER BY line_n) AS amounts
+    FROM erp_sales_items LEFT JOIN erp_products USING (product_id) GROUP BY 1)
+SELECT wanted.sale_id, requests, s.sale_id IS NOT NULL AS has_header, sale_datetime, s.customer_id, store_id,
+       payment_type, total_amount, email, coalesce(numbers, []) AS line_numbers, coalesce(ids, []) AS product_ids,
+       coalesce(names, []) AS product_names, coalesce(amounts, []) AS net_amounts
+FROM wanted LEFT JOIN erp_sales s USING (sale_id) LEFT JOIN erp_customers USING (customer_id)
+LEFT JOIN lists USING (sale_id)""")
