@@ -241,6 +241,14 @@ class Shop:
         job.process = lambda rows, batch: (process(rows, batch), after_each_batch())
         return job
 
+    def run_until(self, job, *conditions):
+        query, limit = job.start(self.source, self.source.checkpoint, "200 milliseconds"), time.monotonic() + 180
+        try:
+            while time.monotonic() < limit and not all(holds() for holds in conditions):
+                time.sleep(0.5)
+        finally:
+            query.stop()
+
     def ingest_line_of_sale_2(self):
         late = message(SALE_LINES.topic, {"sale_id": 2, "line_n": 1, "product_id": 8}, 0)
         self.lines.upsert(messages.entity_changes(frame(self.spark, schemas.MESSAGE, [late]), SALE_LINES))
@@ -292,16 +300,29 @@ def test_waiting_sales_are_settled_on_a_quiet_topic(spark, tmp_path):
     shop.train()
     job = shop.recommender(after_each_batch=shop.ingest_line_of_sale_2, patience=timedelta(seconds=10))
     shop.source.deliver(frame(spark, schemas.MESSAGE, [sale_message(2, 1), sale_message(3, 2)]))
-    query, deadline = job.start(shop.source, shop.source.checkpoint, "200 milliseconds"), time.monotonic() + 120
-    try:
-        while time.monotonic() < deadline and len(list(tmp_path.glob("waiting_sales/*.committed"))) < 2:
-            time.sleep(0.2)
-    finally:
-        query.stop()
+    shop.run_until(job, job.documents.exists, job.rejects.exists)
     assert tuples(job.documents.read(), "sale_id") == [(2,)]
     assert tuples(job.rejects.read(), "sale_id") == [(3,)]
 
 
+def test_each_sale_keeps_its_own_deadline_through_a_restart(spark, tmp_path):
+    shop = Shop(spark, tmp_path)
+    shop.train()
+    patient = shop.recommender(patience=timedelta(days=1))
+    shop.source.deliver(frame(spark, schemas.MESSAGE, [sale_message(2, 1)]))
+    shop.run_until(patient, lambda: patient.waiting.waiting().count() == 1)
+    held = tuples(patient.waiting.waiting())
+
+    hasty = shop.recommender(patience=timedelta(seconds=2))
+    shop.source.deliver(frame(spark, schemas.MESSAGE, [sale_message(3, 2)]))
+    shop.run_until(hasty, hasty.rejects.exists)
+    assert tuples(hasty.rejects.read(), "sale_id") == [(3,)] and tuples(hasty.waiting.waiting()) == held
+
+    shop.ingest_line_of_sale_2()
+    shop.source.run(shop.recommender())
+    assert tuples(hasty.documents.read(), "sale_id") == [(2,)] and hasty.waiting.waiting().isEmpty()
+
+
 def test_a_line_alone_recovers_or_revises_a_sale(spark, tmp_path):
     def line(offset, sale, line_n, product):
         return message(SALE_LINES.topic, {"sale_id": sale, "line_n": line_n, "product_id": product}, offset)

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import math
-import time
 from datetime import timedelta
-from threading import Lock
 
-from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,26 +13,26 @@ from tillworks.operators.baskets import bought, listed_baskets
 from tillworks.operators.scoring import Scorer
 from tillworks.operators.upsert import first_row_by, last_row_by
 from tillworks.schemas import RECOMMENDATIONS_TOPIC, SALES
-from tillworks.scratch import materialize, short_lived_scratch
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.model_store import ModelStore
 from tillworks.sources.tables import LiveTable
 from tillworks.sources.topics import TopicSink, TopicSource
-from tillworks.sources.versions import SnapshotTable
 from tillworks.sources.warehouse import DocumentTable
+from tillworks.streaming.deadlines import TimedQuery, WaitingRoom
 from tillworks.streaming.job import StreamJob
 
 # Long enough for ingestion to store one small batch of lines.
 PATIENCE = timedelta(seconds=3)
-_WATCH_SECONDS = 0.1
 
 
 class SaleRecommender(StreamJob):
     """Scores each sale on its stored lines, upserts its document and publishes it.
 
     The model is loaded once, at the start. A sale whose lines aren't stored yet is looked at once
-    more, with the next batch or after `patience` without one, and then goes to the rejects.
+    more, and then goes to the rejects. In a stream that keeps running, each such sale has its own timer of
+    `patience`. A run that only catches up takes the second look when it has.
     """
 
     topics = (SALES.topic,)
@@ -54,11 +50,8 @@ class SaleRecommender(StreamJob):
         patience: timedelta = PATIENCE,
     ) -> None:
         self._spark = spark
-        self._patience = patience.total_seconds()
-        # The tables have one writer at a time: a batch, or the second look on a quiet topic.
-        self._turn = Lock()
-        self._quiet_since = math.inf
-        self._failure: Exception | None = None
+        self._patience = patience
+        self._keeps_running = False
         self._scorer = Scorer.of(model.load().neighbors)
         self._sink = sink
         self._sales, self._lines, self._products = sales, lines, products
@@ -70,62 +63,41 @@ class SaleRecommender(StreamJob):
             ["sale_id", "msg_partition", "msg_offset"],
             first_row_by("msg_time"),
         )
-        self._waiting = SnapshotTable(spark, f"{folder}/waiting_sales", messages.SALE_EVENT)
+        self.waiting = WaitingRoom(spark, f"{folder}/waiting_sales", messages.SALE_EVENT)
 
     def prepare(self, delivered: DataFrame) -> DataFrame:
-        return messages.sale_events(delivered)
+        arriving = messages.sale_events(delivered).withColumn("waited", F.lit(False))
+        return arriving.unionByName(self.waiting.due().withColumn("waited", F.lit(True)))
 
-    def process(self, rows: DataFrame, batch: str) -> None:
-        with self._turn:
-            waited = self._waiting.read_before(batch).withColumn("waited", F.lit(True))
-            self._score(waited.unionByName(rows.withColumn("waited", F.lit(False))), batch)
-            self._quiet_since = time.monotonic()
-
-    def start(self, source: TopicSource, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """A stream that keeps running also watches for a quiet topic, on which Spark starts no batch."""
+    def start(self, source: TopicSource, checkpoint: str, interval: str | None = None) -> StreamingQuery | TimedQuery:
+        self._keeps_running = interval is not None
         query = super().start(source, checkpoint, interval)
-        if interval is not None:
-            self._quiet_since = time.monotonic()
-            InheritableThread(self._watch, args=(query,), daemon=True, session=self._spark).start()
-        return query
+        return TimedQuery(query, self.waiting.start_timers()) if self._keeps_running else query
 
     def run(self, source: TopicSource, checkpoint: str, interval: str | None = None) -> None:
-        """Once caught up, the sales of the last batch still get their second look."""
         super().run(source, checkpoint, interval)
-        if self._failure is not None:
-            raise self._failure
         if interval is None:
-            self._look_again()
-
-    def _watch(self, query: StreamingQuery) -> None:
-        try:
-            while query.isActive:
-                with self._turn:
-                    if time.monotonic() - self._quiet_since >= self._patience and query.isActive:
-                        self._look_again()
-                        self._quiet_since = math.inf
-                time.sleep(_WATCH_SECONDS)
-        except Exception as failure:
-            self._failure = failure
-            query.stop()
-            raise
-
-    def _look_again(self) -> None:
-        waiting = self._waiting.read()
-        if not waiting.isEmpty():
-            with short_lived_scratch(self._spark):
-                self._score(waiting.withColumn("waited", F.lit(True)), None)
-
-    def _score(self, events: DataFrame, batch: str | None) -> None:
-        latest = last_row_by("msg_offset", "msg_partition", "waited")(events, ["sale_id"])
+            self.waiting.release_all()
+            super().run(source, checkpoint)
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        latest = last_row_by("msg_offset", "msg_partition", "waited")(rows, ["sale_id"])
         sales = materialize(latest, "sales")
         lines = bought(self._lines.lookup(sales)).select("sale_id", "line_n", "product_id")
         lines = materialize(lines, "lines")
         without_lines = sales.join(lines, "sale_id", "left_anti")
-        expired = without_lines.where("waited").withColumn("reason", F.lit("no_lines"))
+        patience = self._patience if self._keeps_running else None
         # A retried batch may find lines that the first attempt didn't, so it isn't skipped by name.
-        run_concurrently(self._spark, lambda: self._serve(sales, lines), lambda: self.rejects.upsert(expired))
-        self._waiting.replace(without_lines.where("NOT waited").drop("waited"), batch)
+        run_concurrently(
+            self._spark,
+            lambda: self._serve(sales, lines),
+            lambda: self._reject(without_lines.where("waited")),
+            lambda: self.waiting.admit(without_lines.where("NOT waited"), patience),
+        )
+
+    def _reject(self, expired: DataFrame) -> None:
+        if not expired.isEmpty():
+            self.rejects.upsert(expired.withColumn("reason", F.lit("no_lines")))
 
     def _serve(self, sales: DataFrame, lines: DataFrame) -> None:
         if lines.isEmpty():
