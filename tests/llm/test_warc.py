@@ -4,12 +4,15 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
+import zstandard
 
+from tests.llm.corpus import prose
 from tests.support import tuples
 from tillworks.llm import warc
-from tillworks.llm.warc_records import parse_record
+from tillworks.llm.warc_records import Message, inflate, parse_record
 
 PAGE = '<title>Caf&eacute;</title><meta name=a content="b"><p>Thé <a href="/x?a=1&amp;b">€</a><script>x</script><p>Two'
 
@@ -98,3 +101,35 @@ def test_an_archive_that_breaks_off_keeps_its_whole_records(spark, tmp_path):
     whole = response("a", b"text")
     (tmp_path / "crawl.warc.gz").write_bytes((gzip.compress(whole + b"\r\n\r\n") * 2)[:-60])
     assert tuples(warc.read_records(spark, str(tmp_path)), "offset", "record") == [(None, None), (0, whole)]
+
+
+def test_a_large_archive_is_streamed_and_gives_the_same_records(spark, tmp_path):
+    sources = [response(at, b"\xff\r\n\r\n\r\nWARC/1.0\r\n\r\n" * at) for at in (0, 1, 5_000)]
+    for name in ("a.warc.gz", "b.warc.gz"):
+        (tmp_path / name).write_bytes(b"".join(gzip.compress(source + b"\r\n\r\n") for source in sources))
+    streamed = tuples(warc.read_records(spark, str(tmp_path), max_loaded_bytes=0))
+    assert streamed == tuples(warc.read_records(spark, str(tmp_path))) and [row[2] for row in streamed] == sources * 2
+
+
+def test_compressed_payloads_lose_no_text_without_saying_so(spark):
+    text = prose("payload", 5_000).encode()
+    packed, framed = gzip.compress(text), zstandard.compress(text)
+    cases = [
+        ("gzip", packed * 2 + b"\r\n", "converted", text * 2),
+        ("zstd", framed * 2, "converted", text * 2),
+        ("deflate", zlib.compress(text)[2:-4], "converted", text),
+        ("gzip, zstd", zstandard.compress(packed), "converted", text),
+        ("gzip", packed[:3_000], "truncated", zlib.decompressobj(31).decompress(packed[:3_000])),
+        ("zstd", framed + framed[:50], "truncated", text),
+    ]
+    plain = "Content-Type: text/plain"
+    records = [response(at, body, plain, f"Content-Encoding: {how}") for at, (how, body, *_) in enumerate(cases)]
+    found = tuples(derived_from(spark, records).where("warc_type = 'conversion'"), "at", "status", "record")
+    assert [(status, raw.partition(b"\r\n\r\n")[2]) for _, status, raw in found] == [case[2:] for case in cases]
+    guarded = warc.derive(spark.createDataFrame([(records[0],)], "record binary").coalesce(1), len(text))
+    assert tuples(guarded, "status", "warc_type") == [("too_large", "metadata")]
+
+
+def test_without_a_limit_a_payload_may_inflate_to_any_size():
+    content, is_whole = inflate(Message("", [("Content-Encoding", "gzip")], b""), gzip.compress(b"a" * 2**20) * 135)
+    assert (len(content), is_whole) == (135 << 20, True)

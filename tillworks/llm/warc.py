@@ -12,24 +12,29 @@ import io
 import json
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.markup import Page, parse_attributes
-from tillworks.llm.tasks import WIDE_SLICE_BYTES, annotate
+from tillworks.llm.tasks import WIDE_SLICE_BYTES, annotate, with_small_batches
 from tillworks.llm.warc_records import (
     Headers,
     MalformedRecord,
     Message,
+    OversizedPayload,
+    decode_text,
     digest,
     digest_holds,
     format_record,
+    inflate,
     parse_record,
     payload_of,
-    payload_text,
     split_archive,
 )
 
@@ -37,19 +42,27 @@ _OUTCOME = """status string, refers_to string, target_uri string, source_digest
 derivatives array<struct<warc_type: string, record_id: string, block_digest: string, record: binary>>"""
 _ARCHIVED = pa.schema({"path": pa.string(), "offset": pa.int64(), "record": pa.binary()})
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
+_RECORD_END = "\r\n\r\n"
 
+MAX_LOADED_BYTES = 64 << 20
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+
+def read_records(spark: SparkSession, path: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
     """The `path`, uncompressed `offset` and bytes (`record`) of every record in plain or gzipped archives.
 
-    Archives have no index, so one task reads a file, which must be under 2 GB. It is inflated bit by
-    bit. Where the compression is broken, the file ends with a row whose offset and record are null.
+    Archives have no index, so one task reads a file. A `.gz` file above `max_loaded_bytes` is streamed by
+    Spark's text reader and may have any size. Broken compression in it fails the job, unless the session
+    ignores corrupt files. Any other file is loaded, and must be under 2 GB. Where its compression is broken,
+    it ends with a row whose offset and record are null.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "path string, offset long, record binary")
+    is_streamed = F.expr(f"_metadata.file_size > {max_loaded_bytes} AND endswith(_metadata.file_name, '.gz')")
+    name, fields = F.col("_metadata.file_path").alias("path"), "path string, offset long, record binary"
+    files = spark.read.format("binaryFile").load(path).where(~is_streamed).select(name, "content")
+    pieces = spark.read.text(path, lineSep=_RECORD_END).where(is_streamed).select(name, F.col("value").cast("binary"))
+    return files.mapInArrow(_split_files, fields).union(with_small_batches(pieces).mapInArrow(_split_streams, fields))
 
 
-def derive(records: DataFrame) -> DataFrame:
+def derive(records: DataFrame, max_payload_bytes: int | None = None) -> DataFrame:
     """Replace each WARC `record` by its derivatives, one per row, and keep the other columns.
 
     A derivative has its `warc_type`, `record_id`, `block_digest` and `record`. From the source come its
@@ -58,13 +71,15 @@ def derive(records: DataFrame) -> DataFrame:
     `status` says what became of the source:
 
     - `converted`: a metadata and a conversion record, also where the text is empty.
+    - `truncated`: the same, but the compressed payload breaks off, and so does the text.
     - `not_text`, `undecodable`: only a metadata record.
+    - `too_large`: the same for a payload that inflates beyond `max_payload_bytes`. By default there is no limit.
     - `not_a_response`, `malformed` (null too): one row without a derivative.
 
-    Repeated records give repeated derivatives with the same ids.
+    Repeated records give repeated derivatives with the same ids, and an empty table stays empty.
     """
     source = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
-    derived = annotate(records, [source], _derive_all, _OUTCOME)
+    derived = annotate(records, [source], partial(_derive_all, max_payload_bytes), _OUTCOME)
     derived = derived.withColumn("derivatives", F.explode_outer("derivatives"))
     names = derived.schema["derivatives"].dataType.names
     return derived.withColumns({name: F.col("derivatives")[name] for name in names}).drop("derivatives")
@@ -73,14 +88,14 @@ def derive(records: DataFrame) -> DataFrame:
 def write_records(derived: DataFrame, path: str) -> None:
     """Store derivatives as gzipped archives in a new folder, with a subfolder for each `warc_type`."""
     rows = derived.where("record IS NOT NULL").select("warc_type", F.col("record").cast("string"))
-    rows.write.partitionBy("warc_type").text(path, compression="gzip", lineSep="\r\n\r\n")
+    rows.write.partitionBy("warc_type").text(path, compression="gzip", lineSep=_RECORD_END)
 
 
-def _derive_all(records: pa.Array) -> Sequence:
-    return list(zip(*map(_derive_one, records.to_pylist())))
+def _derive_all(limit: int | None, records: pa.Array) -> Sequence:
+    return list(zip(*(_derive_one(raw, limit) for raw in records.to_pylist())))
 
 
-def _derive_one(raw: bytes) -> tuple:
+def _derive_one(raw: bytes, limit: int | None) -> tuple:
     try:
         source = parse_record(raw)
     except MalformedRecord:
@@ -97,7 +112,7 @@ def _derive_one(raw: bytes) -> tuple:
         "block": _checked(source.get("warc-block-digest"), source.body),
         "payload": _checked(source.get("warc-payload-digest"), payload),
     }
-    status, text, page = _read_payload(response, payload, (response if is_http else source).get("content-type"))
+    status, text, page = _read_payload(response, payload, (response if is_http else source).get("content-type"), limit)
     metadata = {
         "warc": {"version": source.first_line, "headers": source.headers},
         "http": {"status_line": response.first_line, "headers": response.headers} if is_http else None,
@@ -118,18 +133,23 @@ def _checked(declared: str, content: bytes) -> dict:
     return {"digest": declared or digest(content), "holds": digest_holds(declared, content)}
 
 
-def _read_payload(response: Message, payload: bytes, content_type: str) -> tuple[str, str | None, Page | None]:
+def _read_payload(
+    response: Message, payload: bytes, content_type: str, limit: int | None
+) -> tuple[str, str | None, Page | None]:
     """The status, the visible text with a line per block, and the page if it is HTML."""
     media_type = content_type.partition(";")[0].strip().lower()
     is_html = media_type in _HTML_TYPES or not media_type and payload.lstrip().startswith(b"<")
     if not is_html and media_type != "text/plain":
         return "not_text", None, None
     try:
-        text = payload_text(response, payload)
+        content, is_whole = inflate(response, payload, limit)
     except MalformedRecord:
         return "undecodable", None, None
+    except OversizedPayload:
+        return "too_large", None, None
+    status, text = "converted" if is_whole else "truncated", decode_text(response, content)
     page = Page(text) if is_html else None
-    return "converted", "\n".join(block.text for block in page.blocks) if page else text, page
+    return status, "\n".join(block.text for block in page.blocks) if page else text, page
 
 
 def _describe(page: Page) -> dict:
@@ -161,15 +181,46 @@ def _derivative(source: Message, warc_type: str, content_type: str, text: str, m
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"]))
+    return _in_batches((path, _records_in(content.as_buffer())) for path, content in files)
+
+
+def _split_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["value"].to_pylist()))
+    streams = ((path, _Rejoined(piece for _, piece in own)) for path, own in groupby(pieces, itemgetter(0)))
+    return _in_batches((path, split_archive(io.BufferedReader(stream))) for path, stream in streams)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that a text reader has cut at every `_RECORD_END`."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = (memoryview(piece + _RECORD_END.encode()) for piece in pieces)
+        self._rest, self._position = b"", 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or next(self._pieces, b"")
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        self._position += size
+        return size
+
+
+def _in_batches(files: Iterable[tuple[str, Iterable[tuple[int | None, bytes | None]]]]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, record in _records_in(content.as_buffer()):
-                rows.append({"path": path, "offset": offset, "record": record})
-                size += len(record or b"")
-                if size >= WIDE_SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ARCHIVED)
-                    rows, size = [], 0
+    for path, records in files:
+        for offset, record in records:
+            rows.append({"path": path, "offset": offset, "record": record})
+            size += len(record or b"")
+            if size >= WIDE_SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ARCHIVED)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _ARCHIVED)
 
 

@@ -7,13 +7,13 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import BinaryIO
 
-# A payload that inflates beyond this is taken for a decompression bomb.
-MAX_PAYLOAD_BYTES = 128 << 20
+import zstandard
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -21,6 +21,17 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 _READ_BYTES = 1 << 24
+# HTML lets a page declare its charset only this early.
+_CHARSET_REACH = 1_024
+# Compressed bytes are fed in steps this small, so that a limit on the content takes hold early.
+_INFLATE_BYTES = 1_024
+
+# The decompressors to try per content encoding. Servers send deflate both with a header and without.
+_ZLIB = partial(zlib.decompressobj, zlib.MAX_WBITS | 32), partial(zlib.decompressobj, -zlib.MAX_WBITS)
+_DECOMPRESSORS = {
+    **dict.fromkeys(("gzip", "x-gzip", "deflate"), _ZLIB),
+    "zstd": (lambda: zstandard.ZstdDecompressor().decompressobj(),),
+}
 
 Headers = list[tuple[str, str]]
 
@@ -29,6 +40,10 @@ class MalformedRecord(ValueError):
     """A record or its payload can't be read."""
 
 
+class OversizedPayload(ValueError):
+    """A payload inflates beyond the limit that the caller set."""
+
+
 @dataclass(frozen=True)
 class Message:
     """A first line, headers in their order and spelling, and a body: the shape of both WARC and HTTP."""
@@ -112,11 +127,24 @@ def payload_of(response: Message) -> bytes:
     return b"".join(chunks)
 
 
-def payload_text(response: Message, payload: bytes) -> str:
-    """Inflate the payload, and decode it by its byte order mark, its header, its own markup or a guess."""
-    content = _inflated(payload, response.get("content-encoding").lower())
+def inflate(response: Message, payload: bytes, max_bytes: int | None = None) -> tuple[bytes, bool]:
+    """The payload without its content encodings, and whether those ran to their proper end."""
+    is_whole = True
+    for encoding in reversed(response.get("content-encoding").lower().replace(",", " ").split()):
+        if encoding == "identity" or not payload:
+            continue
+        attempts = (_members(payload, new, max_bytes) for new in _DECOMPRESSORS.get(encoding, ()))
+        payload, ended = next(filter(any, attempts), (None, False))
+        if payload is None:
+            raise MalformedRecord(f"The payload can't be inflated as {encoding}.")
+        is_whole &= ended
+    return payload, is_whole
+
+
+def decode_text(response: Message, content: bytes) -> str:
+    """Decode the content by its byte order mark, its header, its own markup or a guess."""
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-    declared = _CHARSET.findall(response.get("content-type").encode() + b" " + content[:1024])
+    declared = _CHARSET.findall(response.get("content-type").encode() + b" " + content[:_CHARSET_REACH])
     for name in [*marked, *map(bytes.decode, declared)]:
         with suppress(LookupError, ValueError):
             # Browsers read both of these as Windows-1252, and pages rely on it.
@@ -125,16 +153,21 @@ def payload_text(response: Message, payload: bytes) -> str:
     return _guess_text(content)
 
 
-def _inflated(payload: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
-        return payload
-    # First with a gzip or zlib header, then without any.
-    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if encoding in ("gzip", "x-gzip", "deflate") else ():
-        with suppress(zlib.error):
-            content = zlib.decompressobj(window).decompress(payload, MAX_PAYLOAD_BYTES + 1)
-            if len(content) <= MAX_PAYLOAD_BYTES:
-                return content
-    raise MalformedRecord(f"The payload can't be inflated as {encoding}.")
+def _members(payload: bytes, new_decompressor: Callable, max_bytes: int | None) -> tuple[bytes, bool]:
+    """The contents of all members one after the other, as far as they can be read, and whether that is all."""
+    content, member = bytearray(), new_decompressor()
+    try:
+        for at in range(0, len(payload), _INFLATE_BYTES):
+            step = payload[at : at + _INFLATE_BYTES]
+            while step := step.lstrip(b"\0\r\n") if member.eof else step:
+                member = new_decompressor() if member.eof else member
+                content += member.decompress(step)
+                if max_bytes is not None and len(content) > max_bytes:
+                    raise OversizedPayload(f"The payload inflates beyond {max_bytes} bytes.")
+                step = member.unused_data if member.eof else b""
+    except (zlib.error, zstandard.ZstdError):
+        return bytes(content), False
+    return bytes(content), member.eof
 
 
 def _guess_text(content: bytes) -> str:
