@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,8 +54,44 @@ def test_without_examples_everything_is_undetermined(spark, model):
     assert language.identify(documents(spark, []), model).isEmpty()
 
 
-def test_examples_as_long_as_the_documents_teach_all_their_subwords(spark):
+def test_the_very_end_of_a_long_document_is_learned(spark):
     rows = [(1, "ka " * 2_000 + "xyz", "aa"), (2, "ber " * 1_500 + "qvj", "bb")]
-    model = language.fit(documents(spark, rows), LanguageOptions(min_steps=5, example_lengths=(10_000,)))
+    model = language.fit(documents(spark, rows), LanguageOptions(min_steps=5))
     for buckets in language.Subwords.of(["xyz", "qvj"], model.alphabet).buckets():
         assert model.embeddings[:, buckets[buckets > 0]].any(axis=0).all()
+
+
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_that_was_never_taught_is_rejected(spark, small_tables, unknown):
+    rows = queries.read_table(spark, small_tables, "documents").withColumn("is_known", F.col("lang") != unknown)
+    model = language.fit(rows.where("is_known AND doc_id % 2 = 0"), LanguageOptions(part_characters=250_000))
+    judged = language.identify(rows.where("doc_id % 2 = 1"), model).groupBy("is_known")
+    outcomes = judged.agg(F.expr("avg(int(if(is_known, lang = lang_pred AND NOT rejected, rejected)))"))
+    (_, rejected), (_, right) = tuples(outcomes)
+    assert rejected > 0.9 and right > 0.98
+
+
+def plain_logits(embeddings, weights, text, alphabet):
+    buckets = np.concatenate(list(language.Subwords.of([text], alphabet).buckets()))
+    return np.mean([embeddings[bucket] for bucket in buckets if bucket], axis=0) @ weights
+
+
+def test_logits_are_the_mean_embedding_times_the_weights(model):
+    texts = [prose(at, 9, lang) for at, lang in enumerate(SYLLABLES)]
+    expected = [plain_logits(model.embeddings.T, model.weights, text, model.alphabet) for text in texts]
+    assert model.measure(pa.array(texts))[0] == pytest.approx(np.array(expected), rel=1e-4, abs=1e-5)
+
+
+def test_a_step_follows_the_numerical_gradient(model):
+    random, texts, targets = np.random.default_rng(0), ["kata ki", "schöber"], (0, 2)
+    embeddings, weights = random.normal(size=(len(model.familiar_in), 2)), random.normal(size=(2, 3))
+
+    def loss(embeddings, weights):
+        logits = [plain_logits(embeddings, weights, text, model.alphabet) for text in texts]
+        return sum(np.log(np.exp(own).sum()) - own[target] for own, target in zip(logits, targets))
+
+    moved = embeddings.copy(), weights.copy()
+    language.gradient_step(*moved, language.Subwords.of(texts, model.alphabet), targets, rate=1.0)
+    nudge, other_nudge = (1e-6 * random.normal(size=each.shape) for each in moved)
+    predicted = ((embeddings - moved[0]) * nudge).sum() + len(texts) * ((weights - moved[1]) * other_nudge).sum()
+    assert loss(embeddings + nudge, weights + other_nudge) - loss(embeddings, weights) == pytest.approx(predicted, 1e-3)

@@ -1,50 +1,69 @@
 """Language identification by averaged subword embeddings and a linear softmax.
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification", EACL 2017. It is
-fitted on a bounded sample of labelled documents, and then applied to every whole text without a shuffle.
+fitted on the whole texts of a bounded sample of labelled documents. Tasks descend on parts of that sample from
+the same start, and their parameters are averaged (Zinkevich et al., "Parallelized Stochastic Gradient
+Descent", NIPS 2010). The model is then applied to every whole text without a shuffle.
+
+A softmax only chooses among the languages that it knows. So a text is also rejected if too few of its subwords
+are familiar from any of them. Held-back documents set that threshold: each shows how familiar a known language
+looks, and, without its own language's subwords, how familiar an unknown one does.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import as_lists, bounds_of, owners_of, row_sums
-from tillworks.llm.tasks import annotate, checkpointed, whole_text
-from tillworks.operators.relational import top_k_per_group
+from tillworks.llm.arrays import as_lists, bounds_of, owners_of, row_sums, tally
+from tillworks.llm.tasks import annotate, checkpointed, per_group, scan, whole_text
+from tillworks.operators.relational import spread, top_k_per_group
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.5
 
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 18
+_BUCKETS = (1 << _BUCKET_BITS) + 1
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # No letter lies beyond the fourth plane of Unicode. Combining marks are moved above it.
 _LETTER_LIMIT = 0x40000
 
 _CALIBRATE_ON_ONE_IN = 4
+# A language's familiar subwords are the most widespread, up to this share of all its documents' subwords.
+_FAMILIAR_SHARE = 0.95
+# Every text starts with this many familiar subwords, so that a few words aren't enough to reject it.
+_BENEFIT_OF_DOUBT = 20
+# The threshold rejects no more than this share of the held-back documents.
+_MAX_FALSE_REJECTIONS = 0.002
+_NO_LANGUAGE, _SEVERAL_LANGUAGES = -1, -2
 
 
 @dataclass(frozen=True)
 class LanguageOptions:
-    """How the model is fitted. The first two options and `example_lengths` bound the labelled sample."""
+    """How the model is fitted. The first two options bound the labelled sample."""
 
     documents_per_language: int = 1_000
     max_documents: int = 50_000
     dimensions: int = 16
-    epochs: int = 2
+    epochs: int = 1
     min_steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.5
     seed: int = 0
-    # Gradient descent sees one snippet of each of these lengths, from a random place, of a sampled document.
+    # A whole text is cut into examples that take these lengths in turn.
     example_lengths: tuple[int, ...] = (16, 24, 32, 48, 64, 96, 128, 256)
+    # The text on which one task descends.
+    part_characters: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -62,6 +81,11 @@ class Subwords:
     def letter_counts(self) -> np.ndarray:
         return row_sums((self.letters > 0) & (self.letters < _LETTER_LIMIT), self.bounds)
 
+    def longest(self) -> np.ndarray:
+        """The `buckets` of the longest subwords."""
+        *_, buckets = self.buckets()
+        return buckets
+
     def buckets(self) -> Iterator[np.ndarray]:
         """For each subword length, the bucket of the subword that starts at each place, or 0 for none.
 
@@ -88,13 +112,16 @@ class LanguageModel:
     alphabet: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
+    # For each bucket, the one language in which it is familiar, or that there is none or are several.
+    familiar_in: np.ndarray
+    min_familiarity: float = 0.0
     # Logits are multiplied by `sharpness * letters ** length_power`, since an average forgets how
     # much evidence there was.
     sharpness: float = 1.0
     length_power: float = 0.0
 
-    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's uncalibrated logit for every language, and its number of letters."""
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's uncalibrated logit for every language, its number of letters, and its familiarity."""
         subwords = Subwords.of(texts.to_pylist(), self.alphabet)
         starts = subwords.bounds[:-1]
         sums, counts = np.zeros((len(self.embeddings), len(texts))), np.zeros(len(texts))
@@ -102,49 +129,56 @@ class LanguageModel:
             counts += row_sums(buckets > 0, subwords.bounds)
             for total, dimension in zip(sums, self.embeddings):
                 total += np.add.reduceat(dimension[buckets], starts)
-        return (sums / np.maximum(counts, 1)).T @ self.weights, subwords.letter_counts()
+        familiarity = _familiarity(self.familiar_in[buckets] != _NO_LANGUAGE, buckets, subwords.bounds)
+        return (sums / np.maximum(counts, 1)).T @ self.weights, subwords.letter_counts(), familiarity
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's most likely language, and its calibrated probability."""
+    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each text's most likely language, its calibrated probability, and the text's familiarity."""
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-        logits, letters = self.logits(texts)
+            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)), np.zeros(len(texts))
+        logits, letters, familiarity = self.measure(texts)
         probabilities = _calibrated(logits, letters, self.sharpness, self.length_power)
         best = np.where(letters > 0, probabilities.argmax(axis=1), len(self.languages))
-        return pa.array([*self.languages, UNDETERMINED]).take(best), probabilities.max(axis=1) * (letters > 0)
+        names = pa.array([*self.languages, UNDETERMINED]).take(best)
+        return names, probabilities.max(axis=1) * (letters > 0), familiarity
 
 
 def fit(labelled: DataFrame, options: LanguageOptions = LanguageOptions()) -> LanguageModel:
     """Learn from the `text` and `lang` of a sample that holds every language alike, drawn by `doc_id`.
 
-    A quarter of the sample is held back to calibrate the probabilities. Rows without an id, a language
-    or a text teach nothing. If none is left, the model knows no language.
+    A quarter of the sample is held back to calibrate the probabilities and the rejection. Rows without an
+    id, a language or a text teach nothing and use up no place. Of rows that share id and language, one
+    counts. If none is left, the model knows no language.
     """
-    sample = _sample(labelled, options)
-    examples = _examples(sample.where("NOT calibrates"), options.example_lengths, options.seed)
-    languages, targets = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
-    alphabet = _alphabet()
-    embeddings, weights = _descend(examples["text"].to_pylist(), targets, len(languages), alphabet, options)
+    sample, alphabet = _sample(labelled, options), _alphabet()
+    taught = sample.where("NOT calibrates")
+    languages, characters = taught.agg(F.sort_array(F.collect_set("lang")), F.sum(F.length("text"))).first()
+    target = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
+    taught, held_back = (rows.select(target.alias("target"), "text") for rows in (taught, sample.where("calibrates")))
+    parts = max(math.ceil((characters or 0) / options.part_characters), 1)
+    embeddings, weights = _averaged_descent(taught, len(languages), parts, alphabet, options)
     # The softmax sees only the span of its weights, so fewer dimensions may give the same logits.
     basis, weights = np.linalg.qr(weights)
-    model = LanguageModel(tuple(languages), alphabet, np.ascontiguousarray((embeddings @ basis).T), weights)
-    return _calibrate(model, sample.where("calibrates"))
+    reduced = np.ascontiguousarray((embeddings @ basis).T)
+    model = LanguageModel(tuple(languages), alphabet, reduced, weights, _familiar_subwords(taught, alphabet))
+    return _calibrate(model, held_back.where("target >= 0"))
 
 
 def identify(documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Add `lang_pred`, its probability `score`, and whether the document is `rejected`, from `text` alone.
+    """Add `lang_pred`, its probability `score`, `familiarity` and `rejected`, from `text` alone.
 
-    A document is rejected unless its score is above `min_confidence`. A text that is null or has no
-    letter is `und` with score 0, as is every text under a model that knows no language. A tie goes to
-    the language that sorts first. Every row is judged by itself, so repeated rows stay. Other columns
-    are kept, unless they have one of the three names.
+    A document is rejected unless its score is above `min_confidence` and its share of familiar subwords
+    reaches the model's threshold. A text that is null or has no letter is `und` with score 0, as is every
+    text under a model that knows no language. A tie goes to the language that sorts first. Every row is
+    judged by itself, so repeated rows stay. Other columns are kept, unless they have one of the four names.
     """
-    predicted = annotate(documents, [whole_text()], model.predict, "lang_pred string, score double")
-    return predicted.withColumn("rejected", F.col("score") <= min_confidence)
+    predicted = annotate(documents, [whole_text()], model.predict, "lang_pred string, score double, familiarity double")
+    is_foreign = F.col("familiarity") < model.min_familiarity
+    return predicted.withColumn("rejected", (F.col("score") <= min_confidence) | is_foreign)
 
 
 def _sample(labelled: DataFrame, options: LanguageOptions) -> DataFrame:
-    rows = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["doc_id", "lang"])
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna().where("text != ''")
     lots = rows.selectExpr("doc_id", "lang", f"xxhash64(doc_id, {options.seed}) / pow(2, 64) + 0.5 AS lot")
     # Only about twice the wanted number of a language's lowest lots go on to be ranked by one task.
     sizes = checkpointed(lots.groupBy("lang").count(), "language-sizes")
@@ -155,8 +189,7 @@ def _sample(labelled: DataFrame, options: LanguageOptions) -> DataFrame:
         .limit(options.max_documents)
     )
     sample = (
-        rows.where("text != ''")
-        .join(F.broadcast(drawn), ["doc_id", "lang"])
+        rows.join(F.broadcast(drawn), ["doc_id", "lang"])
         .groupBy("doc_id", "lang")
         .agg(F.min(whole_text()).alias("text"), F.min("draw").alias("draw"))
         .withColumn("calibrates", F.col("draw") % _CALIBRATE_ON_ONE_IN == 0)
@@ -164,35 +197,91 @@ def _sample(labelled: DataFrame, options: LanguageOptions) -> DataFrame:
     return checkpointed(sample, "language-sample")
 
 
-def _examples(sample: DataFrame, lengths: Sequence[int], seed: int) -> pa.Table:
-    sized = sample.withColumn("size", F.explode(F.lit(list(lengths))))
-    places = F.greatest(F.length("text") - F.col("size") + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text", "size", F.lit(seed)), places).cast("int") + 1
-    examples = sized.select("lang", F.substring("text", start, "size").alias("text")).toArrow()
-    return examples.sort_by([("text", "ascending"), ("lang", "ascending")])
+def _averaged_descent(
+    taught: DataFrame, classes: int, parts: int, alphabet: np.ndarray, options: LanguageOptions
+) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and the softmax's weights. Tasks send only the parameters that they moved from 0."""
+    dealt = spread(taught.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts))), "part")
+    moved = per_group(dealt, ["part"], partial(_descend, classes, alphabet, options), "parameter long, value float")
+    sums = moved.groupBy("parameter").agg(F.sum("value")).toArrow()
+    parameters = np.zeros((_BUCKETS + classes, options.dimensions), np.float32)
+    parameters.flat[sums.column(0).to_numpy()] = sums.column(1).to_numpy() / parts
+    return parameters[:_BUCKETS], parameters[_BUCKETS:].T
 
 
-def _descend(
-    texts: list[str], targets: np.ndarray, classes: int, alphabet: np.ndarray, options: LanguageOptions
-) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent on the cross-entropy, at a rate that falls linearly to 0.
+def _descend(classes: int, alphabet: np.ndarray, options: LanguageOptions, part: pa.Table) -> Sequence:
+    """Stochastic gradient descent over every example of a part, at a rate that falls linearly to 0.
 
     Embeddings start at 0, so a subword that was never seen speaks for no language.
     """
     random = np.random.default_rng(options.seed)
-    embeddings = np.zeros(((1 << _BUCKET_BITS) + 1, options.dimensions), np.float32)
+    embeddings = np.zeros((_BUCKETS, options.dimensions), np.float32)
     weights = random.standard_normal((options.dimensions, classes), np.float32)
-    steps = max(options.epochs * len(texts) // options.batch_size, options.min_steps) if texts else 0
-    for step in range(steps):
-        batch = random.integers(len(texts), size=options.batch_size)
-        buckets, shares = _subword_shares(Subwords.of([texts[at] for at in batch], alphabet))
-        hidden = shares @ embeddings[buckets]
-        errors = _softmax(hidden @ weights)
-        errors[np.arange(len(batch)), targets[batch]] -= 1
-        errors *= options.learning_rate * (1 - step / steps)
-        embeddings[buckets] -= shares.T @ (errors @ weights.T)
-        weights -= hidden.T @ errors / len(batch)
-    return embeddings, weights
+    texts = (raw.decode(errors="replace") for raw in part["text"].cast(pa.binary()).to_pylist())
+    examples = list(_examples(sorted(zip(texts, part["target"].to_pylist())), options.example_lengths))
+    epochs = max(options.epochs, math.ceil(options.min_steps * options.batch_size / len(examples)))
+    order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
+    for start in range(0, len(order), options.batch_size):
+        batch, targets = zip(*(examples[at] for at in order[start : start + options.batch_size]))
+        rate = options.learning_rate * (1 - start / len(order))
+        gradient_step(embeddings, weights, Subwords.of(batch, alphabet), targets, rate)
+    parameters = np.vstack([embeddings, weights.T]).ravel()
+    return np.flatnonzero(parameters), parameters[parameters != 0]
+
+
+def gradient_step(
+    embeddings: np.ndarray, weights: np.ndarray, batch: Subwords, targets: Sequence[int], rate: float
+) -> None:
+    """Move the embeddings against the gradient of the batch's summed cross-entropy, the weights of its mean."""
+    buckets, shares = _subword_shares(batch)
+    hidden = shares @ embeddings[buckets]
+    errors = _softmax(hidden @ weights)
+    errors[np.arange(len(targets)), targets] -= 1
+    errors *= rate
+    embeddings[buckets] -= shares.T @ (errors @ weights.T)
+    weights -= hidden.T @ errors / len(targets)
+
+
+def _examples(documents: Sequence[tuple[str, int]], lengths: Sequence[int]) -> Iterator[tuple[str, int]]:
+    turns = cycle(lengths)
+    for text, target in documents:
+        start = 0
+        while start < len(text):
+            stop = start + next(turns)
+            yield text[start:stop], target
+            start = stop
+
+
+def _familiar_subwords(taught: DataFrame, alphabet: np.ndarray) -> np.ndarray:
+    """`LanguageModel.familiar_in`. A subword counts once per document, so no long text outweighs the others."""
+
+    def count(targets: pa.Array, texts: pa.Array) -> Sequence:
+        subwords = Subwords.of(texts.to_pylist(), alphabet)
+        owners, buckets = owners_of(subwords.bounds), subwords.longest()
+        held, _ = tally(owners * _BUCKETS + buckets)
+        held = held[buckets[held] > 0]
+        languages = targets.to_numpy().astype(np.int64)[owners[held]]
+        firsts, counts = tally(languages * _BUCKETS + buckets[held])
+        return languages[firsts], buckets[held[firsts]], counts
+
+    as_rare = "sum(count) OVER (PARTITION BY target ORDER BY count) / sum(count) OVER (PARTITION BY target)"
+    familiar = (
+        scan(taught, count, "target int, bucket int, count long")
+        .groupBy("target", "bucket")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("as_rare", F.expr(as_rare))
+        .where(F.col("as_rare") > 1 - _FAMILIAR_SHARE)
+        .groupBy("bucket")
+        .agg(F.expr(f"if(count(*) = 1, min(target), {_SEVERAL_LANGUAGES})"))
+        .toArrow()
+    )
+    familiar_in = np.full(_BUCKETS, _NO_LANGUAGE, np.int32)
+    familiar_in[familiar.column(0).to_numpy()] = familiar.column(1).to_numpy()
+    return familiar_in
+
+
+def _familiarity(is_familiar: np.ndarray, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return (row_sums(is_familiar, bounds) + _BENEFIT_OF_DOUBT) / (row_sums(buckets > 0, bounds) + _BENEFIT_OF_DOUBT)
 
 
 def _subword_shares(subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
@@ -207,22 +296,25 @@ def _subword_shares(subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _calibrate(model: LanguageModel, held_back: DataFrame) -> LanguageModel:
-    """Scale the logits so that they give whole held-back documents the least cross-entropy."""
+    """Give whole held-back documents the least cross-entropy, and part their familiarity from a stranger's."""
     classes = len(model.languages)
 
-    def measure(texts: pa.Array) -> Sequence:
-        logits, letters = model.logits(texts)
-        return as_lists(logits.ravel(), classes * np.arange(len(texts) + 1)), letters
+    def measure(targets: pa.Array, texts: pa.Array) -> Sequence:
+        logits, letters, familiarity = model.measure(texts)
+        subwords = Subwords.of(texts.to_pylist(), model.alphabet)
+        buckets = subwords.longest()
+        homes, own = model.familiar_in[buckets], targets.to_numpy()[owners_of(subwords.bounds)]
+        as_stranger = _familiarity((homes != _NO_LANGUAGE) & (homes != own), buckets, subwords.bounds)
+        return targets, as_lists(logits.ravel(), classes * np.arange(len(texts) + 1)), letters, familiarity, as_stranger
 
-    known = held_back.where(F.col("lang").isin(*model.languages))
-    measured = annotate(known, [F.col("text")], measure, "logits array<double>, letters long")
-    rows = measured.where("letters > 0").select("lang", "logits", "letters").collect()
+    fields = "target int, logits array<double>, letters long, familiarity double, as_stranger double"
+    rows = scan(held_back, measure, fields).where("letters > 0").collect()
     if not rows:
         return model
     logits, letters = np.array([row.logits for row in rows]), np.array([row.letters for row in rows])
     # Softened targets keep the scale finite when no held-back document is misjudged.
     doubt = 1 / (len(rows) + 2)
-    truth = np.array([[row.lang == language for language in model.languages] for row in rows])
+    truth = np.eye(classes)[[row.target for row in rows]]
     targets = truth * (1 - doubt) + doubt / classes
 
     def cross_entropy(scaling: tuple[float, float]) -> float:
@@ -230,7 +322,9 @@ def _calibrate(model: LanguageModel, held_back: DataFrame) -> LanguageModel:
 
     scalings = [(sharpness, power) for sharpness in np.geomspace(0.01, 10, 61) for power in (0, 0.25, 0.5)]
     sharpness, length_power = min(scalings, key=cross_entropy)
-    return replace(model, sharpness=float(sharpness), length_power=length_power)
+    known, strange = np.array([(row.familiarity, row.as_stranger) for row in rows]).T
+    threshold = min((np.median(known) + np.median(strange)) / 2, np.quantile(known, _MAX_FALSE_REJECTIONS))
+    return replace(model, min_familiarity=float(threshold), sharpness=float(sharpness), length_power=length_power)
 
 
 def _calibrated(logits: np.ndarray, letters: np.ndarray, sharpness: float, length_power: float) -> np.ndarray:
