@@ -1,8 +1,10 @@
+from unittest.mock import Mock
+
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_matches_sql, tuples
-from tillworks.llm import queries, queries_sql
+from tillworks.llm import decontamination, queries, queries_sql
 from tillworks.llm.decontamination import find_contamination, remove_documents, remove_spans
 
 
@@ -27,6 +29,19 @@ def test_a_benchmark_beyond_one_broadcast_gives_the_same_findings(spark, odd_cor
     ]
 
 
+def test_ten_broadcasts_of_benchmark_take_one_scan_and_no_copy_of_the_corpus(spark, small_tables, monkeypatch):
+    tables = [queries.read_table(spark, small_tables, name) for name in ("documents", "benchmark")]
+    columns = ("doc_id", "n_words", "n_hit", "hit_spans", "item_ids", "contaminated")
+    expected = tuples(find_contamination(*tables), *columns)
+    (size,) = decontamination._benchmark_windows(tables[1], 13).selectExpr("sum(octet_length(window) + 40)").first()
+    scans, writes = Mock(wraps=decontamination.scan), Mock(wraps=decontamination.checkpointed)
+    monkeypatch.setattr(decontamination, "scan", scans)
+    monkeypatch.setattr(decontamination, "checkpointed", writes)
+    assert tuples(find_contamination(*tables, max_broadcast_bytes=size // 10), *columns) == expected
+    assert ["digest" in call.args[0].columns for call in scans.call_args_list] == [False, True]
+    assert not any("text" in call.args[0].columns for call in writes.call_args_list)
+
+
 def test_spans_or_whole_documents_are_removed_and_the_rest_is_untouched(spark):
     rows = documents(spark, [*ODD_ROWS, (1, "É, What is 2+2? Four. (what IS 2 + 2)")]).selectExpr("*", "7 AS n_hit")
     benchmark, clean = benchmark_of(spark, "what is 2 + 2"), tuples(rows.where("doc_id IS DISTINCT FROM 1"))

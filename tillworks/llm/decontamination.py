@@ -1,8 +1,9 @@
 """Finding and removing passages of a benchmark in training text.
 
 The benchmark's word windows are broadcast as a hash set, against which every window of every document
-is looked up. Each hit is then compared word for word. The documents are never shuffled: a benchmark
-beyond the size of one broadcast is cut into parts, which are looked for one after the other.
+is looked up. Each hit is then compared word for word. If the windows' words fit one broadcast,
+that happens in the scan, and nothing is shuffled. Of a larger benchmark only the hashes are broadcast, eight
+bytes per window, and the few hits are verified by a join. The documents are never rewritten.
 """
 
 from __future__ import annotations
@@ -20,15 +21,19 @@ from tillworks.kernels import Shared
 from tillworks.llm.arrays import GOLDEN, KeyIndex
 from tillworks.llm.tasks import annotate, boxed, checkpointed, scan, whole_text
 from tillworks.llm.words import ALPHANUMERIC, Words
+from tillworks.operators.relational import union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SPANS = "array<struct<start: long, stop: long>>"
-_FINDINGS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
+_SUMMARY = f"n_words long, n_hit long, hit_spans {_SPANS}"
+_FINDINGS = f"{_SUMMARY}, item_ids array<string>"
+_HITS = "digest binary, start long, window binary"
 _WINDOWS = "hash long, window binary, length int, item_id string"
 _BYTES_PER_ENTRY = 40
+_HASH_BYTES = 8
 
 Span = tuple[int, int]
 
@@ -53,28 +58,22 @@ class WindowSet:
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, Span, int]]:
         """The text, the span of its words and the window of every verified occurrence."""
-        index = KeyIndex(self.hashes, self.directory)
-        for length, hashes in _window_hashes(words, self.lengths):
-            found = index.find(hashes)
-            starts = np.flatnonzero(found >= 0)
-            starts = starts[words.owner(starts) == words.owner(starts + length - 1)]
+        for length, starts, found in _hits(KeyIndex(self.hashes, self.directory), self.lengths, words):
             # Different windows may share a hash, and then stand side by side.
-            beyond = np.searchsorted(self.hashes, hashes[starts], "right")
-            for start, text, last in zip(starts.tolist(), words.owner(starts).tolist(), beyond.tolist()):
+            beyond = np.searchsorted(self.hashes, self.hashes[found], "right")
+            for start, text, first, last in zip(starts.tolist(), words.owner(starts).tolist(), found, beyond):
                 place = start - int(words.bounds[text])
-                for window in range(found[start], last):
+                for window in range(first, last):
                     if self.windows[window].as_py() == words.phrase(start, length):
                         yield text, (place, place + length), window
 
-    def add_findings(self, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> Sequence:
+    def findings(self, texts: pa.Array) -> Sequence:
         words = Words.split(texts, ALPHANUMERIC)
-        spans, items = _span_lists(earlier_spans), [set(ids) for ids in earlier_items.to_pylist()]
+        spans, items = [[] for _ in range(len(texts))], [set() for _ in range(len(texts))]
         for text, span, window in self.occurrences(words):
             spans[text].append(span)
             items[text].update(self.item_ids[window].as_py())
-        spans = [_merged(found) for found in spans]
-        hits = [sum(stop - start for start, stop in found) for found in spans]
-        return words.counts, hits, spans, [sorted(ids) for ids in items]
+        return *_summary(words, spans), [sorted(ids) for ids in items]
 
 
 def find_contamination(
@@ -93,17 +92,17 @@ def find_contamination(
     and `contaminated`, whether there are hits and they make `min_hit_percent` of the words.
 
     A null text has no words, in either table. An item without an id causes hits but isn't listed.
-    Repeated items count once, and repeated documents are each judged and kept.
+    Repeated items count once, and repeated documents are each judged and kept. Either table may be empty.
     """
     windows = checkpointed(_benchmark_windows(benchmark, window_words), "benchmark-windows")
     size = F.octet_length("window") + F.octet_length(F.array_join("item_ids", "    ")) + _BYTES_PER_ENTRY
-    parts = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / max_broadcast_bytes)
-
-    found = documents.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for part in range(parts):
-        if part:
-            found = checkpointed(found, "findings")
-        found = _look_for(found, WindowSet.of(windows.where(F.pmod("hash", F.lit(parts)) == part).toArrow()))
+    count, total, lengths = windows.agg(F.count("*"), F.sum(size), F.collect_set("length")).first()
+    if (total or 0) <= max_broadcast_bytes:
+        shared = Shared(documents.sparkSession.sparkContext, WindowSet.of(windows.toArrow()))
+        found = annotate(documents, [whole_text()], lambda texts: shared.value.findings(texts), _FINDINGS)
+    else:
+        parts = math.ceil(_HASH_BYTES * count / max_broadcast_bytes)
+        found = _verified_by_join(documents, windows, frozenset(lengths), parts)
     return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_hit_percent} * n_words"))
 
 
@@ -120,10 +119,52 @@ def remove_spans(documents: DataFrame, benchmark: DataFrame, **options: int) ->
     return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _look_for(found: DataFrame, windows: WindowSet) -> DataFrame:
-    shared = Shared(found.sparkSession.sparkContext, windows)
-    inputs = [whole_text(), F.col("hit_spans"), F.col("item_ids")]
-    return annotate(found, inputs, lambda *columns: shared.value.add_findings(*columns), _FINDINGS)
+def _verified_by_join(documents: DataFrame, windows: DataFrame, lengths: frozenset[int], parts: int) -> DataFrame:
+    """The `_FINDINGS`, from one scan of the windows for each part of the hashes. Equal texts share their hits."""
+    digest = F.unhex(F.sha2(whole_text(), 256))
+
+    def hits_of(part: int) -> DataFrame:
+        hashes = windows.where(F.pmod("hash", F.lit(parts)) == part).select("hash").toArrow().column(0).to_numpy()
+        shared = Shared(documents.sparkSession.sparkContext, KeyIndex.of(np.sort(hashes.view(np.uint64))))
+        texts = documents.select(digest.alias("digest"), whole_text())
+        return scan(texts, lambda *columns: _unverified(shared.value, lengths, *columns), _HITS)
+
+    verified = union_all(map(hits_of, range(parts))).distinct().hint("rebalance").join(windows, "window")
+    findings = (
+        verified.selectExpr("digest", "struct(start, start + length AS stop) AS span", "explode_outer(item_ids) AS id")
+        .groupBy("digest")
+        .agg(F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("id")).alias("item_ids"))
+    )
+    own, findings = F.col("hit_spans"), checkpointed(findings, "findings").select(F.struct("*").alias("hit_spans"))
+    joined = documents.drop("hit_spans").join(findings, digest == own["digest"], "left")
+    return annotate(
+        joined.withColumn("item_ids", F.coalesce(own["item_ids"], F.array())),
+        [whole_text(), F.coalesce(own["spans"], F.array())],
+        lambda texts, spans: _summary(Words.split(texts, ALPHANUMERIC), _span_lists(spans)),
+        _SUMMARY,
+    )
+
+
+def _hits(index: KeyIndex, lengths: frozenset[int], words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the words at which a window with a known hash starts, and that hash's place."""
+    for length, hashes in _window_hashes(words, lengths):
+        found = index.find(hashes)
+        starts = np.flatnonzero(found >= 0)
+        starts = starts[words.owner(starts) == words.owner(starts + length - 1)]
+        yield length, starts, found[starts]
+
+
+def _unverified(index: KeyIndex, lengths: frozenset[int], digests: pa.Array, texts: pa.Array) -> Sequence:
+    words = Words.split(texts, ALPHANUMERIC)
+    hits = [(start, length) for length, starts, _ in _hits(index, lengths, words) for start in starts.tolist()]
+    starts = np.array([start for start, _ in hits], np.int64)
+    owners = words.owner(starts)
+    return digests.take(owners), starts - words.bounds[owners], [words.phrase(*hit) for hit in hits]
+
+
+def _summary(words: Words, spans: list[list[Span]]) -> Sequence:
+    runs = [_merged(found) for found in spans]
+    return words.counts, [sum(stop - start for start, stop in found) for found in runs], runs
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
