@@ -203,3 +203,16 @@ def test_a_long_shuffled_chain_settles_into_one_family(spark):
         *((node, 0) for node in range(1, 300)),
         *((node, 1_000) for node in [*range(1_001, 1_100), 2_000]),
     ]
+
+
+def test_a_long_basket_makes_few_of_its_votes_and_gets_the_same_ties(spark, monkeypatch):
+    chance = random.Random(4)
+    popular = [1 / rank for rank in range(1, 2_001)]
+    lists = {product: set(chance.choices(range(2_000), popular, k=160)) - {product} for product in range(2_000)}
+    model = model_from(spark, [(product, other, 0.25) for product, others in lists.items() for other in others])
+    lines = lines_of(spark, {1: chance.sample(range(2_000), 700), 2: list(range(2_000)), 3: [5] * 20})
+    voting = Mock(wraps=scoring._best_voted)
+    monkeypatch.setattr(scoring, "_best_voted", voting)
+    assert tuples(BroadcastScorer(model, long_basket=10).rank(lines)) == tuples(BroadcastScorer(model).rank(lines))
+    passes = (call.args[0].where("sale_id = 1") for call in voting.call_args_list)
+    assert sum(lists.selectExpr("sum(depth) / sum(size(points))").first()[0] for lists in passes) < 0.5
