@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support import assert_same_rows, frame, lines_of, tuples
-from tillworks.operators import bundles, similarity, sketches
+from tillworks.operators import bundles, giant_overlaps, similarity, sketches
 from tillworks.operators.giant_baskets import GiantBaskets
 from tillworks.operators.similarity import TrainingBaskets, TrainingOptions
 from tillworks.schemas import SALES
@@ -40,6 +40,20 @@ def test_neighbors_are_those_that_all_pairs_give(spark, giants, giant_year):
     assert found == expected
 
 
+@pytest.mark.parametrize("giant_year", [2024, 2011, 1990], ids=["recent", "so old that rounding ties", "weightless"])
+def test_giants_that_overlap_at_random_give_the_exact_model_without_their_pairs(spark, monkeypatch, giant_year):
+    chance = random.Random(giant_year)
+    listed = {sale: chance.sample(range(300), 2) for sale in range(500)}
+    listed |= {-sale: chance.sample(range(300), 100) for sale in range(1, 13)}
+    dates = {sale: datetime(giant_year if sale < 0 else 2024, chance.randint(10, 12), 1) for sale in listed}
+    sales = frame(spark, SALES.columns, [{"sale_id": sale, "sale_datetime": date} for sale, date in dates.items()])
+    cut, whole = (TrainingBaskets.of(lines_of(spark, listed), sales, block_size) for block_size in (10, 1_000))
+    monkeypatch.setattr(giant_overlaps, "SLAB_PRODUCTS", 60)
+    monkeypatch.delattr(GiantBaskets, "overlaps")
+    options = TrainingOptions(min_support=1, neighbors=8)
+    assert tuples(similarity.fit(cut, options).neighbors) == tuples(similarity.fit(whole, options).neighbors)
+
+
 def test_similar_products_count_what_giants_add(spark):
     chance = random.Random(1)
     listed = {sale: chance.sample(range(60), 2) for sale in range(150)}

@@ -26,24 +26,27 @@ class GiantBaskets:
     def __init__(self, blocks: DataFrame) -> None:
         self.others = blocks.where(F.col("blocks") <= GIANT_BLOCKS)
         self._blocks = blocks.where(F.col("blocks") > GIANT_BLOCKS)
-        self._items = block_items(self._blocks, "sale_id")
+        self.items = block_items(self._blocks, "sale_id")
         self._exist = not self._blocks.isEmpty()
 
     def __bool__(self) -> bool:
         return self._exist
 
+    @property
+    def weights(self) -> DataFrame:
+        return self._blocks.select("sale_id", "weight").distinct()
+
     @cached_property
     def cohorts(self) -> DataFrame:
         """Per product in any giant: the number of `giants` that hold it, and their hash as `cohort`."""
         figures = F.expr("count(*) AS giants"), F.expr("bit_xor(xxhash64(sale_id)) AS cohort")
-        return materialize(self._items.groupBy("product_id").agg(*figures), "cohorts")
+        return materialize(self.items.groupBy("product_id").agg(*figures), "cohorts")
 
     @cached_property
     def overlaps(self) -> DataFrame:
         """Per `cohort` and `other_cohort`, also the same: the `giants` that hold both and their `weight`."""
-        weights = self._blocks.select("sale_id", "weight").distinct()
-        held = self._items.join(self.cohorts, "product_id").selectExpr("sale_id", "cohort AS product_id")
-        blocks = materialize(basket_blocks(held.distinct()).join(weights, "sale_id"), "cohort-baskets")
+        held = self.items.join(self.cohorts, "product_id").selectExpr("sale_id", "cohort AS product_id")
+        blocks = materialize(basket_blocks(held.distinct()).join(self.weights, "sale_id"), "cohort-baskets")
         figures = F.count("*").alias("giants"), F.sum("weight").alias("weight")
         pairs = co_purchases(blocks, "weight").groupBy(*PAIR).agg(*figures)
         own = block_items(blocks, "weight").groupBy("product_id").agg(*figures)
@@ -52,18 +55,18 @@ class GiantBaskets:
 
     def staples(self, min_giants: int) -> DataFrame:
         """One row per giant and each of its products that is in `min_giants` or more."""
-        return self._items.join(self.cohorts.where(F.col("giants") >= min_giants), "product_id", "left_semi")
+        return self.items.join(self.cohorts.where(F.col("giants") >= min_giants), "product_id", "left_semi")
 
     def holding(self, sets: DataFrame, members: Sequence[str], below: int) -> DataFrame:
         """The `giants` that hold each set of `members`, if one of those is in fewer giants than `below`.
 
         Only that member's few giants are looked up for the others.
         """
-        few = self._items.join(self.cohorts.where(F.col("giants") < below), "product_id", "left_semi")
+        few = self.items.join(self.cohorts.where(F.col("giants") < below), "product_id", "left_semi")
         lists = materialize(few.groupBy("product_id").agg(F.collect_list("sale_id").alias("sales")), "giant-lists")
         for member in members:
             sets = sets.join(lists.toDF(member, f"{member}_giants"), member, "left")
         held = sets.select(*members, F.explode(F.coalesce(*(f"{each}_giants" for each in members))).alias("sale_id"))
         for member in members:
-            held = held.join(self._items.toDF("sale_id", member), ["sale_id", member], "left_semi")
+            held = held.join(self.items.toDF("sale_id", member), ["sale_id", member], "left_semi")
         return held.groupBy(*members).agg(F.count("*").alias("giants"))

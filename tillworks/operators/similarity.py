@@ -27,6 +27,7 @@ from tillworks.operators.baskets import (
     in_both_directions,
 )
 from tillworks.operators.giant_baskets import GiantBaskets
+from tillworks.operators.giant_overlaps import BitsetOverlaps, CohortOverlaps, overlaps_of
 from tillworks.operators.relational import join_back, top_k_per_group
 from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
@@ -195,18 +196,19 @@ def cooccurrence_beside_giants(
 
     Pairs that share only giants are left out, unless that could make them best neighbours.
     """
-    seen = others.unionByName(_contending_pairs(giants, support, options), allowMissingColumns=True)
+    overlaps = overlaps_of(giants)
+    seen = others.unionByName(_contending_pairs(giants, overlaps, support, options), allowMissingColumns=True)
     counts = seen.groupBy(*PAIR).agg(total("baskets").alias("others"), total("weight").alias("own_weight"))
-    for product, cohort in zip(PAIR, ("cohort", "other_cohort")):
-        counts = counts.join(giants.cohorts.drop("giants").toDF(product, cohort), product, "left")
-    return counts.join(giants.overlaps, ["cohort", "other_cohort"], "left").select(
+    return overlaps.beside(counts).select(
         *PAIR,
         F.expr("others + coalesce(giants, 0) AS baskets"),
         from_billionths(F.expr("own_weight + coalesce(weight, 0)")).alias("weight"),
     )
 
 
-def _contending_pairs(giants: GiantBaskets, support: DataFrame, options: TrainingOptions) -> DataFrame:
+def _contending_pairs(
+    giants: GiantBaskets, overlaps: CohortOverlaps | BitsetOverlaps, support: DataFrame, options: TrainingOptions
+) -> DataFrame:
     """The pairs in which sharing only giants can make one product a best neighbour of the other.
 
     All products of a cohort are pulled alike by any other, so each needs only its cohort's strongest
@@ -216,13 +218,12 @@ def _contending_pairs(giants: GiantBaskets, support: DataFrame, options: Trainin
     held = giants.cohorts.join(support.where(F.col("support") >= options.min_support), "product_id")
     others = held.selectExpr("cohort AS other_cohort", "product_id AS other_id", "support")
     others = top_k_per_group(others, ["other_cohort", "support"], places, by_id, "tie")
-    rivals = giants.overlaps.join(others, "other_cohort")
-    rivals = rivals.withColumn("pull", F.expr("if(weight = 0, 0, double(weight) / sqrt(support))"))
+    margin = _SAFE_LEAD * math.sqrt(support.agg(F.max("support")).first()[0])
+    rivals = overlaps.rivals(others, places, margin)
     rivals = materialize(top_k_per_group(rivals, ["cohort", "weight", "pull"], places, by_id, "tie"), "rivals")
     strongest = top_k_per_group(rivals, ["cohort"], places, [F.desc("pull")], "place")
     cuts = strongest.groupBy("cohort").agg(F.min("pull").alias("cut"))
-    (highest,) = support.agg(F.max("support")).first()
-    contenders = join_back(rivals, cuts, "cohort").where(F.expr("cut - pull") <= _SAFE_LEAD * math.sqrt(highest))
+    contenders = join_back(rivals, cuts, "cohort").where(F.expr("cut - pull") <= margin)
     return (
         join_back(held.select("cohort", "product_id"), contenders, "cohort")
         .where("product_id != other_id")
