@@ -28,7 +28,7 @@ def tables(spark, tmp_path_factory):
 
 
 def test_each_stage_drops_what_it_should_and_changes_nothing_else(spark, tables):
-    rows = CLEAN + SHOUTED + COPIES + [LEAKING] + ODD_ROWS[:-1]
+    rows = CLEAN + SHOUTED + COPIES + [LEAKING] + ODD_ROWS
     docs = documents(spark, rows).selectExpr("*", *(f"'mine' AS `{name}`" for name in CLASHING))
     *filters, (_, tokenize) = corpus_pipeline.STAGES
     dropped = {}
@@ -39,7 +39,7 @@ def test_each_stage_drops_what_it_should_and_changes_nothing_else(spark, tables)
         dropped[name] = [doc_id for doc_id, *_ in before]
     assert dropped == {
         "language_id": [-4, -3, -2, -1],
-        "quality": list(range(100, 110)),
+        "quality": [*range(100, 110), 2**63 - 1],
         "near_duplicates": [-5, 2, 200, 201],
         "decontamination": [300],
     }
@@ -47,6 +47,13 @@ def test_each_stage_drops_what_it_should_and_changes_nothing_else(spark, tables)
     assert tuples(tokenized, "doc_id") == tuples(docs, "doc_id")
 
 
+def test_the_stages_after_quality_take_the_very_long_text_too(spark, tables):
+    docs = documents(spark, ODD_ROWS[-1:])
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        docs = checkpointed(stage(spark, docs, tables), name)
+    assert docs.first().n_tokens > 120_000
+
+
 def test_an_empty_corpus_goes_through_every_stage(spark, tables):
     tokens = corpus_pipeline.run(spark, tables)
     assert tokens.columns == ["doc_id", "n_tokens", "ids"] and tokens.isEmpty()

@@ -1,6 +1,8 @@
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,15 @@ def test_unseen_forms_of_an_avoided_word_are_rejected_but_not_copies_or_long_tex
 def test_without_labels_nothing_is_rejected(spark, rows, options):
     judged = quality.classify(documents(spark, rows), spark.createDataFrame([], LABELS), options)
     assert tuples(judged, "log_weight", "selected") == [(0, True)] * len(rows)
+
+
+def test_weights_are_the_ratio_of_two_plainly_counted_models(spark):
+    options, texts = quality.BY_STYLE, [prose(at, at % 30, "aa" if at % 3 else "bb") for at in range(90)]
+    features = [options.ngrams.of(pa.array([text]))[0].ravel().tolist() for text in texts]
+    raw, target = (Counter(feature for own in chosen for feature in own) for chosen in (features, features[:40]))
+    scale, smoothing = target.total() / raw.total(), options.smoothing
+    ratios = {feature: (target[feature] + smoothing) / (raw[feature] * scale + smoothing) for feature in raw}
+    rows = documents(spark, list(enumerate(texts)))
+    weights = tuples(quality.weigh(rows, quality.fit(rows, F.col("doc_id") < 40, options)), "doc_id", "log_weight")
+    expected = [sum(math.log(ratios[feature]) for feature in own) for own in features]
+    assert [weight for _, weight in weights] == pytest.approx(expected, abs=1e-3)

@@ -28,6 +28,8 @@ from tillworks.scratch import scratch_folder
 LEXICON_WORDS = 100_000
 # Together with their number, this bounds the size of a lexicon.
 _LONGEST_LEXICON_WORD = 64
+# A wider slice merges fewer words twice, but takes twenty times its size in memory.
+_ENCODING_SLICE_BYTES = 1 << 20
 
 
 def build_lexicon(
@@ -62,11 +64,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, lexicon: str) -> DataFr
     """Add the `ids` of each whole `text`, in place of any column of that name.
 
     No special token is added, but one that a text spells out gets its id. A null or blank text has no
-    ids. Every row is encoded by itself, so repeated rows stay.
+    ids. Every row is encoded by itself, so repeated rows stay, and an empty table stays empty.
     """
     documents.sparkSession.sparkContext.addFile(lexicon)
     step = partial(_encode, vocabulary, lexicon.rpartition("/")[2])
-    return annotate(documents, [whole_text()], step, "ids array<int>", WIDE_SLICE_BYTES)
+    return annotate(documents, [whole_text()], step, "ids array<int>", _ENCODING_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -12,7 +12,7 @@ lost in that sum, so `BY_WORDING` resamples with models that differ only in what
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -92,10 +92,8 @@ def fit(documents: DataFrame, is_target: Column, options: QualityOptions = BY_ST
 
 def weigh(documents: DataFrame, model: ImportanceModel, seed: int = 0) -> DataFrame:
     """Add the natural `log_weight` of `text`, and as `sample_key` that plus Gumbel noise from `doc_id`."""
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("noise"), F.lit(seed)), 12)
-    noise = -F.log(-F.log((bits + 0.5) / 2**52))
     weighed = annotate(documents, [whole_text()], model.log_weights, "log_weight double")
-    return weighed.withColumn("sample_key", F.col("log_weight") + noise)
+    return weighed.withColumn("sample_key", _sample_key(seed))
 
 
 def resample(documents: DataFrame, model: ImportanceModel, k: int, seed: int = 0) -> DataFrame:
@@ -116,6 +114,44 @@ def classify(documents: DataFrame, labels: DataFrame, options: QualityOptions =
     document with several is good only if all agree. Unless the labels name both good and poor ones among
     the documents, they give no reason to reject any, and all are selected.
     """
+    return _selection(documents, labels, options).apply(documents)
+
+
+def classify_jointly(documents: DataFrame, criteria: Mapping[str, tuple[DataFrame, QualityOptions]]) -> DataFrame:
+    """`classify` by several labels and options, in one Python step and so with one worker per task.
+
+    Adds a struct of `log_weight`, `sample_key` and `selected` under each criterion's name, and those three
+    columns as the last criterion gives them.
+    """
+    selections = {name: _selection(documents, *criterion) for name, criterion in criteria.items()}
+    models = [selection.model for selection in selections.values()]
+    fields = ", ".join(f"{name} double" for name in selections)
+    judged = annotate(documents, [whole_text()], lambda texts: [each.log_weights(texts)[0] for each in models], fields)
+    for name, selection in selections.items():
+        judged = selection.mark(judged.withColumn("log_weight", F.col(name)))
+        judged = judged.withColumn(name, F.struct("log_weight", "sample_key", "selected"))
+    return judged
+
+
+@dataclass(frozen=True)
+class _Selection:
+    model: ImportanceModel
+    seed: int
+    is_selected: Column
+
+    def apply(self, documents: DataFrame) -> DataFrame:
+        return self.mark(weigh(documents, self.model, self.seed))
+
+    def mark(self, weighed: DataFrame) -> DataFrame:
+        return weighed.withColumn("sample_key", _sample_key(self.seed)).withColumn("selected", self.is_selected)
+
+
+def _sample_key(seed: int) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("noise"), F.lit(seed)), 12)
+    return F.col("log_weight") - F.log(-F.log((bits + 0.5) / 2**52))
+
+
+def _selection(documents: DataFrame, labels: DataFrame, options: QualityOptions) -> _Selection:
     sample = F.broadcast(_label_sample(labels, options))
     raw = documents.select("doc_id", "text").join(sample, "doc_id", "left")
     if options.within_labels:
@@ -124,7 +160,7 @@ def classify(documents: DataFrame, labels: DataFrame, options: QualityOptions =
     weighed = weigh(documents, model, options.seed)
     keys = checkpointed(weighed.select("doc_id", "log_weight", "sample_key"), "sample-keys")
     k = _sample_size(keys.join(sample, "doc_id", "left"), options)
-    return weighed.withColumn("selected", _among_highest(keys, k))
+    return _Selection(model, options.seed, _among_highest(keys, k))
 
 
 def _label_sample(labels: DataFrame, options: QualityOptions) -> DataFrame:

@@ -57,10 +57,16 @@ def with_quality(documents: DataFrame, folder: str) -> DataFrame:
     `selected` and the same as `well_written`. These replace any columns of their names.
     """
     spark = documents.sparkSession
-    worded = quality.classify(documents, wording_labels(spark, folder), quality.BY_WORDING)
-    worded = worded.withColumns({"wording_log_weight": F.col("log_weight"), "well_worded": F.col("selected")})
-    judged = quality.classify(worded, quality_labels(spark, folder), quality.BY_STYLE)
-    return judged.withColumns({"well_written": F.col("selected"), "keep": F.expr("selected AND well_worded")})
+    criteria = {
+        "well_worded": (wording_labels(spark, folder), quality.BY_WORDING),
+        "well_written": (quality_labels(spark, folder), quality.BY_STYLE),
+    }
+    verdicts = {name: F.col(f"{name}.selected") for name in criteria}
+    return (
+        quality.classify_jointly(documents, criteria)
+        .withColumns({**verdicts, "wording_log_weight": F.col("well_worded.log_weight")})
+        .withColumn("keep", F.expr("well_written AND well_worded"))
+    )
 
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:

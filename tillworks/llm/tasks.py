@@ -51,6 +51,7 @@ def annotate(
         for batch in batches:
             for piece in _slices(batch.flatten(), slice_bytes):
                 yield _as_batch(step(*piece), schema).to_struct_array()
+        _release_memory()
 
     # Marked like this, the step isn't run again for every later filter on its fields.
     computed = F.arrow_udf(run, fields).asNondeterministic()(F.struct(*inputs))
@@ -71,6 +72,7 @@ def per_task(rows: DataFrame, steps: TaskSteps, fields: str, slice_bytes: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in steps(sliced(batches, slice_bytes)):
             yield _as_batch(columns, schema)
+        _release_memory()
 
     return with_small_batches(rows).mapInArrow(run, fields)
 
@@ -80,7 +82,9 @@ def per_group(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], S
     schema = _arrow_schema(fields)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_as_batch(step(group), schema)])
+        result = pa.Table.from_batches([_as_batch(step(group), schema)])
+        _release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, fields)
 
@@ -127,6 +131,12 @@ def boxed(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.struct("*").alias("row"))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and an idle one must not hold on to what its largest step needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
