@@ -81,6 +81,15 @@ def test_the_sample_documents_group_as_in_sql(spark, small_tables):
     assert_matches_sql(queries.duplicate_groups(spark, small_tables), small_tables, queries_sql.DUPLICATE_GROUPS)
 
 
+def test_the_sample_documents_have_as_many_links_as_in_sql(spark, small_tables):
+    linked = jaccard.near_duplicates(queries.read_table(spark, small_tables, "documents"))
+    assert_matches_sql(linked, small_tables, queries_sql.DUPLICATE_LINKS)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert jaccard.near_duplicates(documents(spark, [])).isEmpty()
+
+
 def test_subsets_are_chosen_where_tokens_are_common_but_their_pairs_are_not(spark):
     scattered = [([at % 20, 100 + at // 20, 200 + (at + at // 20) % 20], 3 * 20) for at in range(400)]
     alike = [(list(range(300, 308)), 8 * 50)] * 50

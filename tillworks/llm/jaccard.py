@@ -63,7 +63,7 @@ def near_duplicates(documents: DataFrame, options: JoinOptions = JoinOptions(),
     intersection is at least `min_percent` of their union, and the component is named by the lowest id
     that links lead to. A text that is null or has no word has an empty set and no link. Rows that share
     an id are one document with all their shingles, and rows without an id are left out. Other columns
-    are ignored.
+    are ignored, and an empty table gives no row.
     """
     sets = checkpointed(
         shared_shingles(documents, options.shingle_words, options.min_percent).withColumn(
@@ -95,14 +95,13 @@ def drop_near_duplicates(documents: DataFrame, options: JoinOptions = JoinOption
     Of rows that share an id one stays, chosen by a hash of its text. Rows without an id all stay.
     """
     copies = near_duplicates(documents, options, count_links=False).where("doc_id != component_id").select("doc_id")
-    kept = (
-        boxed(documents.where("doc_id IS NOT NULL"), "doc_id")
-        .join(checkpointed(copies, "copies"), "doc_id", "left_anti")
-        .groupBy("doc_id")
-        .agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-        .select("row.*")
-    )
-    return kept.union(documents.where("doc_id IS NULL"))
+    repeated = checkpointed(documents.groupBy("doc_id").count().dropna().where("count > 1").drop("count"), "repeated")
+    rows, copies = boxed(documents, "doc_id"), checkpointed(copies, "copies")
+    kept = rows.join(copies.union(repeated), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        versions = rows.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi")
+        kept = kept.union(versions.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text"))))
+    return kept.select("row.*")
 
 
 def choose_boundary(prefixes: DataFrame) -> int:

@@ -131,8 +131,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near duplicates, and its number of links."""
-    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+    """Every document's group of near duplicates. Pairs within a group that is known to be connected are skipped."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"), count_links=False)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

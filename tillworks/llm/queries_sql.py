@@ -16,7 +16,7 @@ def _places(table: str, key: str, pattern: str, reach: int, text: str = _LOWER)
                 FROM {table})))"""
 
 
-DUPLICATE_GROUPS = f"""
+DUPLICATE_LINKS = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, array_to_string(onward, ' ') AS shingle
     FROM {_places("documents", "doc_id", _SPACED, 5)} WHERE len(onward) = 5 OR place = 0),
@@ -35,6 +35,8 @@ SELECT doc_id, size AS n_shingles, min(other_id) AS component_id,
        (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
 
+DUPLICATE_GROUPS = f"SELECT * EXCLUDE (n_links) FROM ({DUPLICATE_LINKS})"
+
 _COUNTED = f"""
 places AS MATERIALIZED (FROM {_places("documents", "doc_id", _ALPHANUMERIC, 13)}),
 counted AS (SELECT doc_id, count(place) AS n_words FROM documents LEFT JOIN places USING (doc_id) GROUP BY 1)"""
