@@ -2,13 +2,14 @@
 
 import html
 import re
+from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, spaced_words
 from tests.support import tuples
 from tillworks.llm import queries
-from tillworks.llm.main_text import ExtractionOptions, extract
+from tillworks.llm.main_text import ExtractionOptions, choose_blocks, extract
 from tillworks.llm.markup import ARTICLE, UNMARKED, Page
 
 PAGES = "page_id long, url string, html string"
@@ -61,6 +62,64 @@ def test_a_notice_on_two_pages_of_a_large_host_goes(spark):
     assert texts_of(spark, rows, shard_pages=32) == expected
 
 
+def test_a_notice_that_is_longer_than_any_paragraph_goes(spark):
+    articles = [[prose(f"{at}.{paragraph}", 40) for paragraph in range(3)] for at in range(40)]
+    page = f"<div>Home News Sport</div><div><p>{{}}<p>{{}}<p>{{}}</div><div>{prose('notice', 80, 'bb')}</div>"
+    rows = [(at, f"http://host.example/{at}", page.format(*article)) for at, article in enumerate(articles)]
+    assert texts_of(spark, rows) == list(enumerate(map(" ".join, articles)))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post comments-open"><p>One.<p>Two.</article><article class="comment">Mine</article>',
+        '<div class="content-sidebar-wrap"><div><p>One.<ul><li>Two.</ul></div><div class="sidebar">Side</div></div>',
+        "<body><form><nav>Menu</nav><div><p>One.<p>Two.</div></form></body>",
+        '<article><h2 id="social-security">One.</h2><section id="market-share">Two.</section><form>Mail</form>',
+        '<main><ul><li><a href=/>Home</a><li><a href=/s>Shop</a></ul><article>One. Two.</article>All rights</main>',
+        "<div>Hello</div><main><ul><li><a href=/>Home</a></ul><p>One.<p>Two.<form>Search</form></main>",
+        '<article>One.<div class="related-posts">More</div>Two.<div id="userComments">Mine</div></article>',
+    ],
+)
+def test_doubtful_markup_neither_costs_the_article_nor_joins_it(page):
+    blocks = Page(page).blocks
+    assert choose_blocks(blocks, [False] * len(blocks), [False] * len(blocks))[0] == "One. Two."
+
+
+def plainly_extracted(rows, options=ExtractionOptions()):
+    """The same extraction, with a dictionary of every host's substrings in place of shards and suffix arrays."""
+    length, holders, pages = options.min_tokens, defaultdict(set), []
+    for page_id, url, page in rows:
+        host, blocks, tokens, spans = url.split("/")[2].lower(), Page(page).blocks, [], []
+        for words in (spaced_words(block.text) for block in blocks):
+            spans.append(range(len(tokens), len(tokens) + max(len(words), length)))
+            tokens += words + [tuple(sorted(words))] * (length - len(words))
+        substrings = [(host, *tokens[at : at + length]) for at in range(len(tokens) - length + 1)]
+        story = [block.text for block in blocks if block.place == ARTICLE] or [block.text for block in blocks]
+        for key in (host, *substrings):
+            holders[key].add("\n".join(story))
+        pages.append((page_id, host, blocks, spans, substrings))
+    for page_id, host, blocks, spans, substrings in pages:
+        flags = []
+        for enough in (options.common_pages, max(options.template_pages, options.template_share * len(holders[host]))):
+            starts = [at for at, key in enumerate(substrings) if len(holders[key]) >= enough]
+            inside = {at + step for at in starts for step in range(length)}
+            flags.append([len(inside.intersection(span)) >= options.min_coverage * len(span) for span in spans])
+        yield page_id, choose_blocks(blocks, *flags)[0]
+
+
+def test_without_telling_markup_the_sample_pages_give_what_a_plain_search_for_repeats_does(spark, small_tables):
+    rows = [
+        (page_id, url, re.sub(r"<(/?)(article|aside|div|footer|header|nav)\b[^>]*>", r"<\1div>", page))
+        for page_id, url, page in tuples(queries.read_table(spark, small_tables, "pages"))
+    ]
+    found = texts_of(spark, rows, shard_pages=8)
+    assert found == list(plainly_extracted(rows))
+    blind = plainly_extracted(rows, ExtractionOptions(common_pages=len(rows), template_pages=len(rows)))
+    footers_left, footers_without_repeats = (sum("©" in text for _, text in texts) for texts in (found, blind))
+    assert footers_left < footers_without_repeats
+
+
 def test_what_other_hosts_repeat_stays(spark):
     rows = [(at, f"http://host{at}.example/", f"<div><p>{prose(at, 50)}</div><div>{NOTICE}</div>") for at in range(6)]
     assert texts_of(spark, rows) == [(at, f"{prose(at, 50)} {NOTICE}") for at in range(6)]
@@ -88,4 +147,4 @@ def test_odd_pages_each_keep_their_row(spark):
     ],
 )
 def test_markup_places_the_blocks(page, content):
-    assert [block.text for block in Page(page).blocks if block.place in (ARTICLE, UNMARKED)] == content
+    assert [block.text for block in Page(page).blocks if block.place <= UNMARKED and not block.doubts] == content

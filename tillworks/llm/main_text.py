@@ -5,14 +5,15 @@ distinct pages share. A block of text that they cover is boilerplate, and the un
 
 Repetition alone can't settle everything, so the markup (`markup`) has a say in two cases. What is marked
 as a menu, advert or comment goes even if it occurs once. And articles quote each other, so a block inside
-the article goes only if it is on most pages of the host.
+the article goes only if it is on most pages of the host. Where the markup is in doubt, repetition decides.
 
-A large host is dealt into shards of a bounded size. Each shard counts the pages of all its substrings, and
-the counts are added up by the substrings' hashes, so a page is judged against its whole host.
+A host is dealt into as many shards of a bounded size as it needs. Each shard counts the pages of all its
+substrings, and the counts are added up by the substrings' hashes, so a page is judged against its whole host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 from collections import Counter
 from collections.abc import Sequence
@@ -37,7 +38,7 @@ from tillworks.llm.arrays import (
     run_bounds,
     tally,
 )
-from tillworks.llm.markup import ARTICLE, UNMARKED, Block, Page
+from tillworks.llm.markup import ARTICLE, MAIN, WRAPPER, Block, Page
 from tillworks.llm.packets import PACKETS, Packets, Records, bucket_count, pass_count, per_bucket
 from tillworks.llm.suffix_array import covered, sharing_sources
 from tillworks.llm.tasks import annotate, checkpointed, per_group, whole_text
@@ -45,10 +46,17 @@ from tillworks.llm.words import NOT_WHITE_SPACE, Words
 from tillworks.operators.relational import spread, union_all
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_STORY_TOKENS = 4
 
-# A substring's hash, a shard that has it, the story if the shard is a piece of one, and its distinct pages there.
-_SUBSTRINGS = Records("substrings", (np.uint64, np.int64, np.int64, np.int32))
+# In the search for a page's article, this much counts of text that other pages have too, or that a doubtful or
+# a wrapping element holds. A wrapper must also hold this many characters, which is more than an advert has.
+_REPEATED_WORTH, _DOUBTFUL_WORTH, _WRAPPED_WORTH = 0.125, 0.5, 0.25
+_MIN_WRAPPED_CHARACTERS = 200
+# An article of which this share is on most pages has many near copies, but is no template.
+_COPIED_SHARE = 0.8
+
+# A substring's key in two parts, a shard that has it, the story if the shard is a piece of one, and its distinct
+# pages there. The whole hash chooses the bucket, within which 48 bits of it are enough.
+_SUBSTRINGS = Records("substrings", (np.uint32, np.uint16, np.int64, np.int64, np.int32))
 _REPEATS = "shard long, repeats array<long>, totals array<long>"
 _HTML_BYTES_PER_TOKEN = 4
 _MAX_PASSES = 8
@@ -75,8 +83,10 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
 
     The text is the kept blocks in page order, joined by one space. `n_repeated_blocks` counts those that
     went as repeats, and `n_marked_blocks` those that went only for their markup. A page that is null or
-    has no article gives an empty text. Pages without a readable URL count as one host. Copies of a page
-    count as one page, and each keeps its row and its text. Other columns are ignored.
+    has no article gives an empty text. Pages without a readable URL count as one host. Pages with the same
+    marked article, or else the same whole text, count as one page, and each keeps its row and its text. Of two
+    unmarked elements with equally much text, the first is the article. Other columns are ignored, and an empty
+    table stays empty.
     """
     hosted = pages.select(
         F.col("page_id").cast("long"),
@@ -85,7 +95,7 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
         whole_text("html").alias("html"),
     )
     spark = pages.sparkSession
-    copies = _parsed(hosted, options.min_tokens).groupBy("host", "story")
+    copies = _parsed(hosted).groupBy("host", "story")
     stories = checkpointed(copies.agg(F.expr("count(*) AS pages"), F.expr("sum(bytes) AS bytes")), "stories")
 
     def shards_for(count: Column, size: Column) -> Column:
@@ -94,7 +104,6 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
     hosts = stories.groupBy("host").agg(
         shards_for(F.sum("pages"), F.sum("bytes")).alias("shards"),
         F.expr("count(*) AS host_stories"),
-        F.expr("sum(bytes) AS host_bytes"),
     )
     large_hosts = checkpointed(hosts.where("shards > 1"), "hosts")
     pieces = stories.select("host", "story", shards_for(F.col("pages"), F.col("bytes")).alias("pieces"))
@@ -105,7 +114,7 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
         piece = "xxhash64(host, story, pmod(xxhash64(page_id, url, blocks), pieces))"
         whole = "xxhash64(host, pmod(xxhash64(story), coalesce(shards, 1)))"
         return (
-            _parsed(rows, options.min_tokens)
+            _parsed(rows)
             .join(large_hosts, "host", "left")
             .join(large_stories, ["host", "story"], "left")
             .withColumn("shard", F.expr(f"if(pieces > 1, {piece}, {whole})"))
@@ -113,11 +122,11 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
             .select("page_id", "url", "blocks", "story", "salt", "host_stories", "shard", "split_story")
         )
 
-    substrings = (large_hosts.agg(F.sum("host_bytes")).first()[0] or 0) // _HTML_BYTES_PER_TOKEN
+    substrings = (stories.agg(F.sum("bytes")).first()[0] or 0) // _HTML_BYTES_PER_TOKEN
     passes, buckets = pass_count(spark, substrings, _MAX_PASSES), bucket_count(spark, substrings)
 
     def repeats(part: int) -> DataFrame:
-        own = sharded(hosted.where(F.pmod(F.xxhash64("host"), F.lit(passes)) == part)).where("host_stories IS NOT NULL")
+        own = sharded(hosted.where(F.pmod(F.xxhash64("host"), F.lit(passes)) == part))
         counted = per_group(spread(own, "shard"), ["shard"], partial(_count_shard, options, buckets), PACKETS)
         return checkpointed(per_bucket(counted, partial(_add_shards, options), _REPEATS), "repeats")
 
@@ -126,16 +135,16 @@ def extract(pages: DataFrame, options: ExtractionOptions = ExtractionOptions())
     return per_group(spread(judged, "shard"), ["shard"], partial(_extract_shard, options), fields)
 
 
-def _parsed(hosted: DataFrame, min_tokens: int) -> DataFrame:
+def _parsed(hosted: DataFrame) -> DataFrame:
     sized = hosted.withColumn("bytes", F.octet_length("html"))
-    return annotate(sized, [F.col("html")], partial(_pack_blocks, min_tokens), "blocks binary, story long").drop("html")
+    return annotate(sized, [F.col("html")], _pack_blocks, "blocks binary, story long").drop("html")
 
 
-def _pack_blocks(min_tokens: int, htmls: pa.Array) -> Sequence:
+def _pack_blocks(htmls: pa.Array) -> Sequence:
     """Only the text of a page is shuffled, and compressed harder than a shuffle would."""
     compress = zstandard.ZstdCompressor(level=1).compress
     pages = [Page(html).blocks for html in htmls.to_pylist()]
-    return [compress(pickle.dumps(list(map(tuple, page)))) for page in pages], _stories(pages, min_tokens)
+    return [compress(pickle.dumps(list(map(tuple, page)))) for page in pages], list(map(_story, pages))
 
 
 class _Shard:
@@ -173,12 +182,18 @@ def _count_shard(options: ExtractionOptions, buckets: int, rows: pa.Table) -> Pa
     starts, hashes = shard.substrings()
     places, _ = tally(hashes)
     origin = (np.full(len(places), rows[name][0].as_py()) for name in ("shard", "split_story"))
-    return _SUBSTRINGS.pack(buckets, hashes[places], *origin, shard.sharing()[starts[places]])
+    keys = _keys(hashes[places])
+    return _SUBSTRINGS.pack(buckets, keys >> 16, keys, *origin, shard.sharing()[starts[places]], by=hashes[places])
+
+
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> 16
 
 
 def _add_shards(options: ExtractionOptions, bucket: pa.Table) -> Sequence:
     """For each shard, those of its substrings that the host repeats, and on how many distinct pages."""
-    hashes, shards, stories, counts = _SUBSTRINGS.unpack(bucket)
+    high, low, shards, stories, counts = _SUBSTRINGS.unpack(bucket)
+    hashes = mix(high.astype(np.uint64) << 16 | low)
     # All pieces of one story count as one page.
     split, counts = np.flatnonzero(stories), counts * (stories == 0)
     counts[split[tally(hashes[split] ^ mix(stories[split]))[0]]] = 1
@@ -194,11 +209,8 @@ def _add_shards(options: ExtractionOptions, bucket: pa.Table) -> Sequence:
 
 def _extract_shard(options: ExtractionOptions, group: pa.Table) -> Sequence:
     rows = group.filter(group["blocks"].is_valid())
-    shard, stories = _Shard(rows, options.min_tokens), rows["host_stories"][0].as_py()
-    if stories is None:
-        sharing, stories = shard.sharing(), shard.stories.max() + 1
-    else:
-        sharing = _host_sharing(shard, group)
+    shard = _Shard(rows, options.min_tokens)
+    sharing, stories = _host_sharing(shard, group), rows["host_stories"][0].as_py() or shard.stories.max() + 1
 
     def covered_blocks(min_pages: float) -> list[bool]:
         inside = covered(sharing >= min_pages, options.min_tokens)
@@ -207,7 +219,7 @@ def _extract_shard(options: ExtractionOptions, group: pa.Table) -> Sequence:
     common = covered_blocks(options.common_pages)
     template = covered_blocks(max(options.template_pages, options.template_share * stories))
     spans = map(slice, shard.page_bounds, shard.page_bounds[1:])
-    results = [_main_text(page, common[span], template[span]) for page, span in zip(shard.pages, spans)]
+    results = [choose_blocks(page, common[span], template[span]) for page, span in zip(shard.pages, spans)]
     return [rows["page_id"].combine_chunks(), rows["url"].combine_chunks(), *zip(*results)]
 
 
@@ -216,7 +228,7 @@ def _host_sharing(shard: _Shard, group: pa.Table) -> np.ndarray:
     repeats, totals = (group[name].combine_chunks().flatten().to_numpy() for name in ("repeats", "totals"))
     order = np.argsort(repeats.view(np.uint64))
     starts, hashes = shard.substrings()
-    places = KeyIndex.of(repeats.view(np.uint64)[order]).find(hashes)
+    places = KeyIndex.of(repeats.view(np.uint64)[order]).find(mix(_keys(hashes)))
     sharing = np.zeros(len(shard.tokens), np.int64)
     sharing[starts[places >= 0]] = totals[order[places[places >= 0]]]
     return sharing
@@ -225,51 +237,59 @@ def _host_sharing(shard: _Shard, group: pa.Table) -> np.ndarray:
 def _token_stream(blocks: list[Block], min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and the bounds of the blocks. A short block is filled up with its own hash."""
     words = Words.split(pa.array([block.text for block in blocks], pa.string()), NOT_WHITE_SPACE)
-    hashes, bounds = words.hashes(), bounds_of(np.maximum(words.counts, max(min_tokens, _STORY_TOKENS)))
+    hashes, bounds = words.hashes(), bounds_of(np.maximum(words.counts, min_tokens))
     tokens = np.repeat(mix(row_sums(hashes, words.bounds, np.uint64)), np.diff(bounds))
     tokens[np.repeat(bounds[:-1], words.counts) + positions_of(words.bounds)] = hashes
     return tokens, bounds
 
 
-def _stories(pages: list[list[Block]], min_tokens: int) -> np.ndarray:
-    """Mark the distinct pages. Copies and most near copies share the min-hash of their longest block."""
-    filled = [at for at, page in enumerate(pages) if page]
-    longest = [max(pages[at], key=lambda block: (-block.place, len(block.text))) for at in filled]
-    tokens, bounds = _token_stream(longest, min_tokens)
-    shingles = tokens
-    for step in range(1, _STORY_TOKENS):
-        shingles = shingles[:-1] * GOLDEN + tokens[step:]
-    marks = np.zeros(len(pages), np.uint64)
-    for at, start, end in zip(filled, bounds, bounds[1:]):
-        marks[at] = shingles[start : end - _STORY_TOKENS + 1].min()
-    return marks.view(np.int64)
-
-
-def _main_text(blocks: list[Block], common: list[bool], template: list[bool]) -> tuple[str, int, int, int]:
-    inside = [block.place == ARTICLE for block in blocks]
-    eligible = inside
-    if not any(inside):
-        # Without markup for it, the article is the element with the most unique text.
-        eligible = [block.place == UNMARKED and not block.mostly_links for block in blocks]
-        container = _fullest_container(blocks, eligible, common)
-        inside = [block.place == UNMARKED and block.container == container for block in blocks]
-    if all(everywhere for everywhere, within in zip(template, inside) if within):
-        # An article that is on most pages as a whole has many copies, but is no template.
+def _story(blocks: list[Block]) -> int:
+    """What tells distinct pages apart: a hash of the marked article, or else of the whole text."""
+    texts = [block.text for block in blocks if block.place == ARTICLE] or [block.text for block in blocks]
+    digest = hashlib.blake2b("\n".join(texts).encode(errors="replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
+def choose_blocks(blocks: list[Block], common: list[bool], template: list[bool]) -> tuple[str, int, int, int]:
+    """A page's text, its length, and the blocks that went as repeats and for their markup.
+
+    `common` and `template` say which blocks are covered by what some and what most pages of the host have.
+    """
+    if any(block.place == ARTICLE for block in blocks):
+        eligible = [block.place == ARTICLE for block in blocks]
+        inside = [block.place == ARTICLE and not block.doubts for block in blocks]
+    else:
+        place, _, doubts = core = _fullest_element(blocks, common, template)
+        inside = [_element(block) == core for block in blocks]
+        eligible = [block.place == place < WRAPPER and block.doubts <= doubts for block in blocks]
+    sizes = [len(block.text) * within for block, within in zip(blocks, inside)]
+    if sum(size for size, everywhere in zip(sizes, template) if everywhere) >= _COPIED_SHARE * sum(sizes):
         template = [False] * len(blocks)
 
     repeated = [everywhere if within else often for within, often, everywhere in zip(inside, common, template)]
     kept = [
         block.text
         for block, allowed, within, goes in zip(blocks, eligible, inside, repeated)
-        if (allowed or within) and not goes
+        if (within or allowed and not block.mostly_links) and not goes
     ]
     text = " ".join(kept)
     return text, len(text), sum(repeated), len(blocks) - len(kept) - sum(repeated)
 
 
-def _fullest_container(blocks: list[Block], eligible: list[bool], common: list[bool]) -> int | None:
-    unique_text: Counter[int] = Counter()
-    for block, allowed, often in zip(blocks, eligible, common):
-        if allowed and not often:
-            unique_text[block.container] += len(block.text)
-    return max(unique_text, key=unique_text.get, default=None)
+def _element(block: Block) -> tuple[int, int, int]:
+    return block.place, block.container, block.doubts
+
+
+def _fullest_element(blocks: list[Block], common: list[bool], template: list[bool]) -> tuple[int, int, int]:
+    """Without markup for it, the article is the element with the most unique text, within `<main>` if any."""
+    worst = MAIN if any(block.place == MAIN for block in blocks) else WRAPPER
+    texts: Counter[tuple[int, int, int]] = Counter()
+    for block, often, everywhere in zip(blocks, common, template):
+        if block.place <= worst and not (block.mostly_links or everywhere):
+            texts[_element(block)] += len(block.text) * _REPEATED_WORTH**often * _DOUBTFUL_WORTH**block.doubts
+    worth = {
+        element: size * _WRAPPED_WORTH if element[0] == WRAPPER else size
+        for element, size in texts.items()
+        if element[0] < WRAPPER or size >= _MIN_WRAPPED_CHARACTERS
+    }
+    return max(worth, key=worth.get, default=(-1, -1, -1))

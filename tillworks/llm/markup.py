@@ -8,7 +8,7 @@ from html import unescape
 from typing import NamedTuple
 
 # Where the markup says that a block stands. An article inside a `WRAPPER` counts; one in `CHROME` doesn't.
-ARTICLE, UNMARKED, WRAPPER, CHROME, HIDDEN = range(5)
+ARTICLE, MAIN, UNMARKED, WRAPPER, CHROME, HIDDEN = range(6)
 
 # Kinds of element in the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -23,7 +23,8 @@ _REFERRING = set("a area base form iframe img link meta script".split())
 
 # Tags and ARIA roles, and then the words in a class or id, that place an element.
 _PLACE_OF_KIND = {
-    **dict.fromkeys("article main".split(), ARTICLE),
+    "article": ARTICLE,
+    "main": MAIN,
     **dict.fromkeys("banner form header search".split(), WRAPPER),
     **dict.fromkeys("alert aside complementary contentinfo dialog footer menu nav navigation".split(), CHROME),
     **dict.fromkeys("audio button canvas datalist object select svg template video".split(), HIDDEN),
@@ -37,6 +38,12 @@ _PLACE_OF_WORD = {
     ),
     **dict.fromkeys("comment comments recommended related replies reply".split(), CHROME),
 }
+# Beside these, such a word still names the element. Beside any other, as in `market-share`, it only raises doubt.
+_FILLER_WORDS = set(
+    """area articles author bar block body bottom box button buttons col column container form global icons inner
+    item items left links list main media outer page panel post posts primary reader right row secondary section
+    site slot stories text thread top unit user wrap wrapper""".split()
+)
 
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""", re.S
@@ -57,6 +64,8 @@ class Block(NamedTuple):
     place: int
     # The number of the nearest element around it that isn't itself a paragraph or heading.
     container: int
+    # How many elements around it, within its place, may or may not be chrome.
+    doubts: int
     mostly_links: bool
 
 
@@ -67,8 +76,8 @@ class Page:
         self.title = ""
         self.blocks: list[Block] = []
         self.references: list[tuple[str, str]] = []
-        # The tag, place and container of each open element, and how many of each tag there are.
-        self._open = [("", UNMARKED, 0)]
+        # The tag, place, container and doubts of each open element, and how many of each tag there are.
+        self._open = [("", UNMARKED, 0, 0)]
         self._depths: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_length = 0
@@ -106,12 +115,14 @@ class Page:
         if self._depths[tag] and (tag == "a" or tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag):
             self._end(tag)
 
-        _, place, container = self._open[-1]
+        _, place, container, doubts = self._open[-1]
         if tag in _PLACE_OF_KIND or attributes and _PLACING_ATTRIBUTE.search(attributes):
-            around, place = place, _place(tag, parse_attributes(attributes), place)
+            around = place
+            place, is_doubtful = _place(tag, parse_attributes(attributes), around)
+            doubts = doubts + (is_doubtful and is_block) if place == around else 0
             if place != around:
                 self._end_block()
-        self._open.append((tag, place, at if is_block and tag not in _PARAGRAPHS else container))
+        self._open.append((tag, place, at if is_block and tag not in _PARAGRAPHS else container, doubts))
         self._depths[tag] += 1
         return at
 
@@ -121,7 +132,7 @@ class Page:
             self._end_block()
         closed = None
         while closed != tag and self._depths[tag]:
-            closed, place, _ = self._open[-1]
+            closed, place, *_ = self._open[-1]
             if self._pieces and place != self._open[-2][1]:
                 self._end_block()
             self._open.pop()
@@ -133,12 +144,12 @@ class Page:
             self._link_length += len(text.strip())
 
     def _end_block(self) -> None:
-        text, (_, place, container) = "".join(self._pieces).strip(), self._open[-1]
+        text, (_, place, container, doubts) = "".join(self._pieces).strip(), self._open[-1]
         if text and place != HIDDEN:
             # The space is the only printable white space, so most text needn't be split into words.
             if "  " in text or not text.isprintable():
                 text = " ".join(text.split())
-            self.blocks.append(Block(text, place, container, 2 * self._link_length > len(text)))
+            self.blocks.append(Block(text, place, container, doubts, 2 * self._link_length > len(text)))
         self._pieces, self._link_length = [], 0
 
 
@@ -148,17 +159,26 @@ def parse_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
 
 
-def _place(tag: str, named: dict[str, str], around: int) -> int:
+def _place(tag: str, named: dict[str, str], around: int) -> tuple[int, bool]:
+    """The element's place, and whether it may be chrome all the same."""
     if tag in ("html", "body"):
-        return around
+        return around, False
     if "hidden" in named or _INVISIBLE_STYLE.search(named.get("style", "")):
-        return HIDDEN
-
-    names = _ASIDE_CLASS.sub("", f"{named.get('class', '')} {named.get('id', '')}")
-    marks = {word: _PLACE_OF_WORD.get(word) for word in map(str.lower, _WORD.findall(names)) if tag != "main"}
-    marks |= {kind: _PLACE_OF_KIND[kind] for kind in (tag, named.get("role")) if kind in _PLACE_OF_KIND}
-    if around == ARTICLE:
+        return HIDDEN, False
+
+    marks = {kind: _PLACE_OF_KIND[kind] for kind in (tag, named.get("role")) if kind in _PLACE_OF_KIND}
+    # Some frameworks put one form around the whole page.
+    is_doubtful = around != ARTICLE and marks.pop("form", None) is not None
+    names = "" if tag == "main" else _ASIDE_CLASS.sub("", f"{named.get('class', '')} {named.get('id', '')}")
+    for name in names.split():
+        words = set(map(str.lower, _WORD.findall(name))) - _FILLER_WORDS
+        if words <= _PLACE_OF_WORD.keys():
+            marks |= {word: _PLACE_OF_WORD[word] for word in words}
+        elif not words.isdisjoint(_PLACE_OF_WORD):
+            is_doubtful = True
+    if around <= MAIN:
         # An article's own header holds its headline.
         marks.pop("header", None)
-    own = max((place for place in marks.values() if place is not None), default=around)
-    return own if around <= WRAPPER else max(own, around)
+        marks.pop("main", None)
+    own = max(marks.values(), default=around)
+    return own if around <= WRAPPER else max(own, around), is_doubtful

@@ -44,8 +44,9 @@ class Records:
     kind: str
     dtypes: tuple[type, ...]
 
-    def pack(self, buckets: int, *columns: np.ndarray) -> Packets:
-        bucket = bucket_of(mix(columns[0]), buckets).astype(np.min_scalar_type(buckets))
+    def pack(self, buckets: int, *columns: np.ndarray, by: np.ndarray | None = None) -> Packets:
+        """Keys given as `by` decide the bucket instead, and aren't sent."""
+        bucket = bucket_of(mix(columns[0] if by is None else by), buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         bounds = run_bounds(bucket[order])
         count, width = len(bounds) - 1, len(columns)
