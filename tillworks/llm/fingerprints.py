@@ -6,7 +6,7 @@ constant time, and the longest common extension of two places a binary search. T
 guard against chance, but not against texts that are made to collide.
 
 All operators work row by row without a shuffle. A null text is empty, places count code points from 0,
-repeated rows stay, and the new columns replace any of the same names.
+repeated rows stay, an empty table stays empty, and the new columns replace any of the same names.
 """
 
 from __future__ import annotations

@@ -78,7 +78,7 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = NOTICES) ->
       different phrase removes three quarters of the doubt.
 
     A null text has no words. Every row is scanned by itself, so repeated rows stay. Other columns are
-    kept, unless they have one of these names.
+    kept, unless they have one of these names. An empty table stays empty.
     """
     found = annotate(documents, [whole_text()], partial(_find, _automaton(phrases)), _FOUND)
     uses = F.lit([use.name.lower() for use in Use])
