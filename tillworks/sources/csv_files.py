@@ -119,7 +119,7 @@ def _rejoined(lines: DataFrame) -> DataFrame:
         F.expr(f"binary(array_join({in_order}, '\\n')) AS bytes"),
         F.bool_and("is_utf_8").alias("is_utf_8"),
     )
-    return materialize(records, "records")
+    return materialize(records.drop("number"), "records")
 
 
 def _chained(steps: DataFrame, group: str, order: str) -> DataFrame:
