@@ -152,7 +152,8 @@ def test_factors_rival_popularity_without_repeating_it(spark, large_tables, tmp_
     offered = {(row.customer_id, row.product_id) for row in found}
     baseline = {(c, p) for c in customers for p in islice((p for p in popular if (c, p) not in training), 5)}
     tested, report = len({c for c, _ in later}), report_of(spark, tmp_path)
-    assert tuples(spark.read.parquet(f"{tmp_path}/options"), "blocks") == [(factors.DEFAULT_FACTORS.blocks,)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/options"), "blocks") == [(4,)]
+    assert factors.DEFAULT_FACTORS.blocks_for(10**9) == 500
     assert len(offered) == 5 * len(customers) and not offered & training
     hit_rates = [len({c for c, _ in offers & later}) / tested for offers in (offered, baseline)]
     assert list(report) == pytest.approx([tested, *hit_rates])
