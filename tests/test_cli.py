@@ -1,12 +1,15 @@
 import pytest
 
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, tuples
 from tillworks import cli
 from tillworks.errors import RowCountError
 from tillworks.jobs.end_to_end import EndToEndRun
+from tillworks.operators import messages
 from tillworks.plans import orders_sql, streams_sql
+from tillworks.schemas import SALES
 from tillworks.sources.csv_files import write_order_lines
 from tillworks.sources.tables import Tables
+from tillworks.sources.topics import FileTopics
 from tillworks.sources.versions import SnapshotTable
 from tillworks.streaming.arrivals import BasketTracker
 
@@ -60,6 +63,18 @@ def test_a_missing_input_is_an_exit_status_and_a_message(spark, tmp_path, capsys
     assert "There is no table erp_sales" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("job", "place", "result"),
+    [("maintain-marts", "--marts", "store_analysis"), ("maintain-profile", "--output", "completeness")],
+)
+def test_a_result_is_maintained_from_empty_tables(spark, tmp_path, job, place, result):
+    sale = frame(spark, SALES.columns, [{"sale_id": 1, "store_id": "A"}])
+    FileTopics(spark, f"{tmp_path}/source").publish(SALES.topic, messages.encode(sale, SALES))
+    locations = [part for name in ("source", "checkpoint", "tables") for part in (f"--{name}", f"{tmp_path}/{name}")]
+    assert cli.main([job, *locations, place, str(tmp_path)], spark) == 0
+    assert SnapshotTable(spark, f"{tmp_path}/{result}").read().count() == 1
+
+
 def test_the_whole_run_goes_on_after_a_stop(spark, tiny_tables, extract, tmp_path):
     class Interrupted(EndToEndRun):
         def publish(self):
