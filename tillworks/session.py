@@ -27,12 +27,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Parquet is told the single values of an IN list only up to this length, and beyond it just their range.
+LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
+
 # These change plans but never results, and can be set on a running session.
 PLANNER_SETTINGS = {
     # Split a hot product or counter account in a join, even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Converting a whole record generates long methods, which the JVM doesn't compile beyond this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    LONGEST_PUSHED_LIST: "256",
 }
 
 

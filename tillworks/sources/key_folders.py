@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.filesystem import Folder
 from tillworks.operators.relational import union_all
 from tillworks.schemas import Columns, ddl
+from tillworks.session import LONGEST_PUSHED_LIST
 
 FOLDER = "key_range"
 FOLDER_ROWS = 1_000_000
@@ -30,9 +31,8 @@ MAX_CELLS = 65_536
 
 _CELL_BITS = 8
 _SAMPLED_IDS_PER_FOLDER = 50
-# Spark hands Parquet the single values of a list only if it is short.
-_IDS_PER_TEST = 8
-_TESTS_PER_SCAN = 128
+# More would generate code that takes longer to compile than the pages take to read.
+_TESTS_PER_SCAN = 32
 _LABEL = re.compile(r"-by-(\d+)-(\d+)$")
 
 
@@ -90,13 +90,15 @@ class KeyFolders:
         cells = (
             wanted.select(key, F.shiftright(F.col(key).cast("long"), self._layout.shift).alias(FOLDER))
             .join(F.broadcast(self._folders), FOLDER, "left_semi")
+            .distinct()
             .groupBy(FOLDER, F.shiftright(key, _CELL_BITS))
-            .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("ids"))
         )
         crowds = cells.groupBy(FOLDER).agg(F.count("*").alias("crowd"))
-        first = cells.join(F.broadcast(crowds), FOLDER).select(*rank, "low", "high").orderBy(*rank).take(max_cells + 1)
+        ranked = cells.join(F.broadcast(crowds), FOLDER).select(*rank, "low", "high", "ids").orderBy(*rank)
+        first, longest_list = ranked.take(max_cells + 1), int(self.rows.sparkSession.conf.get(LONGEST_PUSHED_LIST))
         crowded = [cell[:2] for at, cell in enumerate(first) if 2 * cell.crowd > self._layout.pages or at == max_cells]
-        tests = list(_tests(key, [cell for cell in first if not crowded or cell[:2] < crowded[0]]))
+        tests = list(_tests(key, [cell for cell in first if not crowded or cell[:2] < crowded[0]], longest_list))
         parts = [self._passing(tests[at : at + _TESTS_PER_SCAN]) for at in range(0, len(tests), _TESTS_PER_SCAN)]
         if crowded:
             crowd, folder = crowded[0]
@@ -105,7 +107,7 @@ class KeyFolders:
         return union_all(parts or [self.rows.limit(0)]).drop(FOLDER)
 
     def _passing(self, tests: Sequence[_Test]) -> DataFrame:
-        folders = ", ".join(sorted({f"{folder}L" for test in tests for folder in test.folders}))
+        folders = _listed(folder for test in tests for folder in test.folders)
         return self.rows.where(f"{FOLDER} IN ({folders}) AND {_search(self._key, tests)}")
 
 
@@ -118,28 +120,31 @@ class _Test:
     folders: frozenset[int]
 
 
-def _tests(key: str, cells: Sequence[Row]) -> Iterator[_Test]:
-    """In ascending order, a range for each run of close cells, and a short list for lone ids."""
-    runs: list[list[Row]] = []
+def _tests(key: str, cells: Sequence[Row], longest_list: int) -> Iterator[_Test]:
+    """In ascending order: lists of the ids that are at most two in their cell, and ranges over close other cells."""
+    groups: list[list[Row]] = []
     for cell in sorted(cells, key=lambda cell: cell.low):
-        if runs and cell.low - runs[-1][-1].high <= 1 << _CELL_BITS:
-            runs[-1].append(cell)
+        last = groups[-1] if groups else []
+        if cell.ids <= 2:
+            fits = last and last[-1].ids <= 2 and 2 * (len(last) + 1) <= longest_list
         else:
-            runs.append([cell])
-
-    groups: list[tuple[bool, list[Row]]] = []
-    for run in runs:
-        is_lone = run[0].low == run[-1].high
-        if is_lone and groups and groups[-1][0] and len(groups[-1][1]) < _IDS_PER_TEST:
-            groups[-1][1].extend(run)
+            fits = last and last[-1].ids > 2 and cell.low - last[-1].high <= 1 << _CELL_BITS
+        if fits:
+            last.append(cell)
+        else:
+            groups.append([cell])
+    for group in groups:
+        if group[0].ids <= 2:
+            condition = f"{key} IN ({_listed(bound for cell in group for bound in (cell.low, cell.high))})"
         else:
-            groups.append((is_lone, run))
-    for is_lone, group in groups:
-        listed = ", ".join(f"{cell.low}L" for cell in group)
-        condition = f"{key} IN ({listed})" if is_lone else f"{key} >= {group[0].low}L AND {key} <= {group[-1].high}L"
+            condition = f"{key} >= {group[0].low}L AND {key} <= {group[-1].high}L"
         yield _Test(group[0].low, condition, frozenset(cell[FOLDER] for cell in group))
 
 
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number}L" for number in sorted(set(numbers)))
+
+
 def _search(key: str, tests: Sequence[_Test]) -> str:
     """A binary search as SQL, so that a row meets few of the tests."""
     if len(tests) == 1:
