@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillworks.llm.arrays import GOLDEN, KeyIndex, mix, owners_of, positions_of, run_bounds
+from tillworks.llm.arrays import GOLDEN, KeyIndex, bucket_of, mix, owners_of, positions_of, run_bounds
 from tillworks.llm.packets import KeyFilter
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
 
@@ -103,21 +103,23 @@ class ContextTree:
         places, nodes = np.concatenate(places), np.concatenate(nodes)
         return owners_of(tokens.bounds)[places], nodes, tokens.hashes[places] ^ self.contexts[nodes]
 
-    def exits(self, tokens: Tokens, max_depth: int) -> Iterator[list[np.ndarray]]:
+    def exits(self, tokens: Tokens, max_depth: int, part: int, parts: int) -> Iterator[list[np.ndarray]]:
         """Depth by depth, the tokens whose context is the first of theirs that isn't among these nodes.
 
         Each has that context, its parent's node, its own word, and the older words down to `max_depth`.
+        The contexts are divided into `parts` by their hashes, and only one part's tokens are given.
         """
         at = np.arange(len(tokens.hashes))
         nodes = np.full(len(at), ROOT, np.int32)
         for depth in range(1, max_depth + 1):
             contexts = tokens.extend(self.contexts[nodes], at, depth)
             found = self.index.find(contexts)
-            leaves = found < 0
+            leaves = np.flatnonzero((found < 0) & (bucket_of(contexts, parts) == part))
             gone = at[leaves]
             older = (tokens.before(gone, further) for further in range(depth + 1, max_depth + 1))
             yield [contexts[leaves], nodes[leaves], tokens.hashes[gone], *older]
-            at, nodes = at[~leaves], found[~leaves]
+            inner = np.flatnonzero(found >= 0)
+            at, nodes = at[inner], found[inner]
 
     def lookups(self, tokens: Tokens, rare: KeyFilter, max_depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text and key of every weight that may apply, and each text's back-offs at these nodes.

@@ -61,6 +61,18 @@ class Records:
             as_lists(by_bucket, width * np.arange(count + 1)),
         ]
 
+    def of_rows(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """The packets of a table that has these columns, without nulls."""
+
+        def pack(*columns: pa.Array) -> Packets:
+            return self.pack(buckets, *(column.to_numpy(zero_copy_only=False) for column in columns))
+
+        return wide_scan(rows, pack, PACKETS)
+
+    def among(self, packets: DataFrame) -> DataFrame:
+        """The packets of this kind."""
+        return packets.where(F.col("kind") == self.kind)
+
     def unpack(self, bucket: pa.Table) -> list[np.ndarray]:
         """The columns of all records of this kind in a bucket."""
         packed = pc.list_flatten(bucket["columns"].filter(pc.equal(bucket["kind"], self.kind))).to_pylist()

@@ -10,7 +10,9 @@ context of the latest words, and its parent is the same context without the olde
 - A token is scored in the state that is the longest retained suffix of the words before it.
 
 Only the frequent nodes are broadcast. The rare ones, the vocabulary and the next words grow with the corpus
-and stay in tables. A context after which no word repeats has its parent's distribution and needs no node.
+and stay in tables. A *branch* is a rare context with a frequent parent, together with all longer contexts
+that end in it. Being rare, it fits a task, which counts, smooths and prunes it. All that it needs from
+elsewhere are the probabilities of its repeated words at that parent.
 """
 
 from __future__ import annotations
@@ -38,18 +40,26 @@ from tillworks.llm.packets import (
     take_census,
     together,
 )
-from tillworks.llm.tasks import checkpointed, whole_text, wide_scan
+from tillworks.llm.smoothing import Entries, Estimates, Followers, places_among, smooth, with_ancestors
+from tillworks.llm.tasks import checkpointed, whole_text, wide_scan, working_tables
 from tillworks.operators.relational import union_all
 
+# A key, its node and its count in a slice; then a word, a node and the count in all texts.
 _COUNTS = Records("counts", (np.uint64, np.int32, np.int32))
+_NEXT_WORDS = Records("next-words", (np.uint64, np.int32, np.int64))
+# The columns of `Entries`, then those of their contexts' `Followers`.
+_RARE_ENTRIES = Records("entries", (np.uint64, np.uint64, np.uint64, np.int16, *[np.int32] * 4))
+# The key of a word at a frequent node, and a branch that inherits its `Estimates`.
+_HEIRS = Records("heirs", (np.uint64, np.uint64))
+_ESTIMATES = Records("estimates", (np.uint64, np.float64, np.float64))
 _QUESTIONS = Records("questions", (np.uint64, np.int64))
 _WEIGHTS = Records("weights", (np.uint64, np.float64, np.bool_))
 # A document's id, and a part of its tokens, known tokens, word weights and context weights.
 _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 
-# A word's count after a context, beside the context's tokens, distinct words, and words seen once.
-_ENTRIES = "context long, parent long, word long, depth int, count long, total long, words long, singles long"
-_MAX_SCORING_PASSES = 3
+_WEIGHT_FIELDS = "key long, weight double, at_root boolean"
+# The large shuffles run in parts, of which only one lies on disk at a time.
+_MAX_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -64,6 +74,19 @@ class TreeOptions:
     # Contexts that precede this share of the tokens are broadcast. It has no effect on the scores.
     broadcast_share: float = 2e-5
 
+    @property
+    def decisive_count(self) -> int:
+        """How often some word must follow a context for it, or a longer one, to pass the divergence test.
+
+        Without one of its occurrences, a word seen twice has no count left to keep, and so gains nothing.
+        """
+        return 3 if self.min_divergence > 0 else 2
+
+    def divergent(self, followers: Followers, gains: np.ndarray, tokens: int) -> np.ndarray:
+        """Which of these contexts are candidates among so many tokens, and pass the divergence test."""
+        candidates = followers.tokens >= max(self.min_context_share * tokens, 2)
+        return candidates & (followers.divergences(gains, self.prior_counts) >= self.min_divergence)
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
@@ -94,35 +117,30 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
     """
     if options.max_depth == 0:
         return replace(train(documents, replace(options, max_depth=1)), max_depth=0)
-    texts = documents.select(whole_text())
-    tree, tokens = _frequent_contexts(texts, options)
-    buckets = bucket_count(documents.sparkSession, 2 * tokens)
-    dealt = wide_scan(texts, partial(_deal_branches, tree, options.max_depth, buckets), PACKETS)
-    rare = checkpointed(per_bucket(dealt, partial(_count_branches, tree, options.max_depth), _ENTRIES), "branches")
-    frequent = _frequent_entries(texts, tree, buckets)
-
-    words = frequent.where("depth = 0")
-    vocabulary = words.count()
-    entries = union_all([frequent.withColumn("rare", F.lit(False)), rare.withColumn("rare", F.lit(True))])
-    candidates = entries.where(F.col("total") >= max(options.min_context_share * tokens, 2))
-    root, *levels = _smoothed(words, candidates, tokens + 0.5 * (vocabulary + 1), options)
-    nodes = union_all(_retained(levels, options.min_divergence))
-
-    rare_nodes = nodes.where("rare")
-    weights = [
-        root.selectExpr("word AS key", "weight", "true AS at_root"),
-        union_all(levels)
-        .join(nodes, "context", "left_semi")
-        .selectExpr("word ^ context AS key", "weight", "false AS at_root"),
-        rare_nodes.selectExpr(f"{BACKOFF}L ^ context AS key", "backoff AS weight", "false AS at_root"),
-    ]
+    spark, texts = documents.sparkSession, documents.select(whole_text())
+    with working_tables(spark) as keep:
+        tree, tokens = _frequent_contexts(texts, options)
+        if tokens == 0:
+            nothing = spark.createDataFrame([], _WEIGHT_FIELDS)
+            return SuffixTreeModel(tree, KeyFilter.of(nothing), options.max_depth, nothing, 0, 0)
+        passes = pass_count(spark, 2 * tokens, _MAX_PASSES)
+        buckets = bucket_count(spark, 2 * tokens // passes)
+        counts, followers = _frequent_counts(texts, tree, bucket_count(spark, tokens))
+        branches = union_all(_branches(texts, tree, options, buckets, part, passes) for part in range(passes))
+
+        estimates = _frequent_estimates(counts, tree, followers, options.prior_counts)
+        rare = keep(_rare_weights(branches, estimates, options, tokens, buckets), "rare-weights")
+        pruned = _pruned(tree, followers, estimates, rare, options)
+        retained = spark.createDataFrame(pa.table({"node": np.flatnonzero(pruned.retained)}))
+        frequent = estimates.join(F.broadcast(retained), "node", "left_semi")
+        weights = keep(frequent.select("key", "weight", (F.col("node") == ROOT).alias("at_root")), "frequent-weights")
     return SuffixTreeModel(
-        _pruned(tree, nodes.where("NOT rare")),
-        KeyFilter.of(rare_nodes.selectExpr("context AS key")),
+        pruned,
+        KeyFilter.of(rare.where("is_backoff").selectExpr(f"key ^ {BACKOFF}L AS key")),
         options.max_depth,
-        checkpointed(union_all(weights), "weights"),
+        weights.union(rare.select("key", "weight", F.lit(False))),
         tokens,
-        vocabulary,
+        int(followers.words[ROOT]),
     )
 
 
@@ -143,9 +161,9 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     hot = _Weights.of(*_as_numpy(*model.weights.join(F.broadcast(hot_keys), "key").toArrow().columns))
 
     questions = census.total - int(census.hot_counts.sum())
-    passes = pass_count(spark, questions, _MAX_SCORING_PASSES)
+    passes = pass_count(spark, questions, _MAX_PASSES)
     buckets = bucket_count(spark, questions // passes + model.weights.count())
-    held = model.weights.mapInArrow(partial(_hold, buckets), PACKETS)
+    held = _WEIGHTS.of_rows(model.weights, buckets)
 
     def add_up(part: int) -> DataFrame:
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
@@ -181,21 +199,23 @@ def _frequent_contexts(texts: DataFrame, options: TreeOptions) -> tuple[ContextT
     return ContextTree.of(*(column.to_numpy() for column in frequent.toArrow().columns)), tokens
 
 
-def _frequent_entries(texts: DataFrame, tree: ContextTree, buckets: int) -> DataFrame:
-    """The `_ENTRIES` of the tree's nodes, whose next words are spread over all buckets."""
+def _frequent_counts(texts: DataFrame, tree: ContextTree, buckets: int) -> tuple[DataFrame, Followers]:
+    """The `count` of every `word` at the root and of every repeated one at another `node`, and the nodes' totals."""
     counted = wide_scan(texts, partial(_count_next_words, tree, buckets), PACKETS)
     counts = checkpointed(per_bucket(counted, partial(_add_counts, tree), "node int, word long, count long"), "counts")
+    # In a row without a word, `count` is a number of words that follow the node only once.
+    totals = _node_sums(tree, counts, "count", "if(word IS NULL, count, 1)", "if(word IS NULL, count, 0)")
+    return counts.where("word IS NOT NULL").select("word", "node", "count"), Followers(*totals)
 
-    # In the row without a word, `count` is the number of words that follow the node only once.
-    totals = counts.groupBy("node").agg(
-        F.expr("sum(count) AS total"),
-        F.expr("sum(if(word IS NULL, count, 1)) AS words"),
-        F.expr("sum(if(word IS NULL, count, 0)) AS singles"),
-    )
-    hashes = tree.contexts.view(np.int64)
-    shape = {"node": np.arange(len(hashes)), "context": hashes, "parent": hashes[tree.parents], "depth": tree.depths}
-    nodes = checkpointed(totals.join(F.broadcast(texts.sparkSession.createDataFrame(pa.table(shape))), "node"), "nodes")
-    return counts.where("word IS NOT NULL").join(F.broadcast(nodes), "node").drop("node")
+
+def _node_sums(tree: ContextTree, rows: DataFrame, *terms: str) -> Iterator[np.ndarray]:
+    """Each term's sum at every node of the tree, whose size bounds what is fetched."""
+    summed = rows.groupBy("node").agg(*(F.sum(F.expr(term)) for term in terms))
+    nodes, *columns = (column.to_numpy() for column in summed.toArrow().columns)
+    for column in columns:
+        sums = np.zeros(len(tree.contexts), column.dtype)
+        sums[nodes] = column
+        yield sums
 
 
 def _count_next_words(tree: ContextTree, buckets: int, texts: pa.Array) -> Packets:
@@ -218,109 +238,124 @@ def _add_counts(tree: ContextTree, bucket: pa.Table) -> Sequence:
     )
 
 
+def _frequent_estimates(counts: DataFrame, tree: ContextTree, followers: Followers, prior: float) -> DataFrame:
+    """Smooth the counts word by word. However common a word is, it has at most one count per node."""
+    by_word = _NEXT_WORDS.of_rows(counts, bucket_count(counts.sparkSession, 2 * counts.count()))
+    fields = "node int, key long, probability double, left_out double, weight double, gain double"
+    return checkpointed(per_bucket(by_word, partial(_smooth_words, tree, followers, prior), fields), "estimates")
+
+
+def _smooth_words(tree: ContextTree, followers: Followers, prior: float, bucket: pa.Table) -> Sequence:
+    words, nodes, counts = _NEXT_WORDS.unpack(bucket)
+    top = nodes == ROOT
+    root = Estimates.at_root(words[top], counts[top], followers.tokens[ROOT] + 0.5 * (followers.words[ROOT] + 1))
+    at_root = nodes[top], *root, np.log10(2 * counts[top] + 1), np.zeros(top.sum())
+
+    words, nodes, counts = words[~top], nodes[~top], counts[~top]
+    entries = Entries(tree.contexts[nodes], tree.contexts[tree.parents[nodes]], words, tree.depths[nodes], counts)
+    estimates, weights, gains = smooth(entries, followers.at(nodes), root, prior)
+    nodes, keys, *figures = map(np.concatenate, zip(at_root, (nodes, *estimates, weights, gains)))
+    return nodes, keys.view(np.int64), *figures
+
+
+def _pruned(
+    tree: ContextTree, followers: Followers, estimates: DataFrame, rare: DataFrame, options: TreeOptions
+) -> ContextTree:
+    """The tree after the divergence test, with its back-offs. The parents of retained branches stay too."""
+    (gains,) = _node_sums(tree, estimates, "gain")
+    chosen = options.divergent(followers, gains, followers.tokens[ROOT])
+    parents = rare.select("parent").dropna().distinct().toArrow()["parent"].to_numpy()
+    chosen[[ROOT, *tree.index.find(parents.view(np.uint64))]] = True
+    backoffs = np.where(tree.depths > 0, followers.log_backoffs(options.prior_counts), 0)
+    return replace(tree, retained=with_ancestors(chosen, tree.parents), log_backoffs=backoffs)
+
+
 def _branch_records(depth: int, max_depth: int) -> Records:
     """The columns that `ContextTree.exits` gives at this depth."""
     return Records(f"branches-{depth}", (np.uint64, np.int32, np.uint64, *[np.uint64] * (max_depth - depth)))
 
 
-def _deal_branches(tree: ContextTree, max_depth: int, buckets: int, texts: pa.Array) -> Packets:
-    """Send each token to the bucket of its shortest rare context, which thus gets all longer ones too."""
-    exits = enumerate(tree.exits(Tokens.of(texts), max_depth), 1)
-    return together(*(_branch_records(depth, max_depth).pack(buckets, *columns) for depth, columns in exits))
+def _branches(
+    texts: DataFrame, tree: ContextTree, options: TreeOptions, buckets: int, part: int, parts: int
+) -> DataFrame:
+    """The packets of `_RARE_ENTRIES` and `_HEIRS` for one part of the branches."""
+
+    def deal(piece: pa.Array) -> Packets:
+        exits = enumerate(tree.exits(Tokens.of(piece), options.max_depth, part, parts), 1)
+        return together(*(_branch_records(depth, options.max_depth).pack(buckets, *each) for depth, each in exits))
+
+    counted = per_bucket(wide_scan(texts, deal, PACKETS), partial(_count_branches, tree, options, buckets), PACKETS)
+    return checkpointed(counted, "branches")
 
 
-def _count_branches(tree: ContextTree, max_depth: int, bucket: pa.Table) -> Sequence:
+def _count_branches(tree: ContextTree, options: TreeOptions, buckets: int, bucket: pa.Table) -> Packets:
     levels = []
-    for depth in range(1, max_depth + 1):
-        contexts, nodes, *words = _branch_records(depth, max_depth).unpack(bucket)
-        levels += _rare_entries(depth, contexts, tree.contexts[nodes], *words)
-    return [np.concatenate(column) for column in zip(*levels)]
+    for depth in range(1, options.max_depth + 1):
+        branches, nodes, *words = _branch_records(depth, options.max_depth).unpack(bucket)
+        levels += _rare_entries(options.decisive_count, depth, branches, branches, tree.contexts[nodes], *words)
+    branches, contexts, parents, words, *figures = map(np.concatenate, zip(*levels))
+    # The branches stay together in this bucket, so one of them asks for all that inherit the same.
+    heirs = np.flatnonzero(contexts == branches)
+    heirs = heirs[tally(parents[heirs] ^ words[heirs])[0]]
+    return together(
+        _RARE_ENTRIES.pack(buckets, contexts, parents, words, *figures, by=branches),
+        _HEIRS.pack(buckets, parents[heirs] ^ words[heirs], branches[heirs]),
+    )
+
 
+def _rare_entries(decisive_count: int, depth: int, *tokens: np.ndarray) -> Iterator[Sequence]:
+    """The branch and the `_RARE_ENTRIES` of those contexts that may be retained, and then of the longer ones.
 
-def _rare_entries(
-    depth: int, contexts: np.ndarray, parents: np.ndarray, words: np.ndarray, *older: np.ndarray
-) -> Iterator[Sequence]:
-    """The `_ENTRIES` of the words that repeat after these contexts, and then after the longer ones."""
+    Each token has its branch, its context at this depth, that one's parent, its word and the older words.
+    """
+    branches, contexts, parents, words, *older = tokens
     places, counts = tally(contexts ^ words)
-    listed = places[counts > 1]
-    repeating = contexts[listed]
-    nodes = KeyIndex.of(repeating[tally(repeating)[0]]).find(contexts)
+    nodes = KeyIndex.of(np.unique(contexts[places[counts >= decisive_count]])).find(contexts)
+    repeats = (counts > 1) & (nodes[places] >= 0)
+    listed = places[repeats]
     own = nodes[listed]
     totals, distinct, repeated = (np.bincount(each[each >= 0])[own] for each in (nodes, nodes[places], own))
-    hashes = (column[listed].view(np.int64) for column in (contexts, parents, words))
-    yield *hashes, np.full(len(listed), depth), counts[counts > 1], totals, distinct, distinct - repeated
+    hashes = (column[listed] for column in (branches, contexts, parents, words))
+    yield *hashes, np.full(len(listed), depth), counts[repeats], totals, distinct, distinct - repeated
     if older:
-        # A word that repeats after a longer context repeats after this one too.
+        # No word follows a longer context more often than it follows this one.
         deeper = np.flatnonzero(nodes >= 0)
-        parents, words, oldest, *older = (column[deeper] for column in (contexts, words, *older))
-        yield from _rare_entries(depth + 1, lengthen(parents, oldest), parents, words, *older)
+        branches, parents, words, oldest, *older = (column[deeper] for column in (branches, contexts, words, *older))
+        yield from _rare_entries(decisive_count, depth + 1, branches, lengthen(parents, oldest), parents, words, *older)
 
 
-def _smoothed(words: DataFrame, entries: DataFrame, root_mass: float, options: TreeOptions) -> Iterator[DataFrame]:
-    """Depth by depth, each listed word's `probability` and `weight` at its node.
+def _rare_weights(
+    branches: DataFrame, estimates: DataFrame, options: TreeOptions, tokens: int, buckets: int
+) -> DataFrame:
+    """The weights and back-offs of the retained rare nodes. A branch's own back-off names its frequent `parent`."""
+    held = _ESTIMATES.of_rows(estimates.select("key", "probability", "left_out"), buckets)
+    inherited = per_bucket(_HEIRS.among(branches).union(held), partial(_hand_down, buckets), PACKETS)
+    fields = "key long, weight double, is_backoff boolean, parent long"
+    return per_bucket(_RARE_ENTRIES.among(branches).union(inherited), partial(_prune_branches, options, tokens), fields)
 
-    `left_out` is the probability without one of the word's own occurrences, and `gain` the nats that
-    all of them win by it over the parent. A chance repeat after a rare context thus earns nothing.
-    """
-    level = words.selectExpr(
-        "context",
-        "word",
-        f"(count + 0.5D) / {root_mass}D AS probability",
-        f"(count - 0.5D) / {max(root_mass - 1, 0.5)}D AS left_out",
-        "log10(2 * count + 1) AS weight",
-        "0D AS gain",
-    )
-    yield level
-    masses = {"lent": F.col("words") + options.prior_counts, "mass": F.col("total") + options.prior_counts}
-    for depth in range(1, options.max_depth + 1):
-        above = level.selectExpr("context AS parent", "word", "probability AS inherited", "left_out AS parent_left_out")
-        level = checkpointed(
-            entries.where(F.col("depth") == depth)
-            .join(above, ["parent", "word"])
-            .withColumns(masses)
-            .selectExpr(
-                "context",
-                "parent",
-                "rare",
-                "word",
-                "(count - 1 + lent * inherited) / mass AS probability",
-                "(count - 2 + lent * parent_left_out) / (mass - 1) AS left_out",
-                "log10(1 + (count - 1) / (lent * inherited)) AS weight",
-                "count * ln(left_out / parent_left_out) AS gain",
-                "total",
-                "singles * ln((lent - 1) / (mass - 1)) AS singles_gain",
-                "log10(lent / mass) AS backoff",
-            ),
-            "next-words",
-        )
-        yield level
-
-
-def _retained(levels: Sequence[DataFrame], min_divergence: float) -> Iterator[DataFrame]:
-    """From the deepest level up, the contexts that diverge from their parents or lead to one that does."""
-    nodes = levels[-1].limit(0)
-    for level in reversed(levels):
-        paths = nodes.selectExpr("parent AS context", "true AS leads_on")
-        per_node = (F.max(name).alias(name) for name in ("parent", "rare", "backoff", "leads_on"))
-        nodes = checkpointed(
-            level.unionByName(paths, allowMissingColumns=True)
-            .groupBy("context")
-            .agg(*per_node, F.expr("(sum(gain) + max(singles_gain)) / max(total) AS divergence"))
-            .where(F.col("leads_on") | (F.col("divergence") >= min_divergence))
-            .drop("leads_on", "divergence"),
-            "retained",
-        )
-        yield nodes
-
-
-def _pruned(tree: ContextTree, nodes: DataFrame) -> ContextTree:
-    """The tree with only these of its nodes retained, and with their back-offs."""
-    contexts, backoffs = (column.to_numpy() for column in nodes.select("context", "backoff").toArrow().columns)
-    numbers = tree.index.find(contexts.view(np.uint64))
-    retained, log_backoffs = np.zeros_like(tree.retained), np.zeros_like(tree.log_backoffs)
-    retained[[ROOT, *numbers]] = True
-    log_backoffs[numbers] = backoffs
-    return replace(tree, retained=retained, log_backoffs=log_backoffs)
+
+def _hand_down(buckets: int, bucket: pa.Table) -> Packets:
+    estimates, (keys, branches) = Estimates(*_ESTIMATES.unpack(bucket)), _HEIRS.unpack(bucket)
+    places = places_among(estimates.keys, keys)
+    return _ESTIMATES.pack(buckets, *(column[places] for column in estimates), by=branches)
+
+
+def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Sequence:
+    columns, width = _RARE_ENTRIES.unpack(bucket), len(Entries._fields)
+    entries, followers = Entries(*columns[:width]), Followers(*columns[width:])
+    estimates, weights, gains = smooth(entries, followers, Estimates(*_ESTIMATES.unpack(bucket)), options.prior_counts)
+
+    contexts, firsts, nodes = np.unique(entries.contexts, return_index=True, return_inverse=True)
+    followers, parents = followers.at(firsts), entries.parents[firsts]
+    above = KeyIndex.of(contexts).find(parents)
+    retained = with_ancestors(options.divergent(followers, np.bincount(nodes, gains), tokens), above)
+
+    # The rows of the entries come first, then those of the nodes.
+    kept, size = np.concatenate([retained[nodes], retained]), len(nodes)
+    keys = np.concatenate([estimates.keys, np.uint64(BACKOFF) ^ contexts]).view(np.int64)
+    weights = np.concatenate([weights, followers.log_backoffs(options.prior_counts)])
+    named = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(parents.view(np.int64), mask=above >= 0)])
+    return keys[kept], weights[kept], np.flatnonzero(kept) >= size, named.filter(kept)
 
 
 @dataclass(frozen=True)
@@ -358,11 +393,6 @@ def _ask(
     )
 
 
-def _hold(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch(_WEIGHTS.pack(buckets, *_as_numpy(*batch.columns)), ["bucket", "kind", "columns"])
-
-
 def _answer(buckets: int, bucket: pa.Table) -> Packets:
     answers = _Weights.of(*_WEIGHTS.unpack(bucket)).sums(*_QUESTIONS.unpack(bucket))
     return together(_SUMS.pack(buckets, *answers), _SUMS.pack(buckets, *_SUMS.unpack(bucket)))

@@ -7,6 +7,8 @@ fixed or a checked size.
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from itertools import starmap
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillworks.scratch import materialize
+from tillworks.scratch import materialize, short_lived_scratch
 
 Step = Callable[..., Sequence]
 TaskSteps = Callable[[Iterator[list[pa.Array]]], Iterator[Sequence]]
@@ -126,6 +128,14 @@ def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, earlier)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables written inside on leaving. Gives a `checkpointed` for the results that are to stay."""
+    outside = copy_context()
+    with short_lived_scratch(spark):
+        yield partial(outside.run, checkpointed)
+
+
 def boxed(rows: DataFrame, *columns: str) -> DataFrame:
     """These columns beside the whole row as the struct `row`, in which no operator replaces anything."""
     return rows.select(*columns, F.struct("*").alias("row"))
