@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillworks.llm.arrays import KeyIndex, mix
+from tillworks.llm.arrays import KeyIndex, hash_order, mix
 from tillworks.llm.packets import Records, together
 from tillworks.llm.suffix_array import sharing_sources, suffix_array
 from tillworks.llm.tasks import sliced
@@ -38,6 +38,16 @@ def test_an_index_finds_exactly_its_keys(held, wanted):
     assert KeyIndex.of(keys).find(queries).tolist() == [places.get(key, -1) for key in queries]
 
 
+@patiently
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1)), st.integers(0, 40))
+def test_crowded_hashes_are_sorted_and_found_too(values, held):
+    keys = np.array(values, np.uint64)
+    assert keys[hash_order(keys)].tolist() == sorted(values)
+    known = sorted(set(values[:held]))
+    expected = [known.index(value) if value in known else -1 for value in values]
+    assert KeyIndex.of(np.array(known, np.uint64)).find(keys).tolist() == expected
+
+
 @patiently
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=80))
 def test_suffixes_are_sorted_and_shared_substrings_counted_by_source(tokens):

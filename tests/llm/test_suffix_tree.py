@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, spaced_words
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, settings, tuples
 from tillworks.llm import queries, suffix_tree
 from tillworks.llm.suffix_tree import TreeOptions
 
@@ -99,6 +99,31 @@ def test_scores_do_not_depend_on_which_nodes_are_broadcast(spark, narrow_slices)
     assert_same_rows(suffix_tree.score(documents(spark, rows), model).collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "options",
+    [TreeOptions(max_depth=4, broadcast_share=1), TreeOptions(max_depth=2, min_divergence=1e-9, broadcast_share=0.1)],
+)
+def test_rare_nodes_score_starts_ends_and_empty_texts_like_the_plain_model(spark, options):
+    texts = [*map(chatter, range(80)), *["", None, "a", "a a a a a"] * 4, *["said only twice"] * 2]
+    rows = list(enumerate(texts))
+    plain, model = PlainTree(texts[10:], options), suffix_tree.train(documents(spark, rows[10:]), options)
+    expected = [(doc_id, *plain.scores([text])) for doc_id, text in rows]
+    assert_same_rows(suffix_tree.score(documents(spark, rows), model).collect(), expected)
+
+
+def test_the_divergence_threshold_must_be_positive():
+    with pytest.raises(ValueError, match="min_divergence"):
+        TreeOptions(min_divergence=0)
+
+
+def test_training_leaves_only_the_weights_on_disk(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            suffix_tree.train(documents(spark, [(at, chatter(at)) for at in range(20)]))
+    tables = sorted(table.name.rsplit("-", 1)[0] for table in tmp_path.glob("*/*"))
+    assert tables == ["frequent-weights", "rare-weights"]
+
+
 def test_contexts_make_held_out_documents_more_probable(spark, small_tables):
     scores = queries.document_probabilities(spark, small_tables).where("held_out")
     (gain,) = scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()

@@ -65,9 +65,26 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """The places of integers in ascending order, found quickly if they are evenly spread hashes.
+
+    Values sort much faster than places do, so the places are sorted as the keys' lowest bits. A merge
+    of runs then mends the few that only those bits tell apart.
+    """
+    if keys.dtype != np.uint64:
+        return np.argsort(keys)
+    lowest = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~lowest
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= lowest
+    order = tagged.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def tally(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, in ascending order: one of its places, and its count or total weight."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     bounds = run_bounds(keys[order])
     return order[bounds[:-1]], np.diff(bounds) if weights is None else row_sums(weights[order], bounds)
 
@@ -90,14 +107,14 @@ class KeyIndex:
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted key among the keys, or -1."""
-        found = np.full(len(wanted), -1, np.int32)
-        slots = bucket_of(wanted, len(self.directory) - 1)
-        at, end = self.directory[slots], self.directory[1:][slots]
-        pending = np.flatnonzero(at < end)
-        at, end = at[pending], end[pending]
+        if len(self.keys) == 0:
+            return np.full(len(wanted), -1, np.int32)
+        last = len(self.keys) - 1
+        at = np.minimum(self.directory.take(bucket_of(wanted, len(self.directory) - 1)), last)
+        met = self.keys.take(at)
+        pending = np.flatnonzero((met < wanted) & (at < last))
         while len(pending):
-            hit = self.keys[at] == wanted[pending]
-            found[pending] = np.where(hit, at, -1)
-            further = np.flatnonzero(~hit & (at + 1 < end))
-            pending, at, end = pending[further], at[further] + 1, end[further]
-        return found
+            at[pending] = further = at[pending] + 1
+            met[pending] = keys = self.keys.take(further)
+            pending = pending[(keys < wanted[pending]) & (further < last)]
+        return (at + 1) * (met == wanted) - 1

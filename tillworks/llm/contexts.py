@@ -1,4 +1,8 @@
-"""The frequent nodes of a probabilistic suffix tree, and the walk from its root to each token's state."""
+"""The frequent nodes of a probabilistic suffix tree, and the walk from its root to each token's state.
+
+A run of words is known by a polynomial in its words' hashes, in which the newest word has the power 0. The
+run has the same hash whether it is taken as a context, or as its newest word after the context of the rest.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +12,30 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillworks.llm.arrays import GOLDEN, KeyIndex, bucket_of, mix, owners_of, positions_of, run_bounds
+from tillworks.llm.arrays import GOLDEN, KeyIndex, bucket_of, hash_order, owners_of, positions_of, run_bounds
 from tillworks.llm.packets import KeyFilter
 from tillworks.llm.words import NOT_WHITE_SPACE, Words
 
 # The empty context has hash 0, and so comes first among the nodes.
 ROOT = 0
-# The token that ends every text. It also stands for everything before a text's start.
-_BOUNDARY = np.uint64(0xD1B54A32D192ED03)
-# A rare node's back-off is stored as its weight for this word, which no text has.
-BACKOFF = 0x2545F4914F6CDD1D
+# The token that ends every text, and what stands for all words before a text's start.
+_END = np.uint64(0xD1B54A32D192ED03)
+_START = np.uint64(0x2545F4914F6CDD1D)
+
+
+def lengthen(contexts: np.ndarray, older_words: np.ndarray, depth: int) -> np.ndarray:
+    """The contexts, made one word older so that they reach this depth."""
+    return contexts + older_words * np.uint64(pow(int(GOLDEN), depth - 1, 1 << 64))
+
+
+def key_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of the contexts followed by these words."""
+    return contexts * GOLDEN + words
 
 
-def lengthen(contexts: np.ndarray, older_words: np.ndarray) -> np.ndarray:
-    return mix(contexts * GOLDEN + older_words)
+def word_of(contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The words that give these keys after the contexts."""
+    return keys - contexts * GOLDEN
 
 
 @dataclass(frozen=True)
@@ -36,15 +50,15 @@ class Tokens:
     def of(cls, texts: pa.Array) -> Tokens:
         words = Words.split(texts, NOT_WHITE_SPACE)
         bounds = words.bounds + np.arange(len(words.bounds))
-        return cls(np.insert(words.hashes(), words.bounds[1:], _BOUNDARY), bounds, positions_of(bounds))
+        return cls(np.insert(words.hashes(), words.bounds[1:], _END), bounds, positions_of(bounds))
 
     def before(self, at: np.ndarray, depth: int) -> np.ndarray:
         """The words that stand this far before the tokens `at`."""
-        return np.where(self.positions[at] >= depth, self.hashes.take(at - depth, mode="clip"), _BOUNDARY)
+        return np.where(self.positions[at] >= depth, self.hashes.take(at - depth, mode="clip"), _START)
 
     def extend(self, contexts: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
         """The contexts of the tokens `at`, made one word older so that they reach this depth."""
-        return lengthen(contexts, self.before(at, depth))
+        return lengthen(contexts, self.before(at, depth), depth)
 
     def frequent_contexts(self, share: float, max_depth: int) -> Sequence:
         """The hash, parent's hash, depth and count of each context that precedes a share of the tokens."""
@@ -53,7 +67,7 @@ class Tokens:
         levels = [([0], [0], [0], [size])]
         for depth in range(1, max_depth + 1):
             contexts = self.extend(parents, at, depth)
-            order = np.argsort(contexts)
+            order = hash_order(contexts)
             bounds = run_bounds(contexts[order])
             counts = np.diff(bounds)
             frequent = counts >= share * size
@@ -79,7 +93,7 @@ class ContextTree:
     def of(cls, contexts: np.ndarray, parents: np.ndarray, depths: np.ndarray) -> ContextTree:
         """The root and these contexts, all retained. Each context's parent is among them or is the root."""
         contexts, parents = (np.append(hashes, 0).view(np.uint64) for hashes in (contexts, parents))
-        order = np.argsort(contexts)
+        order = hash_order(contexts)
         index, size = KeyIndex.of(contexts[order]), len(order)
         return cls(index, index.find(parents[order]), np.append(depths, 0)[order], np.ones(size, bool), np.zeros(size))
 
@@ -87,21 +101,18 @@ class ContextTree:
     def contexts(self) -> np.ndarray:
         return self.index.keys
 
-    def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token and each node from the root to its longest retained context: text, node and key.
-
-        The key of a word at a node is the exclusive or of their hashes.
-        """
+    def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """For each token and each node from the root to its longest context here: the node, and the token's key."""
         at = np.arange(len(tokens.hashes))
-        places, nodes = [at], [np.full(len(at), ROOT, np.int32)]
-        for depth in range(1, self.depths[self.retained].max() + 1):
-            found = self.index.find(tokens.extend(self.contexts[nodes[-1]], at, depth))
-            reached = (found >= 0) & self.retained[found]
-            at = at[reached]
-            places.append(at)
+        contexts, nodes, keys = np.zeros(len(at), np.uint64), [np.full(len(at), ROOT, np.int32)], [tokens.hashes]
+        for depth in range(1, self.depths.max() + 1):
+            contexts = tokens.extend(contexts, at, depth)
+            found = self.index.find(contexts)
+            reached = np.flatnonzero(found >= 0)
+            at, contexts = at[reached], contexts[reached]
             nodes.append(found[reached])
-        places, nodes = np.concatenate(places), np.concatenate(nodes)
-        return owners_of(tokens.bounds)[places], nodes, tokens.hashes[places] ^ self.contexts[nodes]
+            keys.append(key_of(contexts, tokens.hashes[at]))
+        return np.concatenate(nodes), np.concatenate(keys)
 
     def exits(self, tokens: Tokens, max_depth: int, part: int, parts: int) -> Iterator[list[np.ndarray]]:
         """Depth by depth, the tokens whose context is the first of theirs that isn't among these nodes.
@@ -122,20 +133,28 @@ class ContextTree:
             at, nodes = at[inner], found[inner]
 
     def lookups(self, tokens: Tokens, rare: KeyFilter, max_depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and key of every weight that may apply, and each text's back-offs at these nodes.
+        """The text and key of every run of words that may have a weight, and each text's back-offs at these nodes.
 
         The walk goes on through the contexts that pass as `rare`. One that passes by chance has no weights.
+        A rare context's back-off is a weight of its own hash. Mostly the token before has that very key, and
+        then it isn't listed a second time.
         """
         owners, backoffs = owners_of(tokens.bounds), np.zeros(len(tokens.bounds) - 1)
         at, contexts = np.arange(len(owners)), np.zeros(len(owners), np.uint64)
-        places, keys = [at], [tokens.hashes]
+        texts, keys = [owners], [tokens.hashes]
         for depth in range(1, max_depth + 1):
             contexts = tokens.extend(contexts, at, depth)
             nodes = self.index.find(contexts)
-            reached = np.flatnonzero(np.where(nodes >= 0, self.retained[nodes], rare.passes(contexts)))
-            at, contexts, nodes = at[reached], contexts[reached], nodes[reached]
-            here = nodes >= 0
-            backoffs += np.bincount(owners[at[here]], self.log_backoffs[nodes[here]], len(backoffs))
-            places += [at, at[~here]]
-            keys += [tokens.hashes[at] ^ contexts, np.uint64(BACKOFF) ^ contexts[~here]]
-        return owners[np.concatenate(places)], np.concatenate(keys), backoffs
+            frequent = nodes >= 0
+            passing = ~frequent & rare.passes(contexts)
+            unlisted = np.flatnonzero(passing & ((np.diff(at, prepend=-1) > 1) | (tokens.positions[at] == 0)))
+            held = frequent & self.retained[nodes]
+            backoffs += np.bincount(owners, self.log_backoffs[nodes] * held, len(backoffs))
+            texts.append(owners[unlisted])
+            keys.append(contexts[unlisted])
+
+            reached = np.flatnonzero(held | passing)
+            at, contexts, owners = at[reached], contexts[reached], owners[reached]
+            texts.append(owners)
+            keys.append(key_of(contexts, tokens.hashes[at]))
+        return np.concatenate(texts), np.concatenate(keys), backoffs

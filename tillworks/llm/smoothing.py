@@ -6,7 +6,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillworks.llm.arrays import KeyIndex
+from tillworks.llm.arrays import KeyIndex, hash_order
+from tillworks.llm.contexts import key_of
 
 
 class Followers(NamedTuple):
@@ -60,10 +61,10 @@ def smooth(
     left-out probabilities, so a chance repeat after a rare context earns nothing.
     """
     size, counts = len(entries.counts), entries.counts
-    keys = np.concatenate([entries.contexts ^ entries.words, inherited.keys])
+    keys = np.concatenate([key_of(entries.contexts, entries.words), inherited.keys])
     probabilities = np.concatenate([np.empty(size), inherited.probabilities])
     left_out = np.concatenate([np.empty(size), inherited.left_out])
-    above = places_among(keys, entries.parents ^ entries.words)
+    above = places_among(keys, key_of(entries.parents, entries.words))
     lent, mass = followers.words + prior, followers.tokens + prior
     for depth in np.unique(entries.depths):
         at = np.flatnonzero(entries.depths == depth)
@@ -86,5 +87,5 @@ def with_ancestors(chosen: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
 def places_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """A place of each wanted hash among the unordered keys, which hold them all."""
-    order = np.argsort(keys)
+    order = hash_order(keys)
     return order[KeyIndex.of(keys[order]).find(wanted)]

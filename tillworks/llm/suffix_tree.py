@@ -18,7 +18,7 @@ elsewhere are the probabilities of its repeated words at that parent.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import KeyIndex, tally
-from tillworks.llm.contexts import BACKOFF, ROOT, ContextTree, Tokens, lengthen
+from tillworks.llm.arrays import KeyIndex, hash_order, row_sums, run_bounds, tally
+from tillworks.llm.contexts import ROOT, ContextTree, Tokens, key_of, lengthen, word_of
 from tillworks.llm.packets import (
     PACKETS,
     KeyFilter,
@@ -41,8 +41,9 @@ from tillworks.llm.packets import (
     together,
 )
 from tillworks.llm.smoothing import Entries, Estimates, Followers, places_among, smooth, with_ancestors
-from tillworks.llm.tasks import checkpointed, whole_text, wide_scan, working_tables
+from tillworks.llm.tasks import checkpointed, sliced, whole_text, wide_scan, working_tables
 from tillworks.operators.relational import union_all
+from tillworks.session import parallelism
 
 # A key, its node and its count in a slice; then a word, a node and the count in all texts.
 _COUNTS = Records("counts", (np.uint64, np.int32, np.int32))
@@ -58,8 +59,13 @@ _WEIGHTS = Records("weights", (np.uint64, np.float64, np.bool_))
 _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 
 _WEIGHT_FIELDS = "key long, weight double, at_root boolean"
+# Without one of its occurrences, a word seen twice has no count left to keep, and gains nothing. So neither a
+# context nor a longer one can pass the divergence test unless some word follows it this often.
+_DECISIVE_COUNT = 3
 # The large shuffles run in parts, of which only one lies on disk at a time.
-_MAX_PASSES = 3
+_MAX_PASSES = 2
+# The part of the scored texts in which the keys worth broadcasting are looked for. It has no effect on the scores.
+_CENSUS_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -74,13 +80,9 @@ class TreeOptions:
     # Contexts that precede this share of the tokens are broadcast. It has no effect on the scores.
     broadcast_share: float = 2e-5
 
-    @property
-    def decisive_count(self) -> int:
-        """How often some word must follow a context for it, or a longer one, to pass the divergence test.
-
-        Without one of its occurrences, a word seen twice has no count left to keep, and so gains nothing.
-        """
-        return 3 if self.min_divergence > 0 else 2
+    def __post_init__(self) -> None:
+        if self.min_divergence <= 0:
+            raise ValueError("min_divergence must be positive: a context equal to its parent is never retained.")
 
     def divergent(self, followers: Followers, gains: np.ndarray, tokens: int) -> np.ndarray:
         """Which of these contexts are candidates among so many tokens, and pass the divergence test."""
@@ -136,7 +138,7 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
         weights = keep(frequent.select("key", "weight", (F.col("node") == ROOT).alias("at_root")), "frequent-weights")
     return SuffixTreeModel(
         pruned,
-        KeyFilter.of(rare.where("is_backoff").selectExpr(f"key ^ {BACKOFF}L AS key")),
+        KeyFilter.of(rare.where("is_backoff")),
         options.max_depth,
         weights.union(rare.select("key", "weight", F.lit(False))),
         tokens,
@@ -156,18 +158,18 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
     spark, lookups = documents.sparkSession, partial(model.tree.lookups, rare=model.rare, max_depth=model.max_depth)
-    census = take_census(texts.drop("doc_id"), lambda piece: lookups(Tokens.of(piece))[1])
-    hot_keys = spark.createDataFrame(pa.table({"key": census.hot.keys.view(np.int64)}))
-    hot = _Weights.of(*_as_numpy(*model.weights.join(F.broadcast(hot_keys), "key").toArrow().columns))
+    probed = texts.drop("doc_id").sample(_CENSUS_SHARE, seed=0).coalesce(parallelism(spark))
+    census = take_census(probed, lambda piece: lookups(Tokens.of(piece))[1])
+    hot = _hot_weights(model, census.hot.keys)
 
-    questions = census.total - int(census.hot_counts.sum())
+    questions = int((census.total - census.hot_counts.sum()) / _CENSUS_SHARE)
     passes = pass_count(spark, questions, _MAX_PASSES)
     buckets = bucket_count(spark, questions // passes + model.weights.count())
     held = _WEIGHTS.of_rows(model.weights, buckets)
 
     def add_up(part: int) -> DataFrame:
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
-        asked = wide_scan(own, partial(_ask, lookups, census.hot, hot, buckets), PACKETS)
+        asked = wide_scan(own, partial(_ask, lookups, hot, buckets), PACKETS)
         answered = per_bucket(asked.union(held), partial(_answer, buckets), PACKETS)
         fields = "doc_id long, n_tokens long, n_known long, words double, contexts double"
         return checkpointed(per_bucket(answered, _add_sums, fields), "sums")
@@ -219,7 +221,7 @@ def _node_sums(tree: ContextTree, rows: DataFrame, *terms: str) -> Iterator[np.n
 
 
 def _count_next_words(tree: ContextTree, buckets: int, texts: pa.Array) -> Packets:
-    _, nodes, keys = tree.walk(Tokens.of(texts))
+    nodes, keys = _stacked(map(tree.walk, _narrow_tokens(texts)))
     places, counts = tally(keys)
     return _COUNTS.pack(buckets, keys[places], nodes[places], counts)
 
@@ -229,7 +231,7 @@ def _add_counts(tree: ContextTree, bucket: pa.Table) -> Sequence:
     places, counts = tally(keys, counts)
     keys, nodes = keys[places], nodes[places]
     listed = (counts > 1) | (nodes == ROOT)
-    words = (keys[listed] ^ tree.contexts[nodes[listed]]).view(np.int64)
+    words = word_of(tree.contexts[nodes[listed]], keys[listed]).view(np.int64)
     with_singles, singles = np.unique(nodes[~listed], return_counts=True)
     return (
         np.concatenate([nodes[listed], with_singles]),
@@ -254,7 +256,7 @@ def _smooth_words(tree: ContextTree, followers: Followers, prior: float, bucket:
     words, nodes, counts = words[~top], nodes[~top], counts[~top]
     entries = Entries(tree.contexts[nodes], tree.contexts[tree.parents[nodes]], words, tree.depths[nodes], counts)
     estimates, weights, gains = smooth(entries, followers.at(nodes), root, prior)
-    nodes, keys, *figures = map(np.concatenate, zip(at_root, (nodes, *estimates, weights, gains)))
+    nodes, keys, *figures = _stacked([at_root, (nodes, *estimates, weights, gains)])
     return nodes, keys.view(np.int64), *figures
 
 
@@ -281,7 +283,8 @@ def _branches(
     """The packets of `_RARE_ENTRIES` and `_HEIRS` for one part of the branches."""
 
     def deal(piece: pa.Array) -> Packets:
-        exits = enumerate(tree.exits(Tokens.of(piece), options.max_depth, part, parts), 1)
+        walks = (tree.exits(tokens, options.max_depth, part, parts) for tokens in _narrow_tokens(piece))
+        exits = enumerate(map(_stacked, zip(*map(list, walks))), 1)
         return together(*(_branch_records(depth, options.max_depth).pack(buckets, *each) for depth, each in exits))
 
     counted = per_bucket(wide_scan(texts, deal, PACKETS), partial(_count_branches, tree, options, buckets), PACKETS)
@@ -292,25 +295,26 @@ def _count_branches(tree: ContextTree, options: TreeOptions, buckets: int, bucke
     levels = []
     for depth in range(1, options.max_depth + 1):
         branches, nodes, *words = _branch_records(depth, options.max_depth).unpack(bucket)
-        levels += _rare_entries(options.decisive_count, depth, branches, branches, tree.contexts[nodes], *words)
-    branches, contexts, parents, words, *figures = map(np.concatenate, zip(*levels))
+        levels += _rare_entries(depth, branches, branches, tree.contexts[nodes], *words)
+    branches, contexts, parents, words, *figures = _stacked(levels)
     # The branches stay together in this bucket, so one of them asks for all that inherit the same.
     heirs = np.flatnonzero(contexts == branches)
-    heirs = heirs[tally(parents[heirs] ^ words[heirs])[0]]
+    heirs = heirs[tally(key_of(parents[heirs], words[heirs]))[0]]
     return together(
         _RARE_ENTRIES.pack(buckets, contexts, parents, words, *figures, by=branches),
-        _HEIRS.pack(buckets, parents[heirs] ^ words[heirs], branches[heirs]),
+        _HEIRS.pack(buckets, key_of(parents[heirs], words[heirs]), branches[heirs]),
     )
 
 
-def _rare_entries(decisive_count: int, depth: int, *tokens: np.ndarray) -> Iterator[Sequence]:
+def _rare_entries(depth: int, *tokens: np.ndarray) -> Iterator[Sequence]:
     """The branch and the `_RARE_ENTRIES` of those contexts that may be retained, and then of the longer ones.
 
     Each token has its branch, its context at this depth, that one's parent, its word and the older words.
     """
     branches, contexts, parents, words, *older = tokens
-    places, counts = tally(contexts ^ words)
-    nodes = KeyIndex.of(np.unique(contexts[places[counts >= decisive_count]])).find(contexts)
+    places, counts = tally(key_of(contexts, words))
+    decisive = contexts[places[counts >= _DECISIVE_COUNT]]
+    nodes = KeyIndex.of(decisive[tally(decisive)[0]]).find(contexts)
     repeats = (counts > 1) & (nodes[places] >= 0)
     listed = places[repeats]
     own = nodes[listed]
@@ -321,7 +325,7 @@ def _rare_entries(decisive_count: int, depth: int, *tokens: np.ndarray) -> Itera
         # No word follows a longer context more often than it follows this one.
         deeper = np.flatnonzero(nodes >= 0)
         branches, parents, words, oldest, *older = (column[deeper] for column in (branches, contexts, words, *older))
-        yield from _rare_entries(decisive_count, depth + 1, branches, lengthen(parents, oldest), parents, words, *older)
+        yield from _rare_entries(depth + 1, branches, lengthen(parents, oldest, depth + 1), parents, words, *older)
 
 
 def _rare_weights(
@@ -352,7 +356,7 @@ def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Sequ
 
     # The rows of the entries come first, then those of the nodes.
     kept, size = np.concatenate([retained[nodes], retained]), len(nodes)
-    keys = np.concatenate([estimates.keys, np.uint64(BACKOFF) ^ contexts]).view(np.int64)
+    keys = np.concatenate([estimates.keys, contexts]).view(np.int64)
     weights = np.concatenate([weights, followers.log_backoffs(options.prior_counts)])
     named = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(parents.view(np.int64), mask=above >= 0)])
     return keys[kept], weights[kept], np.flatnonzero(kept) >= size, named.filter(kept)
@@ -360,53 +364,68 @@ def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Sequ
 
 @dataclass(frozen=True)
 class _Weights:
-    """A bounded part of a model's weights."""
+    """A bounded part of a model's weights: for each key, that at the root and the sum of the others."""
 
     index: KeyIndex
-    weights: np.ndarray
-    at_root: np.ndarray
+    words: np.ndarray
+    contexts: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray, weights: np.ndarray, at_root: np.ndarray) -> _Weights:
-        order = np.argsort(keys)
-        return cls(KeyIndex.of(keys[order]), weights[order], at_root[order])
-
-    def sums(self, keys: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
-        """The columns of `_SUMS` for those keys that have a weight here."""
-        places = self.index.find(keys)
-        doc_ids, places = doc_ids[places >= 0], places[places >= 0]
-        weights, at_root = self.weights[places], self.at_root[places]
-        return _per_document(doc_ids, np.zeros(len(places)), at_root, weights * at_root, weights * ~at_root)
-
-
-def _ask(
-    lookups: Callable, hot_keys: KeyIndex, hot: _Weights, buckets: int, doc_ids: pa.Array, texts: pa.Array
-) -> Packets:
-    ids, tokens = doc_ids.to_numpy(), Tokens.of(texts)
-    owners, keys, backoffs = lookups(tokens)
-    nothing = np.zeros(len(ids))
-    cold = hot_keys.find(keys) < 0
-    return together(
-        _SUMS.pack(buckets, ids, np.diff(tokens.bounds), nothing, nothing, backoffs),
-        _SUMS.pack(buckets, *hot.sums(keys[~cold], ids[owners[~cold]])),
-        _QUESTIONS.pack(buckets, keys[cold], ids[owners[cold]]),
-    )
+        order = hash_order(keys)
+        keys, weights, at_root = keys[order], weights[order], at_root[order]
+        bounds = run_bounds(keys)
+        parts = (row_sums(weights * chosen, bounds, np.float64) for chosen in (at_root, ~at_root))
+        return cls(KeyIndex.of(keys[bounds[:-1]]), *parts)
+
+    def sums(self, places: np.ndarray, doc_ids: np.ndarray) -> list[np.ndarray]:
+        """The columns of `_SUMS` for each run of one document, from its keys' places in the index."""
+        found = np.flatnonzero(places >= 0)
+        doc_ids, places = doc_ids[found], places[found]
+        bounds, words = run_bounds(doc_ids), self.words.take(places)
+        parts = (row_sums(column, bounds, np.float64) for column in (words > 0, words, self.contexts.take(places)))
+        return [doc_ids[bounds[:-1]], np.zeros(len(bounds) - 1), *parts]
+
+
+def _hot_weights(model: SuffixTreeModel, keys: np.ndarray) -> _Weights:
+    """The weights of a bounded set of keys. Those that have none get 0, so that they are never asked for."""
+    wanted = model.weights.sparkSession.createDataFrame(pa.table({"key": keys.view(np.int64)}))
+    fetched = model.weights.join(F.broadcast(wanted), "key").toArrow()
+    found, weights, at_root = (column.to_numpy() for column in fetched.columns)
+    padding = (0, len(keys))
+    return _Weights.of(np.append(found.view(np.uint64), keys), np.pad(weights, padding), np.pad(at_root, padding))
+
+
+def _ask(lookups: Callable, hot: _Weights, buckets: int, doc_ids: pa.Array, texts: pa.Array) -> Packets:
+    """The sums that the broadcast weights give, and the questions for all other keys."""
+    sums, questions = [], []
+    for own_ids, piece in sliced([pa.record_batch({"doc_id": doc_ids, "text": texts})]):
+        ids, tokens = own_ids.to_numpy(), Tokens.of(piece)
+        owners, keys, backoffs = lookups(tokens)
+        askers, places, nothing = ids[owners], hot.index.find(keys), np.zeros(len(ids))
+        sums += [(ids, np.diff(tokens.bounds), nothing, nothing, backoffs), hot.sums(places, askers)]
+        cold = np.flatnonzero(places < 0)
+        questions.append((keys[cold], askers[cold]))
+    return together(_SUMS.pack(buckets, *_stacked(sums)), _QUESTIONS.pack(buckets, *_stacked(questions)))
 
 
 def _answer(buckets: int, bucket: pa.Table) -> Packets:
-    answers = _Weights.of(*_WEIGHTS.unpack(bucket)).sums(*_QUESTIONS.unpack(bucket))
+    weights, (keys, doc_ids) = _Weights.of(*_WEIGHTS.unpack(bucket)), _QUESTIONS.unpack(bucket)
+    answers = weights.sums(weights.index.find(keys), doc_ids)
     return together(_SUMS.pack(buckets, *answers), _SUMS.pack(buckets, *_SUMS.unpack(bucket)))
 
 
 def _add_sums(bucket: pa.Table) -> Sequence:
-    return _per_document(*_SUMS.unpack(bucket))
-
-
-def _per_document(doc_ids: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    doc_ids, *columns = _SUMS.unpack(bucket)
     encoded = pa.array(doc_ids).dictionary_encode()
     owners = encoded.indices.to_numpy().astype(np.intp)
     return [encoded.dictionary.to_numpy(), *(np.bincount(owners, column) for column in columns)]
 
 
-def _as_numpy(keys: pa.Array, weights: pa.Array, at_root: pa.Array) -> list[np.ndarray]:
-    return [keys.to_numpy().view(np.uint64), weights.to_numpy(), at_root.to_numpy(zero_copy_only=False)]
+def _narrow_tokens(texts: pa.Array) -> Iterator[Tokens]:
+    """A wide slice gives fuller packets, but is walked faster in pieces that stay in the CPU's cache."""
+    return (Tokens.of(piece) for (piece,) in sliced([pa.record_batch({"text": texts})]))
+
+
+def _stacked(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
