@@ -33,6 +33,8 @@ _MIN_HOT_COUNT = 4
 _SLICE_BYTES_PER_RECORD = 4
 _FILTER_BITS_PER_KEY = 16
 _MAX_FILTER_BITS = 1 << 27
+# Spark reads 4,096 rows of a Parquet file at once, which makes a million stored records.
+_BLOCK_RECORDS = 256
 
 Packets = list[pa.Array]
 
@@ -49,25 +51,22 @@ class Records:
         bucket = bucket_of(mix(columns[0] if by is None else by), buckets).astype(np.min_scalar_type(buckets))
         order = np.argsort(bucket, kind="stable")
         bounds = run_bounds(bucket[order])
-        count, width = len(bounds) - 1, len(columns)
-        by_column = [
-            _as_binary(column.astype(dtype, copy=False)[order], bounds)
-            for column, dtype in zip(columns, self.dtypes, strict=True)
-        ]
-        by_bucket = pa.concat_arrays(by_column).take(np.arange(count * width).reshape(width, count).T.ravel())
-        return [
-            pa.array(bucket[order[bounds[:-1]]], pa.int32()),
-            pa.repeat(self.kind, count),
-            as_lists(by_bucket, width * np.arange(count + 1)),
-        ]
+        return self._packets(bucket[order[bounds[:-1]]], bounds, columns, order)
 
-    def of_rows(self, rows: DataFrame, buckets: int) -> DataFrame:
-        """The packets of a table that has these columns, without nulls."""
+    def blocks(self, *columns: np.ndarray) -> Packets:
+        """Packets of a fixed size and of no particular bucket, for records that are stored to be scanned."""
+        size = len(columns[0])
+        bounds = np.append(np.arange(0, size, _BLOCK_RECORDS), size)
+        return self._packets(np.zeros(len(bounds) - 1, np.int32), bounds, columns, np.arange(size))
 
-        def pack(*columns: pa.Array) -> Packets:
-            return self.pack(buckets, *(column.to_numpy(zero_copy_only=False) for column in columns))
+    def scan(self, packets: DataFrame, step: Callable[..., Sequence], fields: str) -> DataFrame:
+        """Turn the columns of these records, a batch at a time, into rows whose columns `step` returns."""
+        return wide_scan(self.among(packets).select("columns"), lambda packed: step(*self._columns(packed)), fields)
 
-        return wide_scan(rows, pack, PACKETS)
+    def count(self, packets: DataFrame) -> int:
+        """The number of records of this kind."""
+        (size,) = self.among(packets).agg(F.sum(F.length(F.col("columns")[0]))).first()
+        return (size or 0) // np.dtype(self.dtypes[0]).itemsize
 
     def among(self, packets: DataFrame) -> DataFrame:
         """The packets of this kind."""
@@ -75,8 +74,23 @@ class Records:
 
     def unpack(self, bucket: pa.Table) -> list[np.ndarray]:
         """The columns of all records of this kind in a bucket."""
-        packed = pc.list_flatten(bucket["columns"].filter(pc.equal(bucket["kind"], self.kind))).to_pylist()
-        width = len(self.dtypes)
+        return self._columns(bucket["columns"].filter(pc.equal(bucket["kind"], self.kind)))
+
+    def _packets(self, buckets: np.ndarray, bounds: np.ndarray, columns: Sequence, order: np.ndarray) -> Packets:
+        count, width = len(buckets), len(columns)
+        by_column = [
+            _as_binary(column.astype(dtype, copy=False)[order], bounds)
+            for column, dtype in zip(columns, self.dtypes, strict=True)
+        ]
+        by_packet = pa.concat_arrays(by_column).take(np.arange(count * width).reshape(width, count).T.ravel())
+        return [
+            pa.array(buckets, pa.int32()),
+            pa.repeat(self.kind, count),
+            as_lists(by_packet, width * np.arange(count + 1)),
+        ]
+
+    def _columns(self, packets: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+        packed, width = pc.list_flatten(packets).to_pylist(), len(self.dtypes)
         return [np.frombuffer(b"".join(packed[at::width]), dtype) for at, dtype in enumerate(self.dtypes)]
 
 

@@ -48,17 +48,25 @@ from tillworks.session import parallelism
 # A key, its node and its count in a slice; then a word, a node and the count in all texts.
 _COUNTS = Records("counts", (np.uint64, np.int32, np.int32))
 _NEXT_WORDS = Records("next-words", (np.uint64, np.int32, np.int64))
+# A frequent node, and a part of its `Followers` or of its words' gains.
+_NODE_FOLLOWERS = Records("node-followers", (np.int32, *[np.int64] * 3))
+_NODE_GAINS = Records("node-gains", (np.int32, np.float64))
+# The key of a word at a frequent node that may yet be pruned, its weight and the node.
+_NODE_WEIGHTS = Records("node-weights", (np.uint64, np.float64, np.int32))
 # The columns of `Entries`, then those of their contexts' `Followers`.
 _RARE_ENTRIES = Records("entries", (np.uint64, np.uint64, np.uint64, np.int16, *[np.int32] * 4))
 # The key of a word at a frequent node, and a branch that inherits its `Estimates`.
 _HEIRS = Records("heirs", (np.uint64, np.uint64))
 _ESTIMATES = Records("estimates", (np.uint64, np.float64, np.float64))
+# The hashes of the retained rare contexts, and of the frequent parents of their branches.
+_RARE_NODES = Records("rare-nodes", (np.int64,))
+_BRANCH_PARENTS = Records("branch-parents", (np.int64,))
+# A key with the id of a document that asks for it, or with its weight and whether that is the root's.
 _QUESTIONS = Records("questions", (np.uint64, np.int64))
 _WEIGHTS = Records("weights", (np.uint64, np.float64, np.bool_))
 # A document's id, and a part of its tokens, known tokens, word weights and context weights.
 _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 
-_WEIGHT_FIELDS = "key long, weight double, at_root boolean"
 # Without one of its occurrences, a word seen twice has no count left to keep, and gains nothing. So neither a
 # context nor a longer one can pass the divergence test unless some word follows it this often.
 _DECISIVE_COUNT = 3
@@ -97,6 +105,7 @@ class SuffixTreeModel:
     A token's log10 probability is that of an unknown word, plus for every node from the root to its
     state the node's back-off and the node's `weight` for the token, if `weights` has one. The frequent
     nodes and their back-offs are in `tree`. All others pass `rare`, and have their back-offs in `weights`.
+    That table holds blocks of packed records, since a Spark row each costs more than scoring with them does.
     """
 
     tree: ContextTree
@@ -123,24 +132,22 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
     with working_tables(spark) as keep:
         tree, tokens = _frequent_contexts(texts, options)
         if tokens == 0:
-            nothing = spark.createDataFrame([], _WEIGHT_FIELDS)
-            return SuffixTreeModel(tree, KeyFilter.of(nothing), options.max_depth, nothing, 0, 0)
+            nothing = spark.createDataFrame([], PACKETS)
+            return SuffixTreeModel(tree, KeyFilter.of(_keys(_RARE_NODES, nothing)), options.max_depth, nothing, 0, 0)
         passes = pass_count(spark, 2 * tokens, _MAX_PASSES)
         buckets = bucket_count(spark, 2 * tokens // passes)
         counts, followers = _frequent_counts(texts, tree, bucket_count(spark, tokens))
         branches = union_all(_branches(texts, tree, options, buckets, part, passes) for part in range(passes))
 
-        estimates = _frequent_estimates(counts, tree, followers, options.prior_counts)
+        estimates = _frequent_estimates(counts, tree, followers, options.prior_counts, buckets)
         rare = keep(_rare_weights(branches, estimates, options, tokens, buckets), "rare-weights")
         pruned = _pruned(tree, followers, estimates, rare, options)
-        retained = spark.createDataFrame(pa.table({"node": np.flatnonzero(pruned.retained)}))
-        frequent = estimates.join(F.broadcast(retained), "node", "left_semi")
-        weights = keep(frequent.select("key", "weight", (F.col("node") == ROOT).alias("at_root")), "frequent-weights")
+        frequent = keep(_NODE_WEIGHTS.scan(estimates, partial(_retained_weights, pruned), PACKETS), "frequent-weights")
     return SuffixTreeModel(
         pruned,
-        KeyFilter.of(rare.where("is_backoff")),
+        KeyFilter.of(_keys(_RARE_NODES, rare)),
         options.max_depth,
-        weights.union(rare.select("key", "weight", F.lit(False))),
+        frequent.union(_WEIGHTS.among(rare)),
         tokens,
         int(followers.words[ROOT]),
     )
@@ -160,12 +167,12 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     spark, lookups = documents.sparkSession, partial(model.tree.lookups, rare=model.rare, max_depth=model.max_depth)
     probed = texts.drop("doc_id").sample(_CENSUS_SHARE, seed=0).coalesce(parallelism(spark))
     census = take_census(probed, lambda piece: lookups(Tokens.of(piece))[1])
-    hot = _hot_weights(model, census.hot.keys)
+    hot = _hot_weights(model, census.hot)
 
     questions = int((census.total - census.hot_counts.sum()) / _CENSUS_SHARE)
     passes = pass_count(spark, questions, _MAX_PASSES)
-    buckets = bucket_count(spark, questions // passes + model.weights.count())
-    held = _WEIGHTS.of_rows(model.weights, buckets)
+    buckets = bucket_count(spark, questions // passes + _WEIGHTS.count(model.weights))
+    held = _WEIGHTS.scan(model.weights, partial(_WEIGHTS.pack, buckets), PACKETS)
 
     def add_up(part: int) -> DataFrame:
         own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
@@ -202,52 +209,61 @@ def _frequent_contexts(texts: DataFrame, options: TreeOptions) -> tuple[ContextT
 
 
 def _frequent_counts(texts: DataFrame, tree: ContextTree, buckets: int) -> tuple[DataFrame, Followers]:
-    """The `count` of every `word` at the root and of every repeated one at another `node`, and the nodes' totals."""
+    """The `_NEXT_WORDS` of the root and the repeated ones of the other nodes, and the nodes' totals."""
     counted = wide_scan(texts, partial(_count_next_words, tree, buckets), PACKETS)
-    counts = checkpointed(per_bucket(counted, partial(_add_counts, tree), "node int, word long, count long"), "counts")
-    # In a row without a word, `count` is a number of words that follow the node only once.
-    totals = _node_sums(tree, counts, "count", "if(word IS NULL, count, 1)", "if(word IS NULL, count, 0)")
-    return counts.where("word IS NOT NULL").select("word", "node", "count"), Followers(*totals)
-
-
-def _node_sums(tree: ContextTree, rows: DataFrame, *terms: str) -> Iterator[np.ndarray]:
-    """Each term's sum at every node of the tree, whose size bounds what is fetched."""
-    summed = rows.groupBy("node").agg(*(F.sum(F.expr(term)) for term in terms))
-    nodes, *columns = (column.to_numpy() for column in summed.toArrow().columns)
-    for column in columns:
-        sums = np.zeros(len(tree.contexts), column.dtype)
+    counts = checkpointed(per_bucket(counted, partial(_add_counts, tree, buckets), PACKETS), "counts")
+    return _NEXT_WORDS.among(counts), Followers(*_node_sums(tree, _NODE_FOLLOWERS, counts))
+
+
+def _by_node(nodes: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+    """The distinct nodes, and each figure's sum at them."""
+    present = np.flatnonzero(np.bincount(nodes))
+    return [present, *(np.bincount(nodes, figure)[present] for figure in figures)]
+
+
+def _node_sums(tree: ContextTree, records: Records, packets: DataFrame) -> Iterator[np.ndarray]:
+    """The sum of each of the records' figures at every node of the tree, whose size bounds what is fetched."""
+    figures = {f"figure_{at}": dtype for at, dtype in enumerate(records.dtypes[1:])}
+    rows = records.scan(packets, _by_node, ", ".join(["node long", *(f"{name} double" for name in figures)]))
+    nodes, *columns = (column.to_numpy() for column in rows.groupBy("node").sum(*figures).toArrow().columns)
+    for column, dtype in zip(columns, figures.values()):
+        sums = np.zeros(len(tree.contexts), dtype)
         sums[nodes] = column
         yield sums
 
 
+def _keys(records: Records, packets: DataFrame) -> DataFrame:
+    """Records of one hash each as the column `key`."""
+    return records.scan(packets, lambda hashes: [hashes], "key long")
+
+
 def _count_next_words(tree: ContextTree, buckets: int, texts: pa.Array) -> Packets:
     nodes, keys = _stacked(map(tree.walk, _narrow_tokens(texts)))
     places, counts = tally(keys)
     return _COUNTS.pack(buckets, keys[places], nodes[places], counts)
 
 
-def _add_counts(tree: ContextTree, bucket: pa.Table) -> Sequence:
+def _add_counts(tree: ContextTree, buckets: int, bucket: pa.Table) -> Packets:
     keys, nodes, counts = _COUNTS.unpack(bucket)
     places, counts = tally(keys, counts)
-    keys, nodes = keys[places], nodes[places]
-    listed = (counts > 1) | (nodes == ROOT)
-    words = word_of(tree.contexts[nodes[listed]], keys[listed]).view(np.int64)
-    with_singles, singles = np.unique(nodes[~listed], return_counts=True)
-    return (
-        np.concatenate([nodes[listed], with_singles]),
-        pa.concat_arrays([pa.array(words), pa.nulls(len(singles), pa.int64())]),
-        np.concatenate([counts[listed], singles]),
+    nodes = nodes[places]
+    listed = np.flatnonzero((counts > 1) | (nodes == ROOT))
+    words = word_of(tree.contexts[nodes[listed]], keys[places[listed]])
+    return together(
+        _NEXT_WORDS.pack(buckets, words, nodes[listed], counts[listed]),
+        _NODE_FOLLOWERS.blocks(*_by_node(nodes, counts, np.ones(len(nodes)), counts == 1)),
     )
 
 
-def _frequent_estimates(counts: DataFrame, tree: ContextTree, followers: Followers, prior: float) -> DataFrame:
+def _frequent_estimates(
+    counts: DataFrame, tree: ContextTree, followers: Followers, prior: float, buckets: int
+) -> DataFrame:
     """Smooth the counts word by word. However common a word is, it has at most one count per node."""
-    by_word = _NEXT_WORDS.of_rows(counts, bucket_count(counts.sparkSession, 2 * counts.count()))
-    fields = "node int, key long, probability double, left_out double, weight double, gain double"
-    return checkpointed(per_bucket(by_word, partial(_smooth_words, tree, followers, prior), fields), "estimates")
+    smoothed = per_bucket(counts, partial(_smooth_words, tree, followers, prior, buckets), PACKETS)
+    return checkpointed(smoothed, "estimates")
 
 
-def _smooth_words(tree: ContextTree, followers: Followers, prior: float, bucket: pa.Table) -> Sequence:
+def _smooth_words(tree: ContextTree, followers: Followers, prior: float, buckets: int, bucket: pa.Table) -> Packets:
     words, nodes, counts = _NEXT_WORDS.unpack(bucket)
     top = nodes == ROOT
     root = Estimates.at_root(words[top], counts[top], followers.tokens[ROOT] + 0.5 * (followers.words[ROOT] + 1))
@@ -256,17 +272,26 @@ def _smooth_words(tree: ContextTree, followers: Followers, prior: float, bucket:
     words, nodes, counts = words[~top], nodes[~top], counts[~top]
     entries = Entries(tree.contexts[nodes], tree.contexts[tree.parents[nodes]], words, tree.depths[nodes], counts)
     estimates, weights, gains = smooth(entries, followers.at(nodes), root, prior)
-    nodes, keys, *figures = _stacked([at_root, (nodes, *estimates, weights, gains)])
-    return nodes, keys.view(np.int64), *figures
+    nodes, keys, *probabilities, weights, gains = _stacked([at_root, (nodes, *estimates, weights, gains)])
+    return together(
+        _ESTIMATES.pack(buckets, keys, *probabilities),
+        _NODE_WEIGHTS.blocks(keys, weights, nodes),
+        _NODE_GAINS.blocks(*_by_node(nodes, gains)),
+    )
+
+
+def _retained_weights(tree: ContextTree, keys: np.ndarray, weights: np.ndarray, nodes: np.ndarray) -> Packets:
+    kept = tree.retained[nodes]
+    return _WEIGHTS.blocks(keys[kept], weights[kept], nodes[kept] == ROOT)
 
 
 def _pruned(
     tree: ContextTree, followers: Followers, estimates: DataFrame, rare: DataFrame, options: TreeOptions
 ) -> ContextTree:
     """The tree after the divergence test, with its back-offs. The parents of retained branches stay too."""
-    (gains,) = _node_sums(tree, estimates, "gain")
+    (gains,) = _node_sums(tree, _NODE_GAINS, estimates)
     chosen = options.divergent(followers, gains, followers.tokens[ROOT])
-    parents = rare.select("parent").dropna().distinct().toArrow()["parent"].to_numpy()
+    parents = _keys(_BRANCH_PARENTS, rare).distinct().toArrow()["key"].to_numpy()
     chosen[[ROOT, *tree.index.find(parents.view(np.uint64))]] = True
     backoffs = np.where(tree.depths > 0, followers.log_backoffs(options.prior_counts), 0)
     return replace(tree, retained=with_ancestors(chosen, tree.parents), log_backoffs=backoffs)
@@ -331,11 +356,10 @@ def _rare_entries(depth: int, *tokens: np.ndarray) -> Iterator[Sequence]:
 def _rare_weights(
     branches: DataFrame, estimates: DataFrame, options: TreeOptions, tokens: int, buckets: int
 ) -> DataFrame:
-    """The weights and back-offs of the retained rare nodes. A branch's own back-off names its frequent `parent`."""
-    held = _ESTIMATES.of_rows(estimates.select("key", "probability", "left_out"), buckets)
-    inherited = per_bucket(_HEIRS.among(branches).union(held), partial(_hand_down, buckets), PACKETS)
-    fields = "key long, weight double, is_backoff boolean, parent long"
-    return per_bucket(_RARE_ENTRIES.among(branches).union(inherited), partial(_prune_branches, options, tokens), fields)
+    """The retained `_RARE_NODES` with their `_WEIGHTS`, back-offs included, and their `_BRANCH_PARENTS`."""
+    asked = _HEIRS.among(branches).union(_ESTIMATES.among(estimates))
+    entries = _RARE_ENTRIES.among(branches).union(per_bucket(asked, partial(_hand_down, buckets), PACKETS))
+    return per_bucket(entries, partial(_prune_branches, options, tokens), PACKETS)
 
 
 def _hand_down(buckets: int, bucket: pa.Table) -> Packets:
@@ -344,7 +368,7 @@ def _hand_down(buckets: int, bucket: pa.Table) -> Packets:
     return _ESTIMATES.pack(buckets, *(column[places] for column in estimates), by=branches)
 
 
-def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Sequence:
+def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Packets:
     columns, width = _RARE_ENTRIES.unpack(bucket), len(Entries._fields)
     entries, followers = Entries(*columns[:width]), Followers(*columns[width:])
     estimates, weights, gains = smooth(entries, followers, Estimates(*_ESTIMATES.unpack(bucket)), options.prior_counts)
@@ -354,12 +378,14 @@ def _prune_branches(options: TreeOptions, tokens: int, bucket: pa.Table) -> Sequ
     above = KeyIndex.of(contexts).find(parents)
     retained = with_ancestors(options.divergent(followers, np.bincount(nodes, gains), tokens), above)
 
-    # The rows of the entries come first, then those of the nodes.
-    kept, size = np.concatenate([retained[nodes], retained]), len(nodes)
-    keys = np.concatenate([estimates.keys, contexts]).view(np.int64)
-    weights = np.concatenate([weights, followers.log_backoffs(options.prior_counts)])
-    named = pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(parents.view(np.int64), mask=above >= 0)])
-    return keys[kept], weights[kept], np.flatnonzero(kept) >= size, named.filter(kept)
+    kept = retained[nodes]
+    keys = np.concatenate([estimates.keys[kept], contexts[retained]])
+    weights = np.concatenate([weights[kept], followers.log_backoffs(options.prior_counts)[retained]])
+    return together(
+        _WEIGHTS.blocks(keys, weights, np.zeros(len(keys), bool)),
+        _RARE_NODES.blocks(contexts[retained]),
+        _BRANCH_PARENTS.blocks(np.unique(parents[retained & (above < 0)])),
+    )
 
 
 @dataclass(frozen=True)
@@ -387,13 +413,17 @@ class _Weights:
         return [doc_ids[bounds[:-1]], np.zeros(len(bounds) - 1), *parts]
 
 
-def _hot_weights(model: SuffixTreeModel, keys: np.ndarray) -> _Weights:
+def _hot_weights(model: SuffixTreeModel, wanted: KeyIndex) -> _Weights:
     """The weights of a bounded set of keys. Those that have none get 0, so that they are never asked for."""
-    wanted = model.weights.sparkSession.createDataFrame(pa.table({"key": keys.view(np.int64)}))
-    fetched = model.weights.join(F.broadcast(wanted), "key").toArrow()
+
+    def pick(keys: np.ndarray, *figures: np.ndarray) -> Sequence:
+        chosen = np.flatnonzero(wanted.find(keys) >= 0)
+        return [column[chosen] for column in (keys.view(np.int64), *figures)]
+
+    fetched = _WEIGHTS.scan(model.weights, pick, "key long, weight double, at_root boolean").toArrow()
     found, weights, at_root = (column.to_numpy() for column in fetched.columns)
-    padding = (0, len(keys))
-    return _Weights.of(np.append(found.view(np.uint64), keys), np.pad(weights, padding), np.pad(at_root, padding))
+    keys, padding = np.append(found.view(np.uint64), wanted.keys), (0, len(wanted.keys))
+    return _Weights.of(keys, np.pad(weights, padding), np.pad(at_root, padding))
 
 
 def _ask(lookups: Callable, hot: _Weights, buckets: int, doc_ids: pa.Array, texts: pa.Array) -> Packets:
