@@ -99,6 +99,16 @@ def test_scores_do_not_depend_on_which_nodes_are_broadcast(spark, narrow_slices)
     assert_same_rows(suffix_tree.score(documents(spark, rows), model).collect(), expected)
 
 
+def test_contexts_that_the_census_misses_are_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_MIN_CENSUS_TEXTS", 20)
+    rows = [(at, chatter(at) + f" own{at} words{at}" * 4) for at in range(200)]
+    plain, model = PlainTree([text for _, text in rows], TreeOptions()), suffix_tree.train(documents(spark, rows))
+    assert 1 < model.tree.retained.sum() < len(plain.retained) / 2
+    assert model.train_tokens == plain.totals[()]
+    expected = [(doc_id, *plain.scores([text])) for doc_id, text in rows]
+    assert_same_rows(suffix_tree.score(documents(spark, rows), model).collect(), expected)
+
+
 @pytest.mark.parametrize(
     "options",
     [TreeOptions(max_depth=4, broadcast_share=1), TreeOptions(max_depth=2, min_divergence=1e-9, broadcast_share=0.1)],

@@ -72,8 +72,10 @@ _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 _DECISIVE_COUNT = 3
 # The large shuffles run in parts, of which only one lies on disk at a time.
 _MAX_PASSES = 2
-# The part of the scored texts in which the keys worth broadcasting are looked for. It has no effect on the scores.
+# The part of the texts in which the contexts and keys worth broadcasting are looked for, and the least number of
+# texts for the contexts. Both only divide the work: all counts come from all texts, and no score depends on them.
 _CENSUS_SHARE = 1 / 16
+_MIN_CENSUS_TEXTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -130,13 +132,14 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
         return replace(train(documents, replace(options, max_depth=1)), max_depth=0)
     spark, texts = documents.sparkSession, documents.select(whole_text())
     with working_tables(spark) as keep:
-        tree, tokens = _frequent_contexts(texts, options)
-        if tokens == 0:
+        tree, estimated_tokens = _frequent_contexts(texts, options)
+        if estimated_tokens == 0:
             nothing = spark.createDataFrame([], PACKETS)
             return SuffixTreeModel(tree, KeyFilter.of(_keys(_RARE_NODES, nothing)), options.max_depth, nothing, 0, 0)
+        counts, followers = _frequent_counts(texts, tree, bucket_count(spark, estimated_tokens))
+        tokens = int(followers.tokens[ROOT])
         passes = pass_count(spark, 2 * tokens, _MAX_PASSES)
         buckets = bucket_count(spark, 2 * tokens // passes)
-        counts, followers = _frequent_counts(texts, tree, bucket_count(spark, tokens))
         branches = union_all(_branches(texts, tree, options, buckets, part, passes) for part in range(passes))
 
         estimates = _frequent_estimates(counts, tree, followers, options.prior_counts, buckets)
@@ -189,15 +192,16 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
 
 def _frequent_contexts(texts: DataFrame, options: TreeOptions) -> tuple[ContextTree, int]:
-    """A tree that holds every context of the `broadcast_share`, and the number of all tokens.
+    """A tree of the contexts that have the `broadcast_share` of a census, and an estimate of all tokens.
 
     A slice reports only the contexts that have half that share of its own tokens. What it withholds
-    adds up to less than half the share overall, so no frequent context is missed, and no more than two
-    over the share are found per depth.
+    adds up to less than half the share overall, so no context that is frequent in the census is missed,
+    and no more than two over the share are found per depth. Every other context is counted as a branch.
     """
     share, max_depth = options.broadcast_share / 2, options.max_depth
+    probed = min(max(_CENSUS_SHARE, _MIN_CENSUS_TEXTS / max(texts.count(), 1)), 1.0)
     reported = wide_scan(
-        texts,
+        texts.sample(probed, seed=0).coalesce(parallelism(texts.sparkSession)),
         lambda piece: Tokens.of(piece).frequent_contexts(share, max_depth),
         "context long, parent long, depth int, count long",
     )
@@ -205,7 +209,7 @@ def _frequent_contexts(texts: DataFrame, options: TreeOptions) -> tuple[ContextT
     contexts = checkpointed(summed, "contexts")
     tokens = contexts.where("depth = 0").agg(F.sum("count")).first()[0] or 0
     frequent = contexts.where((F.col("depth") > 0) & (F.col("count") >= max(share * tokens, 1))).drop("count")
-    return ContextTree.of(*(column.to_numpy() for column in frequent.toArrow().columns)), tokens
+    return ContextTree.of(*(column.to_numpy() for column in frequent.toArrow().columns)), int(tokens / probed)
 
 
 def _frequent_counts(texts: DataFrame, tree: ContextTree, buckets: int) -> tuple[DataFrame, Followers]:
