@@ -71,7 +71,8 @@ _SUMS = Records("sums", (np.int64, np.int32, np.int32, np.float64, np.float64))
 # context nor a longer one can pass the divergence test unless some word follows it this often.
 _DECISIVE_COUNT = 3
 # The large shuffles run in parts, of which only one lies on disk at a time.
-_MAX_PASSES = 2
+_MAX_TRAINING_PASSES = 2
+_MAX_SCORING_PASSES = 3
 # The part of the texts in which the contexts and keys worth broadcasting are looked for, and the least number of
 # texts for the contexts. Both only divide the work: all counts come from all texts, and no score depends on them.
 _CENSUS_SHARE = 1 / 16
@@ -138,7 +139,7 @@ def train(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixT
             return SuffixTreeModel(tree, KeyFilter.of(_keys(_RARE_NODES, nothing)), options.max_depth, nothing, 0, 0)
         counts, followers = _frequent_counts(texts, tree, bucket_count(spark, estimated_tokens))
         tokens = int(followers.tokens[ROOT])
-        passes = pass_count(spark, 2 * tokens, _MAX_PASSES)
+        passes = pass_count(spark, 2 * tokens, _MAX_TRAINING_PASSES)
         buckets = bucket_count(spark, 2 * tokens // passes)
         branches = union_all(_branches(texts, tree, options, buckets, part, passes) for part in range(passes))
 
@@ -173,7 +174,7 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     hot = _hot_weights(model, census.hot)
 
     questions = int((census.total - census.hot_counts.sum()) / _CENSUS_SHARE)
-    passes = pass_count(spark, questions, _MAX_PASSES)
+    passes = pass_count(spark, questions, _MAX_SCORING_PASSES)
     buckets = bucket_count(spark, questions // passes + _WEIGHTS.count(model.weights))
     held = _WEIGHTS.scan(model.weights, partial(_WEIGHTS.pack, buckets), PACKETS)
 
