@@ -8,7 +8,7 @@ from tests.support import frame, lines_of, scanned_rows, tuples
 from tillworks.cli import main
 from tillworks.jobs.lookup import SaleLookup
 from tillworks.schemas import CUSTOMERS, PRODUCTS, SALE_LINES, SALES
-from tillworks.sources.key_folders import PAGE_ROWS, KeyFolders, KeyLayout
+from tillworks.sources.key_folders import MAX_RANGES, PAGE_ROWS, KeyFolders, KeyLayout
 from tillworks.sources.tables import Tables
 from tillworks.sources.warehouse import EntityTable
 
@@ -48,6 +48,24 @@ def test_ids_at_both_ends_of_64_bits_are_found(spark, tmp_path):
     assert rows_read(folders, extremes) <= 5 * PAGE_ROWS
 
 
+def optimized_plan(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_clusters_between_lone_ids_are_found_once_by_a_bounded_number_of_filters(spark, tmp_path):
+    folders = laid_out(spark.range(2**20), tmp_path, 2**18)
+    wanted = spark.range(0, 2**20, 2_048).selectExpr("explode(array(id, id + 1, id + 2, id + 1024)) AS id")
+    assert optimized_plan(folders.around(wanted)).count("Relation [") <= MAX_RANGES // 32 + 1
+    assert rows_read(folders, wanted) < 2**20
+
+
+def test_the_filters_of_a_lookup_are_not_copied_to_what_is_joined_to_it(spark, tmp_path):
+    folders = laid_out(spark.range(2**16), tmp_path, 2**16)
+    joined = folders.around(spark.range(54_321, 54_325)).join(spark.range(2**16), "id")
+    assert optimized_plan(joined).count(">= 54321") == 1
+    assert joined.count() == 4
+
+
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     """Sale 0 has a header and three lines, sale 1 only a header, and sale 2 only a line. The address is made up."""

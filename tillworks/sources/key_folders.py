@@ -3,14 +3,16 @@
 A folder holds the ids that agree on their leading bits, sorted and in small pages. A lookup skips at three
 levels. Partition pruning drops the folders without a wanted id, statistics and Bloom filters drop row groups,
 and the page index drops pages. The rows read therefore follow the number of wanted ids, however scattered
-these are and however large the table is.
+these are and however large the table is. The filters have a bounded size: where they would outgrow it, more
+rows are read instead.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.filesystem import Folder
-from tillworks.operators.relational import union_all
+from tillworks.operators.relational import compute_once, union_all
 from tillworks.schemas import Columns, ddl
 from tillworks.session import LONGEST_PUSHED_LIST
 
@@ -27,7 +29,9 @@ FOLDER_ROWS = 1_000_000
 MAX_FOLDERS = 20_000
 PAGE_ROWS = 256
 # Wanted ids are gathered into cells of 256 consecutive ones. The bounds of this many cells reach the scans.
-MAX_CELLS = 65_536
+MAX_CELLS = 8_192
+# The fuller cells among them become at most this many ranges of ids.
+MAX_RANGES = 128
 
 _CELL_BITS = 8
 _SAMPLED_IDS_PER_FOLDER = 50
@@ -62,6 +66,11 @@ class KeyLayout:
     def suffix(self) -> str:
         return f"-by-{self.shift}-{self.pages}"
 
+    @property
+    def pages_per_cell(self) -> int:
+        """More than one if an id has several rows."""
+        return max(round(self.pages / 2 ** (self.shift - _CELL_BITS)), 1)
+
     def write(self, rows: DataFrame, keys: Sequence[str], path: str) -> None:
         """Tasks share the rows evenly, so a crowded folder just gets more files."""
         options = {"parquet.page.row.count.limit": PAGE_ROWS, f"parquet.bloom.filter.enabled#{keys[0]}": True}
@@ -94,17 +103,22 @@ class KeyFolders:
             .groupBy(FOLDER, F.shiftright(key, _CELL_BITS))
             .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("ids"))
         )
-        crowds = cells.groupBy(FOLDER).agg(F.count("*").alias("crowd"))
+        crowds = cells.groupBy(FOLDER).agg(F.expr(f"sum(least(ids, {self._layout.pages_per_cell})) AS crowd"))
         ranked = cells.join(F.broadcast(crowds), FOLDER).select(*rank, "low", "high", "ids").orderBy(*rank)
         first, longest_list = ranked.take(max_cells + 1), int(self.rows.sparkSession.conf.get(LONGEST_PUSHED_LIST))
         crowded = [cell[:2] for at, cell in enumerate(first) if 2 * cell.crowd > self._layout.pages or at == max_cells]
-        tests = list(_tests(key, [cell for cell in first if not crowded or cell[:2] < crowded[0]], longest_list))
-        parts = [self._passing(tests[at : at + _TESTS_PER_SCAN]) for at in range(0, len(tests), _TESTS_PER_SCAN)]
+        parts = [
+            self._passing(tests[at : at + _TESTS_PER_SCAN])
+            for tests in _tests(key, [cell for cell in first if not crowded or cell[:2] < crowded[0]], longest_list)
+            for at in range(0, len(tests), _TESTS_PER_SCAN)
+        ]
         if crowded:
             crowd, folder = crowded[0]
             whole = crowds.where(f"crowd > {crowd} OR crowd = {crowd} AND {FOLDER} >= {folder}L").select(FOLDER)
             parts.append(self.rows.join(F.broadcast(whole), FOLDER))
-        return union_all(parts or [self.rows.limit(0)]).drop(FOLDER)
+        found = union_all(parts or [self.rows.limit(0)]).drop(FOLDER)
+        # From a plain column, Catalyst would infer all these filters anew for whatever is joined to the key.
+        return compute_once(found.withColumnRenamed(key, "scanned_key"), "scanned_key", key).select(*found.columns)
 
     def _passing(self, tests: Sequence[_Test]) -> DataFrame:
         folders = _listed(folder for test in tests for folder in test.folders)
@@ -120,25 +134,36 @@ class _Test:
     folders: frozenset[int]
 
 
-def _tests(key: str, cells: Sequence[Row], longest_list: int) -> Iterator[_Test]:
-    """In ascending order: lists of the ids that are at most two in their cell, and ranges over close other cells."""
-    groups: list[list[Row]] = []
-    for cell in sorted(cells, key=lambda cell: cell.low):
-        last = groups[-1] if groups else []
-        if cell.ids <= 2:
-            fits = last and last[-1].ids <= 2 and 2 * (len(last) + 1) <= longest_list
-        else:
-            fits = last and last[-1].ids > 2 and cell.low - last[-1].high <= 1 << _CELL_BITS
-        if fits:
-            last.append(cell)
-        else:
-            groups.append([cell])
-    for group in groups:
-        if group[0].ids <= 2:
-            condition = f"{key} IN ({_listed(bound for cell in group for bound in (cell.low, cell.high))})"
+def _tests(key: str, cells: Sequence[Row], longest_list: int) -> tuple[list[_Test], list[_Test]]:
+    """Ranges over the cells with more than two ids, and lists of all other ids. Both ascend, and they share no id."""
+    cells = sorted(cells, key=lambda cell: cell.low)
+    spans = _spans([cell for cell in cells if cell.ids > 2])
+    spanned: list[set[int]] = [set() for _ in spans]
+    folder_of: dict[int, int] = {}
+    for cell in cells:
+        at = bisect_right(spans, cell.low, key=lambda span: span[0]) - 1
+        if at >= 0 and cell.high <= spans[at][1]:
+            spanned[at].add(cell[FOLDER])
         else:
-            condition = f"{key} >= {group[0].low}L AND {key} <= {group[-1].high}L"
-        yield _Test(group[0].low, condition, frozenset(cell[FOLDER] for cell in group))
+            folder_of[cell.low] = folder_of[cell.high] = cell[FOLDER]
+    ids, length = list(folder_of), max(longest_list, 1)
+    lists = (ids[at : at + length] for at in range(0, len(ids), length))
+    return (
+        [
+            _Test(low, f"{key} >= {low}L AND {key} <= {high}L", frozenset(folders))
+            for (low, high), folders in zip(spans, spanned)
+        ],
+        [_Test(some[0], f"{key} IN ({_listed(some)})", frozenset(map(folder_of.get, some))) for some in lists],
+    )
+
+
+def _spans(cells: Sequence[Row]) -> list[tuple[int, int]]:
+    """The bounds of at most `MAX_RANGES` ranges that cover the ascending cells and leave out the widest gaps."""
+    if not cells:
+        return []
+    gaps = sorted(((cells[at].low - cells[at - 1].high, at) for at in range(1, len(cells))), reverse=True)
+    cuts = sorted(at for gap, at in gaps[: MAX_RANGES - 1] if gap > 1 << _CELL_BITS)
+    return [(cells[start].low, cells[end - 1].high) for start, end in zip([0, *cuts], [*cuts, len(cells)])]
 
 
 def _listed(numbers: Iterable[int]) -> str:

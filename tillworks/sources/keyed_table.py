@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.filesystem import Folder
 from tillworks.operators.relational import union_all
 from tillworks.schemas import Columns, ddl
+from tillworks.scratch import materialize
 from tillworks.sources.key_folders import KeyFolders, KeyLayout
 from tillworks.sources.versions import Version, VersionedFolder, live_versions
 
@@ -28,6 +29,8 @@ REVISION = "revision"
 MAX_UNSORTED_ROWS = 1_000_000
 MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
+# Spark judges a broadcast by the bytes on disk, where ids take a small part of what they do in a hash table.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 class KeyedTable:
@@ -145,8 +148,11 @@ class KeyedTable:
     def _rows_of(self, wanted: DataFrame, versions: list[Version]) -> DataFrame:
         key, large = self._keys[0], [version for version in versions if KeyLayout.named_by(version.label)]
         small = self._scan([version for version in versions if version not in large])
-        rows = union_all([small, *(self._folders_of(version).around(wanted) for version in large)])
-        return rows.join(wanted.select(key), key, "left_semi")
+        if not large:
+            return small.join(wanted.select(key), key, "left_semi")
+        ids = materialize(wanted.select(key).distinct(), "wanted-ids")
+        rows = union_all([small, *(self._folders_of(version).around(ids) for version in large)])
+        return rows.join(ids if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge"), key, "left_semi")
 
     def _open(self, version: Version) -> KeyFolders:
         return KeyFolders(self._spark, version.path, self._columns, self._keys[0], KeyLayout.named_by(version.label))
