@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.baskets import SALE, long_baskets
-from tillworks.operators.relational import RANGE, join_back, running_total
+from tillworks.operators.relational import RANGE, join_back, running_total, tasks_for
 from tillworks.scratch import materialize
 from tillworks.session import parallelism
 
@@ -21,26 +21,34 @@ _LINE = ("sale_id", "line_n", "product_id")
 _WEIGHT_SUM = "sum(cast(weight AS decimal(19)))"
 
 
-def allocate_totals(sales: DataFrame, lines: DataFrame, long_sale: int = LONG_SALE) -> DataFrame:
+def allocate_totals(
+    sales: DataFrame, lines: DataFrame, long_sale: int = LONG_SALE, *, bucketed: bool = False
+) -> DataFrame:
     """Each line's `SHARES` of its header's amounts, in proportion to its signed `net_amount`.
 
     A line first gets its exact share rounded down. The cents left over go to the lines that lost most, ties by
     lower `line_n`. A null net amount weighs nothing, and if the weights add up to 0, all lines weigh the same.
     A null amount gives null shares. A header without lines keeps its amounts in a row without a line, and
     lines without a header drop out.
+
+    The sales are dealt over as many tasks as their lines call for, unless the tables are `bucketed` by sale.
     """
     amounts = sales.selectExpr("sale_id", *(f"bigint(100 * {amount}) AS {share}" for share, amount in SHARES.items()))
     weights = lines.selectExpr(*_LINE, "bigint(100 * net_amount) AS weight")
     long = long_baskets(lines, SALE, long_sale)
+    tasks = 1 if bucketed else tasks_for(lines)
     if long.isEmpty():
-        return _allocate_ordinary(amounts, weights)
+        return _allocate_ordinary(amounts, weights, tasks)
     long = materialize(long, "long-sales")
-    ordinary = _allocate_ordinary(*(rows.join(long, "sale_id", "left_anti") for rows in (amounts, weights)))
+    ordinary = _allocate_ordinary(*(rows.join(long, "sale_id", "left_anti") for rows in (amounts, weights)), tasks)
     return ordinary.unionByName(_allocate_long(amounts.join(long, "sale_id", "left_semi"), weights))
 
 
-def _allocate_ordinary(amounts: DataFrame, weights: DataFrame) -> DataFrame:
+def _allocate_ordinary(amounts: DataFrame, weights: DataFrame, tasks: int) -> DataFrame:
     """One shuffle by sale serves the join and every window."""
+    if tasks > 1:
+        # Spark would size the tasks by the narrow shuffled rows, but each window sorts far wider ones.
+        amounts, weights = (rows.repartition(tasks, "sale_id") for rows in (amounts, weights))
     rows = amounts.join(weights, "sale_id", "left").fillna({"weight": 0})
     sale = "PARTITION BY sale_id"
     totalled = rows.selectExpr("*", f"{_WEIGHT_SUM} OVER ({sale}) AS weights", f"count(*) OVER ({sale}) AS lines")

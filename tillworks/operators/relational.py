@@ -16,6 +16,8 @@ RANGE = "value_range"
 
 # More ranges than tasks, so that hashing the ranges leaves no task with several times its share.
 _RANGES_PER_TASK = 4
+# A task sorts or groups this many rows in a few hundred megabytes.
+TASK_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,6 +38,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The tasks for a step that holds these rows in memory: 1 if they are few, else at least one per core."""
+    needed = math.ceil(rows.count() / TASK_ROWS)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else 1
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A join of small inputs that fan out afterwards, spread whichever side Spark broadcasts."""
     return spread(left, *keys).join(spread(right, *keys), keys)

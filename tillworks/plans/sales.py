@@ -245,7 +245,7 @@ def reconcile_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_sale_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each line's share of its sale's discount, tax and total, adding up to the cent."""
     tables = Tables(spark, folder)
-    return allocation.allocate_totals(tables.sales, tables.lines)
+    return allocation.allocate_totals(tables.sales, tables.lines, bucketed=tables.is_bucketed)
 
 
 def audit_references(spark: SparkSession, folder: str) -> DataFrame:

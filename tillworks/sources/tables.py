@@ -89,6 +89,11 @@ class Tables:
     def document_messages(self) -> DataFrame:
         return self._plain("reco_messages", schemas.MESSAGE)
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the lines are read from buckets by sale."""
+        return schemas.SALE_LINES.table not in self._names and bool(buckets_of(schemas.SALE_LINES, self._names))
+
     def entity(self, entity: schemas.Entity) -> DataFrame:
         return self.live(entity).read()
 
