@@ -28,3 +28,10 @@ def test_totals_are_allocated_in_tasks_of_bounded_size(spark, awkward_tables, ta
     shares = sales.allocate_sale_totals(spark, awkward_tables)
     assert re.search(rf"hashpartitioning\(sale_id#\d+L, {tasks}\)", plan_of(shares))
     assert_matches_sql(shares, awkward_tables, sales_sql.ALLOCATE_SALE_TOTALS)
+
+
+@pytest.mark.parametrize("name", ["category_analysis"])
+def test_orders_are_counted_in_tasks_of_bounded_size(spark, awkward_tables, tasks, name):
+    mart = getattr(sales, name)(spark, awkward_tables)
+    assert re.search(rf"Exchange .*share#.*, {tasks}\)", plan_of(mart))
+    assert_matches_sql(mart, awkward_tables, getattr(sales_sql, name.upper()))
