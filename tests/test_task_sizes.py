@@ -30,7 +30,7 @@ def test_totals_are_allocated_in_tasks_of_bounded_size(spark, awkward_tables, ta
     assert_matches_sql(shares, awkward_tables, sales_sql.ALLOCATE_SALE_TOTALS)
 
 
-@pytest.mark.parametrize("name", ["category_analysis", "segment_category_sales"])
+@pytest.mark.parametrize("name", ["category_analysis", "segment_category_sales", "top_products"])
 def test_orders_are_counted_in_tasks_of_bounded_size(spark, awkward_tables, tasks, name):
     mart = getattr(sales, name)(spark, awkward_tables)
     assert re.search(rf"Exchange .*share#.*, {tasks}\)", plan_of(mart))
