@@ -54,8 +54,12 @@ class _SaleAndLineJob(StreamJob):
             lambda: self._sales.upsert(sales, batch),
             lambda: self._history.upsert(arrivals.streamed_history(lines), batch),
         )
-        named = new_sales.select("sale_id").union(new_lines.select("sale_id"))
-        return self._sales.lookup(named), self._history.lookup(named)
+        named = materialize(new_sales.select("sale_id").union(new_lines.select("sale_id")).distinct(), "named")
+        # Both are read several times, and every reading of a lookup would repeat its scans and its broadcast.
+        known_sales, history = map_concurrently(
+            self._spark, lambda table: materialize(table.lookup(named), "known"), [self._sales, self._history]
+        )
+        return known_sales, history
 
 
 class LateLineMatcher(_SaleAndLineJob, Monitor):
