@@ -86,6 +86,18 @@ def scanned_rows(collected):
     return below(collected._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def shuffled_bytes(collected):
+    """The size, before compression, of all that a DataFrame shuffled when it was collected."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
     earlier = {name: spark.conf.get(name, None) for name in values}

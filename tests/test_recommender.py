@@ -8,8 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import assert_same_rows, frame, lines_of, tuples
+from tests.support import assert_same_rows, frame, lines_of, shuffled_bytes, tuples
 from tillworks import schemas
+from tillworks.kernels import basket_groups
 from tillworks.operators import baskets, bundles, documents, graph, scoring, similarity
 from tillworks.operators.scoring import BroadcastScorer, JoinScorer, Scorer, with_score
 from tillworks.operators.similarity import TrainingBaskets, TrainingOptions
@@ -63,6 +64,36 @@ def test_a_model_is_broadcast_only_within_the_limit(spark, monkeypatch):
     assert isinstance(Scorer.of(model_from(spark, [(1, 2, 0.5), (2, 1, 0.5)])), JoinScorer)
 
 
+def test_baskets_that_share_products_share_one_copy_of_their_lists(spark):
+    votes = ("id div 100 AS product_id", "100 + id % 150 AS neighbor_id", "id / 500 AS similarity")
+    model = spark.range(500).selectExpr(*votes)
+    bought = spark.range(6_000).selectExpr("id div 3 AS sale_id", "id % 5 AS product_id")
+    ranked = JoinScorer(model).rank(bought)
+    assert tuples(ranked) == tuples(BroadcastScorer(model).rank(bought))
+    assert shuffled_bytes(ranked) < 6_000 * 100
+
+
+def test_votes_are_indexed_in_bounded_shards_that_give_the_same_best_and_ties(spark, monkeypatch):
+    def bounded(product, neighbor, similarity, index=basket_groups.index_lists):
+        assert len(neighbor) <= 2_500
+        return index(product, neighbor, similarity)
+
+    monkeypatch.setattr(scoring, "GROUP_LINES", 700)
+    monkeypatch.setattr(scoring, "SHARD_VOTES", 2_000)
+    monkeypatch.setattr(basket_groups, "index_lists", bounded)
+    votes = ("id div 20 AS product_id", "id * 31 % 997 - 9 AS neighbor_id", "id % 11 / 10 AS similarity")
+    model = spark.range(40_000).selectExpr(*votes)
+    bought = spark.range(2_000).selectExpr("id div 4 AS customer_id", "id AS product_id")
+    ranked = JoinScorer(model).rank(bought, "customer_id")
+    assert tuples(ranked) == tuples(BroadcastScorer(model).rank(bought, "customer_id"))
+
+
+def test_baskets_without_any_modelled_product_get_nothing(spark, scorer_for):
+    scorer = scorer_for(model_from(spark, [(1, 2, 0.5)]))
+    assert tuples(scorer.rank(lines_of(spark, {7: [3, 4]}))) == []
+    assert tuples(scorer.rank(lines_of(spark, {7: [None]}))) == []
+
+
 def test_weights_halve_every_six_calendar_months(spark):
     times = [datetime(2024, 2, 1), datetime(2024, 1, 31), datetime(2023, 8, 15), None]
     headers = [{"sale_id": sale, "sale_datetime": time} for sale, time in enumerate(times)]
