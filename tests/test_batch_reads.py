@@ -2,9 +2,11 @@
 
 from unittest.mock import Mock
 
+from tests.support import frame, lines_of, tuples
 from tests.test_maintained import send
-from tillworks.operators import arrivals
-from tillworks.schemas import SALE_LINES, SALES
+from tillworks.operators import arrivals, documents
+from tillworks.operators.scoring import Scorer
+from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
 from tillworks.streaming import marts
 from tillworks.streaming.arrivals import LateLineMatcher
 
@@ -26,3 +28,12 @@ def test_the_history_of_named_sales_is_looked_up_once_per_batch(spark, tmp_path,
     events, history, _ = judge.call_args.args
     assert not any(str(tmp_path) in path for path in events.inputFiles() + history.inputFiles())
     assert job.current().select("outcome", "lines_seen").collect() == [("ready", 1)]
+
+
+def test_a_product_is_looked_up_once_however_often_it_is_recommended(spark):
+    lines = lines_of(spark, {sale: [1] for sale in range(3)})
+    scorer = Scorer.of(spark.sql("SELECT 1L AS product_id, 2L AS neighbor_id, 0.5D AS similarity"))
+    look_up = Mock(return_value=frame(spark, PRODUCTS.columns, [{"product_id": 2, "name": "Tea"}]))
+    made = documents.recommend_batch(lines.select("sale_id"), lines, look_up, scorer)
+    assert tuples(look_up.call_args.args[0], "product_id") == [(2,)]
+    assert tuples(made, "recommendations.product_name") == [(["Tea"],)] * 3
