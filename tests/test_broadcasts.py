@@ -6,9 +6,12 @@ from unittest.mock import Mock
 from tests.support import frame, lines_of, tuples
 from tests.test_maintained import send
 from tillworks.operators.model_updates import Ranking
+from tillworks.operators.scoring import JoinScorer
 from tillworks.operators.similarity import TrainingOptions
-from tillworks.schemas import SALE_LINES, SALES
+from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
+from tillworks.sources.tables import FixedTable
 from tillworks.streaming import model
+from tillworks.streaming.arrivals import RepairingRecommender
 
 
 def broadcasts(rows):
@@ -35,3 +38,22 @@ def test_a_batch_that_changes_most_of_a_large_catalogue_ranks_it_in_one_pass(spa
     monkeypatch.setattr(Ranking, "updated", Mock(side_effect=AssertionError))
     send(spark, job, (SALE_LINES, {"sale_id": 1, "line_n": 2, "product_id": 9}))
     assert tuples(job.model.load().neighbors) == [(7, 9, 0.999999999, 1), (9, 7, 0.999999999, 1)]
+
+
+def one_neighbor(spark):
+    return spark.sql("SELECT 7L AS product_id, 8L AS neighbor_id, 0.5D AS similarity")
+
+
+def test_repairs_are_reported_without_broadcasting_the_documents(spark, tmp_path):
+    store = Mock(**{"load.return_value.neighbors": one_neighbor(spark)})
+    products = FixedTable(PRODUCTS, frame(spark, PRODUCTS.columns, [{"product_id": 8}]))
+    job = RepairingRecommender(spark, str(tmp_path), store, products, Mock())
+    send(spark, job, (SALES, {"sale_id": 1}), (SALE_LINES, {"sale_id": 1, "line_n": 1, "product_id": 7}))
+    assert broadcasts(job.report()) == 0
+    assert tuples(job.report(), "basket_products", "recommended_products") == [([7], [8])]
+
+
+def test_the_products_that_each_group_of_baskets_wants_are_not_broadcast(spark):
+    ranked = JoinScorer(one_neighbor(spark)).rank(lines_of(spark, {1: [7]}))
+    assert broadcasts(ranked) == 0
+    assert tuples(ranked) == [(1, 1, 8, 500_000_000)]

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.relational import RANGE, join_back, running_total
+from tillworks.operators.relational import RANGE, join_back, running_total, shuffled
 from tillworks.operators.upsert import STAMP_TYPE, last_row_by, latest_fields, stamp_of
 
 RETRY_DELAY = timedelta(seconds=0.3)
@@ -71,7 +71,7 @@ def deciding_verdicts(judged: DataFrame) -> DataFrame:
 
 def lines_as_decided(decided: DataFrame, history: DataFrame) -> DataFrame:
     """The lines of each sale as they stood at its `decided_at`."""
-    known = history.join(decided.select("sale_id", "decided_at"), "sale_id")
+    known = history.join(shuffled(decided.select("sale_id", "decided_at")), "sale_id")
     known = known.where("arrived_at <= decided_at").drop("arrived_at", "decided_at")
     return latest_fields(known, ["sale_id", "line_n"])
 
