@@ -5,13 +5,14 @@ from unittest.mock import Mock
 
 from tests.support import frame, lines_of, tuples
 from tests.test_maintained import send
+from tillworks.operators import arrivals
 from tillworks.operators.model_updates import Ranking
 from tillworks.operators.scoring import JoinScorer
 from tillworks.operators.similarity import TrainingOptions
 from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
 from tillworks.sources.tables import FixedTable
 from tillworks.streaming import model
-from tillworks.streaming.arrivals import RepairingRecommender
+from tillworks.streaming.arrivals import BasketTracker, RepairingRecommender
 
 
 def broadcasts(rows):
@@ -57,3 +58,11 @@ def test_the_products_that_each_group_of_baskets_wants_are_not_broadcast(spark):
     ranked = JoinScorer(one_neighbor(spark)).rank(lines_of(spark, {1: [7]}))
     assert broadcasts(ranked) == 0
     assert tuples(ranked) == [(1, 1, 8, 500_000_000)]
+
+
+def test_baskets_are_tracked_without_broadcasting_their_headers_or_lines(spark, tmp_path, monkeypatch):
+    job, progress = BasketTracker(spark, str(tmp_path)), arrivals.basket_progress
+    monkeypatch.setattr(arrivals, "basket_progress", track := Mock(wraps=progress))
+    send(spark, job, (SALES, {"sale_id": 1, "items_count": 2}), (SALE_LINES, {"sale_id": 1, "line_n": 1}))
+    assert broadcasts(progress(*track.call_args.args)) == 0
+    assert tuples(job.current(), "expected_lines", "received_lines", "completed_at") == [(2, 1, None)]

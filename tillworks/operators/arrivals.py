@@ -85,7 +85,7 @@ def basket_progress(headers: DataFrame, history: DataFrame) -> DataFrame:
     timeline = _with_line_count(_arrivals(history).unionByName(opened))
     is_complete = "lines >= expected_lines AND moment >= unix_micros(header_time)"
     return (
-        join_back(timeline, announced, "sale_id")
+        join_back(timeline, shuffled(announced), "sale_id")
         .groupBy(*announced.columns)
         .agg(
             F.max("lines").alias("received_lines"),
@@ -102,4 +102,4 @@ def _arrivals(history: DataFrame) -> DataFrame:
 
 def _with_line_count(timeline: DataFrame) -> DataFrame:
     ranged = timeline.selectExpr("*", f"moment div {_RANGE_MICROS} AS {RANGE}")
-    return running_total(ranged, "moment", "lines", group=["sale_id"], weight="new_lines")
+    return running_total(shuffled(ranged), "moment", "lines", group=["sale_id"], weight="new_lines")
