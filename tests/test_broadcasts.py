@@ -9,7 +9,9 @@ from tillworks.operators import arrivals
 from tillworks.operators.model_updates import Ranking
 from tillworks.operators.scoring import JoinScorer
 from tillworks.operators.similarity import TrainingOptions
+from tillworks.operators.upsert import summed
 from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
+from tillworks.sources import keyed_table
 from tillworks.sources.tables import FixedTable
 from tillworks.streaming import model
 from tillworks.streaming.arrivals import BasketTracker, RepairingRecommender
@@ -66,3 +68,16 @@ def test_baskets_are_tracked_without_broadcasting_their_headers_or_lines(spark,
     send(spark, job, (SALES, {"sale_id": 1, "items_count": 2}), (SALE_LINES, {"sale_id": 1, "line_n": 1}))
     assert broadcasts(progress(*track.call_args.args)) == 0
     assert tuples(job.current(), "expected_lines", "received_lines", "completed_at") == [(2, 1, None)]
+
+
+def test_changed_keys_are_broadcast_only_while_they_are_few(spark, tmp_path):
+    def pairs(count):
+        return spark.range(count).selectExpr("id div 500 AS a", "id % 500 AS b", "1L AS baskets")
+
+    table = keyed_table.KeyedTable(spark, str(tmp_path), dict(pairs(0).dtypes), ["a", "b"], summed)
+    table.seed(pairs(10))
+    table.upsert(pairs(5))
+    assert broadcasts(table.read()) == 2
+    table.upsert(pairs(300_000))
+    assert broadcasts(table.read()) == 0
+    assert table.read().selectExpr("count(*)", "sum(baskets)").first() == (300_000, 300_015)

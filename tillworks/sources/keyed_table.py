@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.filesystem import Folder
-from tillworks.operators.relational import union_all
+from tillworks.operators.relational import shuffled, union_all
 from tillworks.schemas import Columns, ddl
 from tillworks.scratch import materialize
 from tillworks.sources.key_folders import KeyFolders, KeyLayout
@@ -31,6 +31,8 @@ MAX_CHANGE_SETS = 16
 MAX_CHANGED_SHARE = 0.25
 # Spark judges a broadcast by the bytes on disk, where ids take a small part of what they do in a hash table.
 MAX_BROADCAST_IDS = 1_000_000
+# Whole keys may have several columns, and reading a table broadcasts them twice.
+MAX_BROADCAST_KEYS = 250_000
 
 
 class KeyedTable:
@@ -109,6 +111,8 @@ class KeyedTable:
             return self._merged(self._scan(live))
         snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
         changed_keys = changes.select(*self._keys)
+        if changes.count() > MAX_BROADCAST_KEYS:
+            changed_keys = shuffled(changed_keys)
         changed = snapshot.join(changed_keys, self._keys, "left_semi").unionByName(changes)
         unchanged = snapshot.join(changed_keys, self._keys, "left_anti")
         return unchanged.unionByName(self._merged(changed))
@@ -152,7 +156,7 @@ class KeyedTable:
             return small.join(wanted.select(key), key, "left_semi")
         ids = materialize(wanted.select(key).distinct(), "wanted-ids")
         rows = union_all([small, *(self._folders_of(version).around(ids) for version in large)])
-        return rows.join(ids if ids.count() <= MAX_BROADCAST_IDS else ids.hint("merge"), key, "left_semi")
+        return rows.join(ids if ids.count() <= MAX_BROADCAST_IDS else shuffled(ids), key, "left_semi")
 
     def _open(self, version: Version) -> KeyFolders:
         return KeyFolders(self._spark, version.path, self._columns, self._keys[0], KeyLayout.named_by(version.label))
