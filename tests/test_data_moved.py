@@ -2,9 +2,10 @@
 
 from unittest.mock import Mock
 
-from tests.support import lines_of, tuples
+from tests.support import lines_of, settings, shuffled_bytes, tuples
+from tillworks.operators import scoring
 from tillworks.operators.scoring import JoinScorer
-from tillworks.scratch import short_lived_scratch
+from tillworks.scratch import materialize, short_lived_scratch
 from tillworks.sources.key_folders import KeyLayout
 from tillworks.sources.warehouse import DocumentTable
 
@@ -35,3 +36,13 @@ def test_a_model_is_laid_out_once_and_only_when_a_batch_looks_it_up(spark, monke
             lines = lines_of(spark, {1: [product]})
             assert tuples(scorer.narrowed_to(lines).rank(lines), "product_id") == [(product + 1,)]
     assert lay_out.call_count == 1
+
+
+def test_explaining_sends_only_the_picked_ids_with_each_line(spark):
+    model = ring_model(spark, 200, 5)
+    lines = spark.range(10_000).selectExpr("id div 20 AS sale_id", "id * 7 % 200 AS product_id")
+    ranked = materialize(scoring.Scorer.of(model).rank(lines), "ranked")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        explained = scoring.explain(ranked, lines, model)
+        assert [row[:4] for row in tuples(explained)] == tuples(scoring.with_score(ranked))
+    assert shuffled_bytes(explained) < 10_000 * 300
