@@ -46,3 +46,13 @@ def test_explaining_sends_only_the_picked_ids_with_each_line(spark):
         explained = scoring.explain(ranked, lines, model)
         assert [row[:4] for row in tuples(explained)] == tuples(scoring.with_score(ranked))
     assert shuffled_bytes(explained) < 10_000 * 300
+
+
+def test_lists_get_no_more_copies_when_the_baskets_and_the_catalogue_grow_alike(spark, monkeypatch):
+    def groups(products):
+        items = spark.range(2 * products).selectExpr(f"id % {products} AS product_id")
+        lists = spark.range(products).selectExpr("id AS product_id", "array(1) AS points", "1 AS votes")
+        return scoring._groups_and_shards(items, lists)[0]
+
+    monkeypatch.setattr(scoring, "_MIN_GROUP_LINES", 100)
+    assert groups(1_000) == groups(100)
