@@ -2,13 +2,14 @@
 
 from unittest.mock import Mock
 
-from tests.support import frame, lines_of, tuples
+from tests.support import frame, lines_of, topic_of, tuples
 from tests.test_maintained import send
 from tillworks.operators import arrivals, documents
 from tillworks.operators.scoring import Scorer
 from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
 from tillworks.streaming import marts
 from tillworks.streaming.arrivals import LateLineMatcher
+from tillworks.streaming.ingest import EntityIngest
 
 
 def test_a_month_is_redone_from_the_columns_of_the_marts_alone(spark, tmp_path, monkeypatch):
@@ -37,3 +38,13 @@ def test_a_product_is_looked_up_once_however_often_it_is_recommended(spark):
     made = documents.recommend_batch(lines.select("sale_id"), lines, look_up, scorer)
     assert tuples(look_up.call_args.args[0], "product_id") == [(2,)]
     assert tuples(made, "recommendations.product_name") == [(["Tea"],)] * 3
+
+
+def test_each_entity_reads_its_messages_from_files_that_spark_can_split(spark, tmp_path, monkeypatch):
+    job = EntityIngest(spark, str(tmp_path))
+    products = job.tables[PRODUCTS]
+    monkeypatch.setattr(products, "upsert", upsert := Mock(wraps=products.upsert))
+    job.process(job.prepare(topic_of(spark, PRODUCTS.topic, [{"product_id": 7, "name": "Tea"}, {}])), "first")
+    assert upsert.call_args.args[0].inputFiles()
+    assert tuples(products.read(), "product_id", "name") == [(7, "Tea")]
+    assert tuples(job.rejects.read(), "reason") == [("missing_key",)]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import messages
 from tillworks.operators.upsert import first_row_by
-from tillworks.schemas import ENTITIES, MESSAGE_ID
+from tillworks.schemas import ENTITIES, MESSAGE, MESSAGE_ID
+from tillworks.scratch import materialize
 from tillworks.session import run_concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import Tables
@@ -43,17 +44,16 @@ class EntityIngest(StreamJob):
         return messages.decode(delivered)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        rows.persist()
-        try:
-            # At most one row per topic and status. A table that the batch has nothing for is left alone.
-            present = set(map(tuple, rows.select("topic", "status").distinct().collect()))
-            upserts = [
-                partial(table.upsert, messages.changes(rows, entity), batch)
-                for entity, table in self.tables.items()
-                if (entity.topic, "accepted") in present or not table.exists()
-            ]
-            if any(status not in messages.USABLE for _, status in present):
-                upserts.append(partial(self.rejects.upsert, messages.rejected(rows), batch))
-            run_concurrently(self._spark, *upserts)
-        finally:
-            rows.unpersist()
+        # Parsed bodies are many times the size of their messages, and a cache would keep each task's share whole.
+        # Files are split anew for every reader, which parses only its own topic and fields.
+        judged = materialize(rows.select(*MESSAGE, "status"), "messages")
+        # At most one row per topic and status. A table that the batch has nothing for is left alone.
+        present = set(map(tuple, judged.select("topic", "status").distinct().collect()))
+        upserts = [
+            partial(table.upsert, messages.entity_changes(judged.drop("status"), entity), batch)
+            for entity, table in self.tables.items()
+            if (entity.topic, "accepted") in present or not table.exists()
+        ]
+        if any(status not in messages.USABLE for _, status in present):
+            upserts.append(partial(self.rejects.upsert, messages.rejected(judged), batch))
+        run_concurrently(self._spark, *upserts)
