@@ -3,7 +3,7 @@
 from unittest.mock import Mock
 
 from tests.support import lines_of, settings, shuffled_bytes, tuples
-from tillworks.operators import scoring
+from tillworks.operators import running_statistics, scoring
 from tillworks.operators.scoring import JoinScorer
 from tillworks.scratch import materialize, short_lived_scratch
 from tillworks.sources.key_folders import KeyLayout
@@ -56,3 +56,9 @@ def test_lists_get_no_more_copies_when_the_baskets_and_the_catalogue_grow_alike(
 
     monkeypatch.setattr(scoring, "_MIN_GROUP_LINES", 100)
     assert groups(1_000) == groups(100)
+
+
+def test_a_full_cell_of_equally_frequent_values_is_one_exact_term(spark):
+    counts = spark.range(4_096).selectExpr("0L AS cell", "'north' AS store_id", "id AS place", f"{10**12}L AS count")
+    sums = [10**12 * sum(place**power for place in range(4_096)) for power in range(5)]
+    assert tuples(running_statistics.cell_terms(counts)) == [(0, "north", *sums)]

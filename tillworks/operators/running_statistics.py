@@ -46,9 +46,14 @@ def value_counts(signed_sales: DataFrame) -> DataFrame:
 
 
 def cell_terms(counts: DataFrame) -> DataFrame:
-    """What each row of `VALUE_COUNTS` adds to the `CELL_SUMS`."""
-    terms = (f"cast(count AS decimal(38,0)) * ({_power('place', power)}) AS s{power}" for power in _POWERS)
-    return counts.selectExpr(*CELL_KEYS, *terms)
+    """What `VALUE_COUNTS`, with one row per key, add to the `CELL_SUMS`.
+
+    The powers of a cell's distinct places add up within 64 bits. Places with the same count are therefore
+    summed first, and only those sums need the far slower wide decimals.
+    """
+    powers = (F.expr(f"sum({_power('place', power)}) AS s{power}") for power in _POWERS)
+    terms = (f"cast(count AS decimal(38,0)) * s{power} AS s{power}" for power in _POWERS)
+    return counts.groupBy(*CELL_KEYS, "count").agg(*powers).selectExpr(*CELL_KEYS, *terms)
 
 
 def profile(cells: DataFrame, counts_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
