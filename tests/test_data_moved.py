@@ -2,7 +2,10 @@
 
 from unittest.mock import Mock
 
+import numpy as np
+
 from tests.support import lines_of, settings, shuffled_bytes, tuples
+from tillworks.learning import factors
 from tillworks.operators import running_statistics, scoring
 from tillworks.operators.scoring import JoinScorer
 from tillworks.scratch import materialize, short_lived_scratch
@@ -62,3 +65,17 @@ def test_a_full_cell_of_equally_frequent_values_is_one_exact_term(spark):
     counts = spark.range(4_096).selectExpr("0L AS cell", "'north' AS store_id", "id AS place", f"{10**12}L AS count")
     sums = [10**12 * sum(place**power for place in range(4_096)) for power in range(5)]
     assert tuples(running_statistics.cell_terms(counts)) == [(0, "north", *sums)]
+
+
+def test_customer_factors_go_to_few_blocks_of_products_and_give_the_same_model(spark, monkeypatch):
+    def fitted():
+        model = factors.fit(counts, factors.FactorOptions(rank=4, iterations=2, blocks=10))
+        return [features for _, features in tuples(model.customers) + tuples(model.products)]
+
+    pairs = spark.range(600).selectExpr("id % 60 AS customer_id", "pmod(xxhash64(id), 40) AS product_id")
+    counts = materialize(pairs.groupBy(*pairs.columns).count().withColumnRenamed("count", "times"), "counts")
+    monkeypatch.setattr(factors, "ALS", als := Mock(wraps=factors.ALS))
+    in_few_blocks = fitted()
+    monkeypatch.setattr(factors, "_PRODUCT_BLOCK_SPAN", 1)
+    np.testing.assert_allclose(in_few_blocks, fitted(), atol=1e-6)
+    assert [call.kwargs["numItemBlocks"] for call in als.call_args_list] == [4, 10]
