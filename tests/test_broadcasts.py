@@ -11,6 +11,7 @@ from tillworks.operators.scoring import JoinScorer
 from tillworks.operators.similarity import TrainingOptions
 from tillworks.operators.upsert import summed
 from tillworks.schemas import PRODUCTS, SALE_LINES, SALES
+from tillworks.scratch import materialize
 from tillworks.sources import keyed_table
 from tillworks.sources.tables import FixedTable
 from tillworks.streaming import model
@@ -44,7 +45,8 @@ def test_a_batch_that_changes_most_of_a_large_catalogue_ranks_it_in_one_pass(spa
 
 
 def one_neighbor(spark):
-    return spark.sql("SELECT 7L AS product_id, 8L AS neighbor_id, 0.5D AS similarity")
+    """It is stored, because Spark would fold a constant id into the join condition."""
+    return materialize(spark.sql("SELECT 7L AS product_id, 8L AS neighbor_id, 0.5D AS similarity"), "model")
 
 
 def test_repairs_are_reported_without_broadcasting_the_documents(spark, tmp_path):
